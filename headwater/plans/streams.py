@@ -18,7 +18,7 @@ from headwater.workspace import new_folder
 def stream_edge_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the edge table current as runs arrive, with when each edge was first and last seen."""
     job = EdgeTable(spark, output or new_folder(spark, "edge-table"))
-    return backfill(job, {"run_metadata": Tables(spark, data_dir)["run_metadata"].drop(DECLARED)})
+    return backfill(job, Tables(spark, data_dir)["run_metadata"].drop(DECLARED))
 
 
 def stream_lineage_closure(
@@ -27,7 +27,7 @@ def stream_lineage_closure(
     """Keep each start table's upstreams current while new runs add edges and shorten routes."""
     tables = Tables(spark, data_dir)
     job = UpstreamTables(spark, output or new_folder(spark, "upstreams"), tables["start_tables"])
-    return backfill(job, {"run_metadata": tables["run_metadata"].drop(DECLARED)})
+    return backfill(job, tables["run_metadata"].drop(DECLARED))
 
 
 def stream_hourly_writes(
@@ -36,7 +36,7 @@ def stream_hourly_writes(
     """Count writing runs per database and hour as they arrive, keeping very late ones apart."""
     job = HourlyWrites(spark, output or new_folder(spark, "hourly-writes"))
     runs = Tables(spark, data_dir)["run_metadata"].drop(INPUTS, DECLARED)
-    return backfill(job, {"run_metadata": runs})
+    return backfill(job, runs)
 
 
 def stream_config_latest(
@@ -44,7 +44,7 @@ def stream_config_latest(
 ) -> DataFrame:
     """Keep each pipeline's latest good document, which no late or failed fetch can replace."""
     job = LatestDocuments(spark, output or new_folder(spark, "latest-documents"))
-    return backfill(job, {"config_fetches": Tables(spark, data_dir)["config_fetches"]})
+    return backfill(job, Tables(spark, data_dir)["config_fetches"])
 
 
 def stream_config_changes(
@@ -52,7 +52,7 @@ def stream_config_changes(
 ) -> DataFrame:
     """Log an alert whenever a landed document adds a pipeline or changes its configuration."""
     job = ChangeAlerts(spark, output or new_folder(spark, "change-alerts"))
-    return backfill(job, {"config_fetches": Tables(spark, data_dir)["config_fetches"]})
+    return backfill(job, Tables(spark, data_dir)["config_fetches"])
 
 
 def stream_fetch_error_rates(
@@ -60,7 +60,7 @@ def stream_fetch_error_rates(
 ) -> DataFrame:
     """Watch a crawl: the share of failing document calls over sliding quarter hours."""
     job = FetchErrorRates(spark, output or new_folder(spark, "error-rates"))
-    return backfill(job, {"config_fetches": Tables(spark, data_dir)["config_fetches"].drop("body")})
+    return backfill(job, Tables(spark, data_dir)["config_fetches"].drop("body"))
 
 
 def stream_overdue_fetches(
@@ -69,5 +69,4 @@ def stream_overdue_fetches(
     """Flag the listed pipelines whose document was not fetched within half an hour."""
     tables = Tables(spark, data_dir)
     job = OverdueFetches(spark, output or new_folder(spark, "overdue-fetches"))
-    streams = {name: tables[name] for name in ("listing_pages", "config_fetches")}
-    return backfill(job, streams, clock="fetched_at")
+    return backfill(job, tables["listing_pages"], tables["config_fetches"], clock="fetched_at")

@@ -20,26 +20,23 @@ def landing_periods(rows: DataFrame, clock: str, periods: int = DEFAULT_PERIODS)
 
 
 def backfill(
-    job: StreamJob,
-    tables: Mapping[str, DataFrame],
-    clock: str = "landed_at",
-    periods: int = DEFAULT_PERIODS,
+    job: StreamJob, *tables: DataFrame, clock: str = "landed_at", periods: int = DEFAULT_PERIODS
 ) -> DataFrame:
-    """Run a new job over stored input tables, given by name, and return its result.
+    """Run a new job over the stored rows of its ``inputs`` and return its result.
 
     Each period is landed in ``<job folder>/landing/<table>``. The job is started, works it off and
     stops, so every later period resumes from saved progress. Afterwards the job can be left
     running on the same folders. Columns that the job does not use may be left out of ``tables``.
     """
     spark = job.spark
-    folders = {name: f"{job.folder}/landing/{name}" for name in tables}
+    folders = {name: f"{job.folder}/landing/{name}" for name in job.inputs}
     # Every partition of the state is committed in every batch, so more than one per core is waste.
     partitions = min(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    for period in landing_periods(next(iter(tables.values())), clock, periods):
-        for name, rows in tables.items():
-            rows.where(period).write.parquet(folders[name], mode="append")
+    for period in landing_periods(tables[0], clock, periods):
+        for rows, folder in zip(tables, folders.values(), strict=True):
+            rows.where(period).write.parquet(folder, mode="append")
         streams = [landing_stream(spark, folder, name) for name, folder in folders.items()]
         job.start(*streams, partitions=partitions).awaitTermination()
     return job.read()

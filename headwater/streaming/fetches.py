@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater.configs.audits import unusable_fetches
-from headwater.configs.documents import DIGEST_SCHEMA, current_bodies, document_digests, usable_fetches
+from headwater.configs.documents import (
+    DIGEST_SCHEMA,
+    current_bodies,
+    document_digests,
+    usable_fetches,
+)
 from headwater.configs.responses import FETCH_ORDER, listed_pipelines, succeeded
 from headwater.functions.times import MINUTE, micros_between, period_number
 from headwater.operators.checkpoints import checkpoint_with, measure
@@ -21,6 +26,7 @@ class LatestDocuments(StreamJob):
     keep a late one from replacing a newer one.
     """
 
+    inputs = ("config_fetches",)
     schema = """
         project_name string, pipeline_name string,
         fetch_id bigint, fetched_at timestamp, body string"""
@@ -54,10 +60,11 @@ class LatestDocuments(StreamJob):
 class ChangeAlerts(StreamJob):
     """A log of alerts: ADDED for a pipeline's first document, CHANGED for a newer, different one.
 
-    The job's table holds the digest of each pipeline's newest document. Arrivals are judged in the
+    The job's table holds the digest of each pipeline's newest document. Arrivals are taken in the
     order that they landed, so where batches end makes no difference.
     """
 
+    inputs = ("config_fetches",)
     schema = DIGEST_SCHEMA
     keys = ("pipeline_name",)
     precedence = FETCH_ORDER
@@ -105,6 +112,7 @@ class ChangeAlerts(StreamJob):
 class FetchErrorRates(StreamJob):
     """The share of failed document calls in sliding windows of fetch time."""
 
+    inputs = ("config_fetches",)
     schema = "window_start timestamp, calls bigint, failed bigint, failure_rate double"
     keys = ("window_start",)
     window_length = "15 minutes"
@@ -131,6 +139,7 @@ class OverdueFetches(StreamJob):
     them lands; no watermark decides that. In a live view, ignore listings that are not yet due.
     """
 
+    inputs = ("listing_pages", "config_fetches")
     schema = """
         page_fetch_id bigint, pipeline_name string, crawl_id bigint,
         listed_at timestamp, served boolean"""
@@ -162,14 +171,14 @@ class OverdueFetches(StreamJob):
 
         def near_batch(instant: str) -> Column:
             # Lets Parquet skip the stored batches that this one cannot concern.
-            ends = (F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("first", "last"))
-            return F.col(instant).between(*ends)
+            ends = (F.lit(span[end]).cast("bigint") for end in ("first", "last"))
+            return F.col(instant).between(*map(F.timestamp_micros, ends))
 
         flagged = self.read().where(near_batch("listed_at")).withColumn("flagged", F.lit(True))
         new = events.where("page_fetch_id IS NOT NULL").withColumnRenamed("at", "listed_at")
         listings = new.withColumn("flagged", F.lit(False)).unionByName(flagged)
-        judged = self._with_served(listings, self._documents.read().where(near_batch("at")))
-        self.table.upsert(judged.where("served = flagged").select(*self.keys, "served"), batch_id)
+        checked = self._with_served(listings, self._documents.read().where(near_batch("at")))
+        self.table.upsert(checked.where("served = flagged").select(*self.keys, "served"), batch_id)
 
     def read(self) -> DataFrame:
         """Return the listings that no document has served so far."""
@@ -196,4 +205,5 @@ class OverdueFetches(StreamJob):
             micros_between("listed_at", "first_in_next") <= self.allowed_micros
         )
         slotted = listings.withColumn("slot", period_number("listed_at", self.allowed_micros))
-        return lookup_join(slotted, slots, key, "left").withColumn("served", served.eqNullSafe(True))
+        matched = lookup_join(slotted, slots, key, "left")
+        return matched.withColumn("served", served.eqNullSafe(True))

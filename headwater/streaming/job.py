@@ -1,13 +1,13 @@
 """What all streaming jobs share: landed files in, one keyed table out, each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from headwater.session import temporary_settings
 from headwater.sources.batch_tables import UpsertTable
 from headwater.sources.schemas import SCHEMAS
 
@@ -40,6 +40,7 @@ class StreamJob(ABC):
     seen. ``horizon``, such as ``"7 days"``, bounds it by ignoring rows that land later than that.
     """
 
+    inputs: ClassVar[Sequence[str]]
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
     precedence: ClassVar[Sequence[str]] = ()
@@ -52,7 +53,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """Return the stream whose batches are handed to ``apply``."""
+        """Turn the streams of the ``inputs`` into the one whose batches go to ``apply``."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch."""
@@ -81,7 +82,7 @@ class StreamJob(ABC):
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         # A query copies the session's settings when it starts.
-        with _temporarily(self.spark, settings):
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def first_arrivals(self, stream: DataFrame, *keys: str) -> DataFrame:
@@ -97,18 +98,3 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
         else:
             self.apply(batch, batch_id)
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

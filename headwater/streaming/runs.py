@@ -18,6 +18,7 @@ from headwater.streaming.job import StreamJob
 class EdgeTable(StreamJob):
     """Every edge, with the number of runs that gave it and when the first and last started."""
 
+    inputs = ("run_metadata",)
     schema = """
         table_name string, upstream_table_name string,
         runs bigint, first_seen timestamp, last_seen timestamp"""
@@ -42,6 +43,7 @@ class EdgeTable(StreamJob):
 class HourlyWrites(StreamJob):
     """Writing runs and the tables written, per database and hour; late runs are counted apart."""
 
+    inputs = ("run_metadata",)
     schema = """
         database_name string, hour_start timestamp,
         runs bigint, written_tables bigint, late_runs bigint"""
@@ -81,6 +83,7 @@ class UpstreamTables(StreamJob):
     new edge, and a batch searches onward from those alone instead of from every start table.
     """
 
+    inputs = ("run_metadata",)
     schema = "start_table string, upstream string, level bigint"
     keys = ("start_table", "upstream")
     excluded = TEMPORARY_DATABASES
