@@ -4,13 +4,14 @@ They run as Arrow batches and expect valid JSON; validate in the JVM first.
 """
 
 import decimal
+import functools
 import hashlib
 import json
 import math
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -37,14 +38,23 @@ _TYPE_NAMES = {
 
 def _exact_number(text: str) -> tuple[float, str]:
     """Return the value of a number as text, tagged with NaN, which no valid document can hold."""
-    context = decimal.Context(prec=len(text), Emax=decimal.MAX_EMAX, Emin=decimal.MIN_EMIN, traps=[])
+    context = decimal.Context(len(text), Emax=decimal.MAX_EMAX, Emin=decimal.MIN_EMIN, traps=[])
     value = context.normalize(context.create_decimal(text)) or decimal.Decimal(0)
     return math.nan, format(value, "f" if abs(value.adjusted()) < _LARGEST_PLAIN_EXPONENT else "e")
 
 
-def _load_all(texts: pa.Array) -> Iterator[Any]:
-    decode = json.JSONDecoder(parse_int=_exact_number, parse_float=_exact_number).decode
-    return (decode(text.as_py()) if text.is_valid else None for text in texts)
+def _loader() -> Callable[[str], Any]:
+    """Return a parser for one batch; it keeps numbers exact and converts each spelling once."""
+    number = functools.cache(_exact_number)
+    decoder = json.JSONDecoder(parse_int=number, parse_float=number)
+    return lambda text: decoder.raw_decode(text.lstrip())[0]
+
+
+def _once_per_text(texts: pa.Array, function: Callable[[str], Any], kind: pa.DataType) -> pa.Array:
+    """Apply ``function`` to each distinct text of a batch, and leave nulls as they are."""
+    encoded = texts.dictionary_encode()
+    results = pa.array((function(text.as_py()) for text in encoded.dictionary), kind)
+    return results.take(encoded.indices)
 
 
 def _values(document: dict, numbered: bool) -> list[tuple[str, Any]]:
@@ -102,25 +112,26 @@ def _indent(text: str) -> str:
 
 @F.arrow_udf(StringType())
 def indented(texts: pa.Array) -> pa.Array:
-    """Lay a document out in ASCII, indented by four spaces, keeping key order and number spelling."""
-    return pa.array([text and _indent(text) for text in texts.to_pylist()], pa.string())
+    """Indent a document by four spaces, in ASCII, keeping key order and number spelling."""
+    return _once_per_text(texts, _indent, pa.string())
 
 
 @F.arrow_udf(BinaryType())
 def value_digest(texts: pa.Array) -> pa.Array:
     """Digest a document's value, ignoring key order, white space, escapes and number spelling."""
-    encode = json.JSONEncoder(sort_keys=True, check_circular=False).encode
-    digests = [
-        None if document is None else hashlib.sha256(encode(document).encode()).digest()
-        for document in _load_all(texts)
-    ]
-    return pa.array(digests, pa.binary())
+    load, encode = _loader(), json.JSONEncoder(sort_keys=True, check_circular=False).encode
+
+    def digest(text: str) -> bytes:
+        return hashlib.sha256(encode(load(text)).encode()).digest()
+
+    return _once_per_text(texts, digest, pa.binary())
 
 
 @F.arrow_udf(ArrayType(StructType([StructField(n, StringType()) for n in _DIFFERENCE_FIELDS])))
 def leaf_differences(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
     """List the leaves in which two documents differ; a value is null where the path is no leaf."""
-    pairs = zip(map(_leaves, _load_all(old_texts)), map(_leaves, _load_all(new_texts)))
+    load = _loader()
+    pairs = ([_leaves(load(text.as_py())) for text in pair] for pair in zip(old_texts, new_texts))
     differences = [
         [
             (_storable(path), _leaf_text(old, path), _leaf_text(new, path))
@@ -143,7 +154,7 @@ def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Most documents share their shape with many others, so shapes are counted before paths.
         shapes = Counter(
             (key, tuple([(path, type(value)) for path, value in _values(document, False)]))
-            for key, document in zip(batch[0].to_pylist(), _load_all(batch[1]))
+            for key, document in zip(batch[0].to_pylist(), map(_loader(), batch[1].to_pylist()))
         )
         for (key, shape), copies in shapes.items():
             for (path, kind), count in Counter(shape).items():

@@ -32,7 +32,7 @@ _EVIDENCE = ("FIRST_OUTPUT", "OTHER_OUTPUT", "DECLARED")
 
 
 def is_edge(table: Column, upstream: Column, excluded: Sequence[str]) -> Column:
-    """Tell whether reading ``upstream`` to write ``table`` counts; never true without both names."""
+    """Tell whether reading ``upstream`` to write ``table`` counts; that needs both names."""
     return (table != upstream) & ~in_databases(upstream, excluded)
 
 

@@ -32,13 +32,11 @@ def level_profile(
     edges: DataFrame, start_tables: DataFrame, depth: int = DEFAULT_DEPTH
 ) -> DataFrame:
     """Count, per start table and level, the walks, their end tables and those that are new."""
-    starts = start_names(start_tables).selectExpr("table_name", "1L AS walks")
-    ends = traversal.walk_ends(Graph.of(edges), starts, depth)
+    ends = traversal.walk_ends(Graph.of(edges), start_names(start_tables), depth)
     # A pair of tables has at most one row per level, so this window is never large.
     first_level = F.min("level").over(Window.partitionBy("origin", "node"))
     return (
-        ends.withColumn("is_new", F.col("level") == first_level)
-        .where("level > 0")
+        ends.withColumn("is_new", (F.col("level") == first_level) & F.expr("node <> origin"))
         .groupBy(F.col("origin").alias("start_table"), "level")
         .agg(
             F.sum("walks").alias("walks"),
@@ -53,7 +51,7 @@ def acyclic_routes(
 ) -> DataFrame:
     """List every route from a start table that visits no table twice."""
     paths = traversal.acyclic_paths(Graph.of(edges), start_names(start_tables), depth)
-    return _spelt_out(paths.where("level > 0"), "upstream")
+    return _spelt_out(paths, "upstream")
 
 
 def closure(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ rows, and cycles unroll until the depth is reached. Equal rows are counted rathe
 walking, and are written out only at the very end.
 """
 
+import logging
 import math
 import uuid
 from collections.abc import Sequence
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 
 from headwater.functions.names import TEMPORARY_DATABASES
 from headwater.lineage.edges import EDGE, EDGE_VIEW, scoped_edges
-from headwater.operators.checkpoints import checkpoint, checkpoint_with
+from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
 from headwater.operators.rows import repeat_rows
 from headwater.operators.traversal import walk_edges
 from headwater.sources.report_folder import ReportFolder
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DEPTH = 10
 # About 2 GB of CSV. A report up to this size is one file; a larger one is written in parallel.
 ROWS_PER_FILE = 20_000_000
@@ -34,8 +37,7 @@ def counted_walks(graph: Graph, start_tables: DataFrame, depth: int = DEFAULT_DE
     """
     if depth < 0:
         raise ValueError(f"the depth cannot be negative: {depth}")
-    starts = start_tables.groupBy("table_name").agg(F.count("*").alias("walks"))
-    walks = walk_edges(graph, starts, max(depth, 1))
+    walks = walk_edges(graph, start_tables.select("table_name"), max(depth, 1))
     return walks.toDF("start_table", "via", "upstream", "level", "walks")
 
 
@@ -53,8 +55,7 @@ class Report:
         counted = counted_walks(graph, start_tables, depth).toDF(
             "datamart_table", "intermediate_target", "upstream_dependence", "level", "copies"
         )
-        stored, totals = checkpoint_with(counted, rows=F.sum("copies"))
-        return cls(stored, totals["rows"] or 0)
+        return cls(counted, counted.agg(F.sum("copies")).first()[0] or 0)
 
     def files(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Return all rows with one partition per file, each ordered by start table and level."""
@@ -90,6 +91,7 @@ def report_edges(
         folder.publish(run_id)
         return folder.read(run_id)
     report = Report.of(edges, start_tables, depth)
+    logger.info("run %s writes %d rows to %s", run_id, report.total_rows, output_folder)
     folder.stage(run_id, report.files(rows_per_file))
     folder.publish(run_id)
     return report.rows()

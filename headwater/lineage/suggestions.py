@@ -31,7 +31,7 @@ def suggest_upstreams(
     """
     candidates = checkpoint(_candidates(runs, edge_export))
     hit_rates = measure(_hit_rates(candidates))
-    # An incomplete run that lacks the upstream is what is being judged, so it is no witness.
+    # An incomplete run that lacks the upstream is the case in question, so it is no witness.
     witnesses = F.expr("complete_runs + reads - complete_reads")
     evidence = F.concat_ws(
         ",",

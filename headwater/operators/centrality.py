@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
 from headwater.operators.iteration import propagate, unroll
 from headwater.operators.skew import lookup_join
@@ -31,7 +32,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
         return moved.groupBy("node", "age").agg(total)
 
-    flow = unroll(graph.nodes().selectExpr("node", "0 AS age", "1D AS amount"), step, iterations)
+    units = checkpoint(graph.nodes().selectExpr("node", "0 AS age", "1D AS amount"))
+    flow = units.unionByName(unroll(units, step, iterations))
     total_by_age = dict(flow.groupBy("age").agg(total).collect())
     node_count = total_by_age.get(0, 1.0)
 

@@ -26,7 +26,7 @@ class Classes:
     means: list[Point]
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add the ``class_number`` of each row's ``(x, y)`` and the class's ``mean`` as an array."""
+        """Add the ``class_number`` of each row's ``(x, y)`` and the class's ``mean`` point."""
         means = F.lit([list(mean) for mean in self.means])
         numbered = points.withColumn("class_number", _nearest(self.centres)["number"])
         return numbered.withColumn("mean", F.get(means, "class_number"))

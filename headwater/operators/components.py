@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph = _undirected(links.toDF("node", "next"))
     merges = []
     while not merges or graph.stored.rows:
-        start = graph.edges.select("node").distinct().withColumn("label", _rank("node", len(merges)))
+        start = graph.edges.select("node", _rank("node", len(merges)).alias("label")).distinct()
         labels = _least_labels(graph, start, _CONTRACTION_RADIUS)
         merges.append(measure(labels.selectExpr("node", "label.name AS label")))
         graph = _undirected(

@@ -21,8 +21,8 @@ _OPEN = "_open"
 
 
 def unroll(start: DataFrame, step: Step, max_steps: int) -> DataFrame:
-    """Return the rows of ``start``, ``step(start)``, ``step(step(start))`` and so on together."""
-    parts, frontier = [start], start
+    """Store and return the rows of ``step(start)``, ``step(step(start))`` and so on together."""
+    parts, frontier = [], start
     for steps in _passes(max_steps):
         chain = [step(frontier)]
         while len(chain) < steps:
@@ -31,7 +31,7 @@ def unroll(start: DataFrame, step: Step, max_steps: int) -> DataFrame:
         parts.append(stored)
         if frontier is None:
             break
-    return union_all(parts)
+    return union_all(parts) if parts else step(start).limit(0)
 
 
 def propagate(
@@ -61,7 +61,8 @@ def propagate(
             frontier = step(frontier).groupBy(keys).agg(merged)
             chain.append(frontier)
         chain.append(step(frontier))
-        state, frontier = _store(_marking_last(chain).groupBy(keys).agg(merged, is_open.alias(_OPEN)))
+        updated = _marking_last(chain).groupBy(keys).agg(merged, is_open.alias(_OPEN))
+        state, frontier = _store(updated)
         if frontier is None:
             break
     return state

@@ -28,7 +28,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     # Two order-free hashes and the size identify the content of a set.
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(seed) for seed in ("low", "high")]
     content = F.struct(F.count("*").alias("size"), *hashes).alias("content")
-    owners = checkpoint(members.groupBy("owner").agg(content).where(F.col("content.size") >= min_size))
+    large_enough = F.col("content.size") >= min_size
+    owners = checkpoint(members.groupBy("owner").agg(content).where(large_enough))
     items = checkpoint(members.join(owners, "owner").select("content", "item").distinct())
 
     overlaps = (
@@ -50,16 +51,16 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     return (
         salted_join(one_side, owners.toDF("other", "large"), ["large"])
         .where("small <> large OR one < other")
-        .selectExpr("least(one, other) first", "greatest(one, other) second", "shared", "similarity")
+        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
+        .toDF("first", "second", "shared", "similarity")
     )
 
 
 def _candidates(items: DataFrame, ratio: Fraction) -> DataFrame:
     """Pair a ``small`` and a ``large`` set if their rarest common item leaves room for a match."""
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
-    ranked = with_sum_before(
-        lookup_join(items, frequencies, ["item"]), "content", ["frequency", "item"], F.lit(1), "rarer"
-    )
+    rated = lookup_join(items, frequencies, ["item"])
+    ranked = with_sum_before(rated, "content", ["frequency", "item"], F.lit(1), "rarer")
     # If an item is the rarest that two sets share, they share at most the items from it onward.
     part, whole = ratio.numerator, ratio.denominator
     size, onward = F.col("content.size"), F.col("onward")

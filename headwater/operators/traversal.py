@@ -8,46 +8,40 @@ from headwater.operators.iteration import propagate, unroll
 
 
 def origins(names: DataFrame) -> DataFrame:
-    """Return ``(origin, node, level)`` rows that place each name on itself at level 0.
-
-    The names are the first column; other columns are kept.
-    """
-    name, *others = names.columns
-    return names.selectExpr(f"{name} AS origin", f"{name} AS node", "0L AS level", *others)
+    """Return ``(origin, node, level)`` rows that place each name on itself at level 0."""
+    # Names that were just grouped would keep a whole pass in their few partitions, however much
+    # it grows on the way. Dealt out anew, the rows are shuffled and spread at every step.
+    return names.toDF("origin").hint("rebalance").selectExpr("*", "origin AS node", "0L AS level")
 
 
-def walk_ends(graph: Graph, starts: DataFrame, max_level: int) -> DataFrame:
-    """Count the ``walks`` of each length from 0 to ``max_level`` by ``origin`` and last ``node``.
+def walk_ends(graph: Graph, names: DataFrame, max_level: int) -> DataFrame:
+    """Count the ``walks`` of 1 to ``max_level`` edges by ``origin``, last ``node`` and ``level``.
 
-    ``starts`` holds a name and its initial ``walks``. Edges with a ``copies`` column count that
-    many times. Walks that meet are merged into one row, so the work is bounded by the number of
-    pairs of origin and node although the number of walks grows exponentially.
+    A name starts as often as it is given, and an edge with a ``copies`` column counts that many
+    times. Walks that meet are merged into one row, so the work is bounded by the number of pairs
+    of origin and node although the number of walks grows exponentially.
     """
-    extended = _extended_walks(graph)
-    total = F.sum("walks").alias("walks")
 
     def step(frontier: DataFrame) -> DataFrame:
-        moved = graph.follow(frontier).selectExpr(
-            "origin", "next AS node", "level + 1 AS level", extended
-        )
-        return moved.groupBy("origin", "node", "level").agg(total)
+        return _merged_walks(_extended_walks(graph.follow(frontier)))
 
-    return unroll(origins(starts), step, max_level)
+    return unroll(origins(names).selectExpr("*", "1L AS walks"), step, max_level)
 
 
-def walk_edges(graph: Graph, starts: DataFrame, max_level: int) -> DataFrame:
-    """Count walks like ``walk_ends``, but by their last edge ``(node, next)`` and from level 1.
+def walk_edges(graph: Graph, names: DataFrame, max_level: int) -> DataFrame:
+    """Count walks like ``walk_ends``, but by their whole last edge ``(via, node)``.
 
-    An edge to null ends a walk and is reported.
+    An edge to null is reported and ends its walk.
     """
-    last_steps = walk_ends(graph, starts, max_level - 1).join(graph.stored.join_side, "node")
-    return last_steps.selectExpr(
-        "origin", "node", "next", "level + 1 AS level", _extended_walks(graph)
-    )
+
+    def step(frontier: DataFrame) -> DataFrame:
+        return _extended_walks(_merged_walks(frontier).join(graph.stored.join_side, "node"))
+
+    return unroll(origins(names).selectExpr("*", "1L AS walks"), step, max_level)
 
 
 def acyclic_paths(graph: Graph, names: DataFrame, max_level: int) -> DataFrame:
-    """List every ``path`` of up to ``max_level`` edges from a name that visits no node twice."""
+    """List every ``path`` of 1 to ``max_level`` edges from a name that visits no node twice."""
 
     def step(frontier: DataFrame) -> DataFrame:
         # Paths multiply wherever they lie, so they are dealt out anew after every step.
@@ -136,5 +130,12 @@ def detours(graph: Graph, max_length: int) -> DataFrame:
     )
 
 
-def _extended_walks(graph: Graph) -> str:
-    return "walks * copies AS walks" if "copies" in graph.edges.columns else "walks"
+def _extended_walks(with_edges: DataFrame) -> DataFrame:
+    walks = "walks * copies AS walks" if "copies" in with_edges.columns else "walks"
+    return with_edges.selectExpr(
+        "origin", "node AS via", "next AS node", "level + 1 AS level", walks
+    )
+
+
+def _merged_walks(walks: DataFrame) -> DataFrame:
+    return walks.groupBy("origin", "node", "level").agg(F.sum("walks").alias("walks"))

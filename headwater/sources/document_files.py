@@ -80,7 +80,7 @@ def saving_files(files: DataFrame, folder: str) -> DataFrame:
 
 def read_json_files(spark: SparkSession, folder: str, schema: StructType, depth: int) -> DataFrame:
     """Read the JSON files below ``folder``; ``file`` holds the last ``depth`` parts of the path."""
-    reader = spark.read.schema(schema).option("pathGlobFilter", "*.json")
-    documents = reader.json(filesystem.glob(spark, folder), multiLine=True, recursiveFileLookup=True)
+    reader = spark.read.schema(schema).options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    documents = reader.json(filesystem.glob(spark, folder), multiLine=True)
     file = F.url_decode(F.substring_index("_metadata.file_path", "/", -depth))
     return documents.select(file.alias("file"), "*")
