@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.configs import responses
-from headwater.configs.documents import NAME_ONLY, usable_fetches, with_verdict
+from headwater.configs.documents import NAME_ONLY, usable_fetches, with_reason
 from headwater.configs.responses import FETCH_ORDER, failure_reason, listed_pipelines, parsed_body
 from headwater.configs.settings import PIPELINE_SETTINGS
 from headwater.functions import json_values
@@ -31,7 +31,7 @@ _OUTCOMES = {
 
 def unusable_fetches(fetches: DataFrame) -> DataFrame:
     """Return each fetch of a document that cannot be used once, with the ``reason``."""
-    failed = with_verdict(fetches).where("reason IS NOT NULL")
+    failed = with_reason(fetches).where("reason IS NOT NULL")
     return failed.select("fetch_id", *_REQUEST, "http_status", "reason", "body").distinct()
 
 
@@ -52,13 +52,13 @@ def quarantine_fetches(fetches: DataFrame, folder: str) -> DataFrame:
 
 def rejected_responses(landed: responses.Responses) -> DataFrame:
     """Return every response that an export cannot use, with its ``endpoint`` and the ``reason``."""
-    judged = [
-        _judged(landed.project_listings, "PROJECTS"),
-        _judged(landed.listing_pages, "PAGES"),
-        with_verdict(landed.config_fetches).withColumn("endpoint", F.lit("CONFIGS")),
+    endpoints = [
+        _classified(landed.project_listings, "PROJECTS"),
+        _classified(landed.listing_pages, "PAGES"),
+        with_reason(landed.config_fetches).withColumn("endpoint", F.lit("CONFIGS")),
     ]
     details = ["endpoint", "fetch_id", "crawl_id", "http_status", "reason", "body"]
-    together = union_all(calls.select(details) for calls in judged)
+    together = union_all(calls.select(details) for calls in endpoints)
     return together.where("reason IS NOT NULL").distinct()
 
 
@@ -66,18 +66,18 @@ def crawl_outcomes(
     crawls: DataFrame, landed: responses.Responses, collection_fetches: DataFrame
 ) -> DataFrame:
     """Count, for each crawl and kind of request, the calls by how they ended."""
-    judged = [
-        _judged(landed.project_listings, "PROJECTS"),
-        _judged(landed.listing_pages, "PAGES"),
-        _judged(landed.config_fetches, "CONFIGS"),
-        _judged(collection_fetches, "COLLECTIONS"),
+    endpoints = [
+        _classified(landed.project_listings, "PROJECTS"),
+        _classified(landed.listing_pages, "PAGES"),
+        _classified(landed.config_fetches, "CONFIGS"),
+        _classified(collection_fetches, "COLLECTIONS"),
     ]
     by_outcome = [
         F.count_if(F.col("reason").eqNullSafe(reason)).alias(outcome)
         for outcome, reason in _OUTCOMES.items()
     ]
     counts = (
-        union_all(calls.select("crawl_id", "endpoint", "fetch_id", "reason") for calls in judged)
+        union_all(calls.select("crawl_id", "endpoint", "fetch_id", "reason") for calls in endpoints)
         .distinct()
         .groupBy("crawl_id", "endpoint")
         .agg(F.count("*").alias("calls"), *by_outcome)
@@ -96,7 +96,7 @@ def listing_problems(listing_pages: DataFrame, fetches: DataFrame) -> DataFrame:
     schema = json_values.text_schema("pipelineName", environment.path)
     document = F.struct(*FETCH_ORDER, environment.read(F.col("document")).alias("environment"))
     fetched = (
-        with_verdict(fetches, schema)
+        with_reason(fetches, schema)
         .groupBy(_REQUEST)
         .agg(F.max(F.when(F.isnull("reason"), document)).alias("last"), F.count("*").alias("calls"))
     )
@@ -109,8 +109,8 @@ def listing_problems(listing_pages: DataFrame, fetches: DataFrame) -> DataFrame:
         .when(is_usable & ~is_listed, "NOT_LISTED")
         .when(is_usable & ~agrees, "ENVIRONMENT_DIFFERS")
     )
-    judged = listed.join(fetched, _REQUEST, "full").groupBy(_REQUEST).agg(problem.alias("problem"))
-    return judged.where("problem IS NOT NULL")
+    requests = listed.join(fetched, _REQUEST, "full").groupBy(_REQUEST)
+    return requests.agg(problem.alias("problem")).where("problem IS NOT NULL")
 
 
 def schema_profile(fetches: DataFrame) -> DataFrame:
@@ -125,6 +125,6 @@ def schema_profile(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _judged(calls: DataFrame, endpoint: str) -> DataFrame:
+def _classified(calls: DataFrame, endpoint: str) -> DataFrame:
     reason = failure_reason(parsed_body(_BODY_SCHEMAS[endpoint]))
     return with_evaluated(calls, reason=reason).withColumn("endpoint", F.lit(endpoint))

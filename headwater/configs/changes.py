@@ -7,12 +7,13 @@ Bodies are shuffled only to spell out the differences between two that are known
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headwater.configs.documents import document_digests, with_verdict
+from headwater.configs.documents import document_digests, with_reason
 from headwater.configs.responses import FETCH_ORDER
 from headwater.functions.json_documents import leaf_differences, value_digest
-from headwater.operators.checkpoints import measure
+from headwater.operators.checkpoints import checkpoint, measure
 from headwater.operators.rows import on_all_cores
 from headwater.operators.sequences import with_previous
+from headwater.operators.skew import lookup_join
 
 
 def crawl_changes(crawls: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def crawl_changes(crawls: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     usable = F.isnull("reason")
     digested = F.struct(*FETCH_ORDER, value_digest(F.when(usable, F.col("body"))).alias("digest"))
-    judged = with_verdict(on_all_cores(fetches)).select(
+    classified = with_reason(on_all_cores(fetches)).select(
         "crawl_id", "pipeline_name", F.when(usable, digested).alias("fetched")
     )
 
@@ -35,7 +36,7 @@ def crawl_changes(crawls: DataFrame, fetches: DataFrame) -> DataFrame:
     )
     is_later, fetched = F.col("crawl_id") == F.col("later"), F.col("fetched")
     compared = (
-        judged.join(sides, "crawl_id")
+        classified.join(sides, "crawl_id")
         .groupBy("later", "pipeline_name")
         .agg(
             F.max(F.when(~is_later, fetched)).alias("old"),
@@ -66,11 +67,41 @@ def successive_fetches(digests: DataFrame) -> DataFrame:
     return with_previous(digests, "pipeline_name", FETCH_ORDER, ["digest"]).selectExpr(
         "pipeline_name",
         *FETCH_ORDER,
+        "digest",
         "previous.fetch_id AS previous_fetch_id",
         "previous.digest <> digest AS changed",
     )
 
 
+def change_counts(fetches: DataFrame) -> DataFrame:
+    """Return the number of ``changes`` and ``last_change_at`` of each pipeline with a document."""
+    return (
+        successive_fetches(document_digests(fetches))
+        .groupBy("pipeline_name")
+        .agg(
+            F.count_if("changed").alias("changes"),
+            F.max(F.when(F.col("changed"), F.col("fetched_at"))).alias("last_change_at"),
+        )
+    )
+
+
+def reverts(fetches: DataFrame) -> DataFrame:
+    """Find the changes that bring back a document which the pipeline has had before.
+
+    ``undone_fetch_id`` is the fetch just before; ``original_fetch_id`` first showed the document.
+    """
+    digests = checkpoint(document_digests(fetches))
+    document = ["pipeline_name", "digest"]
+    original = F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("original_fetch_id")
+    changed = successive_fetches(digests).where("changed")
+    return (
+        lookup_join(changed, digests.groupBy(document).agg(original), document)
+        .where("fetch_id <> original_fetch_id")
+        .withColumnRenamed("previous_fetch_id", "undone_fetch_id")
+        .select("pipeline_name", "fetch_id", "fetched_at", "undone_fetch_id", "original_fetch_id")
+    )
+
+
 def changed_paths(fetches: DataFrame) -> DataFrame:
     """List every leaf that differs between a usable fetch and the one before, with both values."""
     wanted = measure(

@@ -21,7 +21,7 @@ NAME_ONLY = json_values.text_schema("pipelineName")
 DIGEST_SCHEMA = "pipeline_name string, fetched_at timestamp, fetch_id bigint, digest binary"
 
 
-def with_verdict(fetches: DataFrame, schema: StructType = NAME_ONLY) -> DataFrame:
+def with_reason(fetches: DataFrame, schema: StructType = NAME_ONLY) -> DataFrame:
     """Add the parsed ``document`` and the ``reason`` why it is unusable, null if it is usable."""
     name = F.col("document.pipelineName")
     reason = (
@@ -34,7 +34,7 @@ def with_verdict(fetches: DataFrame, schema: StructType = NAME_ONLY) -> DataFram
 
 def usable_fetches(fetches: DataFrame, schema: StructType = NAME_ONLY) -> DataFrame:
     """Keep the usable fetches, repeats included, and add the parsed ``document``."""
-    return with_verdict(fetches.where(succeeded()), schema).where("reason IS NULL").drop("reason")
+    return with_reason(fetches.where(succeeded()), schema).where("reason IS NULL").drop("reason")
 
 
 def document_digests(fetches: DataFrame, *keep: str) -> DataFrame:

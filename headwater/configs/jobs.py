@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwater.configs.changes import successive_fetches
-from headwater.configs.documents import current_bodies, document_digests
+from headwater.configs.changes import change_counts
+from headwater.configs.documents import current_bodies
 from headwater.configs.export import read_saved_documents, save_documents
 from headwater.operators.checkpoints import checkpoint
 from headwater.operators.skew import lookup_join
@@ -62,23 +62,15 @@ def catalog_as_json(cleaned: DataFrame) -> DataFrame:
 
 def change_digest(job_catalog: DataFrame, fetches: DataFrame) -> DataFrame:
     """Count per job and entity the pipelines whose configuration changed, and say when last."""
-    per_pipeline = (
-        successive_fetches(document_digests(fetches))
-        .groupBy("pipeline_name")
-        .agg(
-            F.count_if("changed").alias("changes"),
-            F.max(F.when(F.col("changed"), F.col("fetched_at"))).alias("changed_at"),
-        )
-    )
     return (
-        lookup_join(members(job_catalog), per_pipeline, ["pipeline_name"], "left")
+        lookup_join(members(job_catalog), change_counts(fetches), ["pipeline_name"], "left")
         .groupBy("job", "entity")
         .agg(
             F.count("*").alias("members"),
             F.count("changes").alias("documented"),
-            F.count("changed_at").alias("changed"),
+            F.count("last_change_at").alias("changed"),
             F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"),
-            F.max("changed_at").alias("last_change_at"),
+            F.max("last_change_at").alias("last_change_at"),
         )
     )
 

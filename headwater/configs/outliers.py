@@ -1,6 +1,6 @@
 """Settings that stand out from what is usual in the pipeline's own project.
 
-Each pipeline is judged against its peers, the other pipelines of the project, so that an odd value
+Each pipeline is compared with its peers, the other pipelines of the project, so that an odd value
 cannot hide by shifting the norm. ``surprise`` is in bits: each further bit halves the chance of
 seeing such a value among the peers.
 """

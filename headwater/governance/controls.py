@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwater.configs.changes import change_counts
 from headwater.configs.documents import current_settings
+from headwater.configs.responses import DEFAULT_ENVIRONMENT
 from headwater.lineage.reach import levels_from
 from headwater.lineage.report import DEFAULT_DEPTH
 from headwater.lineage.runs import pipeline_accesses, table_writers
@@ -46,16 +48,41 @@ def unhealthy_impact(
     addresses = ("error_email", "email", "owner_email")
     contact = F.coalesce(*(F.nullif(name, F.lit("")) for name in addresses)).alias("contact")
     unhealthy = current_settings(fetches, "health", *addresses).where("health = 'UNHEALTHY'")
-    # Few pipelines are unhealthy, so the search starts from them and not from every start table.
-    written = lookup_join(table_writers(runs), unhealthy, ["pipeline_name"]).select(
-        F.struct("pipeline_name", contact).alias("origin"),
-        F.col("table_name").alias("node"),
-        F.lit(0).cast("bigint").alias("level"),
-    )
+    contacts = unhealthy.select("pipeline_name", contact)
+    return _start_tables_fed_by(contacts, edges, start_tables, runs, depth)
+
+
+def change_impact(
+    edges: DataFrame,
+    start_tables: DataFrame,
+    runs: DataFrame,
+    fetches: DataFrame,
+    depth: int = DEFAULT_DEPTH,
+) -> DataFrame:
+    """List the start tables that each reconfigured pipeline feeds, with its changes."""
+    changed = change_counts(fetches).where("changes > 0")
+    return _start_tables_fed_by(changed, edges, start_tables, runs, depth)
+
+
+def environment_leaks(
+    runs: DataFrame, fetches: DataFrame, production: str = DEFAULT_ENVIRONMENT
+) -> DataFrame:
+    """Find the tables that production pipelines read and pipelines of other environments write.
+
+    Pipelines whose environment is unknown count on neither side.
+    """
+    known = current_settings(fetches, "environment").where("environment IS NOT NULL")
+    inside, writes = F.col("environment") == production, F.col("writes")
     return (
-        shortest_levels(Graph.of(edges).reversed(), checkpoint(written), depth)
-        .join(start_tables.selectExpr("table_name AS node"), "node", "semi")
-        .selectExpr("origin.pipeline_name", "node AS start_table", "level", "origin.contact")
+        lookup_join(pipeline_accesses(runs), known, ["pipeline_name"])
+        .groupBy("table_name")
+        .agg(
+            F.count_if(inside & ~writes).alias("production_readers"),
+            F.count_if(inside & writes).alias("production_writers"),
+            F.count_if(~inside & writes).alias("outside_writers"),
+            F.min(F.when(~inside & writes, F.col("pipeline_name"))).alias("first_outside_writer"),
+        )
+        .where("production_readers > 0 AND outside_writers > 0")
     )
 
 
@@ -78,3 +105,22 @@ def project_dependencies(runs: DataFrame, fetches: DataFrame) -> DataFrame:
             F.count_distinct("pipeline_name").alias("readers"),
         )
     )
+
+
+def _start_tables_fed_by(
+    pipelines: DataFrame, edges: DataFrame, start_tables: DataFrame, runs: DataFrame, depth: int
+) -> DataFrame:
+    """Repeat each pipeline's row for every ``start_table`` at or downstream of what it writes."""
+    # The pipelines in question are few, so the search starts from them and not from the list.
+    details = [name for name in pipelines.columns if name != "pipeline_name"]
+    written = lookup_join(table_writers(runs), pipelines, ["pipeline_name"]).select(
+        F.struct(pipelines.columns).alias("origin"),
+        F.col("table_name").alias("node"),
+        F.lit(0).cast("bigint").alias("level"),
+    )
+    return (
+        shortest_levels(Graph.of(edges).reversed(), checkpoint(written), depth)
+        .join(start_tables.selectExpr("table_name AS node"), "node", "semi")
+        .selectExpr("origin.*", "node AS start_table", "level")
+        .select("pipeline_name", "start_table", "level", *details)
+    )

@@ -1,19 +1,23 @@
 """Lineage in time: which run fed which, what was read too late, and how inputs drift."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwater.functions.names import lower_cased
+from headwater.functions.names import TEMPORARY_DATABASES, lower_cased
 from headwater.functions.times import SECOND, micros_between
+from headwater.lineage.edges import EDGE, pair_with_inputs
+from headwater.lineage.reach import start_names
 from headwater.lineage.report import DEFAULT_DEPTH
 from headwater.lineage.runs import (
     INPUTS,
     OUTPUTS,
     distinct_runs,
+    first_output,
     is_complete,
     names_in,
+    parsed_runs,
     tables_in,
     tagged,
 )
@@ -21,7 +25,7 @@ from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
 from headwater.operators.latest import latest
 from headwater.operators.sequences import as_of_join, with_previous
-from headwater.operators.traversal import shortest_levels
+from headwater.operators.traversal import origins, shortest_levels
 
 _RUN_ORDER = ("started_at", "run_id")
 
@@ -80,6 +84,35 @@ def input_changes(runs: DataFrame) -> DataFrame:
     )
 
 
+def upstream_drift(
+    runs: DataFrame, start_tables: DataFrame, cutoff: datetime, depth: int = DEFAULT_DEPTH
+) -> DataFrame:
+    """Compare each start table's upstreams in the runs started before ``cutoff`` and from it on.
+
+    ``change`` is GAINED, LOST, or MOVED to another level. Runs without a start time are left out.
+    """
+    periods = runs.withColumn("is_later", F.col("started_at") >= cutoff).dropna(subset="is_later")
+    parsed = parsed_runs(periods, "is_later", table_name=first_output(), inputs=names_in(INPUTS))
+    edges = pair_with_inputs(parsed, TEMPORARY_DATABASES).distinct()
+
+    # Each period has nodes of its own, so that one search covers both.
+    def node(name: str) -> Column:
+        return F.struct(F.col(name).alias("name"), "is_later")
+
+    starts = start_names(start_tables).withColumn("is_later", F.explode(F.lit([False, True])))
+    graph = Graph.of(edges.select(*map(node, EDGE)))
+    levels = shortest_levels(graph, origins(starts.select(node("table_name"))), depth)
+    is_later, level = F.col("node.is_later"), F.col("level")
+    old, new = F.min(F.when(~is_later, level)), F.min(F.when(is_later, level))
+    change = F.when(old.isNull(), "GAINED").when(new.isNull(), "LOST").when(old != new, "MOVED")
+    return (
+        levels.withColumns({"start_table": F.col("origin.name"), "upstream": F.col("node.name")})
+        .groupBy("start_table", "upstream")
+        .agg(change.alias("change"), old.alias("old_level"), new.alias("new_level"))
+        .where("change IS NOT NULL")
+    )
+
+
 def _timed_runs(runs: DataFrame) -> DataFrame:
     timed = runs.where("started_at IS NOT NULL")
     return checkpoint(

@@ -83,6 +83,11 @@ def config_changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.changed_paths(Tables(spark, data_dir)["config_fetches"])
 
 
+def config_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the changes that were taken back: rollbacks, or a service that serves old copies."""
+    return changes.reverts(Tables(spark, data_dir)["config_fetches"])
+
+
 def config_version_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,8 @@ def config_export(spark: SparkSession, data_dir: str, output: str | None = None)
     """Save the latest crawl's production pipelines as indented JSON files, grouped by project."""
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "config-export")
-    return export.export_crawl(Responses.read(tables), export.latest_crawl(tables["crawls"]), output)
+    crawl_id = export.latest_crawl(tables["crawls"])
+    return export.export_crawl(Responses.read(tables), crawl_id, output)
 
 
 def config_export_refresh(

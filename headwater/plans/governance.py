@@ -25,6 +25,19 @@ def unhealthy_impact_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.unhealthy_impact(edges, starts, runs, fetches)
 
 
+def config_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the start tables that each reconfigured pipeline feeds, for change-control review."""
+    tables = Tables(spark, data_dir)
+    edges, starts = export_edges(tables["edge_export"]), tables["start_tables"]
+    return controls.change_impact(edges, starts, tables["run_metadata"], tables["config_fetches"])
+
+
+def environment_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables through which data from other environments flows into production."""
+    tables = Tables(spark, data_dir)
+    return controls.environment_leaks(tables["run_metadata"], tables["config_fetches"])
+
+
 def cross_project_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which projects consume tables that other projects produce."""
     tables = Tables(spark, data_dir)

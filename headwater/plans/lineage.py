@@ -11,7 +11,7 @@ from headwater.sources.report_folder import ReportFolder
 from headwater.sources.tables import Tables, write_table
 from headwater.workspace import new_folder
 
-FIRST_REPORT_CUTOFF = datetime(2025, 3, 10, tzinfo=UTC)
+DEFAULT_CUTOFF = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def lineage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def lineage_report_appended(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    cutoff: datetime = FIRST_REPORT_CUTOFF,
+    cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Report into one folder twice, as of a cutoff and in full, and count the rows in its files.
 
@@ -141,6 +141,14 @@ def input_set_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.input_changes(Tables(spark, data_dir)["run_metadata"])
 
 
+def upstream_drift(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Show which upstreams each start table gained or lost from one period to the next."""
+    tables = Tables(spark, data_dir)
+    return history.upstream_drift(tables["run_metadata"], tables["start_tables"], cutoff)
+
+
 def unneeded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables that are still written although no start table depends on them."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,7 @@
 WITH assets AS (
     SELECT collection_name,
-           if(json_valid(body), body ->> '$.assetConfiguration.assetId', NULL) AS collection_asset_id
+           if(json_valid(body), body ->> '$.assetConfiguration.assetId', NULL)
+               AS collection_asset_id
     FROM collection_fetches
     WHERE http_status < 400 AND collection_asset_id IS NOT NULL
     QUALIFY row_number() OVER (

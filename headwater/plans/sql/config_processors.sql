@@ -2,7 +2,8 @@ WITH processors AS (
     SELECT pipeline_name, place, processor,
            lower(processor ->> '$.podContext.requestMemory') AS memory
     FROM {{current_documents}},
-         unnest(json_extract(body, '$.processorsList[*]')) WITH ORDINALITY AS listed(processor, place)
+         unnest(json_extract(body, '$.processorsList[*]'))
+         WITH ORDINALITY AS listed(processor, place)
 )
 SELECT pipeline_name, (place - 1)::INT AS element_index,
        processor ->> '$.processorName' AS processor_name,

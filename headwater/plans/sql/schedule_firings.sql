@@ -11,7 +11,7 @@ terms AS (
            coalesce(try_cast(ends[-1] AS BIGINT), high) AS last_value,
            coalesce(try_cast(split_part(term, '/', 2) AS BIGINT), 1) AS step,
            regexp_full_match(term, '\d+|(\*|\d+-\d+)(/\d+)?') AND step > 0
-               AND low <= first_value AND first_value <= last_value AND last_value <= high AS is_valid
+               AND first_value BETWEEN low AND last_value AND last_value <= high AS is_valid
     FROM (SELECT DISTINCT fields FROM active), limits,
          unnest(string_split(coalesce(fields[place], ''), ',')) AS listed(term)
 ),

@@ -7,7 +7,8 @@ scores(iteration, table_name, score) AS (
     SELECT iteration + 1, table_name,
            0.15 / count(*) OVER () + 0.85 * (
                coalesce(received, 0)
-               + sum(if(table_name IN (SELECT tgt FROM shares), 0, score)) OVER () / count(*) OVER ())
+               + sum(if(table_name IN (SELECT tgt FROM shares), 0, score)) OVER ()
+                 / count(*) OVER ())
     FROM scores
     LEFT JOIN (
         SELECT src, sum(score * share) AS received

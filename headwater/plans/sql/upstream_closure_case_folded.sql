@@ -6,4 +6,7 @@ walk(start_table, upstream, level) AS (
     FROM walk JOIN edges ON lower(table_name) = upstream
     WHERE level < 10
 )
-SELECT start_table, upstream, min(level) AS level FROM walk WHERE start_table <> upstream GROUP BY ALL
+SELECT start_table, upstream, min(level) AS level
+FROM walk
+WHERE start_table <> upstream
+GROUP BY ALL
