@@ -7,11 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwater.configs.documents import fetched_settings
-from headwater.configs.responses import FETCH_ORDER, listed_pipelines, listed_projects
+from headwater.configs.responses import (
+    FETCH_ORDER,
+    PROJECT_LIST,
+    listed_pipelines,
+    listed_projects,
+    parsed_body,
+)
 from headwater.operators.latest import latest
 from headwater.operators.skew import lookup_join
 from headwater.sources import filesystem
-from headwater.sources.scheduler import SchedulerClient
+from headwater.sources.scheduler import ACCESS_ERRORS, PASSING_ERRORS, SchedulerClient
 from headwater.sources.schemas import SCHEMAS
 from headwater.sources.tables import Tables, empty_frame
 
@@ -23,7 +29,8 @@ class Crawl:
     """One pass over the service, appended to the same ``tables`` that all other jobs read.
 
     Each stage is stored before the next reads it, so no request is sent again just because Spark
-    evaluates a frame twice. A crawl that is run again under its id asks only for what it lacks.
+    evaluates a frame twice. A crawl that is run again under its id sends only the requests that
+    have no final answer yet.
     """
 
     client: SchedulerClient
@@ -35,6 +42,8 @@ class Crawl:
         """Fetch the project list and everything below it, then enter the crawl in ``crawls``."""
         this_crawl = self.tables.spark.range(1).select(self._id.alias("crawl_id"))
         listings = self._land("project_listings", this_crawl, self.client.project_lists)
+        if listings.where(parsed_body(PROJECT_LIST).isNotNull()).isEmpty():
+            raise ConnectionError(f"crawl {self.crawl_id} got no readable project list")
         self.fetch_pipelines(listings)
         named = fetched_settings(self.landed("config_fetches"), "collection_name")
         collections = named.select("collection_name").dropna().distinct()
@@ -72,8 +81,11 @@ class Crawl:
     ) -> DataFrame:
         whole = self._whole(table)
         first_id = 1 + (whole.agg(F.max("fetch_id")).first()[0] or 0)
-        unanswered = requests.join(self.landed(table), key or requests.columns, "anti")
-        responses = fetch(unanswered).withColumns(
+        key = key or requests.columns
+        calls = self.landed(table).select(*key, *FETCH_ORDER, "http_status")
+        is_final = ~F.col("http_status").isin(*PASSING_ERRORS, *ACCESS_ERRORS)
+        answered = latest(calls, key, FETCH_ORDER).where(is_final)
+        responses = fetch(requests.join(answered, key, "anti")).withColumns(
             {
                 "crawl_id": self._id,
                 "fetch_id": F.monotonically_increasing_id() + first_id,

@@ -5,6 +5,7 @@ Stored results outlive any executor, and they cut the plans of iterative jobs sh
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,10 +49,16 @@ class Measured:
         """Tell whether the frame is within the session's broadcast limit."""
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
-    @property
+    @cached_property
     def join_side(self) -> DataFrame:
-        """The frame for use in a join: broadcast if it is small, shuffled otherwise."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        """The frame for use in a join: broadcast if it is small, and never otherwise."""
+        if self.is_small:
+            return F.broadcast(self.frame)
+        # Spark goes by an estimate, which can be far too low after an explode. It is overruled
+        # only then, because the hint also keeps the join's other side from being broadcast.
+        estimate = self.frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        looks_small = int(str(estimate)) <= broadcast_limit(self.frame.sparkSession)
+        return self.frame.hint("merge") if looks_small else self.frame
 
 
 def measure(rows: DataFrame) -> Measured:

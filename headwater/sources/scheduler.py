@@ -29,9 +29,12 @@ PIPELINES_PATH = "/api/v1/pipelines"
 COLLECTIONS_PATH = "/api/v1/collections"
 PAGE_SIZE = 1500
 
+# HTTP statuses after which the same request may yet succeed: at once, or with new credentials.
+PASSING_ERRORS = (408, 429, 500, 502, 503, 504)
+ACCESS_ERRORS = (401, 403)
+
 _RESPONSE = "fetched_at timestamp, http_status int, body string"
 _RESPONSES_PER_BATCH = 256
-_PASSING_ERRORS = (408, 429, 500, 502, 503, 504)
 
 Record = dict[str, Any]
 
@@ -116,7 +119,7 @@ class SchedulerClient:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             status, body = self.service.get(path)
             yield {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
-            if status is not None and status not in _PASSING_ERRORS:
+            if status is not None and status not in PASSING_ERRORS:
                 return
 
     def _item(self, resource: str, name: str) -> Iterator[Record]:

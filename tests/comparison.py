@@ -1,15 +1,20 @@
 """Comparing results as bags of rows, and running the SQL statements of the plans."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
+from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from headwater.sources.schemas import SCHEMAS
+from tests.rows import texts
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -18,7 +23,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
@@ -44,6 +49,24 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tup
     assert _floats(got) == pytest.approx(_floats(wanted), rel=1e-9, abs=1e-15)
 
 
+def assert_maps(function: Callable[[Column], Column], cases: Mapping[str | None, Any]) -> None:
+    """Check that a column function turns each text into the value given for it."""
+    assert dict(rows_of(texts(cases).select("text", function(F.col("text"))))) == cases
+
+
+def physical_plan(result: DataFrame) -> str:
+    """Return the plan that Spark prints for a frame."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a frame and return its plan as adaptive execution left it."""
+    result.collect()
+    return physical_plan(result).partition("== Initial Plan ==")[0]
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
