@@ -7,19 +7,32 @@ graph alone. Whether to go on is observed while the checkpoint is written.
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import repeat
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwater.operators.checkpoints import checkpoint_with
+from headwater.operators.checkpoints import checkpoint_with, measure
 from headwater.operators.rows import union_all
+from headwater.operators.skew import rows_per_task
 
 Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_PASS = 5
+# Setting ended searches aside pays once the state is this many times as large as the frontier.
+_ROWS_PER_OPEN_ROW = 10
 _OPEN = "_open"
 
 
+class _Pass(NamedTuple):
+    """The stored rows of a pass, and those among them that are still to be followed."""
+
+    rows: DataFrame
+    row_count: int
+    frontier: DataFrame
+    open_count: int
+
+
 def unroll(start: DataFrame, step: Step, max_steps: int) -> DataFrame:
     """Store and return the rows of ``step(start)``, ``step(step(start))`` and so on together."""
     parts, frontier = [], start
@@ -27,9 +40,9 @@ def unroll(start: DataFrame, step: Step, max_steps: int) -> DataFrame:
         chain = [step(frontier)]
         while len(chain) < steps:
             chain.append(step(chain[-1]))
-        stored, frontier = _store(_marking_last(chain))
+        stored, _, frontier, open_count = _store(_marking_last(chain))
         parts.append(stored)
-        if frontier is None:
+        if not open_count:
             break
     return union_all(parts) if parts else step(start).limit(0)
 
@@ -42,11 +55,15 @@ def propagate(
     *,
     gauge: Callable[[Column], Column] = lambda merged: merged,
     max_steps: int | None = None,
+    search: str | None = None,
 ) -> DataFrame:
     """Pass values on with ``step`` until none changes, and return the merged value of every key.
 
     All columns but ``value`` form the key. ``merge`` is an aggregate that ignores order and
     repeats, such as a minimum. Only keys whose ``gauge`` changed take part in the next pass.
+
+    ``search`` names a key column, never null and kept by ``step``, that tells separate searches
+    apart. Those that have ended are then set aside instead of being shuffled with the deepest.
     """
     keys = [name for name in start.columns if name != value]
     merged = merge(F.col(value))
@@ -55,17 +72,24 @@ def propagate(
     merged = merged.alias(value)
 
     state = frontier = start
+    ended, mostly_settled = [], False
     for steps in _passes(max_steps):
+        if search and mostly_settled:
+            running = measure(frontier.select(search).distinct())
+            if running.is_small:
+                ended.append(state.join(running.join_side, search, "anti"))
+                state = state.join(running.join_side, search, "semi")
         chain = [state]
         for _ in range(steps - 1):
             frontier = step(frontier).groupBy(keys).agg(merged)
             chain.append(frontier)
         chain.append(step(frontier))
         updated = _marking_last(chain).groupBy(keys).agg(merged, is_open.alias(_OPEN))
-        state, frontier = _store(updated)
-        if frontier is None:
+        state, row_count, frontier, open_count = _store(updated)
+        if not open_count:
             break
-    return state
+        mostly_settled = row_count > max(open_count * _ROWS_PER_OPEN_ROW, rows_per_task(state))
+    return union_all([state, *ended])
 
 
 def _passes(max_steps: int | None) -> Iterator[int]:
@@ -81,7 +105,7 @@ def _marking_last(chain: Sequence[DataFrame]) -> DataFrame:
     return union_all(chain[:-1]).withColumn(_OPEN, F.lit(False)).unionByName(last)
 
 
-def _store(marked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Checkpoint a pass; return all its rows, and those still to be followed if there are any."""
-    stored, counts = checkpoint_with(marked, open=F.count_if(_OPEN))
-    return stored.drop(_OPEN), stored.where(_OPEN).drop(_OPEN) if counts["open"] else None
+def _store(marked: DataFrame) -> _Pass:
+    stored, counts = checkpoint_with(marked, rows=F.count("*"), open=F.count_if(_OPEN))
+    frontier = stored.where(_OPEN).drop(_OPEN)
+    return _Pass(stored.drop(_OPEN), counts["rows"], frontier, counts["open"])

@@ -17,10 +17,14 @@ _ASSUMED_FAN_OUT = 20
 _ROUTE = "_route"
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """Return the number of rows that the session considers no burden for a single task."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def rows_per_piece(rows: DataFrame, row_count: int, fan_out: int = 1) -> int:
     """Return the size above which a key is hot. It grows with the data, so hot keys stay few."""
-    configured = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    return max(configured // fan_out, row_count // _MOST_HOT_KEYS, 1)
+    return max(rows_per_task(rows) // fan_out, row_count // _MOST_HOT_KEYS, 1)
 
 
 def hot_keys(

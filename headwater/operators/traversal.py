@@ -65,7 +65,7 @@ def shortest_levels(graph: Graph, start: DataFrame, max_level: int | None = None
             frontier = frontier.where(F.col("level") < max_level)
         return graph.follow(frontier).selectExpr("origin", "next AS node", "level + 1 AS level")
 
-    return propagate(start, step, "level", max_steps=max_level)
+    return propagate(start, step, "level", max_steps=max_level, search="origin")
 
 
 def reachable(graph: Graph, names: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def shortest_paths(graph: Graph, names: DataFrame) -> DataFrame:
         )
 
     start = origins(names).selectExpr("origin", "node", "struct(level, array(node) AS path) route")
-    return propagate(start, step, "route").select("origin", "node", "route.*")
+    return propagate(start, step, "route", search="origin").select("origin", "node", "route.*")
 
 
 def longest_chains(graph: Graph) -> DataFrame:

@@ -16,6 +16,8 @@ SETTINGS = {
     # Graph searches run the same stage many times over; these two let them share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution renders the whole plan as text after every stage; keep that text short.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

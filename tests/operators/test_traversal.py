@@ -44,6 +44,14 @@ def test_shortest_levels(depth):
     assert_rows(traversal.shortest_levels(Graph.of(edges(DEEP)), start, depth), expected)
 
 
+def test_searches_that_end_early_keep_their_rows_while_a_deep_one_goes_on():
+    pairs = [*chain("c", 17), *((f"leaf{number}", "hub") for number in range(40))]
+    known = distances(pairs)
+    starts = ["c0", "c9", *(name for name in known if name.startswith("leaf"))]
+    found = traversal.shortest_levels(Graph.of(edges(pairs)), traversal.origins(names(*starts)))
+    assert_rows(found, [(start, *reached) for start in starts for reached in known[start].items()])
+
+
 def test_equally_short_paths_are_compared_node_by_node():
     # As joined text, "s > a !" would come before "s > a > z".
     pairs = [("s", "a"), ("s", "a !"), ("a", "z"), ("a !", "b"), ("z", "end"), ("b", "end")]
