@@ -8,9 +8,10 @@ from headwater.configs.documents import NAME_ONLY, usable_fetches, with_reason
 from headwater.configs.responses import FETCH_ORDER, failure_reason, listed_pipelines, parsed_body
 from headwater.configs.settings import PIPELINE_SETTINGS
 from headwater.functions import json_values
-from headwater.functions.json_documents import PATH_COUNTS_SCHEMA, count_paths
+from headwater.functions.json_documents import shapes
 from headwater.functions.times import run_stamp
-from headwater.operators.rows import union_all, with_evaluated
+from headwater.operators.checkpoints import checkpoint
+from headwater.operators.rows import on_all_cores, union_all, with_evaluated
 from headwater.operators.skew import lookup_join
 from headwater.sources.tables import write_table
 
@@ -115,13 +116,15 @@ def listing_problems(listing_pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def schema_profile(fetches: DataFrame) -> DataFrame:
     """Count, per crawl, the usable fetches and the values at every path and JSON type."""
-    documents = usable_fetches(fetches).select("fetch_id", "crawl_id", "body")
+    documents = usable_fetches(on_all_cores(fetches)).withColumn("found", shapes("body"))
+    shaped = checkpoint(documents.select("crawl_id", "fetch_id", "found.*"))
+    counts = shaped.groupBy("crawl_id", "shape").agg(F.count_distinct("fetch_id").alias("fetches"))
+    paths = shaped.select("shape", "paths").where("paths IS NOT NULL").distinct()
     return (
-        documents.dropDuplicates(["fetch_id"])
-        .select("crawl_id", "body")
-        .mapInArrow(count_paths, PATH_COUNTS_SCHEMA)
-        .groupBy(F.col("key").alias("crawl_id"), "path", "json_type")
-        .agg(F.sum("documents").alias("fetches"), F.sum("values").alias("occurrences"))
+        counts.join(paths, "shape")
+        .select("crawl_id", "fetches", F.inline("paths"))
+        .groupBy("crawl_id", "path", "json_type")
+        .agg(F.sum("fetches").alias("fetches"), F.expr("sum(fetches * count) AS occurrences"))
     )
 
 

@@ -14,8 +14,10 @@ from headwater.configs.responses import FETCH_ORDER, failure_reason, parsed_body
 from headwater.configs.settings import PIPELINE_SETTINGS, PROCESSOR_LIST, PROCESSOR_SETTINGS
 from headwater.functions import json_values
 from headwater.functions.json_documents import value_digest
+from headwater.operators.checkpoints import Measured
 from headwater.operators.latest import latest
 from headwater.operators.rows import on_all_cores, with_evaluated
+from headwater.operators.skew import lookup_join
 
 NAME_ONLY = json_values.text_schema("pipelineName")
 DIGEST_SCHEMA = "pipeline_name string, fetched_at timestamp, fetch_id bigint, digest binary"
@@ -44,11 +46,21 @@ def document_digests(fetches: DataFrame, *keep: str) -> DataFrame:
     return usable.select("pipeline_name", *FETCH_ORDER, *keep, digest).distinct()
 
 
-def current_bodies(fetches: DataFrame, per: Sequence[str] = ("pipeline_name",)) -> DataFrame:
+def current_bodies(fetches: DataFrame, per: Sequence[str]) -> DataFrame:
     """Return the unchanged ``body`` of the last usable fetch for each value of ``per``."""
     return latest(usable_fetches(fetches).select(*per, *FETCH_ORDER, "body"), per, FETCH_ORDER)
 
 
+def with_current_bodies(wanted: Measured, fetches: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the ``wanted`` rows to their ``current_bodies``; rows without one are left out.
+
+    A list that is small enough to broadcast is applied first, so other bodies are not even parsed.
+    """
+    if wanted.is_small:
+        fetches = fetches.join(wanted.join_side, keys, "semi")
+    return lookup_join(wanted.join_side, current_bodies(fetches, keys), keys)
+
+
 def fetched_settings(fetches: DataFrame, *names: str, processors: Sequence[str] = ()) -> DataFrame:
     """Return the named settings of every usable fetch, repeats included.
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from headwater import workspace
 from headwater.configs.audits import rejected_responses
-from headwater.configs.documents import current_bodies
+from headwater.configs.documents import with_current_bodies
 from headwater.configs.listings import project_pipelines
 from headwater.configs.responses import DEFAULT_ENVIRONMENT, DEFAULT_ORGANISATION, Responses
 from headwater.configs.settings import PIPELINE_SETTINGS
 from headwater.functions import json_values
-from headwater.functions.json_documents import indented
-from headwater.operators.checkpoints import checkpoint
-from headwater.operators.skew import lookup_join
+from headwater.functions.json_layout import indent
+from headwater.operators.checkpoints import checkpoint, measure
 from headwater.sources import document_files
 from headwater.sources.batch_tables import AppendTable
 
@@ -31,10 +30,8 @@ def save_documents(documents: DataFrame, folder: str, *names: str) -> DataFrame:
 
     The rows gain the ``content`` and the ``file`` it went to. Store them to have the files written.
     """
-    files = documents.withColumns(
-        {"file": document_files.stored_path(*names), "content": indented("body")}
-    )
-    return document_files.saving_files(files.drop("body"), folder)
+    files = documents.withColumn("file", document_files.stored_path(*names))
+    return document_files.saving_files(files.withColumnRenamed("body", "content"), folder, indent)
 
 
 def read_saved_documents(spark: SparkSession, folder: str, depth: int) -> DataFrame:
@@ -54,9 +51,8 @@ def deliveries(landed: Responses, organisation: str, environment: str) -> DataFr
     listed = project_pipelines(
         landed.project_listings, landed.listing_pages, organisation, environment
     )
-    request = ["crawl_id", "pipeline_name"]
-    bodies = current_bodies(landed.config_fetches, per=request)
-    delivered = lookup_join(listed.select("crawl_id", *_FILE_KEY).distinct(), bodies, request)
+    wanted = measure(listed.select("crawl_id", *_FILE_KEY).distinct())
+    delivered = with_current_bodies(wanted, landed.config_fetches, ["crawl_id", "pipeline_name"])
     return delivered.select(*_FILE_KEY, "fetch_id", "body", "crawl_id")
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.configs.changes import change_counts
-from headwater.configs.documents import current_bodies
+from headwater.configs.documents import with_current_bodies
 from headwater.configs.export import read_saved_documents, save_documents
-from headwater.operators.checkpoints import checkpoint
+from headwater.operators.checkpoints import checkpoint, measure
 from headwater.operators.skew import lookup_join
 from headwater.sources.document_files import json_path
 
@@ -80,14 +80,14 @@ def export_by_job(job_catalog: DataFrame, fetches: DataFrame, output_folder: str
 
     Returns all members. One counts as ``saved`` if this run wrote its file and could read it back.
     """
-    wanted = checkpoint(members(job_catalog))
-    documents = lookup_join(wanted, current_bodies(fetches), ["pipeline_name"])
+    wanted = measure(members(job_catalog))
+    documents = with_current_bodies(wanted, fetches, ["pipeline_name"])
     written = checkpoint(
         save_documents(documents, output_folder, *_MEMBER).select(*_MEMBER, "fetch_id", "file")
     )
     read_back = read_saved_documents(fetches.sparkSession, output_folder, len(_MEMBER))
     saved = F.isnotnull("file")
-    return wanted.join(written.join(read_back, "file"), _MEMBER, "left").select(
+    return wanted.frame.join(written.join(read_back, "file"), _MEMBER, "left").select(
         *_MEMBER,
         saved.alias("saved"),
         "fetch_id",

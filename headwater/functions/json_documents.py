@@ -8,24 +8,24 @@ import functools
 import hashlib
 import json
 import math
-import re
 import sys
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import BinaryType
 
 # These functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_INDENT = "    "
-_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[{]\s*[\]}]|[\w.+-]+|\S')
 _LARGEST_PLAIN_EXPONENT = 1000
-_DIFFERENCE_FIELDS = ("path", "old_value", "new_value")
+_DIFFERENCES = pa.list_(pa.struct(dict.fromkeys(("path", "old_value", "new_value"), pa.string())))
+_PATH_COUNT = pa.struct({"path": pa.string(), "json_type": pa.string(), "count": pa.int64()})
+_SHAPE = pa.struct({"shape": pa.binary(), "paths": pa.list_(_PATH_COUNT)})
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
@@ -50,13 +50,6 @@ def _loader() -> Callable[[str], Any]:
     return lambda text: decoder.raw_decode(text.lstrip())[0]
 
 
-def _once_per_text(texts: pa.Array, function: Callable[[str], Any], kind: pa.DataType) -> pa.Array:
-    """Apply ``function`` to each distinct text of a batch, and leave nulls as they are."""
-    encoded = texts.dictionary_encode()
-    results = pa.array((function(text.as_py()) for text in encoded.dictionary), kind)
-    return results.take(encoded.indices)
-
-
 def _values(document: dict, numbered: bool) -> list[tuple[str, Any]]:
     """List every value below the root with its path, with or without array positions."""
     found = list(document.items())
@@ -87,47 +80,17 @@ def _storable(text: str) -> str:
     return text.encode(errors="replace").decode()
 
 
-def _indent(text: str) -> str:
-    pieces, line_start = [], "\n"
-    for token in _TOKEN.findall(text):
-        first = token[0]
-        if first == '"':
-            if "\\" in token or not token.isascii():
-                token = json.dumps(json.loads(token))
-        elif first == ":":
-            token = ": "
-        elif first == ",":
-            token += line_start
-        elif token in "[{":
-            line_start += _INDENT
-            token += line_start
-        elif token in "]}":
-            line_start = line_start.removesuffix(_INDENT)
-            token = line_start + token
-        elif first in "[{":
-            token = first + token[-1]
-        pieces.append(token)
-    return "".join(pieces)
-
-
-@F.arrow_udf(StringType())
-def indented(texts: pa.Array) -> pa.Array:
-    """Indent a document by four spaces, in ASCII, keeping key order and number spelling."""
-    return _once_per_text(texts, _indent, pa.string())
-
-
 @F.arrow_udf(BinaryType())
 def value_digest(texts: pa.Array) -> pa.Array:
     """Digest a document's value, ignoring key order, white space, escapes and number spelling."""
     load, encode = _loader(), json.JSONEncoder(sort_keys=True, check_circular=False).encode
+    distinct = texts.dictionary_encode()
+    canonical = (encode(load(text.as_py())) for text in distinct.dictionary)
+    digests = [hashlib.sha256(text.encode()).digest() for text in canonical]
+    return pa.array(digests, pa.binary()).take(distinct.indices)
 
-    def digest(text: str) -> bytes:
-        return hashlib.sha256(encode(load(text)).encode()).digest()
 
-    return _once_per_text(texts, digest, pa.binary())
-
-
-@F.arrow_udf(ArrayType(StructType([StructField(n, StringType()) for n in _DIFFERENCE_FIELDS])))
+@F.arrow_udf(from_arrow_type(_DIFFERENCES))
 def leaf_differences(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
     """List the leaves in which two documents differ; a value is null where the path is no leaf."""
     load = _loader()
@@ -140,35 +103,24 @@ def leaf_differences(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
         ]
         for old, new in pairs
     ]
-    difference = pa.struct([(name, pa.string()) for name in _DIFFERENCE_FIELDS])
-    return pa.array(differences, pa.list_(difference))
-
-
-PATH_COUNTS_SCHEMA = "key bigint, path string, json_type string, documents bigint, values bigint"
-
-
-def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, per batch of ``(key, text)``, the documents and values at each path and JSON type."""
-    for batch in batches:
-        documents, values = Counter(), Counter()
-        # Most documents share their shape with many others, so shapes are counted before paths.
-        shapes = Counter(
-            (key, tuple([(path, type(value)) for path, value in _values(document, False)]))
-            for key, document in zip(batch[0].to_pylist(), map(_loader(), batch[1].to_pylist()))
-        )
-        for (key, shape), copies in shapes.items():
-            for (path, kind), count in Counter(shape).items():
-                documents[key, path, kind] += copies
-                values[key, path, kind] += copies * count
-        rows = [
-            {
-                "key": key,
-                "path": _storable(path),
-                "json_type": _TYPE_NAMES[kind],
-                "documents": documents[key, path, kind],
-                "values": count,
-            }
-            for (key, path, kind), count in values.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    return pa.array(differences, _DIFFERENCES)
+
+
+@F.arrow_udf(from_arrow_type(_SHAPE))
+def shapes(texts: pa.Array) -> pa.Array:
+    """Digest the ``shape`` of each document: the paths and JSON types of its values.
+
+    Most documents share their shape with many others. So the counted ``paths`` of a shape come
+    with only one of its documents in each batch, and are null for the rest.
+    """
+    load, digests, found = _loader(), {}, []
+    for text in texts:
+        values = _values(load(text.as_py()), numbered=False)
+        shape = tuple([(path, type(value)) for path, value in values])
+        digest, paths = digests.get(shape), None
+        if digest is None:
+            counts = Counter(shape).items()
+            paths = [(_storable(path), _TYPE_NAMES[kind], count) for (path, kind), count in counts]
+            digest = digests[shape] = hashlib.sha256(json.dumps(paths).encode()).digest()
+        found.append((digest, paths))
+    return pa.array(found, _SHAPE)

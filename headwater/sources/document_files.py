@@ -3,7 +3,7 @@
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -60,8 +60,8 @@ def _replace_file(store: FileSystem, path: str, content: str) -> None:
         store.move(target, path)
 
 
-def saving_files(files: DataFrame, folder: str) -> DataFrame:
-    """Pass ``files`` through, writing each row's ``content`` to ``folder/<file>`` on the way.
+def saving_files(files: DataFrame, folder: str, render: Callable[[str], str] = str) -> DataFrame:
+    """Pass ``files`` through, rendering each ``content`` and writing it to ``folder/<file>``.
 
     Checkpoint or store the result: a row comes out only after its file is written, and a failed
     write fails the job. A retried task replaces its files with the same content.
@@ -71,9 +71,11 @@ def saving_files(files: DataFrame, folder: str) -> DataFrame:
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for file, content in zip(batch["file"], batch["content"]):
-                _replace_file(store, f"{root}/{file.as_py()}", content.as_py())
-            yield batch
+            contents = [render(content.as_py()) for content in batch["content"]]
+            for file, content in zip(batch["file"].to_pylist(), contents):
+                _replace_file(store, f"{root}/{file}", content)
+            place = batch.schema.get_field_index("content")
+            yield batch.set_column(place, "content", pa.array(contents, batch[place].type))
 
     return files.mapInArrow(save, files.schema)
 

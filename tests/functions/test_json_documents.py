@@ -6,10 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from headwater.functions.json_documents import indented, leaf_differences, value_digest
-from tests.comparison import assert_maps, assert_rows, rows_of
+from headwater.functions.json_documents import leaf_differences, value_digest
+from headwater.functions.json_layout import indent
+from tests.comparison import assert_rows, rows_of
 from tests.rows import compact, frame, texts
 
+# The standard library escapes the delete character although it need not.
 WORDS = st.text(st.characters(codec="utf-8", exclude_characters="\x7f"), max_size=6)
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | WORDS,
@@ -18,17 +20,18 @@ VALUES = st.recursive(
 )
 
 
-@settings(max_examples=6, deadline=None, derandomize=True)
-@given(st.lists(st.dictionaries(WORDS, VALUES, max_size=3), min_size=15, max_size=25))
-def test_indenting_agrees_with_the_standard_library(spark, documents):
-    assert_maps(indented, {compact(each): json.dumps(each, indent=4) for each in documents})
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.dictionaries(WORDS, VALUES, max_size=3))
+def test_indenting_agrees_with_the_standard_library(document):
+    for spelling in (compact(document), json.dumps(document, indent="\t")):
+        assert indent(spelling) == json.dumps(document, indent=4)
 
 
-def test_indenting_keeps_order_nulls_and_number_spelling(spark):
+def test_indenting_keeps_order_nulls_and_number_spelling():
     source = '{"z" :1.50,"a":[ ],"m":{\n},"e":[1E+2,null],"s":"\\u0041\\/\\u00C9{,}"}'
     lines = ['"z": 1.50,', '"a": [],', '"m": {},', '"e": [', "    1E+2,", "    null", "],"]
     lines.append('"s": "A/\\u00c9{,}"')
-    assert_maps(indented, {source: "\n    ".join(["{", *lines]) + "\n}", None: None})
+    assert indent(source) == "\n    ".join(["{", *lines]) + "\n}"
 
 
 def test_digests_are_equal_exactly_for_equal_values(spark):
