@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from headwater.sources.schemas import SCHEMAS
 from tests.rows import texts
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the input tables in a folder."""
@@ -26,7 +28,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """Return the rows as tuples in a fixed order, with instants as naive UTC times."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -36,7 +38,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: repr(_without_floats(row)))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Check that both hold the same rows equally often; floats need only be very close."""
     got, wanted = rows_of(actual), rows_of(expected)
     got_counts, wanted_counts = (Counter(map(_without_floats, rows)) for rows in (got, wanted))

@@ -1,13 +1,20 @@
 """Every plan against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from headwater.plans.catalog import PLANS
 from headwater.plans.specifications import specification, specified_plans
+from headwater.session import temporary_settings
 from tests.comparison import assert_rows, run_sql
+from tests.conftest import LARGE_DATA_SETTINGS
 
+# The fixture of each folder of tables, with the settings under which plans run on it.
+FOLDERS = {"sample_dir": {}, "awkward_dir": LARGE_DATA_SETTINGS, "empty_dir": {}}
 # Estimates and learnt results, which have tests of their accuracy instead.
-WITHOUT_SQL = {
+WITHOUT_SQL = [
     "approx_database_usage",
     "approx_reach_sizes",
     "approx_refresh_gaps",
@@ -15,33 +22,42 @@ WITHOUT_SQL = {
     "health_risk_scores",
     "missing_edge_suggestions",
     "resource_size_classes",
-}
+]
 
 
-def compare(spark, name: str, data_dir: str) -> int:
-    result, expected = PLANS[name](spark, data_dir), run_sql(specification(name), data_dir)
-    assert result.columns == expected.column_names
-    assert_rows(result, expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected plans a few at a time; on small tables one cannot keep the cores busy."""
 
+    def compute(name: str, folder: str, data_dir: str) -> pa.Table:
+        session = spark.newSession()
+        with temporary_settings(session, FOLDERS[folder]):
+            return PLANS[name](session, data_dir).toArrow()
 
-def test_every_exact_plan_is_specified():
-    assert set(specified_plans()) == set(PLANS) - WITHOUT_SQL
+    selected = [item for item in request.session.items if item.function is test_plan_matches_sql]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, folder): pool.submit(compute, name, folder, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", specified_plans())
-def test_on_sample_tables(spark, sample_dir, name):
-    assert compare(spark, name, sample_dir) > 0
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_plan_matches_sql(request, results, name, folder):
+    expected = run_sql(specification(name), request.getfixturevalue(folder))
+    result = results[name, folder].result()
+    assert result.column_names == expected.column_names
+    assert_rows(result, expected)
+    assert expected.num_rows > 0 or folder == "empty_dir"
 
 
-@pytest.mark.parametrize("name", specified_plans())
-def test_on_awkward_tables(spark, awkward_dir, as_if_large, name):
-    assert compare(spark, name, awkward_dir) > 0
+def test_every_exact_plan_is_specified():
+    assert sorted(specified_plans() + WITHOUT_SQL) == sorted(PLANS)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITHOUT_SQL:
-        assert PLANS[name](spark, empty_dir).isEmpty()
-    else:
-        compare(spark, name, empty_dir)
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
+    assert PLANS[name](spark, empty_dir).isEmpty()
