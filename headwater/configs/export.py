@@ -3,6 +3,8 @@
 Executors write the files. Folders whose names begin with ``_`` hold the job's own records.
 """
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,23 @@ def read_saved_documents(spark: SparkSession, folder: str, depth: int) -> DataFr
     return document_files.read_json_files(spark, folder, schema, depth).toDF("file", "last_updated")
 
 
+def read_as_fetches(spark: SparkSession, folder: str, crawl_id: int = 0) -> DataFrame:
+    """Read ``<project>/<pipeline>.json`` files as rows of ``config_fetches``, whoever wrote them.
+
+    Every job on documents then runs on an export too, and two exports compare as two crawls.
+    """
+    files = document_files.read_json_texts(spark, folder, len(_FILE_KEY))
+    parts = F.split(F.regexp_replace("file", r"\.json$", ""), "/")
+    return files.select(
+        F.xxhash64(F.lit(crawl_id), "file").alias("fetch_id"),
+        F.lit(crawl_id).cast("bigint").alias("crawl_id"),
+        *(document_files.original_name(parts[at]).alias(name) for at, name in enumerate(_FILE_KEY)),
+        *(F.col("modified_at").alias(name) for name in ("fetched_at", "landed_at")),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.col("content").alias("body"),
+    )
+
+
 def latest_crawl(crawls: DataFrame) -> int | None:
     """Return the id of the crawl that started last, or None if there is no crawl."""
     last = crawls.orderBy(*map(F.desc, _CRAWL_ORDER)).select("crawl_id").first()

@@ -53,11 +53,11 @@ class VersionHistory:
 
     def next_batch_id(self) -> int:
         """Return an id above that of every merged batch."""
-        return max(self._versions.batch_ids(), default=-1) + 1
+        return self._versions.next_batch_id()
 
     def merge(self, fetches: DataFrame, batch_id: int) -> None:
         """Merge a batch. Batch ids must ascend; repeating a batch or a fetch changes nothing."""
-        if batch_id in self._versions.batch_ids():
+        if batch_id in self._versions:
             return
         self._digests.append(document_digests(fetches), batch_id)
         touched = self._digests.read(since=batch_id).select("pipeline_name").distinct()

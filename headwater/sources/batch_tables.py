@@ -31,9 +31,12 @@ class AppendTable:
         folders = filesystem.finished_attempts(self.spark, f"{self.path}/batch_*")
         return {int(re.search(r"batch_(-?\d+)-\w+$", folder)[1]): folder for folder in folders}
 
+    def __contains__(self, batch_id: int) -> bool:
+        return bool(filesystem.finished_attempts(self.spark, f"{self.path}/batch_{batch_id}"))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is stored already."""
-        if batch_id not in self.batches():
+        if batch_id not in self:
             folder = filesystem.attempt_folder(f"{self.path}/batch_{batch_id}")
             filesystem.marking_finish(rows.write).parquet(folder)
 
@@ -61,9 +64,12 @@ class UpsertTable:
     precedence: Sequence[str] = ()
     snapshot_every: int = 16
 
-    def batch_ids(self) -> set[int]:
-        """Return the ids of the batches that have been applied."""
-        return set(self._log("changes").batches())
+    def __contains__(self, batch_id: int) -> bool:
+        return batch_id in self._log("changes")
+
+    def next_batch_id(self) -> int:
+        """Return an id above that of every applied batch."""
+        return max(self._log("changes").batches(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``; applying a batch again changes nothing."""

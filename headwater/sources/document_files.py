@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,11 @@ def safe_segment(name: Column) -> Column:
     )
 
 
+def original_name(segment: Column) -> Column:
+    """Undo ``safe_segment`` unless it had to shorten the name; plain names stay as they are."""
+    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+
+
 def json_path(*names: Column | str) -> Column:
     """Return ``a/b.json`` for the given names as they are: the path that people look for."""
     return F.concat(F.concat_ws("/", *names), F.lit(".json"))
@@ -82,7 +87,21 @@ def saving_files(files: DataFrame, folder: str, render: Callable[[str], str] = s
 
 def read_json_files(spark: SparkSession, folder: str, schema: StructType, depth: int) -> DataFrame:
     """Read the JSON files below ``folder``; ``file`` holds the last ``depth`` parts of the path."""
-    reader = spark.read.schema(schema).options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    documents = reader.json(filesystem.glob(spark, folder), multiLine=True)
-    file = F.url_decode(F.substring_index("_metadata.file_path", "/", -depth))
-    return documents.select(file.alias("file"), "*")
+    documents = _reader(spark).json(filesystem.glob(spark, folder), schema, multiLine=True)
+    return documents.select(_file(depth), "*")
+
+
+def read_json_texts(spark: SparkSession, folder: str, depth: int) -> DataFrame:
+    """Like ``read_json_files``, giving each file's unparsed ``content`` and ``modified_at``."""
+    texts = _reader(spark).text(folder, wholetext=True)
+    columns = texts.select(_file(depth), "value", "_metadata.file_modification_time")
+    return columns.toDF("file", "content", "modified_at")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+
+
+def _file(depth: int) -> Column:
+    # Spark gives the path as an address, which is percent-encoded once more.
+    return original_name(F.substring_index("_metadata.file_path", "/", -depth)).alias("file")

@@ -32,7 +32,9 @@ class ReportFolder:
         return bool(filesystem.finished_attempts(self.spark, self._staging(run_id)))
 
     def stage(self, run_id: str, report: DataFrame) -> None:
-        """Write ``report``, one file per partition, where readers do not look."""
+        """Write ``report`` where readers do not look, one file per partition, once per run."""
+        if self.is_staged(run_id):
+            return
         writer = report.toDF(*REPORT_HEADER).write.options(**CSV_DIALECT)
         filesystem.marking_finish(writer).csv(filesystem.attempt_folder(self._staging(run_id)))
 

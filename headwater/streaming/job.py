@@ -93,7 +93,7 @@ class StreamJob(ABC):
         return bounded.dropDuplicatesWithinWatermark(list(keys))
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.table.batch_ids():
+        if batch_id in self.table:
             # Stored before a crash but not yet acknowledged: only the state has to catch up.
             batch.write.format("noop").mode("append").save()
         else:

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import PythonException
 
-from headwater.configs import audits, export, jobs
+from headwater.configs import audits, changes, export, jobs
 from headwater.configs.responses import Responses
 from headwater.sources.batch_tables import AppendTable
 from tests.comparison import assert_rows
@@ -71,6 +71,23 @@ def test_organisation_and_environment_can_be_chosen(landed, tmp_path):
     assert files_in(tmp_path) == expected_files("tools", trial="old")
 
 
+def test_an_export_can_be_compared_with_files_written_by_other_means(spark, landed, tmp_path):
+    export.export_crawl(landed, 1, f"{tmp_path}/ours")
+    theirs = tmp_path / "theirs" / "R+D 100%"
+    theirs.mkdir(parents=True)
+    for name, version in (("edited", "new"), ("failing", "old"), ("a b+c", "new")):
+        (theirs / f"{name}.json").write_text(json.dumps(document(name, version)))
+
+    older = export.read_as_fetches(spark, f"{tmp_path}/ours", crawl_id=1)
+    newer = export.read_as_fetches(spark, f"{tmp_path}/theirs", crawl_id=2)
+    assert_rows(newer.select("project_name").distinct(), [("R+D 100%",)])
+    found = changes.crawl_changes(frame("crawls", [crawl(1, 0), crawl(2, 1)]), older.union(newer))
+    assert_rows(
+        found.select("pipeline_name", "change"),
+        [("edited", "CHANGED"), ("vanishing", "REMOVED"), ("a b+c", "ADDED")],
+    )
+
+
 def test_a_failed_write_fails_the_job(landed, tmp_path):
     (tmp_path / "books").write_text("a file where the folder should be")
     with pytest.raises(PythonException):

@@ -37,8 +37,10 @@ def test_a_report_is_invisible_until_published_and_reads_back_exactly(spark, tmp
     folder.stage("monday", frame(REPORT_SCHEMA, rows).coalesce(1))
     assert folder.read().isEmpty()
     folder.publish("monday")
+    folder.stage("monday", frame(REPORT_SCHEMA, rows))
     folder.publish("monday")
     assert_rows(folder.read(), rows)
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
 
 
 def test_a_run_id_cannot_leave_the_folder(spark, tmp_path):
