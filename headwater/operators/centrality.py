@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
 from headwater.operators.iteration import propagate, unroll
+from headwater.operators.shortcuts import with_shortcuts
 from headwater.operators.skew import lookup_join
 
 # 2^12 registers: a standard error of 1.6%, and as good as exact up to a few hundred nodes.
@@ -53,9 +54,10 @@ def reach_sizes(graph: Graph) -> DataFrame:
     The state is one sketch of bounded size per node and direction, never a list of pairs.
     """
     two_way = graph.two_way()
+    follow = with_shortcuts(two_way)
 
     def step(frontier: DataFrame) -> DataFrame:
-        return two_way.follow(frontier).selectExpr("next AS node", "sketch")
+        return follow(frontier).selectExpr("next AS node", "sketch")
 
     # A node counts itself from the start, so that it makes no difference if it lies on a cycle.
     start = (

@@ -9,6 +9,7 @@ from headwater.operators.checkpoints import Measured, checkpoint, measure, measu
 from headwater.operators.graph import Graph
 from headwater.operators.iteration import propagate
 from headwater.operators.rows import union_all
+from headwater.operators.shortcuts import with_shortcuts
 from headwater.operators.skew import lookup_join
 
 _CONTRACTION_RADIUS = 4
@@ -92,8 +93,10 @@ def _rank(name: str, attempt: int) -> Column:
 
 
 def _least_labels(graph: Graph, start: DataFrame, max_steps: int | None = None) -> DataFrame:
+    follow = with_shortcuts(graph)
+
     def step(frontier: DataFrame) -> DataFrame:
-        return graph.follow(frontier).selectExpr("next AS node", "label")
+        return follow(frontier).selectExpr("next AS node", "label")
 
     return propagate(start, step, "label", max_steps=max_steps)
 

@@ -1,10 +1,11 @@
 """Searches through a graph from many origins at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwater.operators.graph import Graph
 from headwater.operators.iteration import propagate, unroll
+from headwater.operators.shortcuts import Cost, with_shortcuts
 
 
 def origins(names: DataFrame) -> DataFrame:
@@ -59,11 +60,11 @@ def acyclic_paths(graph: Graph, names: DataFrame, max_level: int) -> DataFrame:
 
 def shortest_levels(graph: Graph, start: DataFrame, max_level: int | None = None) -> DataFrame:
     """Extend ``(origin, node, level)`` rows to all that they reach, each at its least level."""
+    follow = with_shortcuts(graph)
 
     def step(frontier: DataFrame) -> DataFrame:
-        if max_level is not None:
-            frontier = frontier.where(F.col("level") < max_level)
-        return graph.follow(frontier).selectExpr("origin", "next AS node", "level + 1 AS level")
+        moved = follow(frontier).selectExpr("origin", "next AS node", "level + cost AS level")
+        return moved if max_level is None else moved.where(F.col("level") <= max_level)
 
     return propagate(start, step, "level", max_steps=max_level, search="origin")
 
@@ -81,12 +82,15 @@ def shortest_paths(graph: Graph, names: DataFrame) -> DataFrame:
     path to where it ends, so a single path per origin and node is all that has to be carried.
     """
 
+    def joined(first: Column, second: Column) -> Column:
+        level, path = first["level"] + second["level"], F.concat(first["path"], second["path"])
+        return F.struct(level.alias("level"), path.alias("path"))
+
+    follow = with_shortcuts(graph, Cost("struct(1L AS level, array(next) AS path)", joined))
+    moved = F.col("next").alias("node"), joined(F.col("route"), F.col("cost")).alias("route")
+
     def step(frontier: DataFrame) -> DataFrame:
-        return graph.follow(frontier).selectExpr(
-            "origin",
-            "next AS node",
-            "struct(route.level + 1 AS level, concat(route.path, array(next)) AS path) AS route",
-        )
+        return follow(frontier).select("origin", *moved)
 
     start = origins(names).selectExpr("origin", "node", "struct(level, array(node) AS path) route")
     return propagate(start, step, "route", search="origin").select("origin", "node", "route.*")
@@ -94,9 +98,10 @@ def shortest_paths(graph: Graph, names: DataFrame) -> DataFrame:
 
 def longest_chains(graph: Graph) -> DataFrame:
     """Return the ``length`` of the longest path into each node of an acyclic graph, if above 0."""
+    follow = with_shortcuts(graph, Cost(pick=F.max))
 
     def step(frontier: DataFrame) -> DataFrame:
-        return graph.follow(frontier).selectExpr("next AS node", "length + 1 AS length")
+        return follow(frontier).selectExpr("next AS node", "length + cost AS length")
 
     return propagate(graph.edges.selectExpr("next AS node", "1L AS length"), step, "length", F.max)
 
