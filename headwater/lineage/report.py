@@ -10,6 +10,7 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from headwater.functions.names import TEMPORARY_DATABASES
 from headwater.lineage.edges import EDGE, EDGE_VIEW, scoped_edges
 from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
-from headwater.operators.rows import repeat_rows
+from headwater.operators.rows import deal_copies, repeat_rows
 from headwater.operators.traversal import walk_edges
 from headwater.sources.report_folder import ReportFolder
 
@@ -28,6 +29,7 @@ logger = logging.getLogger(__name__)
 DEFAULT_DEPTH = 10
 # About 2 GB of CSV. A report up to this size is one file; a larger one is written in parallel.
 ROWS_PER_FILE = 20_000_000
+_FEW_COPIES = 1_000
 
 
 def counted_walks(graph: Graph, start_tables: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -46,7 +48,6 @@ class Report:
     """A computed report, held as its distinct rows with the number of ``copies`` of each."""
 
     counted: DataFrame
-    total_rows: int
 
     @classmethod
     def of(cls, edges: DataFrame, start_tables: DataFrame, depth: int = DEFAULT_DEPTH) -> Self:
@@ -55,19 +56,25 @@ class Report:
         counted = counted_walks(graph, start_tables, depth).toDF(
             "datamart_table", "intermediate_target", "upstream_dependence", "level", "copies"
         )
-        return cls(counted, counted.agg(F.sum("copies")).first()[0] or 0)
+        return cls(counted)
+
+    @cached_property
+    def total_rows(self) -> int:
+        """The number of rows, copies included."""
+        return self.counted.agg(F.sum("copies")).first()[0] or 0
 
     def files(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Return all rows with one partition per file, each ordered by start table and level."""
-        return self._expanded(max(1, math.ceil(self.total_rows / rows_per_file)))
+        file_count = max(1, math.ceil(self.total_rows / rows_per_file))
+        dealt = deal_copies(self.counted, "copies", file_count)
+        return repeat_rows(dealt.sortWithinPartitions("datamart_table", "level"), "copies")
 
     def rows(self) -> DataFrame:
-        """Return all rows, spread over the cluster."""
+        """Return all rows; only those with very many copies are shuffled, to spread them."""
         cores = self.counted.sparkSession.sparkContext.defaultParallelism
-        return self._expanded(max(cores, math.ceil(self.total_rows / ROWS_PER_FILE)))
-
-    def _expanded(self, partitions: int) -> DataFrame:
-        return repeat_rows(self.counted, "copies", partitions, ["datamart_table", "level"])
+        few = F.col("copies") <= _FEW_COPIES
+        dealt = deal_copies(self.counted.where(~few), "copies", cores)
+        return repeat_rows(self.counted.where(few).unionByName(dealt), "copies")
 
 
 def report_edges(

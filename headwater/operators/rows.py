@@ -30,13 +30,16 @@ def on_all_cores(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
 
 
-def repeat_rows(rows: DataFrame, copies: str, partitions: int, order: list[str]) -> DataFrame:
-    """Repeat each row as often as its ``copies`` column says, and drop that column.
+def deal_copies(rows: DataFrame, copies: str, partitions: int) -> DataFrame:
+    """Cut rows into chunks of a bounded number of ``copies`` and deal them over ``partitions``.
 
-    A row is first cut into chunks, which are dealt over ``partitions``: even a row with billions
-    of copies is expanded by many tasks, and only chunks are shuffled and sorted by ``order``.
+    Afterwards even a row with billions of copies is repeated by many tasks.
     """
     remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
     chunks = rows.withColumn(copies, F.explode(remaining)).repartition(partitions)
-    numbered = F.sequence(F.lit(1), F.least(F.col(copies), F.lit(_COPIES_PER_CHUNK)))
-    return chunks.sortWithinPartitions(order).withColumn(copies, F.explode(numbered)).drop(copies)
+    return chunks.withColumn(copies, F.least(copies, F.lit(_COPIES_PER_CHUNK)))
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row where it lies as often as its positive ``copies`` say; drop that column."""
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from headwater.streaming.job import StreamJob, landing_stream
 
 DEFAULT_PERIODS = 3
+_FEWEST_PARTITIONS = 2
+_ROWS_PER_PARTITION = 25_000
 
 
 def landing_periods(rows: DataFrame, clock: str, periods: int = DEFAULT_PERIODS) -> list[Column]:
@@ -30,10 +32,9 @@ def backfill(
     """
     spark = job.spark
     folders = {name: f"{job.folder}/landing/{name}" for name in job.inputs}
-    # Every partition of the state is committed in every batch, so more than one per core is waste.
-    partitions = min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    # Every partition of the state is committed in every batch, so a short history gets only few.
+    needed = _FEWEST_PARTITIONS + sum(rows.count() for rows in tables) // _ROWS_PER_PARTITION
+    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for period in landing_periods(tables[0], clock, periods):
         for rows, folder in zip(tables, folders.values(), strict=True):
             rows.where(period).write.parquet(folder, mode="append")

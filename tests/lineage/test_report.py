@@ -22,9 +22,11 @@ def test_diamonds_repeat_cycles_unroll_and_null_is_not_followed(spark):
 
 
 def test_repeated_edges_and_start_tables_multiply_rows(spark):
-    report = Report.of(edges(["aa", "aa"]), names("a", "a", "a"), depth=3)
-    assert_rows(report.counted, [("a", "a", "a", level, 3 * 2**level) for level in (1, 2, 3)])
-    assert report.rows().count() == report.total_rows == 42
+    report = Report.of(edges(["aa", "aa"]), names("a", "a", "a"))
+    expected = [("a", "a", "a", level, 3 * 2**level) for level in range(1, 11)]
+    assert_rows(report.counted, expected)
+    for rows in (report.rows(), report.files()):
+        assert_rows(rows.groupBy(rows.columns).count(), expected)
 
 
 def test_a_vast_report_is_counted_without_being_listed(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from headwater.operators import skew
 from headwater.operators.graph import Graph
-from headwater.operators.rows import repeat_rows
+from headwater.operators.rows import deal_copies, repeat_rows
 from tests.comparison import assert_rows, executed_plan
 from tests.rows import frame
 
@@ -56,6 +56,7 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, configur
 
 def test_one_row_with_very_many_copies_is_expanded_by_several_tasks(spark):
     counted = frame("name string, copies bigint", [("many", 300_000), ("one", 1)])
-    rows = repeat_rows(counted, "copies", 4, ["name"]).withColumn("task", F.spark_partition_id())
+    dealt = deal_copies(counted, "copies", 4)
+    rows = repeat_rows(dealt, "copies").withColumn("task", F.spark_partition_id())
     found = rows.groupBy("name").agg(F.count("*"), F.count_distinct("task"))
     assert_rows(found, [("many", 300_000, 4), ("one", 1, 1)])
