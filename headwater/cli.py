@@ -143,6 +143,7 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help=f"{_DATA_HELP}, each a folder of files")
     parser.add_argument("--output", required=True, help="folder for the table and its progress")
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    parser.add_argument("--horizon", help="let counting jobs forget ids after, say, '7 days'")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -150,6 +151,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     tables, kind = Tables(spark, options.data), _STREAM_JOBS[options.job]
     fixed_inputs = [tables["start_tables"]] if kind is runs.UpstreamTables else []
     job = kind(spark, options.output, *fixed_inputs)
+    job.horizon = options.horizon
     streams = [landing_stream(spark, tables.path(name), name) for name in job.inputs]
     job.start(*streams, every=options.every).awaitTermination()
 

@@ -1,78 +1,69 @@
 """The datasets that run metadata mentions: what they are, and which names mean the same one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.functions import json_values
-from headwater.functions.names import DATASET_REFERENCE, database_of, distinct_names
-from headwater.lineage.runs import DECLARED, INPUTS, OUTPUTS, distinct_runs, tagged
+from headwater.functions.names import DATASET_REFERENCE, database_of
+from headwater.lineage.runs import DECLARED, INPUTS, OUTPUTS, distinct_runs, tables_in, tagged
 from headwater.operators import components
 from headwater.operators.checkpoints import checkpoint
+from headwater.operators.rows import with_evaluated
 from headwater.operators.skew import lookup_join
 
-_ROLES = {"read": INPUTS, "write": OUTPUTS, "declared": DECLARED}
+_COUNTERS = {"read_runs": INPUTS, "write_runs": OUTPUTS, "declared_runs": DECLARED}
 
 
 def catalog(runs: DataFrame) -> DataFrame:
     """Describe every dataset name: its database, identifiers, type, use and last mention."""
-    absent = F.lit(None).cast("string")
-
-    def identity(reference: Column) -> Column:
-        return F.struct(
-            reference["qualifiedName"].alias("table_name"),
-            reference["guid"].alias("guid"),
-            reference["type"].alias("type"),
-            absent.alias("role"),
-        )
-
-    # A run states each identity that it saw and, once per role, each name that it used.
-    identities = F.transform(F.concat(*_ROLES), identity)
-    uses = [
-        tagged(distinct_names(f"{role}.qualifiedName"), guid=absent, type=absent, role=F.lit(role))
-        for role in _ROLES
-    ]
-    parsed = distinct_runs(
-        runs, "started_at", **{role: _references(column) for role, column in _ROLES.items()}
-    )
-    per_identity = (
-        parsed.select("started_at", F.inline(F.concat(identities, *uses)))
-        .where("table_name IS NOT NULL")
-        .groupBy("table_name", "guid", "type")
+    identities = (
+        _sightings(runs)
+        .groupBy("table_name")
         .agg(
-            *(F.count_if(F.col("role") == role).alias(role) for role in _ROLES),
-            F.max("started_at").alias("last_seen"),
+            database_of("table_name").alias("database_name"),
+            F.count_distinct("guid").alias("guids"),
+            F.min("type").alias("dataset_type"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
-    return per_identity.groupBy("table_name").agg(
-        database_of("table_name").alias("database_name"),
-        F.count_distinct("guid").alias("guids"),
-        F.min("type").alias("dataset_type"),
-        *(F.sum(role).alias(f"{role}_runs") for role in _ROLES),
-        F.max("last_seen").alias("last_seen"),
+    # A second scan costs less than taking whole references through the shuffle of distinct runs.
+    names = {counter: tables_in(references) for counter, references in _COUNTERS.items()}
+    uses = (
+        distinct_runs(runs, **names)
+        .select(F.inline(F.concat(*(tagged(name, counter=F.lit(name)) for name in _COUNTERS))))
+        .groupBy("table_name")
+        .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in _COUNTERS))
+    )
+    return identities.join(uses, "table_name").select(
+        "table_name", "database_name", "guids", "dataset_type", *_COUNTERS, "last_seen"
     )
 
 
 def identity_groups(runs: DataFrame) -> DataFrame:
     """Group the spellings that mean one dataset: those equal but for case or sharing a guid."""
-    sightings = (
-        runs.select(F.inline(F.concat(*map(_references, _ROLES.values()))))
-        .where("qualifiedName IS NOT NULL")
-        .selectExpr("qualifiedName AS spelling", "guid")
-        .distinct()
-    )
+    both_traits = "posexplode(array(lower(table_name), nullif(guid, ''))) AS (kind, trait)"
     traits = checkpoint(
-        sightings.selectExpr(
-            "spelling", "posexplode(array(lower(spelling), nullif(guid, ''))) AS (kind, trait)"
-        ).where("trait IS NOT NULL")
+        _sightings(runs).selectExpr("table_name", both_traits).where("trait IS NOT NULL")
     )
     # Spellings with a common trait are linked to one of their number, not each to each.
-    anchors = traits.groupBy("kind", "trait").agg(F.min("spelling").alias("anchor"))
-    links = lookup_join(traits, anchors, ["kind", "trait"]).where("spelling <> anchor")
-    members = components.connected_components(links.select("spelling", "anchor"))
+    anchors = traits.groupBy("kind", "trait").agg(F.min("table_name").alias("anchor"))
+    links = lookup_join(traits, anchors, ["kind", "trait"]).where("table_name <> anchor")
+    members = components.connected_components(links.select("table_name", "anchor"))
     return components.with_component_totals(members).selectExpr(
         "node AS table_name", "name AS group_name", "size AS spellings"
     )
 
 
-def _references(column: str) -> Column:
-    return F.coalesce(json_values.parse_each(F.col(column), DATASET_REFERENCE), F.array())
+def _sightings(runs: DataFrame) -> DataFrame:
+    """Parse each distinct reference once, and keep the named ones with their ``last_seen``."""
+    texts = F.flatten(F.array_compact(F.array(*_COUNTERS.values())))
+    distinct = (
+        runs.select(F.explode(texts).alias("text"), "started_at")
+        .groupBy("text")
+        .agg(F.max("started_at").alias("last_seen"))
+    )
+    return (
+        with_evaluated(distinct, parsed=json_values.parse(F.col("text"), DATASET_REFERENCE))
+        .selectExpr("parsed.qualifiedName AS table_name", "parsed.guid", "parsed.type", "last_seen")
+        .where("table_name IS NOT NULL")
+    )

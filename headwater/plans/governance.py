@@ -26,7 +26,7 @@ def unhealthy_impact_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the start tables that each reconfigured pipeline feeds, for change-control review."""
+    """List the start tables that each reconfigured pipeline feeds, for change control."""
     tables = Tables(spark, data_dir)
     edges, starts = export_edges(tables["edge_export"]), tables["start_tables"]
     return controls.change_impact(edges, starts, tables["run_metadata"], tables["config_fetches"])
