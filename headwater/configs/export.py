@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from headwater import workspace
 from headwater.configs.audits import rejected_responses
-from headwater.configs.documents import with_current_bodies
+from headwater.configs.documents import usable_fetches, with_current_bodies
 from headwater.configs.listings import project_pipelines
 from headwater.configs.responses import DEFAULT_ENVIRONMENT, DEFAULT_ORGANISATION, Responses
 from headwater.configs.settings import PIPELINE_SETTINGS
 from headwater.functions import json_values
 from headwater.functions.json_layout import indent
 from headwater.operators.checkpoints import checkpoint, measure
+from headwater.operators.skew import lookup_join
 from headwater.sources import document_files
 from headwater.sources.batch_tables import AppendTable
 
@@ -67,10 +68,7 @@ def latest_crawl(crawls: DataFrame) -> int | None:
 
 def deliveries(landed: Responses, organisation: str, environment: str) -> DataFrame:
     """Return the document that each crawl delivers for each listed project name and pipeline."""
-    listed = project_pipelines(
-        landed.project_listings, landed.listing_pages, organisation, environment
-    )
-    wanted = measure(listed.select("crawl_id", *_FILE_KEY).distinct())
+    wanted = measure(_listed_files(landed, organisation, environment))
     delivered = with_current_bodies(wanted, landed.config_fetches, ["crawl_id", "pipeline_name"])
     return delivered.select(*_FILE_KEY, "fetch_id", "body", "crawl_id")
 
@@ -97,6 +95,35 @@ def export_crawl(
     return checkpoint(saved.select(*_FILE_KEY, "fetch_id", path, "content"))
 
 
+def leftovers(
+    crawls: DataFrame,
+    landed: Responses,
+    organisation: str = DEFAULT_ORGANISATION,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """List the files that earlier crawls deliver and the latest does not, so that they go stale.
+
+    The ``reason`` is NO_DOCUMENT if the latest crawl still lists the file, MOVED if it lists the
+    pipeline under another project name, and otherwise UNLISTED.
+    """
+    request = ["crawl_id", "pipeline_name"]
+    served = usable_fetches(landed.config_fetches).selectExpr(*request, "true AS served").distinct()
+    listed = checkpoint(_listed_files(landed, organisation, environment))
+    is_latest = F.col("crawl_id") == F.lit(latest_crawl(crawls))
+    last_delivery = F.max(F.when(F.col("served"), F.struct(*_CRAWL_ORDER)))
+    stale = (
+        lookup_join(listed.join(crawls, "crawl_id"), served, request, "left")
+        .groupBy(*_FILE_KEY)
+        .agg(last_delivery["crawl_id"].alias("crawl_id"), F.bool_or(is_latest).alias("listed_here"))
+        .where(~is_latest)
+    )
+    current = listed.where(is_latest).selectExpr("pipeline_name", "true AS listed").distinct()
+    reason = F.when(F.col("listed_here"), "NO_DOCUMENT").when(F.col("listed"), "MOVED")
+    return lookup_join(stale, current, ["pipeline_name"], "left").select(
+        *_FILE_KEY, "crawl_id", reason.otherwise("UNLISTED").alias("reason")
+    )
+
+
 class RefreshedExport:
     """An export folder that is refreshed crawl after crawl.
 
@@ -149,3 +176,10 @@ class RefreshedExport:
         )
         saved = read_saved_documents(self._spark, self._folder, len(_FILE_KEY))
         return writes.join(saved, "file").drop("file")
+
+
+def _listed_files(landed: Responses, organisation: str, environment: str) -> DataFrame:
+    listed = project_pipelines(
+        landed.project_listings, landed.listing_pages, organisation, environment
+    )
+    return listed.select("crawl_id", *_FILE_KEY).distinct()

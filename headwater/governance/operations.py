@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from headwater.configs.documents import current_settings, fetched_settings
 from headwater.configs.schedules import active_calendars, firings
 from headwater.functions.times import micros_between
+from headwater.lineage.runs import pipeline_accesses
 from headwater.operators.sequences import as_of_join
+from headwater.operators.skew import lookup_join
+
+_IS_OFF = "archived IS TRUE OR suspended IS TRUE"
 
 
 def runs_with_settings(runs: DataFrame, fetches: DataFrame, *settings: str) -> DataFrame:
@@ -31,7 +35,7 @@ def run_mismatches(runs: DataFrame, fetches: DataFrame) -> DataFrame:
         .agg(F.count_distinct("run_id").alias("runs"), F.max("started_at").alias("last_run_at"))
     )
     documents = current_settings(fetches, "live", "archived", "suspended", "updated_at")
-    is_off = F.expr("archived IS TRUE OR suspended IS TRUE")
+    is_off = F.expr(_IS_OFF)
     problem = (
         F.when(F.isnull("fetch_id"), "NO_DOCUMENT")
         .when(F.col("live") & ~is_off & F.isnull("runs"), "NEVER_RAN")
@@ -45,6 +49,27 @@ def run_mismatches(runs: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_inputs(runs: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Find the tables that active pipelines read although all their writers are switched off.
+
+    A pipeline without a document is neither active nor off.
+    """
+    documents = current_settings(fetches, "live", "archived", "suspended")
+    is_off, writes = F.expr(_IS_OFF), F.col("writes")
+    return (
+        lookup_join(pipeline_accesses(runs), documents, ["pipeline_name"], "left")
+        .groupBy("table_name")
+        .agg(
+            F.count_if(~writes & F.col("live") & ~is_off).alias("active_readers"),
+            F.count_if(writes).alias("writers"),
+            F.min(F.when(writes, F.col("pipeline_name"))).alias("first_writer"),
+            F.bool_and(F.when(writes, is_off)).alias("abandoned"),
+        )
+        .where("abandoned AND active_readers > 0")
+        .drop("abandoned")
+    )
+
+
 def missed_firings(
     runs: DataFrame,
     fetches: DataFrame,

@@ -13,7 +13,7 @@ from headwater.functions.names import (
     lower_cased,
 )
 from headwater.functions.times import utc_date
-from headwater.lineage.edges import EDGE, is_edge, run_edges
+from headwater.lineage.edges import EDGE, is_edge, of_start_tables, run_edges
 from headwater.lineage.reach import start_names
 from headwater.lineage.runs import (
     DECLARED,
@@ -115,6 +115,20 @@ def start_list_coverage(
     )
 
 
+def dead_ends(edges: DataFrame, start_tables: DataFrame) -> DataFrame:
+    """Find the tables at which the report stops only because they are not on the start list.
+
+    ``edges`` are those of all tables. ``listed_readers`` counts the start tables that read such a
+    table, and ``hidden_upstreams`` the tables that it reads itself.
+    """
+    edges = checkpoint(edges)
+    read = of_start_tables(edges, start_tables).groupBy("upstream_table_name").count()
+    reading = edges.groupBy("table_name").agg(F.count("*").alias("hidden_upstreams"))
+    entries = start_tables.selectExpr("table_name AS entry")
+    unlisted = reading.join(entries, F.lower("table_name") == F.col("entry"), "anti")
+    return read.toDF("table_name", "listed_readers").join(unlisted, "table_name")
+
+
 def declared_versus_observed(runs: DataFrame) -> DataFrame:
     """Compare the outputs that each pipeline declares with those that it was seen to write."""
     outputs = F.concat(

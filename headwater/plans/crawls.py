@@ -43,6 +43,12 @@ def export_path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.path_collisions(tables["project_listings"], tables["listing_pages"])
 
 
+def export_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the export files that the latest crawl no longer refreshes, and say why not."""
+    tables = Tables(spark, data_dir)
+    return export.leftovers(tables["crawls"], Responses.read(tables))
+
+
 def project_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the project lists of all crawls into one directory with the latest names."""
     return listings.project_directory(Tables(spark, data_dir)["project_listings"])

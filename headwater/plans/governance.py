@@ -57,6 +57,12 @@ def config_run_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.run_mismatches(tables["run_metadata"], tables["config_fetches"])
 
 
+def abandoned_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables that active pipelines still read although no writer is switched on."""
+    tables = Tables(spark, data_dir)
+    return operations.abandoned_inputs(tables["run_metadata"], tables["config_fetches"])
+
+
 def missed_firings(
     spark: SparkSession, data_dir: str, start: datetime = WEEK_START, end: datetime = WEEK_END
 ) -> DataFrame:

@@ -98,6 +98,12 @@ def start_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.start_list_coverage(tables["run_metadata"], tables["start_tables"])
 
 
+def report_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables that would have to join the start list for the report to go on."""
+    tables = Tables(spark, data_dir)
+    return audits.dead_ends(edges.metadata_edges(tables["run_metadata"]), tables["start_tables"])
+
+
 def declared_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare declared with observed outputs, to find declarations that have gone stale."""
     return audits.declared_versus_observed(Tables(spark, data_dir)["run_metadata"])
