@@ -1,6 +1,5 @@
 """Feeding a stored table to an incremental job, period by period, in the order that it landed."""
 
-from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
