@@ -4,7 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,24 +28,26 @@ def parse_each(texts: Column, schema: DataType) -> Column:
     """Parse every element of an array; null where it is not one JSON value of the schema's kind.
 
     ``from_json`` alone overlooks trailing text and salvages parts of broken documents. So the text
-    is parsed inside an envelope whose last member proves that the end was reached, and the rare
-    text that raised any complaint is checked again to tell bad syntax from an unexpected type.
+    is parsed as the only element of a list, in an envelope whose last member proves that the end
+    was reached. The rare text that raised any complaint is checked again to tell bad syntax from
+    an unexpected type.
     """
     envelope = (
         StructType()
-        .add("value", schema)
+        .add("values", ArrayType(schema))
         .add("complete", BooleanType())
         .add("doubtful", StringType())
     )
 
     def wrap(text: Column) -> Column:
-        wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+        wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
         return F.from_json(wrapped, envelope, _STRICT)
 
     def unwrap(parsed: Column) -> Column:
         doubtful = parsed["doubtful"]
         well_formed = F.isnull(doubtful) | F.isnotnull(F.try_parse_json(doubtful))
-        return F.when(parsed["complete"] & well_formed, parsed["value"])
+        is_single = F.size(parsed["values"]) == 1
+        return F.when(parsed["complete"] & is_single & well_formed, parsed["values"][0])
 
     return F.transform(F.transform(texts, wrap), unwrap)
 
