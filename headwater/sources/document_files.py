@@ -71,7 +71,7 @@ def saving_files(files: DataFrame, folder: str, render: Callable[[str], str] = s
     Checkpoint or store the result: a row comes out only after its file is written, and a failed
     write fails the job. A retried task replaces its files with the same content.
     """
-    uri = filesystem.qualified_uri(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = filesystem.arrow_uri(files.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)

@@ -18,6 +18,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """Return the address under which a task reaches ``path`` through PyArrow."""
+    return qualified_uri(spark, path).replace("s3a://", "s3://", 1)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match ``pattern``, sorted."""
     filesystem, location = _locate(spark, pattern)
