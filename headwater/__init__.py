@@ -4,4 +4,11 @@
 ``plans`` wires each of them to a folder of input tables.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The code of this package travels with its tasks, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,20 +8,15 @@ import functools
 import hashlib
 import json
 import math
-import sys
 from collections import Counter
 from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType
 
-# These functions travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _LARGEST_PLAIN_EXPONENT = 1000
 _DIFFERENCES = pa.list_(pa.struct(dict.fromkeys(("path", "old_value", "new_value"), pa.string())))
 _PATH_COUNT = pa.struct({"path": pa.string(), "json_type": pa.string(), "count": pa.int64()})

@@ -2,12 +2,6 @@
 
 import json
 import re
-import sys
-
-from pyspark import cloudpickle
-
-# These functions travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _INDENT = "    "
 _STRING = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*")')

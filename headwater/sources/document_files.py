@@ -1,22 +1,17 @@
 """One file per row, named by the row: a layout that Spark's own writers cannot produce."""
 
 import posixpath
-import sys
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headwater.sources import filesystem
 
-# The writer travels with its task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _LONGEST_SEGMENT = 200
 _DIGEST_LENGTH = 64
 

@@ -1,7 +1,6 @@
 """The scheduler's web service as a source: many requests in, every response out."""
 
 import json
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -14,14 +13,10 @@ from typing import Any, Protocol
 from urllib.parse import quote, urlencode
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The client travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The service's resources and the largest page that it hands out.
 PROJECTS_PATH = "/api/v1/assets/projects"
 PAGES_PATH = "/api/v2/pipelines"
