@@ -3,10 +3,3 @@
 Each operator is a function of DataFrames; ``queries`` wires them to a folder of tables. They read
 only the columns that they name, so further columns never get in their way, whatever they are called.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code of this package travels with its tasks, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

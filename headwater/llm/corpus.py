@@ -2,10 +2,13 @@
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headwater import workspace
 from headwater.operators.checkpoints import broadcast_limit, measure
+from headwater.sources.tables import write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_BITS = 60
@@ -44,6 +47,25 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a working table in the shared folder, where they outlive any executor."""
+    return write_table(rows, workspace.new_folder(rows.sparkSession, "corpus"))
+
+
+def greatest_rows(table: DataFrame, count: str, tie: str, limit: int) -> pa.Table:
+    """Collect the ``limit`` rows of a stored table with the greatest ``count``, then least ``tie``.
+
+    A plain top-k would send ``limit`` rows of every partition to one task. A histogram of the counts
+    first tells from where on rows can be among the greatest.
+    """
+    level = F.floor(F.log2(count) * 4)
+    lowest, rows = 0, 0
+    for lowest, more in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if (rows := rows + more) >= limit:
+            break
+    return table.where(level >= lowest).orderBy(F.desc(count), tie).limit(limit).toArrow()
+
+
 def key_side(keys: DataFrame) -> DataFrame:
     """Store narrow rows for a join with texts: broadcast if measured to be small, else shuffled."""
     stored = measure(keys)

@@ -58,8 +58,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def softmax_error(probabilities: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Turn probabilities, in place, into the gradient of the mean cross-entropy by the logits."""
+def softmax_error(probabilities: np.ndarray, truth: np.ndarray, examples: int) -> np.ndarray:
+    """Turn probabilities, in place, into the gradient by the logits of the loss per example."""
     probabilities[truth, np.arange(len(truth))] -= 1
-    probabilities /= len(truth)
+    probabilities /= examples
     return probabilities

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headwater.llm.corpus import DRAW_BITS, WORD, draw, spare_name, text_of
-from headwater.operators.checkpoints import Measured, measure, measure_as_table
+from headwater.llm.corpus import DRAW_BITS, WORD, draw, spare_name, stored, text_of
+from headwater.operators.checkpoints import Measured, measure
 
 Weights = Callable[[Column], Column]
 
@@ -81,11 +81,11 @@ def plan_mix(
     together, like one larger document. No rows give an empty mix.
     """
     size = F.regexp_count(text_of(), F.lit(WORD)).cast("bigint")
-    sizes = measure_as_table(
+    sizes = stored(
         documents.select(
             "doc_id", _origin().alias("origin"), size.alias("size"), _draw(seed).alias("draw")
         )
-    ).frame
+    )
     sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
     weighed = sources.withColumn("weight", weights(F.col("origin.source")).cast("double"))
     targets = measure(_targets(weighed, budget, max_copies)).frame
