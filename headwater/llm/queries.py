@@ -8,16 +8,28 @@ from pyspark.sql import functions as F
 
 from headwater import workspace
 from headwater.llm.corpus import in_fold, read_table
+from headwater.llm.decontamination import contamination_report
+from headwater.llm.html_extraction import extract_main_text
 from headwater.llm.language_id import LanguageIdentifier
+from headwater.llm.language_model import LanguageModel
 from headwater.llm.mixing import cyclic_weights, plan_mix
+from headwater.llm.near_duplicates import jaccard_classes
 from headwater.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
+from headwater.llm.shingles import Similarity
 from headwater.llm.token_files import TokenFiles
+from headwater.llm.toxicity import THRESHOLD, ToxicityModel
 
 SOURCE_WEIGHTS = cyclic_weights([5, 2, 1])
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    classes = jaccard_classes(read_table(spark, folder, "documents"), Similarity(4, 85))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document, with a third of them held out from learning."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
@@ -44,6 +56,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with a quarter of the labels held out from learning."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    model = ToxicityModel.fit(documents, read_table(spark, folder, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.to_json("passages").alias("passages"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how many words of every document go into a mix as large as the corpus."""
     decisions = plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).decisions()
@@ -52,6 +77,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether it holds items of the benchmark."""
+    documents = read_table(spark, folder, "documents")
+    return contamination_report(documents, read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model, a seventh of them held out from learning."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    model = LanguageModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids, and describe each as it is read back from the files."""
     return export_tokens(read_table(spark, folder, "documents"))
