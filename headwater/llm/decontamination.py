@@ -45,7 +45,7 @@ class Criteria:
     answer_column: str | None = None
     rank: int = 128
     min_cosine: float = 0.35
-    min_reach: float = 0.5
+    min_reach: float = 0.4
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_run: int = 13

@@ -6,7 +6,6 @@ A passage is a row of such numbers, so the sparse matrix of all passages is neve
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -33,11 +32,11 @@ def passages_of(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's ``idf``, and the leading right singular vectors and values of the passages."""
+    """The leading right singular vectors and values of the passages, and each term's vector."""
 
-    idf: np.ndarray
     basis: np.ndarray
     singular_values: np.ndarray
+    term_vectors: np.ndarray
 
     @classmethod
     def fit(cls, corpus: DataFrame, queries: np.ndarray, rank: int, passes: int = 1) -> Self:
@@ -56,7 +55,8 @@ class LatentSpace:
         counts = summed(corpus, lambda own: (_holders(rows, size) for rows in passages(own)), size)
         in_corpus = max(counts[0], 1)
         counts += _holders(queries, size)
-        idf = (1 + np.log(counts[0] / np.maximum(counts, 1))).astype(np.float32)[:, None]
+        # Squared, so that in passages this short a few rare terms outweigh the many common ones.
+        idf = (1 + np.log(counts[0] / np.maximum(counts, 1)))[:, None] ** 2
         idf[0] = 0
 
         def gram_times(probe: np.ndarray) -> np.ndarray:
@@ -76,15 +76,15 @@ class LatentSpace:
         real = strengths > 1e-6 * strengths[-1]
         factor = product @ directions[:, real] / np.sqrt(strengths[real])
         basis, values, _ = np.linalg.svd(factor, full_matrices=False)
-        return cls(idf, basis[:, :rank].astype(np.float32), values[:rank])
-
-    @cached_property
-    def _term_vectors(self) -> np.ndarray:
-        return np.ascontiguousarray(self.idf * self.basis)
+        basis, values = basis[:, :rank], values[:rank]
+        # Dividing by the values keeps what all passages share from making them all look alike.
+        # Directions weaker than those of the queries are not raised above them.
+        vectors = idf * basis / np.maximum(values, values[: len(queries)].min())
+        return cls(basis, values, np.ascontiguousarray(vectors, np.float32))
 
     def project(self, passages: np.ndarray) -> np.ndarray:
         """Return the latent vector of each passage."""
-        return _row_sums(self._term_vectors, passages)
+        return _row_sums(self.term_vectors, passages)
 
 
 def _in_pieces(passages: np.ndarray) -> Iterator[np.ndarray]:
