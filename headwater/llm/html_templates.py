@@ -8,7 +8,7 @@ slots. The article is the slot that carries the most text across the host.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 from headwater.llm.html_pages import HEADINGS, PROSE_TAGS, Block, Element, Page
@@ -17,9 +17,10 @@ TOKEN_SCHEMA = """
     token bigint, parent bigint, slot bigint, tag string, uses bigint, position bigint, chars bigint
 """
 TEMPLATE_SCHEMA = """
-    classes array<array<bigint>>, records array<bigint>, slots array<bigint>, weights array<double>
+    classes array<array<bigint>>, doubtful array<bigint>, records array<bigint>,
+    slots array<bigint>, weights array<double>
 """
-# Authors repeat themselves too, so a line amid varying text needs this many pages to be template.
+# Authors repeat themselves too, so a line amid varying text is doubtful below this many pages.
 _PAGES_FOR_A_LINE = 12
 _TEXT = ""
 _CELL_TAGS = frozenset("table tbody td tfoot th thead tr".split())
@@ -62,11 +63,13 @@ def page_tokens(page: Page) -> list[list]:
 class Template:
     """What a host's pages have in common; a host of too few pages has the empty template.
 
-    ``classes`` lists the tokens of each valid class in order. ``records`` are elements that repeat
-    with several fields, as comments and teasers do. ``weights`` is the text per page in ``slots``.
+    ``classes`` lists the tokens of each valid class in order; the ``doubtful`` lines among them stay
+    if they lie in the article. ``records`` are elements that repeat with several fields, as comments
+    and teasers do. ``weights`` is the varying text per page in ``slots``.
     """
 
     classes: Sequence[Sequence[int]] = ()
+    doubtful: Sequence[int] = ()
     records: Sequence[int] = ()
     slots: Sequence[int] = ()
     weights: Sequence[float] = ()
@@ -77,19 +80,22 @@ class Template:
         by_token = {token.token: token for token in tokens}
         groups = defaultdict(list)
         for token in sorted(tokens, key=lambda token: (token.position, token.token)):
-            fills_its_element = _vector_of(by_token, token.parent) == token.vector
-            if token.tag != _TEXT or fills_its_element or token.pages >= _PAGES_FOR_A_LINE:
-                groups[token.vector].append(token)
+            groups[token.vector].append(token)
         classes = [members for members in groups.values() if _is_valid(members, by_token)]
 
-        records = [members[0].token for members in classes if _is_record(members, by_token)]
-        chars = Counter({token.token: token.chars for token in tokens if token.tag != _TEXT})
-        for members in classes:
-            for token in members:
-                chars[token.slot] -= token.chars * (token.tag == _TEXT)
-        slots = sorted(+chars)
-        weights = [chars[slot] / by_token[slot].pages for slot in slots]
-        return cls([[token.token for token in own] for own in classes], records, slots, weights)
+        texts = [token for members in classes for token in members if token.tag == _TEXT]
+        amid_others = (one for one in texts if _vector_of(by_token, one.parent) != one.vector)
+        chars = {token.token: token.chars for token in tokens if token.tag != _TEXT and token.chars}
+        for token in texts:
+            if token.slot in chars:
+                chars[token.slot] -= token.chars
+        return cls(
+            classes=[[token.token for token in members] for members in classes],
+            doubtful=[token.token for token in amid_others if token.pages < _PAGES_FOR_A_LINE],
+            records=[members[0].token for members in classes if _is_record(members, by_token)],
+            slots=list(chars),
+            weights=[max(chars[slot], 0) / by_token[slot].pages for slot in chars],
+        )
 
     def main_blocks(self, page: Page) -> list[str]:
         """Return the blocks of the article: its headline and what fills the heaviest slot."""
@@ -97,20 +103,21 @@ class Template:
         for element in page.elements:
             if element.is_furniture or element.path in self.records or element.parent in aside:
                 aside.add(element)
-        variable = [block for block in page.blocks if block.token not in fixed]
-        filling = [block for block in variable if block.element not in aside]
+        content = [block for block in page.blocks if block.element not in aside]
+        filling = [block for block in content if block.token not in fixed]
         if not filling:
-            # If all pages of a host tell the same story, it looks like template.
-            return Template().main_blocks(page) if self.classes and not self.slots else []
+            # A story that many pages of a host tell alike looks like template.
+            return replace(self, classes=()).main_blocks(page) if content else []
 
         article = self._article(page, filling, aside)
-        inside = _within(page, [article])
-        body = [block for block in filling if block.element in inside]
-        titles = [block for block in page.blocks if block.element.tag == "h1"]
-        own = [block for block in titles if block.element in inside]
-        above = [block for block in titles if block in filling and block.position < article.position]
-        headline = own[:1] if article.tag == "article" else []
-        chosen = {*body, *headline, *(above[-1:] if body and not own else [])}
+        inside, dropped = _within(page, [article]), fixed.difference(self.doubtful)
+        chosen = {one for one in content if one.element in inside and one.token not in dropped}
+        own = [one for one in page.blocks if one.element.tag == "h1" and one.element in inside]
+        if own and article.tag == "article":
+            chosen.add(own[0])
+        elif chosen and not own:
+            above = (one for one in filling if one.position < article.position)
+            chosen.update([one for one in above if one.element.tag == "h1"][-1:])
         return [block.text for block in sorted(chosen, key=lambda block: block.position)]
 
     def _fixed_tokens(self, page: Page) -> set[int]:
