@@ -145,7 +145,7 @@ class _Searcher:
     def __init__(self, block: _Block, corpus: DataFrame, criteria: Criteria) -> None:
         passages, self._owners = block.passages()
         self._block, self._criteria = block, criteria
-        self._space = LatentSpace.fit(corpus, passages, criteria.rank)
+        self._space = LatentSpace.fit(corpus, passages, len(block.vocabulary), criteria.rank)
         vectors = self._space.project(passages)
         self._lengths = np.linalg.norm(vectors, axis=1).clip(1e-9)
         # The product of a window with one of these is its reach along the passage.

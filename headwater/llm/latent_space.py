@@ -39,14 +39,16 @@ class LatentSpace:
     term_vectors: np.ndarray
 
     @classmethod
-    def fit(cls, corpus: DataFrame, queries: np.ndarray, rank: int, passes: int = 1) -> Self:
+    def fit(
+        cls, corpus: DataFrame, queries: np.ndarray, terms: int, rank: int, passes: int = 1
+    ) -> Self:
         """Decompose the passages of ``corpus``, one column of packed terms, and the ``queries``.
 
         Both get the same total weight, or the few queries would leave no trace. Each pass multiplies
         the Gram matrix by a thin one, in the tasks, starting from a random one. The last product
         gives the Nyström approximation (Halko, Martinsson and Tropp, 2011).
         """
-        dtype, size = queries.dtype, int(queries.max()) + 1
+        dtype, size = queries.dtype, terms + 1
 
         def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for packed in (batch[0][part] for batch in batches for part in slices(batch[0])):
