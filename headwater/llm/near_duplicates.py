@@ -29,6 +29,7 @@ from headwater.operators.skew import lookup_join
 
 _COMMON_SHINGLES = 1 << 17
 _HOLDERS_TO_REPORT = 3
+_MERGING_STEPS = 2
 _FILTER_MASK = (1 << 22) - 1
 
 
@@ -54,6 +55,8 @@ def jaccard_classes(
     )
     repeats = filled.join(nodes.where("copies > 1"), "digest").where("row <> node").select("row")
     windows = _first_windows(filled.join(key_side(repeats), "row", "anti"))
+    for _ in range(_MERGING_STEPS):
+        windows = _merged_regions(stored(windows))
     members = _members(documents, stored(windows.join(nodes, "node")), similarity)
     classes = _classes(nodes, stored(join_regions(members, similarity, capacity)))
 
@@ -160,6 +163,21 @@ def _first_windows(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _merged_regions(windows: DataFrame) -> DataFrame:
+    """Drop the regions of one node, and merge each other into the first that a member is also in.
+
+    Near copies meet in many small regions, and each would get their whole sets. Merging loses no
+    pair, and a few steps of it cannot chain unrelated texts into one vast region.
+    """
+    seats = windows.selectExpr("node", "regions[0] AS first", "explode(regions) AS region")
+    merges = seats.groupBy("region").agg(F.min("first").alias("into"), F.count("*").alias("nodes"))
+    return (
+        lookup_join(seats, merges.where("nodes > 1"), ["region"])
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set("into")).alias("regions"))
+    )
+
+
 def _members(documents: DataFrame, windows: DataFrame, similarity: Similarity) -> DataFrame:
     """Fetch the whole sets of the nodes in ``windows``; two meet in the first region they share."""
 

@@ -6,11 +6,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from headwater.llm import ragged
 from headwater.llm.words import hashes, split_words
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LENGTH_BITS = 6
+_LENGTH_RANKS = np.sort(np.arange(1 << _LENGTH_BITS) << (64 - _LENGTH_BITS))[::-1].copy()
 # A shingle with up to this many holders is counted pair by pair, any other in a matrix product.
 _FEW_HOLDERS = 16
 _CELLS_PER_PRODUCT = 1 << 22
@@ -103,20 +106,28 @@ class Similarity:
         return -(-sizes * self.percent // 100)
 
     def sets_of(self, texts: pa.Array) -> Sets:
-        """Return the sorted shingle hashes of each text."""
+        """Return the sorted shingle hashes of each text.
+
+        The top bits of a hash fall with the shingle's length, so long ones, which are rarer, lead.
+        """
         words = split_words(texts)
         lengths = words.lengths
         starts = ragged.bounds_of(lengths + self.words)
-        padded = np.zeros(starts[-1] + self.words, np.uint64)
-        padded[ragged.ranges(starts[:-1], lengths)] = hashes(words.vocabulary)[words.codes]
-        rolling = np.zeros(starts[-1], np.uint64)
+        codes = np.full(starts[-1] + self.words, -1, np.int32)
+        codes[ragged.ranges(starts[:-1], lengths)] = words.codes
+        word_hashes = np.append(hashes(words.vocabulary), np.uint64(0))[codes]
+        word_bytes = np.append(pc.binary_length(words.vocabulary), np.int32(0))[codes]
+        rolling, size = np.zeros(starts[-1], np.uint64), np.zeros(starts[-1], np.int32)
         for step in range(self.words):
-            rolling += padded[step : step + len(rolling)]
+            size += word_bytes[step : step + len(size)]
+            rolling += word_hashes[step : step + len(size)]
             rolling *= _MULTIPLIER
             rolling ^= rolling >> np.uint64(32)
+        rolling >>= np.uint64(_LENGTH_BITS)
+        ranked = rolling.view(np.int64) | _LENGTH_RANKS.take(size, mode="clip")
 
         counts = np.maximum(lengths - self.words + 1, lengths > 0)
-        flat = rolling[ragged.ranges(starts[:-1], counts)].view(np.int64)
+        flat = ranked[ragged.ranges(starts[:-1], counts)]
         bounds = ragged.bounds_of(counts)
         for own in Sets(flat, bounds).each():
             own.sort()
