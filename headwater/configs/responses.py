@@ -65,7 +65,7 @@ def failure_reason(parsed: Column) -> Column:
 
 def listed_projects(project_listings: DataFrame) -> DataFrame:
     """Unnest project lists into one row per entry that has an asset id."""
-    entries = json_values.parse_each(parsed_body(PROJECT_LIST), PROJECT)
+    entries = json_values.parse_objects(parsed_body(PROJECT_LIST), PROJECT, F.col("body"))
     return (
         project_listings.where(succeeded())
         .select("crawl_id", *FETCH_ORDER, F.posexplode(entries).alias("position", "entry"))
@@ -83,7 +83,7 @@ def listed_projects(project_listings: DataFrame) -> DataFrame:
 
 def listed_pipelines(listing_pages: DataFrame) -> DataFrame:
     """Unnest the pages that claim to hold something into one row per named entry."""
-    entries = json_values.parse_each(F.col("page.content"), PAGE_ENTRY)
+    entries = json_values.parse_objects(F.col("page.content"), PAGE_ENTRY, F.col("body"), "content")
     return (
         with_evaluated(listing_pages.where(succeeded()), page=parsed_body(PAGE))
         .where(json_values.as_number(F.col("page.numberOfElements")) > 0)

@@ -1,13 +1,14 @@
 """Reading typed values out of JSON text inside the JVM, strict on syntax and lenient on types."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
+    MapType,
     StringType,
     StructType,
     TimestampType,
@@ -18,6 +19,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "doubtful",
 }
+_SEAL = f"_{secrets.token_hex(8)}"
+_KEY_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*:)|(")(?:[^"\\]++|\\.)*+"'
+_SUSPECT_ENTRY = r'[\[,]\s*"[ {\\]'
 _NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 _ISO_INSTANT = (
     r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
@@ -28,30 +32,52 @@ def parse_each(texts: Column, schema: DataType) -> Column:
     """Parse every element of an array; null where it is not one JSON value of the schema's kind.
 
     ``from_json`` alone overlooks trailing text and salvages parts of broken documents. So the text
-    is parsed as the only element of a list, in an envelope whose last member proves that the end
-    was reached. The rare text that raised any complaint is checked again to tell bad syntax from
-    an unexpected type.
+    is parsed as the only element of a list, in an envelope that must come out with exactly its own
+    members. Their names are secret, so a text that closes the envelope cannot open it again.
+
+    The rare text that raised any complaint is read once more, without types, so that only its
+    syntax decides and the schema does not.
     """
-    envelope = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("complete", BooleanType())
-        .add("doubtful", StringType())
-    )
 
-    def wrap(text: Column) -> Column:
-        wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    def opened(wrapped: Column, kind: DataType) -> Column:
+        members = MapType(StringType(), ArrayType(kind))
+        envelope = StructType().add(_SEAL, members).add("doubtful", StringType())
         return F.from_json(wrapped, envelope, _STRICT)
 
+    def wrap(text: Column) -> Column:
+        before, after = f'{{"{_SEAL}":{{"values":[', f'],"{_SEAL}":[]}}}}'
+        return opened(F.concat(F.lit(before), text, F.lit(after)), schema)
+
     def unwrap(parsed: Column) -> Column:
-        doubtful = parsed["doubtful"]
-        well_formed = F.isnull(doubtful) | F.isnotnull(F.try_parse_json(doubtful))
-        is_single = F.size(parsed["values"]) == 1
-        return F.when(parsed["complete"] & is_single & well_formed, parsed["values"][0])
+        members, doubtful = parsed[_SEAL], parsed["doubtful"]
+        is_whole = (F.map_keys(members) == F.lit(["values", _SEAL])) & (F.size(members["values"]) == 1)
+        well_formed = F.isnull(doubtful) | F.isnull(opened(doubtful, StringType())["doubtful"])
+        return F.when(is_whole & well_formed, members["values"][0])
 
     return F.transform(F.transform(texts, wrap), unwrap)
 
 
+def parse_objects(
+    entries: Column, schema: StructType, document: Column, member: str | None = None
+) -> Column:
+    """Parse the ``entries`` of a list, read as text; null for those that are no objects.
+
+    The list is the ``document`` or its ``member``. As text, a string that holds JSON looks like that
+    JSON. So where an entry may be one, the list is read again with all string values emptied.
+    """
+    emptied = list_entries(F.regexp_replace(document, _KEY_OR_STRING, "$1$2$2"), member)
+    objects = F.zip_with(entries, emptied, lambda text, kind: F.when(kind.startswith("{"), text))
+    return parse_each(F.when(document.rlike(_SUSPECT_ENTRY), objects).otherwise(entries), schema)
+
+
+def list_entries(document: Column, member: str | None = None) -> Column:
+    """Return, as text, the entries of the list that is the ``document`` or its ``member``."""
+    texts = ArrayType(StringType())
+    if member is None:
+        return parse(document, texts)
+    return parse(document, StructType().add(member, texts))[member]
+
+
 def parse(text: Column, schema: DataType) -> Column:
     """Parse one text under the rules of ``parse_each``."""
     return parse_each(F.array(text), schema)[0]

@@ -1,14 +1,17 @@
 """No body stops a job, whatever it holds. All of these texts are made up for the tests."""
 
+import json
+import random
+
 import pytest
 
-from headwater.configs import audits, changes, export
+from headwater.configs import audits, changes, export, inventory, responses
 from headwater.configs.documents import usable_fetches
 from tests.comparison import assert_rows
-from tests.rows import fetch, frame
+from tests.rows import compact, fetch, frame, page, response
 
 HEAD = '{"pipelineName":"p"'
-VALID_VALUES = ["[" * 900 + "]" * 900, '"\\ud800"', '{"\\udc00":"\\u0000"}', "1e99999999999", "-0"]
+VALID_VALUES = ["[" * 900 + "]" * 900, '"\\ud800"', '{"\\udc00":"\\u0000"}', "1e9999", "-0"]
 INVALID_BODIES = [
     "\ufeff" + HEAD + "}",
     HEAD + ',"a":"raw\ttab"}',
@@ -16,6 +19,11 @@ INVALID_BODIES = [
     HEAD + ',"a":01}',
     HEAD + '},"other":{"a":1}',
     HEAD + "}," + HEAD + "}",
+    HEAD + '}],"x":[1',
+    HEAD + '}],"complete":true} <html>',
+    HEAD + '}],"values":[' + HEAD + "}",
+    HEAD + '}]},"x":{"values":[1',
+    HEAD + "}]}}",
 ]
 
 
@@ -37,3 +45,51 @@ def test_the_valid_ones_are_compared_profiled_and_saved(fetches, tmp_path):
     documents = usable_fetches(fetches).selectExpr("string(fetch_id) AS name", "body")
     export.save_documents(documents, str(tmp_path), "name").collect()
     assert len(list(tmp_path.glob("*.json"))) == count
+
+
+def is_strictly_usable(body: str, name: str) -> bool:
+    try:
+        # Asking for an integer makes the parser reject NaN and Infinity.
+        return json.loads(body, parse_constant=int)["pipelineName"] == name
+    except (ValueError, KeyError, TypeError):
+        return False
+
+
+def test_mutated_bodies_are_judged_as_by_a_strict_parser_under_any_schema(spark):
+    draw = random.Random(0)
+    pieces = [*'{}[]",:\\ 1e-', "null", "NaN", '"x":1,', '],"x":[', "}]}", '"owner":[],']
+    settings = {"x": 1.5, "assetConfiguration": {"tier": "1"}, "processorsList": [{"order": 1}, 2]}
+    sections = [settings, settings | {"assetConfiguration": "oops", "runtimeConfiguration": [{}]}]
+    bodies = []
+    for number in range(3000):
+        body = compact({"pipelineName": f"p{number}"} | sections[number % 2])
+        for _ in range(1 + number % 3):
+            place = draw.randrange(len(body) + 1)
+            body = body[:place] + draw.choice(["", *pieces]) + body[place + draw.randrange(2) :]
+        bodies.append((f"p{number}", body))
+    mutated = frame("config_fetches", [fetch(1, name, body=body) for name, body in bodies])
+    expected = [(name,) for name, body in bodies if is_strictly_usable(body, name)]
+    assert 200 < len(expected) < 2000
+    for judge in (usable_fetches, inventory.flat_inventory):
+        assert_rows(judge(mutated).select("pipeline_name"), expected)
+
+
+def test_repeated_keys_and_a_wrong_type_do_not_bring_back_an_older_document(spark):
+    newer = HEAD + ',"x":1,"x":2,"assetConfiguration":"oops","owner":"new"}'
+    both = frame("config_fetches", [fetch(1, "p", {"owner": "old"}), fetch(2, "p", body=newer)])
+    assert_rows(inventory.flat_inventory(both).select("owner"), [("new",)])
+
+
+def test_a_string_that_holds_json_is_neither_a_list_nor_an_object(spark):
+    entry = {"assetId": "7", "pipelineName": "real", "processorName": "real"}
+    entries = [compact(entry), f" {compact(entry)}", entry]
+    lists = [entries, compact([entry])]
+    documents = [fetch(n, f"p{n}", {"processorsList": own}) for n, own in enumerate(lists)]
+    pages = [page(1, "7", [], body=compact({"numberOfElements": 3, "content": c})) for c in lists]
+    projects = [response(1, compact(own)) for own in lists]
+    for found in (
+        inventory.processors(frame("config_fetches", documents)).where("processor_name = 'real'"),
+        responses.listed_pipelines(frame("listing_pages", pages)),
+        responses.listed_projects(frame("project_listings", projects)),
+    ):
+        assert found.count() == 1

@@ -46,7 +46,8 @@ def test_json_is_reduced_in_the_jvm_before_any_shuffle(plan_of, name):
 
 def test_a_document_is_parsed_once_and_only_as_far_as_needed(plan_of):
     plan = plan_of("config_schedules")
-    assert plan.count("from_json") == 1
+    # The second is the syntax check, which only texts that raised a complaint reach.
+    assert plan.count("from_json") == 2
     assert "processorsList" not in plan and "LessThan(http_status,400)" in plan
 
 
