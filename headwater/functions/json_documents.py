@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType
 
-_LARGEST_PLAIN_EXPONENT = 1000
+_MOST_DIGITS = 100_000_000
 _DIFFERENCES = pa.list_(pa.struct(dict.fromkeys(("path", "old_value", "new_value"), pa.string())))
 _PATH_COUNT = pa.struct({"path": pa.string(), "json_type": pa.string(), "count": pa.int64()})
 _SHAPE = pa.struct({"shape": pa.binary(), "paths": pa.list_(_PATH_COUNT)})
@@ -32,10 +32,10 @@ _TYPE_NAMES = {
 
 
 def _exact_number(text: str) -> tuple[float, str]:
-    """Return the value of a number as text, tagged with NaN, which no valid document can hold."""
+    """Return a number in a short, normal form, tagged with NaN, which no document can hold."""
     context = decimal.Context(len(text), Emax=decimal.MAX_EMAX, Emin=decimal.MIN_EMIN, traps=[])
     value = context.normalize(context.create_decimal(text)) or decimal.Decimal(0)
-    return math.nan, format(value, "f" if abs(value.adjusted()) < _LARGEST_PLAIN_EXPONENT else "e")
+    return math.nan, str(value)
 
 
 def _loader() -> Callable[[str], Any]:
@@ -45,29 +45,56 @@ def _loader() -> Callable[[str], Any]:
     return lambda text: decoder.raw_decode(text.lstrip())[0]
 
 
-def _values(document: dict, numbered: bool) -> list[tuple[str, Any]]:
-    """List every value below the root with its path, with or without array positions."""
+def _values(document: dict) -> list[tuple[str, Any]]:
+    """List every value below the root with its path, without array positions."""
     found = list(document.items())
     for path, value in found:
         if type(value) is dict:
             found += [(f"{path}.{key}", member) for key, member in value.items()]
         elif type(value) is list:
-            found += [(f"{path}[{at if numbered else ''}]", item) for at, item in enumerate(value)]
+            found += [(f"{path}[]", item) for item in value]
     return found
 
 
-def _leaves(document: dict) -> dict[str, Any]:
-    values = _values(document, numbered=True)
-    return {path: value for path, value in values if not (value and type(value) in (dict, list))}
+def _leaves(document: dict) -> dict[tuple, Any]:
+    """Return every leaf under the keys and positions that lead to it."""
+    leaves, pending = {}, [((), document)]
+    for route, value in pending:
+        if value and type(value) in (dict, list):
+            steps = value.items() if type(value) is dict else enumerate(value)
+            pending += [((*route, step), member) for step, member in steps]
+        elif route:
+            leaves[route] = value
+    return leaves
 
 
-def _leaf_text(leaves: dict[str, Any], path: str) -> str | None:
-    if path not in leaves:
+def _differences(old: dict[tuple, Any], new: dict[tuple, Any]) -> list[tuple]:
+    """Spell out the differing leaves, each under a path of its own.
+
+    The key ``x.y`` and the key ``y`` within ``x`` are spelt alike. If both changed, the one with
+    fewer steps gets them as a JSON list instead.
+    """
+    changed = (old.keys() ^ new.keys()) | {key for key in old if old[key] != new.get(key, old[key])}
+    rows = {}
+    for route in sorted(changed, key=lambda route: (-len(route), json.dumps(route))):
+        path = "".join(f"[{step}]" if type(step) is int else f".{step}" for step in route)[1:]
+        steps = list(route)
+        while _storable(path) in rows:
+            path, steps = json.dumps(steps), [steps]
+        rows[_storable(path)] = _leaf_text(old, route), _leaf_text(new, route)
+    return [(path, *values) for path, values in rows.items()]
+
+
+def _leaf_text(leaves: dict[tuple, Any], route: tuple) -> str | None:
+    if route not in leaves:
         return None
-    value = leaves[path]
-    if type(value) is tuple:
-        return value[1]
-    return _storable(value) if type(value) is str else json.dumps(value)
+    value = leaves[route]
+    if type(value) is not tuple:
+        return _storable(value) if type(value) is str else json.dumps(value)
+    number = decimal.Decimal(value[1])
+    if not number.is_finite() or abs(number.adjusted()) > _MOST_DIGITS:
+        raise ValueError(f"the number {number} at {route} is too long to store in plain decimals")
+    return format(number, "f")
 
 
 def _storable(text: str) -> str:
@@ -87,18 +114,13 @@ def value_digest(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(from_arrow_type(_DIFFERENCES))
 def leaf_differences(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
-    """List the leaves in which two documents differ; a value is null where the path is no leaf."""
+    """List the leaves in which two documents differ; a value is null where the path is no leaf.
+
+    Numbers are given in plain decimals. A changed one of over a hundred million digits is an error.
+    """
     load = _loader()
     pairs = ([_leaves(load(text.as_py())) for text in pair] for pair in zip(old_texts, new_texts))
-    differences = [
-        [
-            (_storable(path), _leaf_text(old, path), _leaf_text(new, path))
-            for path in old | new
-            if path not in old or path not in new or old[path] != new[path]
-        ]
-        for old, new in pairs
-    ]
-    return pa.array(differences, _DIFFERENCES)
+    return pa.array([_differences(old, new) for old, new in pairs], _DIFFERENCES)
 
 
 @F.arrow_udf(from_arrow_type(_SHAPE))
@@ -110,7 +132,7 @@ def shapes(texts: pa.Array) -> pa.Array:
     """
     load, digests, found = _loader(), {}, []
     for text in texts:
-        values = _values(load(text.as_py()), numbered=False)
+        values = _values(load(text.as_py()))
         shape = tuple([(path, type(value)) for path, value in values])
         digest, paths = digests.get(shape), None
         if digest is None:

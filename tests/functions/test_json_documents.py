@@ -2,8 +2,10 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from headwater.functions.json_documents import leaf_differences, value_digest
@@ -38,6 +40,7 @@ def test_digests_are_equal_exactly_for_equal_values(spark):
     groups = [
         ('{"a":2,"b":"é"}', '{ "b": "\\u00e9", "a": 2.0 }', '{"a":0.2e1,"b":"é"}'),
         ('{"a":0}', '{"a":-0.0}'),
+        ('{"a":1e99999999999}', '{"a":10e99999999998}'),
         ('{"a":"2","b":"é"}',),
         ('{"a":9007199254740992}',),
         ('{"a":9007199254740993}',),
@@ -69,3 +72,21 @@ def test_leaf_differences(spark):
             ("deep[0].a", "true", "{}"),
         ],
     )
+
+
+def differences(old: str, new: str):
+    pairs = frame("old string, new string", [(old, new)])
+    return pairs.select(F.inline(leaf_differences("old", "new")))
+
+
+def test_a_dotted_key_and_a_nested_one_hide_no_change_of_each_other(spark):
+    old = '{"x.y":1,"x":{"y":2}}'
+    assert_rows(differences(old, '{"x.y":3,"x":{"y":2}}'), [("x.y", "1", "3")])
+    assert_rows(differences(old, '{"x.y":3,"x":{"y":4}}'), [('["x.y"]', "1", "3"), ("x.y", "2", "4")])
+
+
+def test_numbers_are_plain_decimals_as_far_as_they_can_be_stored(spark):
+    expected = ("a", f"1{'0' * 1000}", f"0.{'0' * 1999}2")
+    assert_rows(differences('{"a":1e1000}', '{"a":2e-2000}'), [expected])
+    with pytest.raises(PythonException, match="too long to store"):
+        differences("{}", '{"a":1e99999999999}').collect()
