@@ -1,17 +1,18 @@
 """Learning from older pipelines which settings go with bad health."""
 
 import math
-from dataclasses import dataclass
 from datetime import datetime
-from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwater.configs.documents import current_settings, processor_total
 from headwater.operators.checkpoints import checkpoint_with
+from headwater.workspace import new_folder
 
 _CATEGORIES = (
     "environment",
@@ -22,36 +23,27 @@ _CATEGORIES = (
     "restarts_on_error",
     "sox",
 )
-_VOCABULARY_SIZE = 256
+_TRAIT_SLOTS = 1 << 14
 _REGULARISATION = 0.01
 _UNINFORMED_RISK = 0.5
 # Scores are cut to this many decimals so that the order of summing cannot show in them.
 _DECIMALS = 6
 
 
-@dataclass(frozen=True)
-class RiskModel:
-    """A logistic regression on a pipeline's ``amounts`` and on the most common ``traits``."""
+def fit_risk_model(examples: DataFrame) -> PipelineModel:
+    """Fit a logistic regression to ``amounts``, ``traits`` and a ``label``; both labels must occur.
 
-    vocabulary: list[str]
-    weights: list[float]
-    intercept: float
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        """Learn from rows with ``amounts``, ``traits`` and a ``label``; both labels must occur."""
-        counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        common = counts.orderBy(F.desc("count"), "trait").take(_VOCABULARY_SIZE)
-        vocabulary = [row.trait for row in common]
-        vectors = examples.select("label", array_to_vector(_features(vocabulary)).alias("features"))
-        fitted = LogisticRegression(regParam=_REGULARISATION).fit(vectors)
-        return cls(vocabulary, fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-    def risk(self) -> Column:
-        """Return the chance of bad health as an expression on ``amounts`` and ``traits``."""
-        terms = F.zip_with(_features(self.vocabulary), F.lit(self.weights), lambda x, w: x * w)
-        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        return F.round(1 / (1 + F.exp(-log_odds)), _DECIMALS)
+    Traits are hashed, so each takes part however many there are.
+    """
+    stages = [
+        HashingTF(numFeatures=_TRAIT_SLOTS, inputCol="traits", outputCol="trait_slots"),
+        VectorAssembler(inputCols=["amounts", "trait_slots"], outputCol="features"),
+        LogisticRegression(regParam=_REGULARISATION),
+    ]
+    *encoders, regression = Pipeline(stages=stages).fit(examples).stages
+    # A fresh model holds its training session, which cannot be sent to tasks; a stored one does not.
+    regression.save(path := new_folder(examples.sparkSession, "risk-model"))
+    return PipelineModel([*encoders, LogisticRegressionModel.load(path)])
 
 
 def health_risk(fetches: DataFrame, trained_before: datetime) -> DataFrame:
@@ -69,11 +61,12 @@ def health_risk(fetches: DataFrame, trained_before: datetime) -> DataFrame:
         current.select("pipeline_name", is_older.alias("is_older"), label, *_description()),
         bad_share=F.avg("label"),
     )
+    newer = examples.where("NOT is_older")
     if labels["bad_share"] in (None, 0, 1):
-        risk = F.lit(_UNINFORMED_RISK)
-    else:
-        risk = RiskModel.fit(examples.where("label IS NOT NULL")).risk()
-    return examples.where("NOT is_older").select("pipeline_name", risk.alias("risk"))
+        return newer.select("pipeline_name", F.lit(_UNINFORMED_RISK).alias("risk"))
+    scored = fit_risk_model(examples.where("label IS NOT NULL")).transform(newer)
+    risk = F.round(vector_to_array("probability")[1], _DECIMALS)
+    return scored.select("pipeline_name", risk.alias("risk"))
 
 
 def _description() -> tuple[Column, Column]:
@@ -91,9 +84,5 @@ def _description() -> tuple[Column, Column]:
         known = ((amount > 0) & (amount < math.inf)).eqNullSafe(True)
         logarithms.append(F.when(known, F.log2(amount)).otherwise(0.0))
         traits.append(F.when(~known, f"no {name}"))
-    return F.array(logarithms).alias("amounts"), F.array_compact(F.array(traits)).alias("traits")
-
-
-def _features(vocabulary: list[str]) -> Column:
-    present = F.transform(F.lit(vocabulary), lambda trait: F.array_contains("traits", trait))
-    return F.concat("amounts", present.cast("array<double>"))
+    vector = array_to_vector(F.array(logarithms))
+    return vector.alias("amounts"), F.array_compact(F.array(traits)).alias("traits")

@@ -13,7 +13,7 @@ Point = tuple[float, float]
 _AXES = ("x", "y")
 _GRID_CELLS_PER_AXIS = 64
 _RESTARTS = 32
-_MOST_ITERATIONS = 30
+_ITERATIONS_PER_START = 30
 # Means are cut to this many decimals so that the order of summing cannot show in them.
 _DECIMALS = 10
 
@@ -36,7 +36,7 @@ def k_means(points: DataFrame, k: int) -> Classes:
     """Divide rows by their ``(x, y)`` into ``k`` classes, fewer only with fewer distinct points.
 
     The points are summarised on a grid of fixed size, on which many starts are cheap to try. The
-    best start is then refined on the points themselves, with one aggregation per iteration.
+    best start is then refined on the points themselves, one aggregation a step, until stable.
     """
     weighted, extent = checkpoint_with(
         points.groupBy(*_AXES).agg(F.count("*").alias("weight")),
@@ -54,8 +54,10 @@ def k_means(points: DataFrame, k: int) -> Classes:
 
     proposed = _best_start(np.array(summary, dtype=float), k)
     outlier = F.max(F.struct("nearest.distance", *_AXES)).alias("outlier")
-    for _ in range(_MOST_ITERATIONS):
-        centres = proposed
+    # Rounding could make the last steps go in a circle, so any centres met before end the search.
+    tried = set()
+    while frozenset(proposed) not in tried:
+        tried.add(frozenset(centres := proposed))
         assigned = weighted.withColumn("nearest", _nearest(centres)).groupBy("nearest.number")
         found = assigned.agg(*means, outlier, F.count("*").alias("points"))
         classes = sorted(found.collect(), key=lambda row: (row.x, row.y))
@@ -63,8 +65,6 @@ def k_means(points: DataFrame, k: int) -> Classes:
         # A class that stayed empty starts again at the point that is served worst.
         outliers = sorted((row.outlier for row in classes if row.points > 1), reverse=True)
         proposed += [(point.x, point.y) for point in outliers[: k - len(classes)]]
-        if sorted(proposed) == sorted(centres):
-            break
     return Classes([centres[row.number] for row in classes], [(row.x, row.y) for row in classes])
 
 
@@ -89,7 +89,7 @@ def _best_start(cells: np.ndarray, k: int) -> list[Point]:
         while len(centres) < k and odds.any():
             centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MOST_ITERATIONS):
+        for _ in range(_ITERATIONS_PER_START):
             nearest = distances(centres).argmin(axis=1)
             members = (nearest == np.unique(nearest)[:, None]) * weights
             centres = members @ places / members.sum(axis=1, keepdims=True)

@@ -69,3 +69,14 @@ def test_outliers_are_measured_against_their_own_project(spark):
         found.select("pipeline_name", "setting", "value", "usual_value", "peers"),
         [("p0", "sox", "false", "true", 15), ("p1", "memory_mb", "524288.0", "4096.0", 15)],
     )
+
+
+def test_risk_learns_from_a_trait_that_hundreds_of_others_outnumber(spark):
+    def pipeline(created: str, tier: str, health: str | None = None) -> dict:
+        return {"createdDatetime": created, "health": health, "assetConfiguration": {"tier": tier}}
+
+    common = [pipeline("2023-01-01", f"t{n % 300}", "HEALTHY") for n in range(1500)]
+    rare = [pipeline("2023-01-01", "rare", "UNHEALTHY")] * 4
+    scored = [pipeline("2025-01-01", tier) for tier in ("rare", "unheard of")]
+    scores = dict(rows_of(risk.health_risk(pipelines(scored + common + rare), TRAINING_CUTOFF)))
+    assert scores["p0"] > 0.5 > 0.05 > scores["p1"]

@@ -1,10 +1,12 @@
 """K-means against the best of all possible divisions."""
 
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from headwater.operators import clustering
 from headwater.operators.clustering import k_means
 from tests.comparison import rows_of
 from tests.rows import frame
@@ -49,3 +51,14 @@ def test_partitioning_does_not_change_the_classes(spark):
 def test_there_are_fewer_classes_only_with_fewer_distinct_points(spark, points, classes):
     assigned = k_means(points_of(points), 4).assign(points_of(points))
     assert {row.class_number for row in assigned.collect()} == set(range(classes))
+
+
+def test_refinement_goes_on_until_the_classes_are_stable(spark):
+    points = points_of((float(x), 0.0) for x in range(1500))
+    poor_start = [(float(x), 0.0) for x in range(4)]
+    with (
+        patch.object(clustering, "_best_start", return_value=poor_start),
+        patch.object(clustering, "_nearest", wraps=clustering._nearest) as steps,
+    ):
+        classes = k_means(points, 4)
+    assert steps.call_count > 30 and classes.centres == classes.means
