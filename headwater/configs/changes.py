@@ -29,14 +29,14 @@ def crawl_changes(crawls: DataFrame, fetches: DataFrame) -> DataFrame:
 
     # There is one crawl per pass over the service, however many pipelines it has.
     following = F.lead("crawl_id").over(Window.orderBy("started_at", "crawl_id"))
-    sides = (
+    sides = measure(
         crawls.select(F.col("crawl_id").alias("earlier"), following.alias("later"))
         .where("later IS NOT NULL")
         .select("later", F.explode(F.array("earlier", "later")).alias("crawl_id"))
     )
     is_later, fetched = F.col("crawl_id") == F.col("later"), F.col("fetched")
     compared = (
-        classified.join(sides, "crawl_id")
+        classified.join(sides.join_side, "crawl_id")
         .groupBy("later", "pipeline_name")
         .agg(
             F.max(F.when(~is_later, fetched)).alias("old"),

@@ -12,7 +12,7 @@ from headwater.lineage.runs import pipeline_accesses, table_writers
 from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
 from headwater.operators.skew import lookup_join, salted_join
-from headwater.operators.traversal import shortest_levels
+from headwater.operators.traversal import leading_to, shortest_levels
 
 
 def sox_gaps(
@@ -22,19 +22,23 @@ def sox_gaps(
     fetches: DataFrame,
     depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
-    """Find the writers of start tables and of their upstreams that are not flagged as SOX."""
+    """Find the writers of start tables and of their upstreams that are not flagged as SOX.
+
+    The unflagged writers are found first, and only edges that lead to their tables are searched.
+    """
+    reason = F.when(F.isnull("fetch_id"), "NO_DOCUMENT").otherwise("NOT_FLAGGED")
+    unflagged = checkpoint(
+        lookup_join(table_writers(runs), current_settings(fetches, "sox"), ["pipeline_name"], "left")
+        .where("sox IS NOT TRUE")
+        .select("table_name", "pipeline_name", reason.alias("reason"))
+    )
+    graph = leading_to(Graph.of(edges), unflagged.select("table_name"), depth)
     in_scope = (
-        levels_from(Graph.of(edges), start_tables, depth)
+        levels_from(graph, start_tables, depth)
         .groupBy(F.col("node").alias("table_name"))
         .agg(F.count("*").alias("start_count"), F.min("level").alias("level"))
     )
-    writers = lookup_join(table_writers(runs), in_scope, ["table_name"])
-    reason = F.when(F.isnull("fetch_id"), "NO_DOCUMENT").otherwise("NOT_FLAGGED")
-    return (
-        lookup_join(writers, current_settings(fetches, "sox"), ["pipeline_name"], "left")
-        .where("sox IS NOT TRUE")
-        .select("table_name", "pipeline_name", reason.alias("reason"), "start_count", "level")
-    )
+    return lookup_join(unflagged, in_scope, ["table_name"])
 
 
 def unhealthy_impact(

@@ -12,24 +12,25 @@ from headwater.functions.names import database_of, lower_cased
 from headwater.lineage.edges import EDGE, export_edges
 from headwater.lineage.runs import INPUTS, distinct_runs, first_output, is_complete, names_in
 from headwater.operators.checkpoints import checkpoint, measure
-from headwater.operators.skew import lookup_join
+from headwater.operators.skew import lookup_join, salted_join
 
 _GRADES = 4
-# An upstream is customary in a database if at least this share of its tables read it. That bounds
-# the customary upstreams of a database by four times the inputs of its average table.
-_CUSTOMARY_SHARE = 0.25
 _PATTERN = ["history", "exported", "custom"]
 
 
 def suggest_upstreams(
-    runs: DataFrame, edge_export: DataFrame, min_probability: float = 0.5
+    runs: DataFrame,
+    edge_export: DataFrame,
+    min_probability: float = 0.5,
+    customary_share: float = 0.25,
 ) -> DataFrame:
     """Suggest upstreams, in lower case, that incomplete runs of a table read but did not report.
 
     ``affected_runs`` counts the incomplete runs that lack the upstream, ``probability`` is the
     chance that such a run read it, and ``is_new_edge`` says that no run at all reports the edge.
+    An upstream is customary in a database if ``customary_share`` of its tables read it.
     """
-    candidates = checkpoint(_candidates(runs, edge_export))
+    candidates = checkpoint(_candidates(runs, edge_export, customary_share))
     hit_rates = measure(_hit_rates(candidates))
     # An incomplete run that lacks the upstream is the case in question, so it is no witness.
     witnesses = F.expr("complete_runs + reads - complete_reads")
@@ -60,7 +61,7 @@ def _grade(part: Column, whole: Column) -> Column:
     return F.coalesce(F.ceil(F.try_divide(part * _GRADES, whole)), F.lit(-1))
 
 
-def _candidates(runs: DataFrame, edge_export: DataFrame) -> DataFrame:
+def _candidates(runs: DataFrame, edge_export: DataFrame, customary_share: float) -> DataFrame:
     """Return every proposed edge with its evidence and the run counts of its table."""
     parsed = checkpoint(
         distinct_runs(runs, table_name=F.lower(first_output()), names=names_in(INPUTS))
@@ -82,7 +83,7 @@ def _candidates(runs: DataFrame, edge_export: DataFrame) -> DataFrame:
     tidy_export = edge_export.withColumns({end: F.trim(F.lower(end)) for end in ("tgt", "src")})
     proposals = seen.unionByName(
         export_edges(tidy_export).withColumn("exported", F.lit(1)), allowMissingColumns=True
-    ).unionByName(_customary_edges(seen, tables), allowMissingColumns=True)
+    ).unionByName(_customary_edges(seen, tables, customary_share), allowMissingColumns=True)
     measures = [name for name in proposals.columns if name not in EDGE]
     merged = (
         proposals.where("table_name <> upstream_table_name")
@@ -95,15 +96,15 @@ def _candidates(runs: DataFrame, edge_export: DataFrame) -> DataFrame:
     return merged.join(tables, "table_name").withColumn("custom", custom)
 
 
-def _customary_edges(seen: DataFrame, tables: DataFrame) -> DataFrame:
+def _customary_edges(seen: DataFrame, tables: DataFrame, share: float) -> DataFrame:
     readers = seen.groupBy(database_of("table_name").alias("database"), "upstream_table_name").agg(
         F.count("*").alias("readers")
     )
     sizes = tables.groupBy("database").agg(F.count("*").alias("tables"))
     customary = lookup_join(readers, sizes, ["database"]).where(
-        (F.col("readers") > 1) & (F.col("readers") >= F.col("tables") * _CUSTOMARY_SHARE)
+        (F.col("readers") > 1) & (F.col("readers") >= F.col("tables") * share)
     )
-    return tables.join(customary, "database").select(*EDGE, "readers", "tables")
+    return salted_join(tables, customary, ["database"]).select(*EDGE, "readers", "tables")
 
 
 def _hit_rates(candidates: DataFrame) -> DataFrame:

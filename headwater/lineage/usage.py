@@ -58,20 +58,27 @@ def unneeded_tables(runs: DataFrame, start_tables: DataFrame) -> DataFrame:
 
 def database_flows(runs: DataFrame, excluded: Sequence[str] = TEMPORARY_DATABASES) -> DataFrame:
     """Roll edges up to pairs of databases, marking rather than dropping the excluded ones."""
-    parsed = parsed_runs(runs, "run_id", table_name=first_output(), inputs=names_in(INPUTS))
-    return (
-        pair_with_inputs(parsed, excluded=())
-        .groupBy(
-            database_of("table_name").alias("database_name"),
-            database_of("upstream_table_name").alias("upstream_database"),
-        )
-        .agg(
-            F.count_distinct("table_name", "upstream_table_name").alias("edges"),
-            F.count_distinct("table_name").alias("target_tables"),
-            F.count_distinct("run_id").alias("runs"),
-        )
-        .withColumn("excluded", in_databases("upstream_database", excluded))
+    # Runs with the same tables are counted first, so each edge is paired only a few times.
+    alike = checkpoint(
+        distinct_runs(runs, table_name=first_output(), inputs=F.sort_array(tables_in(INPUTS)))
+        .where("table_name IS NOT NULL")
+        .groupBy("table_name", F.array_remove("inputs", F.col("table_name")).alias("inputs"))
+        .agg(F.count("*").alias("runs"))
+    )
+    database = database_of("table_name").alias("database_name")
+    key = ["database_name", "upstream_database"]
+    edges = (
+        pair_with_inputs(alike.drop("runs"), excluded=())
+        .distinct()
+        .groupBy("table_name", database_of("upstream_table_name").alias("upstream_database"))
+        .count()
+        .groupBy(database, "upstream_database")
+        .agg(F.sum("count").alias("edges"), F.count("*").alias("target_tables"))
     )
+    read_databases = F.array_distinct(F.transform("inputs", lambda name: database_of(name)))
+    reads = alike.select(database, F.explode(read_databases).alias("upstream_database"), "runs")
+    flows = edges.join(reads.groupBy(key).agg(F.sum("runs").alias("runs")), key)
+    return flows.withColumn("excluded", in_databases("upstream_database", excluded))
 
 
 def multi_writer_tables(runs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from headwater.operators.shortcuts import with_shortcuts
 from headwater.operators.skew import lookup_join
 
 _CONTRACTION_RADIUS = 4
+_WORTH_TRIMMING = 0.5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def strong_components(graph: Graph) -> DataFrame:
     """
     found = []
     for attempt in count():
-        # A cycle passes only through nodes that have edges both in and out.
+        graph = _trimmed(graph)
         inner = graph.edges.select("node").intersect(graph.edges.select("next"))
         start = inner.selectExpr("node AS name", "explode(array(true, false)) AS forward").select(
             F.struct("name", "forward").alias("node"), _rank("name", attempt).alias("label")
@@ -86,6 +87,17 @@ def with_component_totals(members: DataFrame, *totals: Column) -> DataFrame:
     return lookup_join(members, summary, ["component"])
 
 
+def _trimmed(graph: Graph) -> Graph:
+    """Peel off sources and sinks, through which no cycle passes, for as long as that pays."""
+    while True:
+        edges = graph.edges
+        inner = measure(edges.select("node").intersect(edges.select("next"))).join_side
+        kept = edges.join(inner, "node", "semi").join(inner.toDF("next"), "next", "semi")
+        before, graph = graph.stored.rows, Graph(measure_as_table(kept.select("node", "next")))
+        if graph.stored.rows >= _WORTH_TRIMMING * before:
+            return graph
+
+
 def _rank(name: str, attempt: int) -> Column:
     """Order nodes pseudo-randomly, differently in each attempt; the name rules out ties."""
     shuffled = F.xxhash64(F.lit(str(attempt)), name)

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headwater.operators.checkpoints import measure
 from headwater.operators.graph import Graph
 from headwater.operators.iteration import propagate, unroll
 from headwater.operators.shortcuts import Cost, with_shortcuts
+from headwater.operators.skew import lookup_join
 
 
 def origins(names: DataFrame) -> DataFrame:
@@ -110,29 +112,59 @@ def detours(graph: Graph, max_length: int) -> DataFrame:
     """For each edge, find the ``length`` of the shortest route between its ends without it.
 
     Such a route never returns to its origin, so it avoids the edge exactly if its first step goes
-    elsewhere. Of all first steps that lead to a node it is enough to keep the least and the
-    greatest: one of them differs from the node if any does.
+    elsewhere. Only an edge with another way out of its start and into its end can have one.
+    """
+    candidates = graph.edges
+    for end in ("node", "next"):
+        forks = graph.edges.groupBy(end).count().where("count > 1").select(end)
+        candidates = lookup_join(candidates, forks, [end], "semi")
+    asked = measure(candidates.selectExpr("node AS origin", "next AS node"))
+    elsewhere = F.filter("routes", lambda route: route["first"] != F.col("node"))
+    return (
+        best_routes(graph, asked.frame.select("origin").distinct(), max_length)
+        .join(asked.join_side, ["origin", "node"], "semi")
+        .select("origin", "node", F.get(elsewhere, 0)["length"])
+        .toDF("node", "next", "length")
+        .where("length IS NOT NULL")
+    )
+
+
+def best_routes(graph: Graph, names: DataFrame, max_length: int) -> DataFrame:
+    """Return, per ``origin`` and ``node``, the two shortest ``routes`` that differ in their first step.
+
+    Each is a ``length`` and a ``first`` step. A search goes on only from routes that were new.
     """
-    extremes = F.min("least").alias("least"), F.max("greatest").alias("greatest")
 
     def step(frontier: DataFrame) -> DataFrame:
-        moved = (
+        newest = "filter(routes, route -> route.length = element_at(routes, -1).length).first"
+        firsts = f"array_distinct(array(min(array_min({newest})), max(array_max({newest}))))"
+        return (
             graph.follow(frontier)
             .where("next <> origin")
-            .selectExpr("origin", "next AS node", "length + 1 AS length", "least", "greatest")
+            .groupBy("origin", F.col("next").alias("node"))
+            .agg(F.expr("max(array_max(routes.length)) + 1 length"), F.expr(f"{firsts} firsts"))
+            .selectExpr("origin", "node", "transform(firsts, f -> struct(length, f first)) routes")
         )
-        return moved.groupBy("origin", "node", "length").agg(*extremes)
 
-    direct = graph.edges.selectExpr("node AS origin", "next AS node")
-    start = direct.selectExpr("*", "1L AS length", "node AS least", "node AS greatest")
-    return (
-        unroll(start, step, max_length - 1)
-        .where("least <> node OR greatest <> node")
-        .selectExpr("origin AS node", "node AS next", "length")
-        .join(graph.stored.join_side, ["node", "next"], "semi")
-        .groupBy("node", "next")
-        .agg(F.min("length").alias("length"))
+    def first_two(ordered: Column) -> Column:
+        others = F.filter(ordered, lambda route: route["first"] != ordered[0]["first"])
+        return F.concat(F.slice(ordered, 1, 1), F.slice(others, 1, 1))
+
+    def best_two(routes: Column) -> Column:
+        # Each step brings a pair one row, so only a handful are ever gathered.
+        return F.transform(F.array(F.sort_array(F.flatten(F.collect_list(routes)))), first_two)[0]
+
+    start = graph.follow(origins(names)).selectExpr(
+        "origin", "next AS node", "array(struct(1L AS length, next AS first)) AS routes"
     )
+    return propagate(start, step, "routes", best_two, max_steps=max_length - 1, search="origin")
+
+
+def leading_to(graph: Graph, names: DataFrame, max_level: int) -> Graph:
+    """Return the part of the graph from which one of the names lies within ``max_level`` edges."""
+    start = names.toDF("node").selectExpr("true AS origin", "node", "0L AS level")
+    near = shortest_levels(graph.reversed(), start, max_level - 1).selectExpr("node AS next")
+    return Graph.of(graph.edges.join(near, "next", "semi").select(graph.edges.columns))
 
 
 def _extended_walks(with_edges: DataFrame) -> DataFrame:

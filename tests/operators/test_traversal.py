@@ -1,10 +1,11 @@
 """Graph searches against brute force, with the graph broadcast and with it shuffled."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
-from headwater.operators import traversal
+from headwater.operators import iteration, traversal
 from headwater.operators.graph import Graph
 from tests.comparison import assert_rows
 from tests.graphs import chain, distances, random_graph, walks
@@ -69,3 +70,18 @@ def test_a_detour_does_not_use_its_own_edge():
     lengths = {edge: distances(set(pairs) - {edge}).get(edge[0], {}).get(edge[1]) for edge in pairs}
     expected = [(*edge, length) for edge, length in lengths.items() if length and length <= 6]
     assert_rows(traversal.detours(Graph.of(edges(pairs)), 6), expected)
+
+
+def test_detours_keep_few_rows_around_a_hub_and_a_cycle():
+    ring = [("hub", "c0"), *chain("c", 2), ("c2", "hub")]
+    pairs = [*ring, *((f"reader{n}", "hub") for n in range(100)), ("fork", "hub"), ("fork", "c1")]
+    with patch.object(iteration, "_store", wraps=iteration._store) as store:
+        found = traversal.detours(Graph.of(edges(pairs)), 10)
+    assert_rows(found, [("fork", "hub", 3), ("fork", "c1", 3)])
+    assert sum(call.args[0].count() for call in store.call_args_list) <= 2 * len(ring)
+
+
+def test_only_edges_that_lead_to_a_name_in_time_are_kept():
+    pairs = [*chain("c", 5), ("c5", "c4"), *((f"c{n}", "hub") for n in range(6))]
+    part = traversal.leading_to(Graph.of(edges(pairs)), names("c4"), 2)
+    assert_rows(part.edges, [("c2", "c3"), ("c3", "c4"), ("c4", "c5"), ("c5", "c4")])
