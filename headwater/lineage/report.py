@@ -6,7 +6,6 @@ walking, and are written out only at the very end.
 """
 
 import logging
-import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from headwater.functions.names import TEMPORARY_DATABASES
 from headwater.lineage.edges import EDGE, EDGE_VIEW, scoped_edges
-from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
 from headwater.operators.rows import deal_copies, repeat_rows
 from headwater.operators.traversal import walk_edges
@@ -27,8 +25,6 @@ from headwater.sources.report_folder import ReportFolder
 logger = logging.getLogger(__name__)
 
 DEFAULT_DEPTH = 10
-# About 2 GB of CSV. A report up to this size is one file; a larger one is written in parallel.
-ROWS_PER_FILE = 20_000_000
 _FEW_COPIES = 1_000
 
 
@@ -45,9 +41,10 @@ def counted_walks(graph: Graph, start_tables: DataFrame, depth: int = DEFAULT_DE
 
 @dataclass(frozen=True)
 class Report:
-    """A computed report, held as its distinct rows with the number of ``copies`` of each."""
+    """A computed report and its edges, each held as distinct rows with their number of ``copies``."""
 
     counted: DataFrame
+    graph: Graph
 
     @classmethod
     def of(cls, edges: DataFrame, start_tables: DataFrame, depth: int = DEFAULT_DEPTH) -> Self:
@@ -56,18 +53,18 @@ class Report:
         counted = counted_walks(graph, start_tables, depth).toDF(
             "datamart_table", "intermediate_target", "upstream_dependence", "level", "copies"
         )
-        return cls(counted)
+        return cls(counted, graph)
 
     @cached_property
     def total_rows(self) -> int:
         """The number of rows, copies included."""
         return self.counted.agg(F.sum("copies")).first()[0] or 0
 
-    def files(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-        """Return all rows with one partition per file, each ordered by start table and level."""
-        file_count = max(1, math.ceil(self.total_rows / rows_per_file))
-        dealt = deal_copies(self.counted, "copies", file_count)
-        return repeat_rows(dealt.sortWithinPartitions("datamart_table", "level"), "copies")
+    def ordered_rows(self) -> DataFrame:
+        """Return all rows by start table and level, in partitions that follow each other."""
+        tasks = int(self.counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order = ["datamart_table", "level", "intermediate_target", "upstream_dependence"]
+        return repeat_rows(deal_copies(self.counted, "copies", tasks, order), "copies")
 
     def rows(self) -> DataFrame:
         """Return all rows; only those with very many copies are shuffled, to spread them."""
@@ -84,22 +81,24 @@ def report_edges(
     *,
     depth: int = DEFAULT_DEPTH,
     run_id: str | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    single_file: bool = True,
 ) -> DataFrame:
     """Expose ``edges`` as ``final_lineage``, add their report to the folder and return its rows.
 
     Give the scheduler's ``run_id`` to make restarts safe: a run adds its report only once, and a
     run that has already written it returns what it wrote. Without an id every call is a new run.
+    The report is one file at any size, unless the caller declines ``single_file``.
     """
     run_id = run_id or uuid.uuid4().hex
     folder = ReportFolder(edges.sparkSession, output_folder)
-    edges.createOrReplaceTempView(EDGE_VIEW)
     if folder.is_staged(run_id):
+        edges.createOrReplaceTempView(EDGE_VIEW)
         folder.publish(run_id)
         return folder.read(run_id)
     report = Report.of(edges, start_tables, depth)
+    repeat_rows(report.graph.edges, "copies").toDF(*EDGE).createOrReplaceTempView(EDGE_VIEW)
     logger.info("run %s writes %d rows to %s", run_id, report.total_rows, output_folder)
-    folder.stage(run_id, report.files(rows_per_file))
+    folder.stage(run_id, report.ordered_rows(), single_file)
     folder.publish(run_id)
     return report.rows()
 
@@ -112,13 +111,13 @@ def run_lineage_job(
     depth: int = DEFAULT_DEPTH,
     excluded: Sequence[str] = TEMPORARY_DATABASES,
     run_id: str | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    single_file: bool = True,
 ) -> DataFrame:
     """Extract the start tables' edges from run metadata and report them with ``report_edges``.
 
     Only start tables have edges here, so a walk goes on only through other start tables.
     """
-    edges = checkpoint(scoped_edges(runs, start_tables, excluded))
+    edges = scoped_edges(runs, start_tables, excluded)
     return report_edges(
-        edges, start_tables, output_folder, depth=depth, run_id=run_id, rows_per_file=rows_per_file
+        edges, start_tables, output_folder, depth=depth, run_id=run_id, single_file=single_file
     )

@@ -1,6 +1,6 @@
 """Small operators on the rows and partitions of one frame."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +30,20 @@ def on_all_cores(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned
 
 
-def deal_copies(rows: DataFrame, copies: str, partitions: int) -> DataFrame:
+def deal_copies(
+    rows: DataFrame, copies: str, partitions: int, order: Sequence[str] = ()
+) -> DataFrame:
     """Cut rows into chunks of a bounded number of ``copies`` and deal them over ``partitions``.
 
-    Afterwards even a row with billions of copies is repeated by many tasks.
+    Afterwards even a row with billions of copies is repeated by many tasks. With an ``order``, the
+    partitions are sorted and follow each other.
     """
     remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
-    chunks = rows.withColumn(copies, F.explode(remaining)).repartition(partitions)
+    chunks = rows.withColumn(copies, F.explode(remaining))
+    if order:
+        chunks = chunks.repartitionByRange(partitions, *order, copies).sortWithinPartitions(*order)
+    else:
+        chunks = chunks.repartition(partitions)
     return chunks.withColumn(copies, F.least(copies, F.lit(_COPIES_PER_CHUNK)))
 
 

@@ -1,10 +1,17 @@
 """The few file operations that writers need, on any file system that Spark can reach."""
 
+import posixpath
+import shutil
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrameWriter, SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
+_COPY_BYTES = 8 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -12,21 +19,28 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """Return ``path`` with the scheme and authority that Spark would give it."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """Return the address under which a task reaches ``path`` through PyArrow."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return filesystem.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """Return the address under which a task reaches ``path`` through PyArrow."""
-    return qualified_uri(spark, path).replace("s3a://", "s3://", 1)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at ``path``, without listing any folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Return the paths that match ``pattern``, sorted, each with its size in bytes."""
+    filesystem, location = _locate(spark, pattern)
+    found = filesystem.globStatus(location) or ()
+    return dict(sorted((status.getPath().toString(), status.getLen()) for status in found))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match ``pattern``, sorted."""
-    filesystem, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or ())
+    return list(file_sizes(spark, pattern))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -36,9 +50,64 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def attempt_folder(prefix: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears only once it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def joins_in_place(spark: SparkSession, path: str) -> bool:
+    """Tell whether the file system of ``path`` can join files without moving their bytes."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Make a new file of the bytes of ``parts``, none of which may be empty.
+
+    Where ``joins_in_place``, the parts must lie beside the target and are used up. Elsewhere an
+    executor streams them into it.
+    """
+    if joins_in_place(spark, target):
+        filesystem, location = _locate(spark, target)
+        sources = spark.sparkContext._gateway.new_array(
+            spark._jvm.org.apache.hadoop.fs.Path, len(parts)
+        )
+        sources[:] = [_locate(spark, part)[1] for part in parts]
+        filesystem.create(location).close()
+        filesystem.concat(location, sources)
+        return
+
+    uris, target_uri = [arrow_uri(spark, part) for part in parts], arrow_uri(spark, target)
+
+    def copy(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each attempt has a file of its own, so a task that was given up on can spoil nothing.
+        ending = f".{uuid.uuid4().hex}.tmp"
+        store, path = FileSystem.from_uri(target_uri + ending)
+        store.create_dir(posixpath.dirname(path))
+        with store.open_output_stream(path, compression=None) as joined:
+            for source_store, source in map(FileSystem.from_uri, uris):
+                with source_store.open_input_stream(source, compression=None) as part:
+                    shutil.copyfileobj(part, joined, _COPY_BYTES)
+        yield pa.record_batch([[ending]], ["ending"])
+
+    (copied,) = spark.range(1, numPartitions=1).mapInArrow(copy, "ending string").collect()
+    rename(spark, target + copied.ending, target)
+
+
+def attempt_folder(parent: str) -> str:
     """Return a new folder for one attempt at a write, so that no attempt has to clear another."""
-    return f"{prefix}-{uuid.uuid4().hex}"
+    return f"{parent}/attempt-{uuid.uuid4().hex}"
 
 
 def marking_finish(writer: DataFrameWriter) -> DataFrameWriter:
@@ -46,7 +115,12 @@ def marking_finish(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def finished_attempts(spark: SparkSession, prefix: str) -> list[str]:
-    """Return the attempt folders that were written to the end; ``prefix`` may hold wildcards."""
-    markers = glob(spark, f"{prefix}-*/{_FINISHED_MARKER}")
-    return [marker.rpartition("/")[0] for marker in markers]
+def mark_finished(spark: SparkSession, attempt: str) -> None:
+    """Leave the marker that ``finished_attempts`` looks for."""
+    write_text(spark, f"{attempt}/{_FINISHED_MARKER}", "")
+
+
+def finished_attempts(spark: SparkSession, parent: str) -> list[str]:
+    """Return the attempt folders that were written to the end; ``parent`` may hold wildcards."""
+    markers = glob(spark, f"{parent}/attempt-*/{_FINISHED_MARKER}")
+    return [posixpath.dirname(marker) for marker in markers]

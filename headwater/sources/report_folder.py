@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headwater import workspace
 from headwater.sources import filesystem
 from headwater.sources.csv_files import CSV_DIALECT
 from headwater.sources.tables import empty_frame
@@ -31,25 +32,41 @@ class ReportFolder:
         """Tell whether the run has written its whole report, published or not."""
         return bool(filesystem.finished_attempts(self.spark, self._staging(run_id)))
 
-    def stage(self, run_id: str, report: DataFrame) -> None:
-        """Write ``report`` where readers do not look, one file per partition, once per run."""
+    def stage(self, run_id: str, report: DataFrame, single_file: bool = True) -> None:
+        """Write ``report`` where readers do not look, once per run.
+
+        All partitions are encoded in parallel. The one file is the header and then their bytes, in
+        order. Only if the caller declines ``single_file`` does each stay a file with its own header.
+        """
         if self.is_staged(run_id):
             return
+        attempt = filesystem.attempt_folder(self._staging(run_id))
+        staged = f"{attempt}/files"
         writer = report.toDF(*REPORT_HEADER).write.options(**CSV_DIALECT)
-        filesystem.marking_finish(writer).csv(filesystem.attempt_folder(self._staging(run_id)))
+        if single_file:
+            in_place = filesystem.joins_in_place(self.spark, staged)
+            parts = staged if in_place else workspace.new_folder(self.spark, "report-parts")
+            writer.option("extension", "tmp").csv(parts, header=False)
+            filesystem.write_text(self.spark, f"{parts}/header", ",".join(REPORT_HEADER) + "\n")
+            sizes = filesystem.file_sizes(self.spark, f"{parts}/part-*")
+            filled = sorted(filter(sizes.get, sizes), key=lambda part: (len(part), part))
+            filesystem.join_files(self.spark, [f"{parts}/header", *filled], f"{staged}/all.csv")
+        else:
+            writer.csv(staged)
+        filesystem.mark_finished(self.spark, attempt)
 
     def publish(self, run_id: str) -> None:
         """Move the staged files of the run into the folder, unless they are there already."""
         attempts = filesystem.finished_attempts(self.spark, self._staging(run_id))
         if not attempts:
             raise FileNotFoundError(f"run {run_id} has staged no report in {self.path}")
-        for part in filesystem.glob(self.spark, f"{attempts[0]}/part-*.csv"):
-            name = part.rpartition("/")[2]
-            filesystem.rename(self.spark, part, f"{self.path}/report-{run_id}.{name}")
+        for file in filesystem.glob(self.spark, f"{attempts[0]}/files/*.csv"):
+            name = file.rpartition("/")[2]
+            filesystem.rename(self.spark, file, f"{self.path}/report-{run_id}.{name}")
 
     def read(self, run_id: str = "*") -> DataFrame:
         """Return the published rows of one run, or of all runs."""
-        files = filesystem.glob(self.spark, f"{self.path}/report-{run_id}.part-*.csv")
+        files = filesystem.glob(self.spark, f"{self.path}/report-{run_id}.*.csv")
         if not files:
             return empty_frame(self.spark, REPORT_SCHEMA)
         # With another null marker than the empty text, "" and a missing value stay different.
@@ -59,4 +76,4 @@ class ReportFolder:
     def _staging(self, run_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):
             raise ValueError(f"a run id holds only letters, digits, '_' and '-': {run_id!r}")
-        return f"{self.path}/_staging/{run_id}/attempt"
+        return f"{self.path}/_staging/{run_id}"

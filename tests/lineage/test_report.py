@@ -1,6 +1,6 @@
 """The lineage report: its rows, its files, and what a restart does to them."""
 
-from itertools import product
+from itertools import count, product
 from unittest.mock import patch
 
 import pytest
@@ -25,7 +25,7 @@ def test_repeated_edges_and_start_tables_multiply_rows(spark):
     report = Report.of(edges(["aa", "aa"]), names("a", "a", "a"))
     expected = [("a", "a", "a", level, 3 * 2**level) for level in range(1, 11)]
     assert_rows(report.counted, expected)
-    for rows in (report.rows(), report.files()):
+    for rows in (report.rows(), report.ordered_rows()):
         assert_rows(rows.groupBy(rows.columns).count(), expected)
 
 
@@ -53,17 +53,46 @@ def test_an_empty_report_is_a_header(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == [f"{HEADER}\n"]
 
 
-def test_a_run_that_dies_while_publishing_reports_once(spark, tmp_path):
+@pytest.fixture(params=["copying", "in_place"])
+def joining(request, spark):
+    """Run a test on the usual local file system, and on one that can join files in place."""
+    settings, key = spark._jsc.hadoopConfiguration(), "fs.file.impl"
+    before = settings.get(key)
+    if request.param == "in_place":
+        settings.set(key, "org.apache.hadoop.fs.RawLocalFileSystem")
+        settings.set(f"{key}.disable.cache", "true")
+    assert filesystem.joins_in_place(spark, "/") == (request.param == "in_place")
+    yield
+    settings.unset(f"{key}.disable.cache")
+    settings.unset(key)
+    if before:
+        settings.set(key, before)
+
+
+def test_a_report_from_many_partitions_is_one_ordered_file(spark, tmp_path, joining):
+    graph, starts = edges(["aa"] * 3 + ["bc", "cd"]), names("b", "a", "a", "c")
+    assert Report.of(graph, starts).ordered_rows().rdd.getNumPartitions() > 1
+    report_edges(graph, starts, str(tmp_path))
+    (file,) = tmp_path.glob("*.csv")
+    looping = [f"a,a,a,{level}" for level in range(1, 11) for _ in range(2 * 3**level)]
+    assert file.read_text().splitlines() == [HEADER, *looping, "b,b,c,1", "b,c,d,2", "c,c,d,1"]
+
+
+@pytest.mark.parametrize("single_file, step", [*product([True], range(4)), (False, 1)])
+def test_a_run_that_dies_at_any_step_reports_once(spark, tmp_path, single_file, step):
     graph, starts = edges(["ab", "ac", "ad", "ae"]), names("a")
     report_edges(edges(["ab"]), starts, str(tmp_path), run_id="first")
     earlier = {file: file.read_bytes() for file in tmp_path.glob("*.csv")}
 
     def second_run():
-        return report_edges(graph, starts, str(tmp_path), run_id="second", rows_per_file=2)
+        return report_edges(graph, starts, str(tmp_path), run_id="second", single_file=single_file)
+
+    move, steps = filesystem.rename, count()
 
-    def move_and_die(*arguments, move=filesystem.rename):
+    def move_and_die(*arguments):
         move(*arguments)
-        raise OSError("lost the connection")
+        if next(steps) == step:
+            raise OSError("lost the connection")
 
     with patch.object(filesystem, "rename", move_and_die), pytest.raises(OSError):
         second_run()
@@ -72,3 +101,4 @@ def test_a_run_that_dies_while_publishing_reports_once(spark, tmp_path):
     assert_rows(second_run(), rows)
     assert_rows(ReportFolder(spark, str(tmp_path)).read(), [rows[0], *rows])
     assert {file: file.read_bytes() for file in earlier} == earlier
+    assert len(list(tmp_path.glob("*.csv"))) == (2 if single_file else 5)
