@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from headwater.configs.changes import successive_fetches
 from headwater.configs.documents import DIGEST_SCHEMA, document_digests
 from headwater.configs.responses import FETCH_ORDER
+from headwater.operators.checkpoints import checkpoint, measure
 from headwater.operators.sequences import with_sum_before
-from headwater.operators.skew import lookup_join
-from headwater.sources.batch_tables import AppendTable, UpsertTable
+from headwater.sources.batch_tables import LogTable, UpsertTable
 
 _VERSION_SCHEMA = """
     pipeline_name string, version bigint, fetch_id bigint,
@@ -46,7 +46,7 @@ class VersionHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._digests = AppendTable(spark, f"{folder}/digests", DIGEST_SCHEMA)
+        self._digests = LogTable(spark, f"{folder}/digests", DIGEST_SCHEMA, "pipeline_name")
         self._versions = UpsertTable(
             spark, f"{folder}/versions", _VERSION_SCHEMA, ["pipeline_name", "version"]
         )
@@ -59,9 +59,11 @@ class VersionHistory:
         """Merge a batch. Batch ids must ascend; repeating a batch or a fetch changes nothing."""
         if batch_id in self._versions:
             return
-        self._digests.append(document_digests(fetches), batch_id)
-        touched = self._digests.read(since=batch_id).select("pipeline_name").distinct()
-        known = lookup_join(self._digests.read(), touched, ["pipeline_name"], "semi").distinct()
+        arrived = checkpoint(document_digests(fetches))
+        self._digests.add(arrived, batch_id)
+        touched = measure(arrived.select("pipeline_name").distinct())
+        stored = self._digests.read(near=touched.frame)
+        known = stored.join(touched.join_side, "pipeline_name", "semi").distinct()
         # More fetches never make for fewer versions, so no stored row has to be deleted.
         self._versions.upsert(versions(known), batch_id)
 

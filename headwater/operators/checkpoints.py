@@ -36,6 +36,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimiser's guess at the size of ``rows``; for a scan, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A stored frame with its row count and its size in memory."""
@@ -56,8 +61,7 @@ class Measured:
             return F.broadcast(self.frame)
         # Spark goes by an estimate, which can be far too low after an explode. It is overruled
         # only then, because the hint also keeps the join's other side from being broadcast.
-        estimate = self.frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        looks_small = int(str(estimate)) <= broadcast_limit(self.frame.sparkSession)
+        looks_small = estimated_bytes(self.frame) <= broadcast_limit(self.frame.sparkSession)
         return self.frame.hint("merge") if looks_small else self.frame
 
 

@@ -1,26 +1,32 @@
 """Parquet tables that take one numbered batch at a time, and each batch only once.
 
-A batch is a folder, and it counts once Spark has marked the write as finished. Nothing is changed
-in place, so a job that dies half-way leaves the table as it was and can simply repeat the batch.
+Nothing is changed in place, so a job that dies half-way leaves a table as it was and can simply
+repeat the batch.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater.operators.latest import latest
 from headwater.sources import filesystem
 from headwater.sources.tables import empty_frame
 
-_BATCH = "_batch"
+# Session setting: the buckets of a new table. By default it gets one per shuffle partition.
+BUCKETS_SETTING = "spark.headwater.tableBuckets"
+SEGMENTS_PER_BUCKET = 8
+_BATCH, _BUCKET = "_batch", "bucket"
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A log: reading returns the rows of all batches."""
+class BatchFolders:
+    """A folder for each of a few batches, such as crawls, which may come in any order."""
 
     spark: SparkSession
     path: str
@@ -29,67 +35,151 @@ class AppendTable:
     def batches(self) -> dict[int, str]:
         """Return the folder of every stored batch, by batch id."""
         folders = filesystem.finished_attempts(self.spark, f"{self.path}/batch_*")
-        return {int(re.search(r"batch_(-?\d+)-\w+$", folder)[1]): folder for folder in folders}
-
-    def __contains__(self, batch_id: int) -> bool:
-        return bool(filesystem.finished_attempts(self.spark, f"{self.path}/batch_{batch_id}"))
+        return {int(re.search(r"batch_(-?\d+)/[^/]+$", folder)[1]): folder for folder in folders}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is stored already."""
-        if batch_id not in self:
-            folder = filesystem.attempt_folder(f"{self.path}/batch_{batch_id}")
-            filesystem.marking_finish(rows.write).parquet(folder)
+        parent = f"{self.path}/batch_{batch_id}"
+        if not filesystem.finished_attempts(self.spark, parent):
+            filesystem.marking_finish(rows.write).parquet(filesystem.attempt_folder(parent))
 
-    def read(self, since: int | None = None) -> DataFrame:
-        """Return the rows of all batches, or of those from ``since`` on."""
-        folders = [path for key, path in self.batches().items() if since is None or key >= since]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
+        """Return the rows of all batches, or of the given ones."""
+        stored = self.batches()
+        wanted = stored.keys() if batch_ids is None else stored.keys() & batch_ids
+        return _read_folders(self.spark, [stored[key] for key in wanted], self.schema)
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """One row per key, merged on reading, so that an upsert costs only the size of its batch.
+@dataclass
+class _Manifest:
+    """A version of a table: its last batch, and each bucket's folders and their sizes, oldest first."""
+
+    buckets: int
+    batch_id: int = -1
+    segments: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
 
-    Among rows with one key, the greatest ``precedence`` wins and then the latest batch. Batch ids
-    must ascend. Every ``snapshot_every`` batches the merged rows are stored as a snapshot, which
-    bounds the number of batches that a reader has to merge.
+
+class LogTable:
+    """Rows added in batches of ascending ids, of which there may be any number.
+
+    Rows are stored in buckets by the hash of ``bucket_by``, and a manifest names the live folders of
+    each. So a batch lists nothing but its own output, and can read just the buckets that it touches.
+    When a bucket has too many folders its newer ones are merged; an older one is rewritten only
+    once those after it have grown to its size.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    precedence: Sequence[str] = ()
-    snapshot_every: int = 16
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: str) -> None:
+        self._spark, self._path, self._bucket_by = spark, path, bucket_by
+        self._schema = f"{schema}, {_BATCH} bigint"
+        self._versions = 0
+        buckets = spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+        self._known = _Manifest(int(buckets))
 
     def __contains__(self, batch_id: int) -> bool:
-        return batch_id in self._log("changes")
+        return batch_id < self.next_batch_id()
 
     def next_batch_id(self) -> int:
         """Return an id above that of every applied batch."""
-        return max(self._log("changes").batches(), default=-1) + 1
+        return self._manifest().batch_id + 1
+
+    def size_bytes(self) -> int:
+        """Return the size of the live files."""
+        return sum(size for own in self._manifest().segments.values() for _, size in own)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows``; applying a batch again changes nothing."""
+        if batch_id in self:
+            return
+        segments = {bucket: list(own) for bucket, own in self._known.segments.items()}
+        self._write(rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), segments)
+        if merging := [folder for own in segments.values() for folder in _take_surplus(own)]:
+            self._write(self._merged(merging), segments)
+        manifest = json.dumps(asdict(_Manifest(self._known.buckets, batch_id, segments)))
+        filesystem.write_text(self._spark, self._manifest_file(self._versions), manifest)
+
+    def read(self, near: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """Return all rows, or at least those that agree with a row of ``near`` in ``bucket_by``.
+
+        ``before`` leaves out the rows of that batch and of later ones.
+        """
+        segments = self._manifest().segments
+        buckets = segments.keys()
+        if segments and near is not None:
+            buckets &= {str(row[0]) for row in near.select(self._bucket()).distinct().collect()}
+        rows = self._merged([folder for bucket in sorted(buckets) for folder, _ in segments[bucket]])
+        return (rows if before is None else rows.where(F.col(_BATCH) < before)).drop(_BATCH)
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self._path}/data/{folder}" for folder in folders]
+        return _read_folders(self._spark, paths, self._schema)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(self._known.buckets))
+
+    def _write(self, rows: DataFrame, segments: dict[str, list]) -> None:
+        attempt = filesystem.attempt_folder(f"{self._path}/data")
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(attempt)
+        sizes = Counter()
+        for file, size in filesystem.file_sizes(self._spark, f"{attempt}/*/part-*").items():
+            sizes["/".join(file.split("/")[-3:-1])] += size
+        for folder, size in sizes.items():
+            segments.setdefault(folder.partition("=")[2], []).append((folder, size))
+
+    def _manifest(self) -> _Manifest:
+        """Return the newest manifest. They are numbered without gaps, so a few probes find it."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self._spark, self._manifest_file(version))
+
+        known, reach = self._versions, 0
+        while not is_missing(known + reach):
+            reach = 2 * reach + 1
+        if reach:
+            self._versions = bisect_left(range(known + reach), True, known, key=is_missing)
+            text = filesystem.read_text(self._spark, self._manifest_file(self._versions - 1))
+            self._known = _Manifest(**json.loads(text))
+        return self._known
+
+    def _manifest_file(self, version: int) -> str:
+        return f"{self._path}/manifests/{version}.json"
+
+
+class UpsertTable(LogTable):
+    """A log that shows one row per key: that with the greatest ``precedence``, then the latest.
+
+    The first of the ``keys`` chooses the bucket.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, keys[0])
+        self._keys, self._order = keys, [*precedence, _BATCH]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``; applying a batch again changes nothing."""
-        changes = self._log("changes")
-        changes.append(rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._log("snapshots").append(self._merged(), batch_id)
-
-    def read(self) -> DataFrame:
-        """Return the current row of every key."""
-        return self._merged().drop(_BATCH)
-
-    def _merged(self) -> DataFrame:
-        changes, snapshots = self._log("changes"), self._log("snapshots")
-        newest = max(snapshots.batches(), default=None)
-        if newest is None:
-            rows = changes.read()
-        else:
-            rows = snapshots.read(since=newest).unionByName(changes.read(since=newest + 1))
-        return latest(rows, self.keys, [*self.precedence, _BATCH])
-
-    def _log(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/{name}", f"{self.schema}, {_BATCH} bigint")
+        self.add(rows, batch_id)
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        return latest(super()._merged(folders), self._keys, self._order)
+
+
+def _take_surplus(segments: list[tuple[str, int]]) -> list[str]:
+    """If a bucket has too many folders, remove and return those that are to be merged."""
+    folders, total = [], 0
+    if len(segments) > SEGMENTS_PER_BUCKET:
+        while len(folders) < 2 or (segments and segments[-1][1] <= total):
+            folder, size = segments.pop()
+            folders.append(folder)
+            total += size
+    return folders
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)

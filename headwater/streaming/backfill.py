@@ -5,11 +5,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwater.streaming.job import StreamJob, landing_stream
+from headwater.operators.checkpoints import estimated_bytes
+from headwater.streaming.job import BATCH_BYTES, StreamJob, landing_stream
 
 DEFAULT_PERIODS = 3
-_FEWEST_PARTITIONS = 2
-_ROWS_PER_PARTITION = 25_000
 
 
 def landing_periods(rows: DataFrame, clock: str, periods: int = DEFAULT_PERIODS) -> list[Column]:
@@ -21,22 +20,29 @@ def landing_periods(rows: DataFrame, clock: str, periods: int = DEFAULT_PERIODS)
 
 
 def backfill(
-    job: StreamJob, *tables: DataFrame, clock: str = "landed_at", periods: int = DEFAULT_PERIODS
+    job: StreamJob,
+    *tables: DataFrame,
+    clock: str = "landed_at",
+    periods: int = DEFAULT_PERIODS,
+    max_bytes_per_batch: int = BATCH_BYTES,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run a new job over the stored rows of its ``inputs`` and return its result.
 
     Each period is landed in ``<job folder>/landing/<table>``. The job is started, works it off and
     stops, so every later period resumes from saved progress. Afterwards the job can be left
     running on the same folders. Columns that the job does not use may be left out of ``tables``.
+
+    A period is split into batches by files. For a job that ``needs_order``, periods are made short
+    enough instead. ``partitions`` replaces the session's number for the job's state.
     """
-    spark = job.spark
     folders = {name: f"{job.folder}/landing/{name}" for name in job.inputs}
-    # Every partition of the state is committed in every batch, so a short history gets only few.
-    needed = _FEWEST_PARTITIONS + sum(rows.count() for rows in tables) // _ROWS_PER_PARTITION
-    partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    limit = None if job.needs_order else max_bytes_per_batch
+    if job.needs_order and tables[0].inputFiles():
+        periods = max(periods, -(-estimated_bytes(tables[0]) // max_bytes_per_batch))
     for period in landing_periods(tables[0], clock, periods):
         for rows, folder in zip(tables, folders.values(), strict=True):
             rows.where(period).write.parquet(folder, mode="append")
-        streams = [landing_stream(spark, folder, name) for name, folder in folders.items()]
+        streams = [landing_stream(job.spark, path, name, limit) for name, path in folders.items()]
         job.start(*streams, partitions=partitions).awaitTermination()
     return job.read()

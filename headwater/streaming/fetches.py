@@ -15,7 +15,7 @@ from headwater.functions.times import MINUTE, micros_between, period_number
 from headwater.operators.checkpoints import checkpoint_with, measure
 from headwater.operators.sequences import with_max_before
 from headwater.operators.skew import lookup_join
-from headwater.sources.batch_tables import AppendTable
+from headwater.sources.batch_tables import LogTable
 from headwater.streaming.job import StreamJob
 
 
@@ -30,16 +30,17 @@ class LatestDocuments(StreamJob):
     schema = """
         project_name string, pipeline_name string,
         fetch_id bigint, fetched_at timestamp, body string"""
-    keys = ("project_name", "pipeline_name")
+    keys = ("pipeline_name", "project_name")
     precedence = FETCH_ORDER
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._quarantine = AppendTable(
+        self._quarantine = LogTable(
             spark,
             f"{folder}/quarantine",
             """fetch_id bigint, crawl_id bigint, pipeline_name string,
                http_status int, reason string, body string""",
+            bucket_by="crawl_id",
         )
 
     def transform(self, fetches: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ class LatestDocuments(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Set the unusable fetches aside and upsert the last usable one of each key."""
-        self._quarantine.append(unusable_fetches(batch), batch_id)
+        self._quarantine.add(unusable_fetches(batch), batch_id)
         with_project = batch.where("project_name IS NOT NULL")
         self.table.upsert(current_bodies(with_project, per=self.keys), batch_id)
 
@@ -68,13 +69,15 @@ class ChangeAlerts(StreamJob):
     schema = DIGEST_SCHEMA
     keys = ("pipeline_name",)
     precedence = FETCH_ORDER
+    needs_order = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._alerts = AppendTable(
+        self._alerts = LogTable(
             spark,
             f"{folder}/alerts",
             "fetch_id bigint, pipeline_name string, change string, previous_fetch_id bigint",
+            bucket_by="pipeline_name",
         )
 
     def transform(self, fetches: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ class ChangeAlerts(StreamJob):
         """Compare each arrival with the newest document that had landed before it."""
         arrivals = measure(document_digests(batch, "landed_at"))
         # Rows from the table have no landing time, which sorts them first.
-        stored = self.table.read().join(arrivals.join_side, "pipeline_name", "semi")
+        stored = self.table.read(arrivals.frame).join(arrivals.join_side, "pipeline_name", "semi")
         document = F.struct(*FETCH_ORDER, "digest")
         compared = with_max_before(
             arrivals.frame.unionByName(stored, allowMissingColumns=True),
@@ -101,7 +104,7 @@ class ChangeAlerts(StreamJob):
             .where("landed_at IS NOT NULL AND change IS NOT NULL")
             .selectExpr("fetch_id", "pipeline_name", "change", "held.fetch_id AS previous_fetch_id")
         )
-        self._alerts.append(alerts, batch_id)
+        self._alerts.add(alerts, batch_id)
         self.table.upsert(arrivals.frame.drop("landed_at"), batch_id)
 
     def read(self) -> DataFrame:
@@ -120,10 +123,10 @@ class FetchErrorRates(StreamJob):
 
     def transform(self, fetches: DataFrame) -> DataFrame:
         """Count each call once, and emit the new totals of the windows that a batch touches."""
-        calls = fetches.select("fetch_id", "fetched_at", "landed_at", "http_status")
+        calls = fetches.select("fetch_id", "fetched_at", "http_status")
         failed = F.count_if(~succeeded().eqNullSafe(True))
         return (
-            self.first_arrivals(calls, "fetch_id")
+            calls.dropDuplicates(["fetch_id"])
             .groupBy(F.window("fetched_at", self.window_length, self.window_slide))
             .agg(F.count("*").alias("calls"), failed.alias("failed"))
             .selectExpr(
@@ -143,13 +146,16 @@ class OverdueFetches(StreamJob):
     schema = """
         page_fetch_id bigint, pipeline_name string, crawl_id bigint,
         listed_at timestamp, served boolean"""
-    keys = ("page_fetch_id", "pipeline_name", "crawl_id", "listed_at")
+    keys = ("crawl_id", "page_fetch_id", "pipeline_name", "listed_at")
     allowed_micros = 30 * MINUTE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._documents = AppendTable(
-            spark, f"{folder}/documents", "crawl_id bigint, pipeline_name string, at timestamp"
+        self._documents = LogTable(
+            spark,
+            f"{folder}/documents",
+            "crawl_id bigint, pipeline_name string, at timestamp",
+            bucket_by="crawl_id",
         )
 
     def transform(self, pages: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -167,17 +173,19 @@ class OverdueFetches(StreamJob):
             first=F.min(micros) - self.allowed_micros,
             last=F.max(micros) + self.allowed_micros,
         )
-        self._documents.append(events.where("page_fetch_id IS NULL"), batch_id)
+        self._documents.add(events.where("page_fetch_id IS NULL"), batch_id)
 
         def near_batch(instant: str) -> Column:
-            # Lets Parquet skip the stored batches that this one cannot concern.
+            # Lets Parquet skip, within the buckets of the crawls, what the batch cannot concern.
             ends = (F.lit(span[end]).cast("bigint") for end in ("first", "last"))
             return F.col(instant).between(*map(F.timestamp_micros, ends))
 
-        flagged = self.read().where(near_batch("listed_at")).withColumn("flagged", F.lit(True))
+        stored = self.table.read(near=events).where(near_batch("listed_at"))
+        flagged = stored.where("NOT served").drop("served").withColumn("flagged", F.lit(True))
         new = events.where("page_fetch_id IS NOT NULL").withColumnRenamed("at", "listed_at")
         listings = new.withColumn("flagged", F.lit(False)).unionByName(flagged)
-        checked = self._with_served(listings, self._documents.read().where(near_batch("at")))
+        documents = self._documents.read(near=events).where(near_batch("at"))
+        checked = self._with_served(listings, documents)
         self.table.upsert(checked.where("served = flagged").select(*self.keys, "served"), batch_id)
 
     def read(self) -> DataFrame:

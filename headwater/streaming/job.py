@@ -11,6 +11,8 @@ from headwater.session import temporary_settings
 from headwater.sources.batch_tables import UpsertTable
 from headwater.sources.schemas import SCHEMAS
 
+# A backlog is worked off in batches of about this much input.
+BATCH_BYTES = 16 << 30
 # State holds every id seen, so it belongs on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,7 +23,7 @@ _STATE_DEFAULTS = {
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = BATCH_BYTES
 ) -> DataFrame:
     """Read the Parquet files that land in ``folder`` with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -36,19 +38,20 @@ class StreamJob(ABC):
     The table is the last thing that a batch writes, and it takes each batch only once. A job may
     therefore be stopped or killed at any moment and started again on the same folder.
 
-    By default a repeated row is recognised however late it comes, so state grows with the ids
-    seen. ``horizon``, such as ``"7 days"``, bounds it by ignoring rows that land later than that.
+    Every row counts, and a repeated one is recognised, however late it comes. So the state of a
+    counting job grows with the ids seen. The first of the ``keys`` chooses a row's bucket.
     """
 
     inputs: ClassVar[Sequence[str]]
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
     precedence: ClassVar[Sequence[str]] = ()
+    # Whether the result depends on batches following each other in the order that their rows landed.
+    needs_order: ClassVar[bool] = False
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.horizon = horizon
         self.table = UpsertTable(spark, f"{folder}/table", self.schema, self.keys, self.precedence)
 
     @abstractmethod
@@ -85,13 +88,6 @@ class StreamJob(ABC):
         with temporary_settings(self.spark, settings):
             return writer.start()
 
-    def first_arrivals(self, stream: DataFrame, *keys: str) -> DataFrame:
-        """Keep the first row of each key of a stream that has ``landed_at``."""
-        if self.horizon is None:
-            return stream.dropDuplicates(list(keys))
-        bounded = stream.withWatermark("landed_at", self.horizon)
-        return bounded.dropDuplicatesWithinWatermark(list(keys))
-
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.table:
             # Stored before a crash but not yet acknowledged: only the state has to catch up.

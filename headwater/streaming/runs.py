@@ -8,10 +8,11 @@ from headwater.functions.times import HOUR, micros_between, utc_hour
 from headwater.lineage.edges import EDGE, metadata_edges, of_start_tables, pair_with_inputs
 from headwater.lineage.report import DEFAULT_DEPTH
 from headwater.lineage.runs import INPUTS, first_output, parsed_runs, tables_in
-from headwater.operators.checkpoints import measure
+from headwater.operators.checkpoints import Measured, broadcast_limit, measure
 from headwater.operators.graph import Graph
+from headwater.operators.rows import union_all
 from headwater.operators.traversal import origins, shortest_levels
-from headwater.sources.batch_tables import AppendTable
+from headwater.sources.batch_tables import LogTable
 from headwater.streaming.job import StreamJob
 
 
@@ -27,10 +28,10 @@ class EdgeTable(StreamJob):
 
     def transform(self, runs: DataFrame) -> DataFrame:
         """Count each run once, and emit the new totals of the edges that a batch touches."""
-        details = ("run_id", "started_at", "landed_at")
+        details = ("run_id", "started_at")
         parsed = parsed_runs(runs, *details, table_name=first_output(), inputs=tables_in(INPUTS))
         return (
-            pair_with_inputs(self.first_arrivals(parsed, "run_id"), self.excluded)
+            pair_with_inputs(parsed.dropDuplicates(["run_id"]), self.excluded)
             .groupBy(*EDGE)
             .agg(
                 F.count("*").alias("runs"),
@@ -65,12 +66,11 @@ class HourlyWrites(StreamJob):
         sightings = writes.dropna().select(
             database_of("table_name").alias("database_name"),
             utc_hour("started_at").alias("hour_start"),
-            "landed_at",
             F.inline(things),
         )
         counters = ("runs", "written_tables", "late_runs")
         return (
-            self.first_arrivals(sightings, *self.keys, "counter", "identity")
+            sightings.dropDuplicates([*self.keys, "counter", "identity"])
             .groupBy(*self.keys)
             .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counters))
         )
@@ -80,12 +80,13 @@ class UpstreamTables(StreamJob):
     """The tables within ``depth`` edges upstream of each start table, at their least level.
 
     Edges are only ever added, so levels only fall. Every new or shorter route passes through a
-    new edge, and a batch searches onward from those alone instead of from every start table.
+    new edge, and a batch searches onward from those alone instead of from every start table. Of the
+    stored pairs and edges it reads only those at the tables that it meets.
     """
 
     inputs = ("run_metadata",)
     schema = "start_table string, upstream string, level bigint"
-    keys = ("start_table", "upstream")
+    keys = ("upstream", "start_table")
     excluded = TEMPORARY_DATABASES
 
     def __init__(
@@ -94,7 +95,7 @@ class UpstreamTables(StreamJob):
         super().__init__(spark, folder)
         self._start_tables = start_tables
         self._depth = depth
-        self._edges = AppendTable(spark, f"{folder}/edges", "node string, next string")
+        self._edges = LogTable(spark, f"{folder}/edges", "node string, next string", "node")
 
     def transform(self, runs: DataFrame) -> DataFrame:
         """Pass runs on as they are; the stored edges serve as the state."""
@@ -102,23 +103,51 @@ class UpstreamTables(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's new edges and upsert the pairs that they connect or bring closer."""
-        arrived = of_start_tables(metadata_edges(batch, self.excluded), self._start_tables)
-        new = arrived.toDF("node", "next").join(self._edges.read(), ["node", "next"], "anti")
-        self._edges.append(new, batch_id)
+        edges = of_start_tables(metadata_edges(batch, self.excluded), self._start_tables)
+        arrived = measure(edges.toDF("node", "next"))
+        stored = self._edges.read(near=arrived.frame, before=batch_id)
+        repeated = stored.join(arrived.join_side, ["node", "next"], "semi")
+        new = measure(arrived.frame.join(repeated, ["node", "next"], "anti"))
+        self._edges.add(new.frame, batch_id)
 
-        known = self.table.read().toDF("origin", "node", "level")
         entered = measure(
-            known.unionByName(origins(self._start_tables.select("table_name")))
+            self._known_at(new)
+            .unionByName(origins(self._start_tables.select("table_name")))
             .where(F.col("level") < self._depth)
-            .join(self._edges.read(since=batch_id), "node")
+            .join(new.join_side, "node")
             .selectExpr("origin", "next AS node", "level + 1 AS level")
         )
-        reached = entered.frame
+        reached = entered
         if entered.rows:
-            reached = shortest_levels(Graph.of(self._edges.read()), reached, self._depth)
+            graph = Graph.of(self._edges_beyond(entered.frame))
+            reached = measure(shortest_levels(graph, entered.frame, self._depth))
+        known = self._known_at(reached).withColumnRenamed("level", "known")
         improved = (
-            reached.join(known.withColumnRenamed("level", "known"), ["origin", "node"], "left")
+            reached.frame.join(known, ["origin", "node"], "left")
             .where("origin <> node AND (known IS NULL OR level < known)")
             .selectExpr("origin AS start_table", "node AS upstream", "level")
         )
         self.table.upsert(improved, batch_id)
+
+    def _known_at(self, rows: Measured) -> DataFrame:
+        """Return the stored ``(origin, node, level)`` that end at a ``node`` of ``rows``."""
+        ends = rows.join_side.selectExpr("node AS upstream")
+        pairs = self.table.read(near=rows.frame.selectExpr("node AS upstream"))
+        return pairs.join(ends, "upstream", "semi").selectExpr(
+            "start_table AS origin", "upstream AS node", "level"
+        )
+
+    def _edges_beyond(self, rows: DataFrame) -> DataFrame:
+        """Return the edges that a search from the ``node`` of ``rows`` can meet; of a few, all."""
+        if self._edges.size_bytes() <= broadcast_limit(self.spark):
+            return self._edges.read()
+        found, visited, nodes = [], [], rows.select("node")
+        for _ in range(self._depth):
+            frontier = measure(nodes.distinct())
+            if not frontier.rows:
+                break
+            onward = self._edges.read(near=frontier.frame).join(frontier.join_side, "node", "semi")
+            found.append(measure(onward).frame)
+            visited.append(frontier.frame)
+            nodes = found[-1].selectExpr("next AS node").join(union_all(visited), "node", "anti")
+        return union_all(found)

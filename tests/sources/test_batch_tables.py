@@ -1,11 +1,20 @@
 """Batch-wise tables take each batch once and ignore unfinished writes."""
 
+from unittest.mock import patch
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from headwater.sources.batch_tables import AppendTable, UpsertTable
+from headwater.sources import batch_tables, filesystem
+from headwater.sources.batch_tables import (
+    BUCKETS_SETTING,
+    SEGMENTS_PER_BUCKET,
+    BatchFolders,
+    LogTable,
+    UpsertTable,
+)
 from tests.comparison import assert_rows
 from tests.rows import frame
 
@@ -17,26 +26,27 @@ def batch(*rows):
 
 
 def test_a_batch_is_appended_once(spark, tmp_path):
-    log = AppendTable(spark, str(tmp_path), SCHEMA)
+    log = BatchFolders(spark, str(tmp_path), SCHEMA)
     assert log.read().isEmpty()
     for batch_id, value in ((1, "x"), (1, "again"), (10, "y")):
         log.append(batch(("a", 1, value)), batch_id)
     assert_rows(log.read(), [("a", 1, "x"), ("a", 1, "y")])
-    assert_rows(log.read(since=2), [("a", 1, "y")])
+    assert_rows(log.read([2, 10]), [("a", 1, "y")])
 
 
 def test_a_failed_batch_leaves_nothing_and_can_be_repeated(spark, tmp_path):
-    log, rows = AppendTable(spark, str(tmp_path), SCHEMA), [("a", 1, "x"), ("b", 1, "y")]
+    log, rows = LogTable(spark, str(tmp_path), SCHEMA, "key"), [("a", 1, "x"), ("b", 1, "y")]
     failing = F.when(F.col("key") == "b", F.raise_error(F.lit("disk full"))).otherwise("x")
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
-        log.append(batch(*rows).repartition(2).withColumn("value", failing), 0)
+        log.add(batch(*rows).repartition(2).withColumn("value", failing), 0)
     assert log.read().isEmpty()
-    log.append(batch(*rows), 0)
+    log.add(batch(*rows), 0)
     assert_rows(log.read(), rows)
 
 
-def test_precedence_beats_arrival_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], snapshot_every=2)
+@patch.object(batch_tables, "SEGMENTS_PER_BUCKET", 1)
+def test_precedence_beats_arrival_across_merges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
     batches = [
         [("a", 5, "newest"), ("b", 1, "first")],
         [("c", 1, "untouched")],
@@ -47,4 +57,27 @@ def test_precedence_beats_arrival_across_snapshots(spark, tmp_path):
     for batch_id, rows in enumerate(batches):
         table.upsert(batch(*rows), batch_id)
     assert_rows(table.read(), [("a", 5, "newest"), ("b", 1, "replaced"), ("c", 1, "untouched")])
-    assert not any("changes/batch_0" in file for file in table.read().inputFiles())
+
+
+def test_a_batch_costs_no_more_after_forty_others(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "16"})
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    table.upsert(spark.range(50_000).selectExpr("string(id) key", "0 version", "uuid() value"), 0)
+    first_files, listed = set(table.read().inputFiles()), []
+
+    def listing(*arguments, list_files=filesystem.file_sizes):
+        listed.append(list_files(*arguments))
+        return listed[-1]
+
+    with patch.object(filesystem, "file_sizes", listing):
+        for batch_id in range(1, 41):
+            rows = batch(("7", batch_id, "x"))
+            table.upsert(rows, batch_id)
+            assert len(table.read(near=rows).inputFiles()) <= SEGMENTS_PER_BUCKET
+    assert len(listed) < 50 and max(map(len, listed)) == 1
+
+    configure({BUCKETS_SETTING: "3"})
+    reopened = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    assert reopened.next_batch_id() == 41
+    assert_rows(reopened.read(near=rows).where("key = '7'"), [("7", 40, "x")])
+    assert first_files < set(reopened.read().inputFiles())

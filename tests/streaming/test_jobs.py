@@ -5,9 +5,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from headwater.configs.versions import VersionHistory
 from headwater.plans.specifications import specification
-from headwater.sources.batch_tables import UpsertTable
+from headwater.sources import batch_tables
+from headwater.sources.batch_tables import BUCKETS_SETTING, UpsertTable
 from headwater.streaming import fetches, runs
+from headwater.streaming.backfill import backfill
 from headwater.streaming.job import StreamJob, landing_stream
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_rows, run_sql
@@ -66,7 +69,7 @@ def test_a_job_that_dies_in_a_batch_loses_and_doubles_nothing(spark, feed, tmp_p
     assert_rows(job.read(), run_sql(specification(name), write_tables(tmp_path / "all", **tables)))
 
 
-def test_a_later_edge_joins_older_ones_and_lowers_levels(spark, feed, tmp_path):
+def test_a_later_edge_joins_older_ones_and_lowers_levels(spark, feed, tmp_path, at_any_size):
     job = runs.UpstreamTables(spark, f"{tmp_path}/job", names(*"abcd"), depth=3)
     feed(job, [run(1, "a", "b"), run(2, "c", "d"), run(3, "d", "e")])
     feed(job, [run(4, "b", "c")])
@@ -84,8 +87,42 @@ def test_a_document_that_lands_late_still_serves_its_listing(spark, feed, tmp_pa
     assert_rows(job.read().select("pipeline_name"), [("early",), ("too slow",)])
 
 
-def test_a_horizon_still_recognises_recent_repeats(spark, feed, tmp_path):
-    job = runs.EdgeTable(spark, f"{tmp_path}/job", horizon="1 hour")
-    feed(job, [run(1, "a", "b"), run(600, "a", "b")])
-    feed(job, [run(600, "a", "b"), run(601, "a", "b")])
-    assert_rows(job.read(), [("a", "b", 3, at(1), at(601))])
+def test_rows_count_and_repeats_do_not_however_late_they_come(spark, feed, tmp_path):
+    job, years_later = runs.EdgeTable(spark, f"{tmp_path}/job"), 2_000_000
+    feed(job, [run(1, "a", "b"), run(years_later, "a", "b")])
+    feed(job, [run(1, "a", "b"), run(2, "a", "c")])
+    assert_rows(job.read(), [("a", "b", 2, at(1), at(years_later)), ("a", "c", 1, at(2), at(2))])
+
+
+def test_a_backfill_bounds_its_batches_and_sizes_no_state_by_its_rows(spark, tmp_path):
+    job = fetches.FetchErrorRates(spark, str(tmp_path))
+    calls = frame("config_fetches", [fetch(n, "p") for n in range(3)]).repartition(3)
+    assert backfill(job, calls, periods=1, max_bytes_per_batch=1).first().calls == 3
+    assert job.table.next_batch_id() > 1
+    states = list(tmp_path.glob("progress/state/0/[0-9]*"))
+    assert len(states) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("name", ["latest", "alerts", "overdue", "upstreams", "history"])
+def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path, configure, name):
+    configure({BUCKETS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "1k"})
+    folder, starts = str(tmp_path), names(*(f"t{n}" for n in range(99)))
+
+    def apply(numbers: range, batch_id: int) -> None:
+        documents = frame("config_fetches", [fetch(n, f"p{n}", crawl_id=n) for n in numbers])
+        pages = frame("listing_pages", [page(n, "7", ["q"], crawl_id=n) for n in numbers])
+        writes = frame("run_metadata", [run(n, [f"t{n}"], [f"u{n + batch_id}"]) for n in numbers])
+        if name == "history":
+            return VersionHistory(spark, folder).merge(documents, batch_id)
+        job, *arrivals = {
+            "latest": (fetches.LatestDocuments(spark, folder), documents),
+            "alerts": (fetches.ChangeAlerts(spark, folder), documents),
+            "overdue": (fetches.OverdueFetches(spark, folder), pages, documents),
+            "upstreams": (runs.UpstreamTables(spark, folder, starts), writes),
+        }[name]
+        return job.apply(job.transform(*arrivals), batch_id)
+
+    apply(range(99), 0)
+    with patch.object(batch_tables, "_read_folders", wraps=batch_tables._read_folders) as read:
+        apply(range(1), 1)
+    assert sum(len(call.args[1]) for call in read.call_args_list) <= 4
