@@ -14,7 +14,7 @@ from headwater.configs.responses import FETCH_ORDER, failure_reason, parsed_body
 from headwater.configs.settings import PIPELINE_SETTINGS, PROCESSOR_LIST, PROCESSOR_SETTINGS
 from headwater.functions import json_values
 from headwater.functions.json_documents import value_digest
-from headwater.operators.checkpoints import Measured
+from headwater.operators.checkpoints import measure
 from headwater.operators.latest import latest
 from headwater.operators.rows import on_all_cores, with_evaluated
 from headwater.operators.skew import lookup_join
@@ -51,14 +51,19 @@ def current_bodies(fetches: DataFrame, per: Sequence[str]) -> DataFrame:
     return latest(usable_fetches(fetches).select(*per, *FETCH_ORDER, "body"), per, FETCH_ORDER)
 
 
-def with_current_bodies(wanted: Measured, fetches: DataFrame, keys: list[str]) -> DataFrame:
-    """Join the ``wanted`` rows to their ``current_bodies``; rows without one are left out.
+def last_fetch_ids(usable: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Return the ``fetch_id`` of the last of the ``usable`` fetches for each value of ``per``."""
+    return usable.groupBy(*per).agg(F.max(F.struct(*FETCH_ORDER))["fetch_id"].alias("fetch_id"))
 
-    A list that is small enough to broadcast is applied first, so other bodies are not even parsed.
+
+def with_bodies(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the ``body`` of each row's ``fetch_id``.
+
+    Fetches are chosen on narrow rows first, so other bodies are neither parsed again nor sorted.
     """
-    if wanted.is_small:
-        fetches = fetches.join(wanted.join_side, keys, "semi")
-    return lookup_join(wanted.join_side, current_bodies(fetches, keys), keys)
+    wanted = measure(chosen).join_side
+    bodies = fetches.select("fetch_id", "body").join(wanted, "fetch_id", "semi").distinct()
+    return lookup_join(wanted, bodies, ["fetch_id"])
 
 
 def fetched_settings(fetches: DataFrame, *names: str, processors: Sequence[str] = ()) -> DataFrame:
@@ -85,12 +90,13 @@ def _parsed(fetches: DataFrame, names: Sequence[str], processors: Sequence[str])
     schema = json_values.text_schema("pipelineName", *(PIPELINE_SETTINGS[n].path for n in names))
     document = F.col("document")
     if processors:
-        element = json_values.text_schema(*(PROCESSOR_SETTINGS[n].path for n in processors))
+        wanted = (PROCESSOR_SETTINGS[name] for name in processors)
+        element = json_values.nested_schema({setting.path: setting.kind for setting in wanted})
         schema.add(PROCESSOR_LIST, ArrayType(element))
         # One element that is no object voids a typed list; such a list is read element by element.
-        texts = F.from_json(F.get_json_object("body", f"$.{PROCESSOR_LIST}"), "array<string>")
-        elements = F.coalesce(document[PROCESSOR_LIST], json_values.parse_each(texts, element))
-        document = document.withField(PROCESSOR_LIST, elements)
+        texts = json_values.list_entries(F.col("body"), PROCESSOR_LIST)
+        singly = json_values.parse_objects(texts, element, F.col("body"), PROCESSOR_LIST)
+        document = document.withField(PROCESSOR_LIST, F.coalesce(document[PROCESSOR_LIST], singly))
     return usable_fetches(fetches, schema).select(
         "pipeline_name", *FETCH_ORDER, document.alias("document")
     )

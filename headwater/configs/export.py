@@ -9,23 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater import workspace
-from headwater.configs.audits import rejected_responses
-from headwater.configs.documents import usable_fetches, with_current_bodies
+from headwater.configs.audits import judged_fetches, rejected_responses
+from headwater.configs.documents import last_fetch_ids, usable_fetches, with_bodies
 from headwater.configs.listings import project_pipelines
 from headwater.configs.responses import DEFAULT_ENVIRONMENT, DEFAULT_ORGANISATION, Responses
 from headwater.configs.settings import PIPELINE_SETTINGS
 from headwater.functions import json_values
 from headwater.functions.json_layout import indent
-from headwater.operators.checkpoints import checkpoint, measure
+from headwater.operators.checkpoints import checkpoint
+from headwater.operators.rows import with_evaluated
 from headwater.operators.skew import lookup_join
 from headwater.sources import document_files
-from headwater.sources.batch_tables import AppendTable
+from headwater.sources.batch_tables import BatchFolders
 
 _FILE_KEY = ("project_name", "pipeline_name")
 _CRAWL_ORDER = ("started_at", "crawl_id")
+_REQUEST = ["crawl_id", "pipeline_name"]
 _MANIFEST_SCHEMA = """
-    project_name string, pipeline_name string, file string,
-    crawl_id bigint, fetch_id bigint, turn int"""
+    project_name string, pipeline_name string, file string, crawl_id bigint, fetch_id bigint"""
 
 
 def save_documents(documents: DataFrame, folder: str, *names: str) -> DataFrame:
@@ -33,14 +34,19 @@ def save_documents(documents: DataFrame, folder: str, *names: str) -> DataFrame:
 
     The rows gain the ``content`` and the ``file`` it went to. Store them to have the files written.
     """
-    files = documents.withColumn("file", document_files.stored_path(*names))
-    return document_files.saving_files(files.withColumnRenamed("body", "content"), folder, indent)
-
-
-def read_saved_documents(spark: SparkSession, folder: str, depth: int) -> DataFrame:
-    """Read ``(file, last_updated)`` back from the files that lie ``depth`` names below a folder."""
-    schema = json_values.text_schema(PIPELINE_SETTINGS["updated_at"].path)
-    return document_files.read_json_files(spark, folder, schema, depth).toDF("file", "last_updated")
+    contents = documents.withColumnRenamed("body", "content")
+    return document_files.saving_by_name(contents, folder, names, indent)
+
+
+def read_back(written: DataFrame, folder: str) -> DataFrame:
+    """Keep the rows whose ``file`` holds a document, and add that document's ``last_updated``."""
+    path = PIPELINE_SETTINGS["updated_at"].path
+    document = json_values.parse(F.col("content"), json_values.text_schema(path))
+    return (
+        with_evaluated(document_files.reading_files(written, folder), document=document)
+        .where("document IS NOT NULL")
+        .select(*written.columns, F.col("document")[path].alias("last_updated"))
+    )
 
 
 def read_as_fetches(spark: SparkSession, folder: str, crawl_id: int = 0) -> DataFrame:
@@ -49,11 +55,10 @@ def read_as_fetches(spark: SparkSession, folder: str, crawl_id: int = 0) -> Data
     Every job on documents then runs on an export too, and two exports compare as two crawls.
     """
     files = document_files.read_json_texts(spark, folder, len(_FILE_KEY))
-    parts = F.split(F.regexp_replace("file", r"\.json$", ""), "/")
     return files.select(
-        F.xxhash64(F.lit(crawl_id), "file").alias("fetch_id"),
+        F.xxhash64(F.lit(crawl_id), "names").alias("fetch_id"),
         F.lit(crawl_id).cast("bigint").alias("crawl_id"),
-        *(document_files.original_name(parts[at]).alias(name) for at, name in enumerate(_FILE_KEY)),
+        *(F.col("names")[at].alias(name) for at, name in enumerate(_FILE_KEY)),
         *(F.col("modified_at").alias(name) for name in ("fetched_at", "landed_at")),
         F.lit(HTTPStatus.OK.value).alias("http_status"),
         F.col("content").alias("body"),
@@ -66,11 +71,14 @@ def latest_crawl(crawls: DataFrame) -> int | None:
     return last and last.crawl_id
 
 
-def deliveries(landed: Responses, organisation: str, environment: str) -> DataFrame:
-    """Return the document that each crawl delivers for each listed project name and pipeline."""
-    wanted = measure(_listed_files(landed, organisation, environment))
-    delivered = with_current_bodies(wanted, landed.config_fetches, ["crawl_id", "pipeline_name"])
-    return delivered.select(*_FILE_KEY, "fetch_id", "body", "crawl_id")
+def deliveries(landed: Responses, usable: DataFrame, *scope: str) -> DataFrame:
+    """Return which of the ``usable`` documents each crawl delivers for each listed file.
+
+    The ``scope`` is an organisation and an environment.
+    """
+    chosen = lookup_join(_listed_files(landed, *scope), last_fetch_ids(usable, _REQUEST), _REQUEST)
+    bodies = with_bodies(chosen, landed.config_fetches)
+    return bodies.select(*_FILE_KEY, "fetch_id", "body", "crawl_id")
 
 
 def export_crawl(
@@ -86,11 +94,13 @@ def export_crawl(
     Failed and unreadable responses do not stop the job; they are kept in ``_rejected``.
     """
     landed = landed.of_crawls([crawl_id])
+    judged = judged_fetches(landed.config_fetches)
     if crawl_id is not None:
-        rejected = rejected_responses(landed)
+        rejected = rejected_responses(landed, judged)
         log = f"{output_folder}/_rejected"
-        AppendTable(rejected.sparkSession, log, rejected.schema.toDDL()).append(rejected, crawl_id)
-    saved = save_documents(deliveries(landed, organisation, environment), output_folder, *_FILE_KEY)
+        BatchFolders(rejected.sparkSession, log, rejected.schema.toDDL()).append(rejected, crawl_id)
+    delivered = deliveries(landed, judged.where("reason IS NULL"), organisation, environment)
+    saved = save_documents(delivered, output_folder, *_FILE_KEY)
     path = document_files.json_path(*_FILE_KEY).alias("path")
     return checkpoint(saved.select(*_FILE_KEY, "fetch_id", path, "content"))
 
@@ -106,13 +116,12 @@ def leftovers(
     The ``reason`` is NO_DOCUMENT if the latest crawl still lists the file, MOVED if it lists the
     pipeline under another project name, and otherwise UNLISTED.
     """
-    request = ["crawl_id", "pipeline_name"]
-    served = usable_fetches(landed.config_fetches).selectExpr(*request, "true AS served").distinct()
+    served = usable_fetches(landed.config_fetches).selectExpr(*_REQUEST, "true served").distinct()
     listed = checkpoint(_listed_files(landed, organisation, environment))
     is_latest = F.col("crawl_id") == F.lit(latest_crawl(crawls))
     last_delivery = F.max(F.when(F.col("served"), F.struct(*_CRAWL_ORDER)))
     stale = (
-        lookup_join(listed.join(crawls, "crawl_id"), served, request, "left")
+        lookup_join(listed.join(crawls, "crawl_id"), served, _REQUEST, "left")
         .groupBy(*_FILE_KEY)
         .agg(last_delivery["crawl_id"].alias("crawl_id"), F.bool_or(is_latest).alias("listed_here"))
         .where(~is_latest)
@@ -125,57 +134,62 @@ def leftovers(
 
 
 class RefreshedExport:
-    """An export folder that is refreshed crawl after crawl.
+    """An export folder that is refreshed with the ``crawls``, in whatever order they finish.
 
-    A crawl replaces the files that it delivers and removes none. It counts as done once its
-    manifest is stored, which happens after its last file, so a job that stops can be run again.
+    A crawl replaces the files that it delivers, unless a later one has delivered them, and removes
+    none. It counts as done once its manifest is stored, which happens after its last file, so a job
+    that stops can be run again.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        crawls: DataFrame,
         folder: str,
         organisation: str = DEFAULT_ORGANISATION,
         environment: str = DEFAULT_ENVIRONMENT,
     ) -> None:
-        self._spark = spark
+        self._spark = crawls.sparkSession
+        self._order = [row.crawl_id for row in crawls.orderBy(*_CRAWL_ORDER).collect()]
         self._folder = folder
         self._scope = (organisation, environment)
-        self._manifest = AppendTable(spark, f"{folder}/_manifest", _MANIFEST_SCHEMA)
+        self._manifest = BatchFolders(self._spark, f"{folder}/_manifest", _MANIFEST_SCHEMA)
 
-    def pending_crawls(self, crawls: DataFrame) -> list[int]:
-        """Return, in order, the crawls after the last exported one; older ones would undo it."""
-        ordered = [row.crawl_id for row in crawls.orderBy(*_CRAWL_ORDER).collect()]
+    def pending_crawls(self) -> list[int]:
+        """Return the crawls that are not exported yet, in the order that they started."""
         done = self._manifest.batches()
-        resume_at = max((at + 1 for at, crawl in enumerate(ordered) if crawl in done), default=0)
-        return ordered[resume_at:]
+        return [crawl_id for crawl_id in self._order if crawl_id not in done]
 
     def refresh(self, landed: Responses, crawl_ids: list[int]) -> None:
         """Export the given crawls one after the other, reading the responses only once."""
         if not crawl_ids:
             return
-        delivered = deliveries(landed.of_crawls(crawl_ids), *self._scope)
+        landed = landed.of_crawls(crawl_ids)
+        delivered = deliveries(landed, usable_fetches(landed.config_fetches), *self._scope)
         path = workspace.new_folder(self._spark, "deliveries")
         delivered.write.partitionBy("crawl_id").parquet(path)
         by_crawl = self._spark.read.schema(delivered.schema).parquet(path)
-        for turn, crawl_id in enumerate(crawl_ids, len(self._manifest.batches())):
+        for crawl_id in crawl_ids:
             documents = by_crawl.where(F.col("crawl_id") == crawl_id)
-            saved = save_documents(documents, self._folder, *_FILE_KEY)
-            self._manifest.append(saved.drop("content").withColumn("turn", F.lit(turn)), crawl_id)
+            later = self._manifest.read(self._order[self._order.index(crawl_id) + 1 :])
+            held = later.select(*_FILE_KEY, "file").distinct()
+            fresh = documents.join(held, list(_FILE_KEY), "anti")
+            saved = save_documents(fresh, self._folder, *_FILE_KEY).drop("content")
+            overtaken = documents.drop("body").join(held, list(_FILE_KEY))
+            self._manifest.append(saved.unionByName(overtaken), crawl_id)
 
     def read(self) -> DataFrame:
-        """Describe each file: its last write, the number of ``writes``, and its own update time."""
+        """Describe each file: its last delivery, the number of ``writes``, and its update time."""
+        turn = F.array_position(F.lit(self._order).cast("array<bigint>"), F.col("crawl_id"))
         writes = (
             self._manifest.read()
             .groupBy("file", *_FILE_KEY)
             .agg(
-                F.max_by("crawl_id", "turn").alias("crawl_id"),
-                F.max_by("fetch_id", "turn").alias("fetch_id"),
+                F.max_by("crawl_id", turn).alias("crawl_id"),
+                F.max_by("fetch_id", turn).alias("fetch_id"),
                 F.count("*").alias("writes"),
             )
         )
-        saved = read_saved_documents(self._spark, self._folder, len(_FILE_KEY))
-        return writes.join(saved, "file").drop("file")
+        return read_back(writes, self._folder).drop("file")
 
 
 def _listed_files(landed: Responses, organisation: str, environment: str) -> DataFrame:

@@ -8,16 +8,18 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql.types import DataType, DoubleType, StringType
 
 from headwater.functions.json_values import as_boolean, as_instant, as_integer, as_number
 from headwater.functions.resources import memory_mb
 
 
 class Setting(NamedTuple):
-    """Where a value lies in the document and how its text is converted."""
+    """Where a value lies in the document, how it is converted, and as what it is parsed."""
 
     path: str
     convert: Callable[[Column], Column] | None = None
+    kind: DataType = StringType()
 
     def read(self, parsed: Column) -> Column:
         """Return the typed value from a struct that was parsed with this setting's path."""
@@ -74,5 +76,7 @@ PROCESSOR_SETTINGS = {
     "run_order": Setting("order", as_integer),
     "execution_engine": Setting("runtimeConfiguration.executionEngine"),
     "cores": Setting("podContext.requestCores", as_number),
+    # Only a JSON number, where ``cores`` also takes one in quotes.
+    "numeric_cores": Setting("podContext.requestCores", kind=DoubleType()),
     "memory_mb": Setting("podContext.requestMemory", memory_mb),
 }

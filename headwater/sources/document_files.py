@@ -2,18 +2,24 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from headwater.sources import filesystem
 
 _LONGEST_SEGMENT = 200
 _DIGEST_LENGTH = 64
+# Marks a shortened name; in any other it is percent-encoded.
+_SHORTENED = "~"
+_NAMES_FOLDER = "_names"
+# A remote store takes long to answer each request, so a task keeps several under way.
+_REQUESTS_IN_FLIGHT = 16
 
 
 def safe_segment(name: Column) -> Column:
@@ -27,76 +33,115 @@ def safe_segment(name: Column) -> Column:
     head = F.substring(escaped, 1, _LONGEST_SEGMENT - _DIGEST_LENGTH - 1)
     return (
         F.when(name == "", "%")
-        .when(F.length(escaped) > _LONGEST_SEGMENT, F.concat_ws("~", head, F.sha2(name, 256)))
+        .when(F.length(escaped) > _LONGEST_SEGMENT, F.concat_ws(_SHORTENED, head, F.sha2(name, 256)))
         .otherwise(escaped)
     )
 
 
-def original_name(segment: Column) -> Column:
-    """Undo ``safe_segment`` unless it had to shorten the name; plain names stay as they are."""
-    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
-
-
 def json_path(*names: Column | str) -> Column:
     """Return ``a/b.json`` for the given names as they are: the path that people look for."""
     return F.concat(F.concat_ws("/", *names), F.lit(".json"))
 
 
-def stored_path(*names: str) -> Column:
-    """Return the path under which the file is really stored: ``json_path`` of the safe names."""
-    return json_path(*(safe_segment(F.col(name)) for name in names))
-
-
-def _replace_file(store: FileSystem, path: str, content: str) -> None:
-    # An object store shows a file only when it is whole; elsewhere that takes a rename.
-    by_rename = store.type_name in ("local", "hdfs")
-    folder = posixpath.dirname(path)
-    target = f"{folder}/.{uuid.uuid4().hex}.tmp" if by_rename else path
-    if by_rename:
-        store.create_dir(folder)
-    with store.open_output_stream(target, compression=None) as stream:
-        stream.write(content.encode())
-    if by_rename:
-        store.move(target, path)
-
-
 def saving_files(files: DataFrame, folder: str, render: Callable[[str], str] = str) -> DataFrame:
     """Pass ``files`` through, rendering each ``content`` and writing it to ``folder/<file>``.
 
     Checkpoint or store the result: a row comes out only after its file is written, and a failed
     write fails the job. A retried task replaces its files with the same content.
     """
-    uri = filesystem.arrow_uri(files.sparkSession, folder)
 
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            contents = [render(content.as_py()) for content in batch["content"]]
-            for file, content in zip(batch["file"].to_pylist(), contents):
-                _replace_file(store, f"{root}/{file}", content)
-            place = batch.schema.get_field_index("content")
-            yield batch.set_column(place, "content", pa.array(contents, batch[place].type))
+    def save(store: FileSystem, path: str, content: str) -> str:
+        rendered = render(content)
+        _replace_file(store, path, rendered)
+        return rendered
 
-    return files.mapInArrow(save, files.schema)
+    return _visiting(files, folder, save)
 
 
-def read_json_files(spark: SparkSession, folder: str, schema: StructType, depth: int) -> DataFrame:
-    """Read the JSON files below ``folder``; ``file`` holds the last ``depth`` parts of the path."""
-    documents = _reader(spark).json(filesystem.glob(spark, folder), schema, multiLine=True)
-    return documents.select(_file(depth), "*")
+def saving_by_name(
+    rows: DataFrame, folder: str, names: Sequence[str], render: Callable[[str], str] = str
+) -> DataFrame:
+    """Like ``saving_files``, for the ``file`` that the columns ``names`` spell, which is added.
 
+    Where a name had to be shortened, a note in ``_names`` keeps the true ones.
+    """
+    path = json_path(*(safe_segment(F.col(name)) for name in names))
+    kinds = F.when(F.col("file").contains(_SHORTENED), F.lit([True, False])).otherwise(F.lit([False]))
+    is_note = F.col("is_note")
+    note = {
+        "file": F.format_string(f"{_NAMES_FOLDER}/%s.txt", F.sha2("file", 256)),
+        "content": F.to_json(F.struct("file", F.array(*names).alias("names"))),
+    }
+    files = rows.withColumn("file", path).withColumn("is_note", F.explode(kinds))
+    either = {name: F.when(is_note, value).otherwise(F.col(name)) for name, value in note.items()}
+    return saving_files(files.withColumns(either), folder, render).where(~is_note).drop("is_note")
 
-def read_json_texts(spark: SparkSession, folder: str, depth: int) -> DataFrame:
-    """Like ``read_json_files``, giving each file's unparsed ``content`` and ``modified_at``."""
-    texts = _reader(spark).text(folder, wholetext=True)
-    columns = texts.select(_file(depth), "value", "_metadata.file_modification_time")
-    return columns.toDF("file", "content", "modified_at")
 
+def reading_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each ``folder/<file>``, null if it is missing; no folder is listed."""
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    def read(store: FileSystem, path: str, _: None) -> str | None:
+        try:
+            with store.open_input_stream(path, compression=None) as stream:
+                return stream.read().decode(errors="replace")
+        except FileNotFoundError:
+            return None
 
+    return _visiting(files.withColumn("content", F.lit(None).cast("string")), folder, read)
+
+
+def read_json_texts(spark: SparkSession, folder: str, depth: int) -> DataFrame:
+    """Find all JSON files below ``folder``, whoever wrote them.
 
-def _file(depth: int) -> Column:
+    Returns ``names``, the last ``depth`` parts of the path as they were meant, the unparsed
+    ``content`` and ``modified_at``.
+    """
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
     # Spark gives the path as an address, which is percent-encoded once more.
-    return original_name(F.substring_index("_metadata.file_path", "/", -depth)).alias("file")
+    file = _decoded(F.substring_index("_metadata.file_path", "/", -depth))
+    found = reader.text(folder, wholetext=True).select(
+        file.alias("file"),
+        F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+    segments = F.split(F.regexp_replace("file", r"\.json$", ""), "/")
+    names = F.transform(segments, lambda part: F.when(part == "%", "").otherwise(_decoded(part)))
+    if filesystem.exists(spark, notes := f"{folder}/{_NAMES_FOLDER}"):
+        noted = spark.read.json(f"{notes}/*.txt", "file string, names array<string>", multiLine=True)
+        found, names = found.join(noted, "file", "left"), F.coalesce("names", names)
+    return found.select(names.alias("names"), "content", "modified_at")
+
+
+def _decoded(segment: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+
+
+def _visiting(files: DataFrame, folder: str, visit: Callable[..., str | None]) -> DataFrame:
+    """Replace each ``content`` by ``visit(store, path, content)``, with equally many files a task."""
+    spark = files.sparkSession
+    uri = filesystem.arrow_uri(spark, folder)
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        with ThreadPoolExecutor(1 if store.type_name == "local" else _REQUESTS_IN_FLIGHT) as pool:
+            for batch in batches:
+                paths = (f"{root}/{file}" for file in batch["file"].to_pylist())
+                place = batch.schema.get_field_index("content")
+                contents = list(pool.map(partial(visit, store), paths, batch[place].to_pylist()))
+                yield batch.set_column(place, "content", pa.array(contents, batch[place].type))
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "file").mapInArrow(visit_all, files.schema)
+
+
+def _replace_file(store: FileSystem, path: str, content: str) -> None:
+    # An object store shows a file only when it is whole; elsewhere that takes a rename.
+    by_rename = store.type_name in ("local", "hdfs")
+    folder = posixpath.dirname(path)
+    target = f"{folder}/.{uuid.uuid4().hex}.tmp" if by_rename else path
+    if by_rename:
+        store.create_dir(folder)
+    with store.open_output_stream(target, compression=None) as stream:
+        stream.write(content.encode())
+    if by_rename:
+        store.move(target, path)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from headwater.configs import audits, changes, export, jobs
+from headwater.configs.documents import usable_fetches
 from headwater.configs.responses import Responses
-from headwater.sources.batch_tables import AppendTable
+from headwater.sources.batch_tables import BatchFolders
 from tests.comparison import assert_rows
 from tests.rows import crawl, fetch, frame, page, project_list
 
@@ -59,7 +60,7 @@ def test_a_crawl_is_saved_by_project_and_its_failures_are_set_aside(spark, lande
     saved = export.export_crawl(landed, 2, str(tmp_path))
     assert files_in(tmp_path) == expected_files("books", edited="new")
     assert_rows(saved.select("path", "content"), files_in(tmp_path).items())
-    rejected = spark.read.parquet(*map(str, tmp_path.glob("_rejected/*")))
+    rejected = spark.read.parquet(*map(str, tmp_path.glob("_rejected/*/*")))
     assert_rows(
         rejected.select("endpoint", "fetch_id", "reason"),
         [("PAGES", 6, "HTTP_ERROR"), ("CONFIGS", 6, "NOT_JSON_OBJECT"), ("CONFIGS", 7, "NO_NAME")],
@@ -96,16 +97,16 @@ def test_a_failed_write_fails_the_job(landed, tmp_path):
 
 def test_a_refresh_resumes_and_keeps_what_a_crawl_does_not_deliver(spark, landed, tmp_path):
     crawls = frame("crawls", [crawl(2, day=1), crawl(1, day=0)])
-    folder = export.RefreshedExport(spark, str(tmp_path))
+    folder = export.RefreshedExport(crawls, str(tmp_path))
     folder.refresh(landed, [1])
-    with patch.object(AppendTable, "append", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(BatchFolders, "append", side_effect=OSError), pytest.raises(OSError):
         folder.refresh(landed, [2])
 
-    resumed = export.RefreshedExport(spark, str(tmp_path))
-    assert resumed.pending_crawls(crawls) == [2]
+    resumed = export.RefreshedExport(crawls, str(tmp_path))
+    assert resumed.pending_crawls() == [2]
     resumed.refresh(landed, [2])
     resumed.refresh(landed, [1, 2])
-    assert resumed.pending_crawls(crawls) == []
+    assert resumed.pending_crawls() == []
     expected = expected_files("books", edited="new", failing="old", vanishing="old")
     assert files_in(tmp_path) == expected
     assert_rows(
@@ -114,6 +115,27 @@ def test_a_refresh_resumes_and_keeps_what_a_crawl_does_not_deliver(spark, landed
     )
 
 
+def test_a_crawl_that_finishes_after_its_successor_is_exported_too(landed, tmp_path):
+    export.RefreshedExport(frame("crawls", [crawl(2, day=1)]), str(tmp_path)).refresh(landed, [2])
+    folder = export.RefreshedExport(frame("crawls", [crawl(2, 1), crawl(1, 0)]), str(tmp_path))
+    assert folder.pending_crawls() == [1]
+    folder.refresh(landed, [1])
+    assert files_in(tmp_path) == expected_files("books", edited="new", failing="old", vanishing="old")
+    assert_rows(
+        folder.read().select("pipeline_name", "crawl_id", "writes", "last_updated"),
+        [("edited", 2, 2, "new"), ("failing", 1, 1, "old"), ("vanishing", 1, 1, "old")],
+    )
+    assert not [file for file in folder.read().inputFiles() if file.endswith(".json")]
+
+
+def test_documents_with_very_long_names_stay_usable_when_read_from_files(spark, tmp_path):
+    name = "漢" * 40
+    fetches = frame("config_fetches", [fetch(1, name, project_name=name)])
+    export.save_documents(fetches, str(tmp_path), "project_name", "pipeline_name").collect()
+    read = usable_fetches(export.read_as_fetches(spark, str(tmp_path)))
+    assert_rows(read.select("project_name", "pipeline_name"), [(name, name)])
+
+
 def test_a_second_export_by_job_replaces_files_and_adds_none(landed, tmp_path):
     entities = [{"entity": "ledger", "pipelines": ["edited", "undocumented"]}]
     catalog = frame("job_catalog", [("close", entities), ("audit", entities)])
@@ -124,6 +146,7 @@ def test_a_second_export_by_job_replaces_files_and_adds_none(landed, tmp_path):
         **expected_files("audit/ledger", edited="new"),
     }
     assert_rows(result.select("saved", "last_updated"), [(True, "new"), (False, None)] * 2)
+    assert not result.inputFiles()
 
 
 def test_every_fetch_is_either_accepted_or_quarantined(spark, landed, tmp_path):

@@ -5,11 +5,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from headwater.functions.json_values import text_schema
 from headwater.lineage.edges import metadata_edges
 from headwater.lineage.runs import INPUTS, OUTPUTS
+from headwater.operators.checkpoints import checkpoint
 from headwater.sources import csv_files, document_files
-from headwater.sources.batch_tables import AppendTable
+from headwater.sources.batch_tables import BatchFolders
 from headwater.sources.report_folder import REPORT_SCHEMA, ReportFolder
 from headwater.sources.tables import read_catalog_table
 from tests.comparison import assert_rows
@@ -34,7 +34,7 @@ def test_an_edge_list_with_swapped_columns_is_refused(spark, tmp_path):
 def test_a_report_is_invisible_until_published_and_reads_back_exactly(spark, tmp_path):
     folder = ReportFolder(spark, str(tmp_path))
     rows = [("a", "b", name, 1) for name in [*ODD_NAMES, "", None]]
-    folder.stage("monday", frame(REPORT_SCHEMA, rows).coalesce(1))
+    folder.stage("monday", frame(REPORT_SCHEMA, rows).repartition(3))
     assert folder.read().isEmpty()
     folder.publish("monday")
     folder.stage("monday", frame(REPORT_SCHEMA, rows))
@@ -51,21 +51,20 @@ def test_a_run_id_cannot_leave_the_folder(spark, tmp_path):
 def test_unsafe_names_get_distinct_files_inside_the_folder(spark, tmp_path):
     folder = tmp_path / "out put" / "é"
     names = [*UNSAFE_NAMES, *ODD_NAMES, "A B", "é" * 300, "é" * 300 + "x"]
-    files = texts(names).select(
-        "text",
-        document_files.stored_path("text", "text").alias("file"),
-        F.to_json(F.struct("text")).alias("content"),
-    )
-    saved = document_files.saving_files(files, str(folder)).select("file", "text").toArrow()
+    files = texts(names).selectExpr("text", "concat('to ', text) AS content")
+    saved = checkpoint(document_files.saving_by_name(files, str(folder), ["text", "text"]))
 
     on_disk = [path for path in tmp_path.rglob("*") if path.is_file()]
-    assert len(on_disk) == len(names)
+    assert sum(path.suffix == ".json" for path in on_disk) == len(names)
     assert {path.parent.parent for path in on_disk} == {folder}
-    assert_rows(document_files.read_json_files(spark, str(folder), text_schema("text"), 2), saved)
+    expected = [([name, name], f"to {name}") for name in names]
+    by_path = document_files.reading_files(saved.drop("content"), str(folder))
+    assert_rows(by_path.select(F.array("text", "text"), "content"), expected)
+    assert_rows(document_files.read_json_texts(spark, str(folder), 2).drop("modified_at"), expected)
 
 
 def test_folders_may_have_spaces_and_accents(spark, tmp_path):
-    log = AppendTable(spark, str(tmp_path / "year end 100% é"), "text string")
+    log = BatchFolders(spark, str(tmp_path / "year end 100% é"), "text string")
     log.append(texts(["a"]), 0)
     assert_rows(log.read(), [("a",)])
 
