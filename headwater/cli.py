@@ -18,10 +18,10 @@ from headwater.lineage import report
 from headwater.plans.catalog import PLANS
 from headwater.session import build_session
 from headwater.sources.csv_files import read_edge_csv
-from headwater.sources.scheduler import HttpService, SchedulerClient
+from headwater.sources.scheduler import HttpService, Routes, SchedulerClient
 from headwater.sources.tables import Tables, read_catalog_table, read_parquet, start_list
 from headwater.streaming import fetches, runs
-from headwater.streaming.job import landing_stream
+from headwater.streaming.job import BATCH_BYTES, landing_stream
 
 _DATA_HELP = "folder that holds the input tables as <name>.parquet"
 _STREAM_JOBS = {
@@ -79,7 +79,17 @@ def _lineage_options(parser: ArgumentParser) -> None:
         help="LIKE patterns of the databases whose tables give no edge in run metadata",
     )
     parser.add_argument("--run-id", help="a run that is repeated under its id reports only once")
-    parser.add_argument("--rows-per-file", type=int, default=report.ROWS_PER_FILE)
+    parser.add_argument(
+        "--many-files",
+        dest="single_file",
+        action="store_false",
+        help="leave the report in the parts that were written in parallel",
+    )
+    parser.add_argument(
+        "--split-csv",
+        action="store_true",
+        help="promise that no name holds a line break, so that many tasks can read one edge file",
+    )
 
 
 def _lineage(spark: SparkSession, options: Namespace) -> None:
@@ -88,9 +98,9 @@ def _lineage(spark: SparkSession, options: Namespace) -> None:
         starts = start_list(spark, options.start)
     else:
         starts = read_parquet(spark, options.start_tables, "start_tables")
-    settings = {name: getattr(options, name) for name in ("depth", "run_id", "rows_per_file")}
+    settings = {name: getattr(options, name) for name in ("depth", "run_id", "single_file")}
     if options.edge_csv:
-        edges = read_edge_csv(spark, options.edge_csv)
+        edges = read_edge_csv(spark, options.edge_csv, line_breaks_in_names=not options.split_csv)
         report.report_edges(edges, starts, options.output, **settings)
         return
     if options.runs:
@@ -102,10 +112,17 @@ def _lineage(spark: SparkSession, options: Namespace) -> None:
 
 def _crawl_options(parser: ArgumentParser) -> None:
     parser.add_argument("--url", required=True, help="base address of the scheduler's service")
+    parser.add_argument(
+        "--routes",
+        type=Path,
+        required=True,
+        help="JSON file with the request paths of projects, page, document and collection",
+    )
     parser.add_argument("--headers", type=Path, help="JSON file of request headers (credentials)")
     parser.add_argument("--data", required=True, help=_DATA_HELP)
     parser.add_argument("--crawl", type=int, required=True, help="a new id, or one to resume")
     parser.add_argument("--environments", nargs="+", default=ENVIRONMENTS)
+    parser.add_argument("--organisation", help="crawl only its projects; by default those of all")
     parser.add_argument(
         "--parallelism", type=int, default=SchedulerClient.parallelism, help="requests at a time"
     )
@@ -114,8 +131,10 @@ def _crawl_options(parser: ArgumentParser) -> None:
 def _crawl(spark: SparkSession, options: Namespace) -> None:
     """Fetch projects, pages, documents and collections, and land every response."""
     headers = json.loads(options.headers.read_text()) if options.headers else {}
-    client = SchedulerClient(HttpService(options.url, headers), options.parallelism)
-    Crawl(client, Tables(spark, options.data), options.crawl, options.environments).run()
+    routes = Routes(**json.loads(options.routes.read_text()))
+    client = SchedulerClient(HttpService(options.url, headers), routes, options.parallelism)
+    tables = Tables(spark, options.data)
+    Crawl(client, tables, options.crawl, options.environments, options.organisation).run()
 
 
 def _export_options(parser: ArgumentParser) -> None:
@@ -143,7 +162,8 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help=f"{_DATA_HELP}, each a folder of files")
     parser.add_argument("--output", required=True, help="folder for the table and its progress")
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    parser.add_argument("--horizon", help="let counting jobs forget ids after, say, '7 days'")
+    parser.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+    parser.add_argument("--partitions", type=int, help="of the state; fixed at the first start")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -151,9 +171,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     tables, kind = Tables(spark, options.data), _STREAM_JOBS[options.job]
     fixed_inputs = [tables["start_tables"]] if kind is runs.UpstreamTables else []
     job = kind(spark, options.output, *fixed_inputs)
-    job.horizon = options.horizon
-    streams = [landing_stream(spark, tables.path(name), name) for name in job.inputs]
-    job.start(*streams, every=options.every).awaitTermination()
+    limit = options.batch_bytes
+    streams = [landing_stream(spark, tables.path(name), name, limit) for name in job.inputs]
+    job.start(*streams, every=options.every, partitions=options.partitions).awaitTermination()
 
 
 def _run_options(parser: ArgumentParser) -> None:

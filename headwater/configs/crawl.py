@@ -6,15 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwater.configs.documents import fetched_settings
+from headwater.configs.documents import NAME_ONLY, fetched_settings
 from headwater.configs.responses import (
+    COLLECTION,
     FETCH_ORDER,
+    PAGE,
     PROJECT_LIST,
     listed_pipelines,
     listed_projects,
     parsed_body,
 )
+from headwater.operators.checkpoints import checkpoint, measure
 from headwater.operators.latest import latest
+from headwater.operators.rows import with_evaluated
 from headwater.operators.skew import lookup_join
 from headwater.sources import filesystem
 from headwater.sources.scheduler import ACCESS_ERRORS, PASSING_ERRORS, SchedulerClient
@@ -22,6 +26,10 @@ from headwater.sources.schemas import SCHEMAS
 from headwater.sources.tables import Tables, empty_frame
 
 ENVIRONMENTS = ("PRD", "STG", "DEV")
+_LISTING = ["project_asset_id", "environment"]
+_PAGE_KEY = [*_LISTING, "page_number"]
+# A page may be short or even empty without being the last; so many with nothing new end a listing.
+_BLANK_PAGES_AT_END = 2
 
 
 @dataclass(frozen=True)
@@ -30,76 +38,142 @@ class Crawl:
 
     Each stage is stored before the next reads it, so no request is sent again just because Spark
     evaluates a frame twice. A crawl that is run again under its id sends only the requests that
-    have no final answer yet.
+    have no final answer yet: a readable one, or a refusal that will last. With an ``organisation``,
+    nothing is asked about the projects of any other.
     """
 
     client: SchedulerClient
     tables: Tables
     crawl_id: int
     environments: Sequence[str] = ENVIRONMENTS
+    organisation: str | None = None
 
     def run(self) -> None:
-        """Fetch the project list and everything below it, then enter the crawl in ``crawls``."""
+        """Fetch the project list and everything below it, then enter the crawl in ``crawls``.
+
+        A crawl that lacks a page is not entered, since its pipelines would seem to be gone.
+        """
         this_crawl = self.tables.spark.range(1).select(self._id.alias("crawl_id"))
-        listings = self._land("project_listings", this_crawl, self.client.project_lists)
-        if listings.where(parsed_body(PROJECT_LIST).isNotNull()).isEmpty():
+        project_list = parsed_body(PROJECT_LIST)
+        self._complete("project_listings", this_crawl, self.client.project_lists, project_list)
+        listings = self.landed("project_listings")
+        if listings.where(project_list.isNotNull()).isEmpty():
             raise ConnectionError(f"crawl {self.crawl_id} got no readable project list")
-        self.fetch_pipelines(listings)
+        missing = self.fetch_pipelines(listings)
         named = fetched_settings(self.landed("config_fetches"), "collection_name")
-        collections = named.select("collection_name").dropna().distinct()
-        self._land("collection_fetches", collections, self.client.collections)
-        # Entered last, so that no job takes an unfinished crawl for the latest one.
+        names = named.select("collection_name").dropna().distinct()
+        self._complete("collection_fetches", names, self.client.collections, parsed_body(COLLECTION))
+        if missing:
+            raise ConnectionError(f"crawl {self.crawl_id} lacks {missing} pages; run it again")
         if self.landed("crawls").isEmpty():
             entry = listings.groupBy("crawl_id").agg(F.min("fetched_at").alias("started_at"))
             entry.write.parquet(self.tables.path("crawls"), mode="append")
 
-    def fetch_pipelines(self, project_listings: DataFrame) -> None:
-        """Fetch every page of every listed project, and the document of every pipeline on them."""
-        projects = latest(
-            listed_projects(project_listings), ["project_asset_id"], [*FETCH_ORDER, "position"]
-        ).select("project_asset_id", "project_name")
+    def fetch_pipelines(self, project_listings: DataFrame) -> int:
+        """Fetch the pages of the listed projects and the documents on them; count the pages lacking."""
+        entries = listed_projects(project_listings)
+        if self.organisation is not None:
+            entries = entries.where(F.col("git_org") == self.organisation)
+        newest = latest(entries, ["project_asset_id"], [*FETCH_ORDER, "position"])
+        projects = checkpoint(newest.select("project_asset_id", "project_name"))
         environment = F.explode(F.lit(list(self.environments))).alias("environment")
-        listings = projects.select("project_asset_id", environment)
-        pages = self._land("listing_pages", listings, self.client.pages)
+        missing = self._fetch_pages(projects.select("project_asset_id", environment))
+        listed = listed_pipelines(self.landed("listing_pages"))
         pipelines = (
-            lookup_join(listed_pipelines(pages), projects, ["project_asset_id"])
+            lookup_join(listed, projects, ["project_asset_id"])
             .groupBy("pipeline_name")
             .agg(F.min("project_name").alias("project_name"))
         )
-        self._land("config_fetches", pipelines, self.client.documents, key=["pipeline_name"])
+        name = parsed_body(NAME_ONLY)["pipelineName"]
+        self._complete("config_fetches", pipelines, self.client.documents, name)
+        return missing
 
     def landed(self, table: str) -> DataFrame:
         """Return the rows that this crawl has added to a table."""
         return self._whole(table).where(F.col("crawl_id") == self._id)
 
-    def _land(
-        self,
-        table: str,
-        requests: DataFrame,
-        fetch: Callable[[DataFrame], DataFrame],
-        key: list[str] | None = None,
-    ) -> DataFrame:
-        whole = self._whole(table)
-        first_id = 1 + (whole.agg(F.max("fetch_id")).first()[0] or 0)
-        key = key or requests.columns
-        calls = self.landed(table).select(*key, *FETCH_ORDER, "http_status")
-        is_final = ~F.col("http_status").isin(*PASSING_ERRORS, *ACCESS_ERRORS)
-        answered = latest(calls, key, FETCH_ORDER).where(is_final)
-        responses = fetch(requests.join(answered, key, "anti")).withColumns(
+    def _fetch_pages(self, listings: DataFrame) -> int:
+        """Ask for pages in waves, each page at most once, and return how many are still open.
+
+        A wave spreads over all tasks and reaches twice as far as a listing is known to go. So even
+        a very long one is read in parallel, and in few waves.
+        """
+        first_id = self._next_fetch_id("listing_pages")
+        while True:
+            pages = measure(_open_pages(listings, self.landed("listing_pages")))
+            untried = pages.frame.where(F.coalesce("last_try", F.lit(-1)) < first_id)
+            needy = untried.where("needed").select(_LISTING)
+            if needy.isEmpty():
+                return pages.frame.where("needed").count()
+            wave = untried.join(needy, _LISTING, "semi").select(_PAGE_KEY)
+            self._land("listing_pages", self.client.pages(wave))
+
+    def _complete(
+        self, table: str, requests: DataFrame, fetch: Callable[[DataFrame], DataFrame], read: Column
+    ) -> None:
+        """Send the requests, told apart by their first column, that have no final answer yet."""
+        key = requests.columns[0]
+        answered = self.landed(table).where(_is_final(read)).select(key)
+        self._land(table, fetch(requests.join(answered, key, "anti")))
+
+    def _land(self, table: str, responses: DataFrame) -> None:
+        rows = responses.withColumns(
             {
                 "crawl_id": self._id,
-                "fetch_id": F.monotonically_increasing_id() + first_id,
+                "fetch_id": F.monotonically_increasing_id() + self._next_fetch_id(table),
                 "landed_at": F.col("fetched_at"),
             }
         )
-        responses.select(whole.columns).write.parquet(self.tables.path(table), mode="append")
-        return self.landed(table)
+        rows.select(self._whole(table).columns).write.parquet(self.tables.path(table), "append")
+
+    def _next_fetch_id(self, table: str) -> int:
+        return 1 + (self._whole(table).agg(F.max("fetch_id")).first()[0] or 0)
 
     def _whole(self, table: str) -> DataFrame:
         spark = self.tables.spark
-        exists = filesystem.glob(spark, self.tables.path(table))
+        exists = filesystem.exists(spark, self.tables.path(table))
         return self.tables[table] if exists else empty_frame(spark, SCHEMAS[table])
 
     @property
     def _id(self) -> Column:
         return F.lit(self.crawl_id).cast("bigint")
+
+
+def _is_final(read: Column) -> Column:
+    """Tell whether a response, of whose body ``read`` is the vital part, ends its request."""
+    status = F.col("http_status")
+    lasts = status.between(400, 499) & ~status.isin(*PASSING_ERRORS, *ACCESS_ERRORS)
+    return (read.isNotNull() | lasts).eqNullSafe(True)
+
+
+def _open_pages(listings: DataFrame, landed: DataFrame) -> DataFrame:
+    """Return the pages worth asking for, whether each is ``needed``, and its ``last_try``.
+
+    A service may repeat its last page for ever, so only the first page with some content counts.
+    """
+    content = F.col("content")
+    digest = F.when(F.size(content) > 0, F.xxhash64(content)).alias("digest")
+    calls = checkpoint(
+        with_evaluated(landed, content=parsed_body(PAGE)["content"]).select(
+            *_PAGE_KEY, "fetch_id", _is_final(content).alias("final"), digest
+        )
+    )
+    ends = (
+        calls.where("digest IS NOT NULL")
+        .groupBy(*_LISTING, "digest")
+        .agg(F.min("page_number").alias("page_number"))
+        .groupBy(_LISTING)
+        .agg(F.max("page_number").alias("last_filled"))
+    )
+    tries = calls.groupBy(_PAGE_KEY).agg(
+        F.bool_or("final").alias("final"), F.max("fetch_id").alias("last_try")
+    )
+    last_needed = F.coalesce("last_filled", F.lit(-1)) + _BLANK_PAGES_AT_END
+    numbers = F.sequence(F.lit(0), F.greatest(last_needed, 2 * F.col("last_filled")))
+    return (
+        listings.join(ends, _LISTING, "left")
+        .withColumn("page_number", F.explode(numbers))
+        .join(tries, _PAGE_KEY, "left")
+        .where("final IS NOT TRUE")
+        .select(*_PAGE_KEY, "last_try", (F.col("page_number") <= last_needed).alias("needed"))
+    )

@@ -8,20 +8,16 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import batched, count
+from itertools import batched
 from typing import Any, Protocol
-from urllib.parse import quote, urlencode
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The service's resources and the largest page that it hands out.
-PROJECTS_PATH = "/api/v1/assets/projects"
-PAGES_PATH = "/api/v2/pipelines"
-PIPELINES_PATH = "/api/v1/pipelines"
-COLLECTIONS_PATH = "/api/v1/collections"
+# The largest page that the service hands out.
 PAGE_SIZE = 1500
 
 # HTTP statuses after which the same request may yet succeed: at once, or with new credentials.
@@ -41,6 +37,20 @@ class Service(Protocol):
         """Return the status and body, or two Nones if no answer came."""
 
 
+@dataclass(frozen=True)
+class Routes:
+    """Where a service keeps its resources, as request paths with places for the request's values.
+
+    ``page`` may use ``{project_asset_id}``, ``{environment}``, ``{page_number}`` and ``{size}``,
+    ``document`` may use ``{pipeline_name}``, and ``collection`` may use ``{collection_name}``.
+    """
+
+    projects: str
+    page: str
+    document: str
+    collection: str
+
+
 @dataclass(frozen=True)
 class HttpService:
     """The real service. ``headers`` carry the credentials; they are never printed or redirected."""
@@ -69,77 +79,63 @@ class HttpService:
 class SchedulerClient:
     """Sends requests from ``parallelism`` tasks, one at a time in each, which bounds the load.
 
-    A call that fails in a way that may pass is repeated after a growing pause. Every attempt
-    becomes a row, so failures are on record and never fail the job.
+    A call that fails in a way that may pass, or whose answer is not the JSON that was asked for, is
+    repeated after a growing pause. Every attempt becomes a row, so failures are on record.
     """
 
     service: Service
+    routes: Routes
     parallelism: int = 16
     attempts: int = 3
     pause_seconds: float = 1.0
 
     def project_lists(self, requests: DataFrame) -> DataFrame:
         """Fetch the list of projects once for each row."""
-        return self._send(requests, lambda _: self._call(PROJECTS_PATH))
+        return self._send(requests, self.routes.projects, lambda body: type(body) is list)
 
-    def pages(self, listings: DataFrame) -> DataFrame:
-        """Fetch all pages of each ``(project_asset_id, environment)``."""
-        return self._send(listings, self._read_listing, f"page_number int, {_RESPONSE}")
+    def pages(self, pages: DataFrame) -> DataFrame:
+        """Fetch each ``(project_asset_id, environment, page_number)``."""
+        return self._send(pages, self.routes.page, lambda body: type(body["content"]) is list)
 
-    def documents(self, pipelines: DataFrame) -> DataFrame:
+    def documents(self, names: DataFrame) -> DataFrame:
         """Fetch the configuration document of each ``pipeline_name``."""
-        return self._send(pipelines, lambda row: self._item(PIPELINES_PATH, row["pipeline_name"]))
+        return self._send(names, self.routes.document, lambda body: body["pipelineName"] is not None)
 
     def collections(self, names: DataFrame) -> DataFrame:
         """Fetch the record of each ``collection_name``."""
-        return self._send(names, lambda row: self._item(COLLECTIONS_PATH, row["collection_name"]))
+        return self._send(names, self.routes.collection, lambda body: type(body) is dict)
 
-    def _send(
-        self, requests: DataFrame, ask: Callable[[Record], Iterator[Record]], added: str = _RESPONSE
-    ) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(added)])
+    def _send(self, requests: DataFrame, route: str, fits: Callable[[Any], bool]) -> DataFrame:
+        schema = StructType([*requests.schema, *StructType.fromDDL(_RESPONSE)])
         arrow_schema = to_arrow_schema(schema)
 
+        def path(row: Record) -> str:
+            values = {name: quote(str(value), safe="") for name, value in row.items()}
+            return route.format(size=PAGE_SIZE, **values)
+
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_pylist())
-            answers = (row | response for row in rows for response in ask(row))
+            answers = (row | response for row in rows for response in self._call(path(row), fits))
             for chunk in batched(answers, _RESPONSES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
         return requests.repartition(self.parallelism).mapInArrow(send, schema)
 
-    def _call(self, path: str) -> Iterator[Record]:
+    def _call(self, path: str, fits: Callable[[Any], bool]) -> Iterator[Record]:
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             status, body = self.service.get(path)
             yield {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
-            if status is not None and status not in PASSING_ERRORS:
-                return
-
-    def _item(self, resource: str, name: str) -> Iterator[Record]:
-        return self._call(f"{resource}/{quote(name, safe='')}")
-
-    def _read_listing(self, listing: Record) -> Iterator[Record]:
-        query = {
-            "environment": listing["environment"],
-            "projectAssetId": listing["project_asset_id"],
-            "size": PAGE_SIZE,
-        }
-        # A page may be short without being the last, so only one with nothing new ends the listing.
-        previous = None
-        for number in count():
-            entries = None
-            for response in self._call(f"{PAGES_PATH}?{urlencode(query | {'page': number})}"):
-                yield response | {"page_number": number}
-                entries = _page_entries(response)
-            if not entries or entries == previous:
+            if status is None or status in PASSING_ERRORS:
+                continue
+            if status >= 400 or _is_readable(body, fits):
                 return
-            previous = entries
 
 
-def _page_entries(response: Record) -> Any:
+def _is_readable(body: str | None, fits: Callable[[Any], bool]) -> bool:
     try:
-        return json.loads(response["body"])["content"] if response["http_status"] < 400 else None
-    except (TypeError, ValueError, KeyError):
-        return None
+        # Asking for an integer makes the parser reject NaN and Infinity, which are not JSON.
+        return fits(json.loads(body, parse_constant=int))
+    except (TypeError, ValueError, KeyError, RecursionError):
+        return False

@@ -1,26 +1,28 @@
 """The crawler: paging, retries, resuming, and the HTTP transport."""
 
+from dataclasses import replace
 from io import BytesIO
+from itertools import product
 from unittest.mock import patch
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
 import pytest
 
-from headwater.configs.crawl import Crawl
+from headwater.configs.crawl import ENVIRONMENTS, Crawl
 from headwater.plans import configs, crawls
 from headwater.sources import scheduler
 from headwater.sources.tables import Tables
 from tests.comparison import assert_rows
-from tests.fake_scheduler import FakeScheduler
+from tests.fake_scheduler import PAGES, ROUTES, FakeScheduler
 
 
 @pytest.fixture
 def new_crawl(spark, tmp_path):
-    def build(crawl_id: int, *down: str) -> Crawl:
-        service = FakeScheduler(tmp_path / "requests.log", down)
+    def build(crawl_id: int, faults=None, pages=PAGES) -> Crawl:
+        service = FakeScheduler(tmp_path / "requests.log", faults or {}, pages)
         service.log.write_text("")
-        client = scheduler.SchedulerClient(service, parallelism=2, attempts=2, pause_seconds=0)
+        client = scheduler.SchedulerClient(service, ROUTES, 2, attempts=2, pause_seconds=0)
         return Crawl(client, Tables(spark, str(tmp_path)), crawl_id)
 
     return build
@@ -45,25 +47,52 @@ def test_a_crawl_lands_every_response_for_the_other_jobs(spark, new_crawl, tmp_p
     assert_rows(assets.select("collection_asset_id"), [("5",), (None,)])
 
 
-def test_a_repeated_crawl_asks_only_for_what_got_no_final_answer(new_crawl):
+def fetched_names(crawl: Crawl) -> set[str]:
+    return {row.pipeline_name for row in crawl.landed("config_fetches").collect()}
+
+
+def test_no_bad_middle_page_ends_a_listing_and_a_resume_asks_only_for_those(new_crawl):
     with pytest.raises(ConnectionError, match="project list"):
-        new_crawl(1, scheduler.PROJECTS_PATH).run()
-    assert new_crawl(1).landed("crawls").isEmpty()
-    second_page = f"{scheduler.PAGES_PATH}?environment=PRD&projectAssetId=7&size=1500&page=1"
-    new_crawl(1, second_page, f"{scheduler.PIPELINES_PATH}/a").run()
+        new_crawl(1, {ROUTES.projects: (200, "<html>sign in</html>")}).run()
 
-    crawl = new_crawl(1)
+    # These faulty answers are made up for the test.
+    faults = {
+        "/pages/7/PRD/1": (200, "<html>busy</html>"),
+        "/pages/7/STG/1": (200, '{"numberOfElements":1,"content":[{"pipel'),
+        "/pages/7/DEV/1": (503, "busy"),
+        "/pages/8/PRD/1": (None, None),
+        "/pages/8/STG/1": (200, '{"error":"try later"}'),
+        "/documents/7PRD0": (200, ""),
+    }
+    pages = {"/".join(key): "".join(key) for key in product("78", ENVIRONMENTS, "012")}
+    del pages["8/DEV/1"]
+    crawl = new_crawl(1, faults, pages)
+    with pytest.raises(ConnectionError, match="lacks 5 pages"):
+        crawl.run()
+    assert [requests_of(crawl).count(path) for path in faults] == [2] * len(faults)
+    assert fetched_names(crawl) == {name for name in pages.values() if not name.endswith("1")}
+    assert crawl.landed("crawls").isEmpty()
+
+    crawl = new_crawl(1, {}, pages)
     crawl.run()
-    assert second_page in requests_of(crawl)
-    assert not [path for path in requests_of(crawl) if path.endswith(("gone", "projects"))]
-    assert not [path for path in requests_of(crawl) if "DEV" in path]
-    fetches = crawl.landed("config_fetches")
-    served = fetches.where("http_status = 200").select("pipeline_name")
-    assert_rows(served, [("a/b #1",), ("flaky",)])
-    assert fetches.select("fetch_id").distinct().count() == fetches.count()
+    found_now = [f"/documents/{name}" for name in pages.values() if name.endswith("1")]
+    assert sorted(requests_of(crawl)) == sorted([*faults, *found_now])
+    assert fetched_names(crawl) == set(pages.values())
+    landed = crawl.landed("listing_pages")
+    assert landed.select("fetch_id").distinct().count() == landed.count()
     assert crawl.landed("crawls").count() == 1
 
 
+def test_a_long_listing_of_one_organisation_takes_few_waves_and_ends_on_repeats(new_crawl):
+    pages = PAGES | {f"7/PRD/{number}": f"p{min(number, 20)}" for number in range(200)}
+    crawl = replace(new_crawl(1, {}, pages), organisation="data-finance")
+    with patch.object(Crawl, "_land", autospec=True, side_effect=Crawl._land) as land:
+        crawl.run()
+    assert fetched_names(crawl) == {f"p{number}" for number in range(21)}
+    assert [call.args[1] for call in land.call_args_list].count("listing_pages") <= 5
+    assert not [path for path in requests_of(crawl) if path.startswith("/pages/8")]
+
+
 @pytest.mark.parametrize(
     "outcome, expected",
     [

@@ -1,9 +1,10 @@
 """A made-up scheduler that answers requests in the calling process, without a network."""
 
+import json
 import sys
 from dataclasses import dataclass, field
 from pathlib import Path
-from urllib.parse import parse_qsl, unquote
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 
@@ -11,12 +12,15 @@ from headwater.sources import scheduler
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROUTES = scheduler.Routes(
+    projects="/projects",
+    page="/pages/{project_asset_id}/{environment}/{page_number}?size={size}",
+    document="/documents/{pipeline_name}",
+    collection="/collections/{collection_name}",
+)
 PROJECTS = '[{"assetId":"7","name":"books","gitOrg":"data-finance"},{"assetId":"8"},null]'
-PAGES = {
-    ("7", "PRD", "0"): '{"numberOfElements":1,"content":[{"pipelineName":"a/b #1"}]}',
-    ("7", "PRD", "1"): '{"numberOfElements":1,"content":[{"pipelineName":"flaky"}]}',
-    ("8", "DEV", "0"): '{"numberOfElements":1,"content":[{"pipelineName":"gone"}]}',
-}
+# The one pipeline on each page that is not empty.
+PAGES = {"7/PRD/0": "a/b #1", "7/PRD/1": "flaky", "8/DEV/0": "gone"}
 DOCUMENTS = {
     "a/b #1": '{"pipelineName":"a/b #1","collectionConfiguration":{"collectionName":"set"}}',
     "flaky": '{"pipelineName":"flaky"}',
@@ -26,25 +30,27 @@ DOCUMENTS = {
 
 @dataclass
 class FakeScheduler:
-    """Logs every request. ``flaky`` fails once, and the paths in ``down`` never answer."""
+    """Logs every request. ``flaky`` fails once, and the paths in ``faults`` always answer so."""
 
     log: Path
-    down: tuple[str, ...] = ()
+    faults: dict[str, tuple] = field(default_factory=dict)
+    pages: dict[str, str] = field(default_factory=PAGES.copy)
     asked: set[str] = field(default_factory=set)
 
     def get(self, path: str) -> tuple[int | None, str | None]:
+        path = path.removesuffix(f"?size={scheduler.PAGE_SIZE}")
         with self.log.open("a") as log:
             log.write(f"{path}\n")
-        if path.startswith(self.down):
-            return None, None
+        if path in self.faults:
+            return self.faults[path]
         if path.endswith("flaky") and path not in self.asked:
             self.asked.add(path)
             return 503, "busy"
-        if path == scheduler.PROJECTS_PATH:
+        if path == ROUTES.projects:
             return 200, PROJECTS
-        if path.startswith(scheduler.PAGES_PATH):
-            query = dict(parse_qsl(path.partition("?")[2]))
-            key = query["projectAssetId"], query["environment"], query["page"]
-            return 200, PAGES.get(key, '{"numberOfElements":0,"content":[]}')
+        if path.startswith("/pages/"):
+            name = self.pages.get(path.removeprefix("/pages/"))
+            content = [{"pipelineName": name}] if name else []
+            return 200, json.dumps({"numberOfElements": len(content), "content": content})
         body = DOCUMENTS.get(unquote(path.rpartition("/")[2]))
         return (200, body) if body else (404, "not found")

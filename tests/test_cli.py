@@ -1,6 +1,7 @@
 """The command line, from arguments to files."""
 
 import json
+from dataclasses import asdict
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,7 @@ from headwater import cli
 from headwater.plans.catalog import PLANS
 from headwater.streaming.runs import EdgeTable
 from tests.comparison import assert_rows
-from tests.fake_scheduler import FakeScheduler
+from tests.fake_scheduler import ROUTES, FakeScheduler
 from tests.rows import at, fetch, land, run
 
 
@@ -38,15 +39,21 @@ def test_lineage_from_run_metadata(headwater, tmp_path):
     assert report_lines(tmp_path / "out") == ["a,a,b,1", "b,b,finance_stg.y,1"]
 
 
-def test_lineage_from_an_edge_list(headwater, tmp_path):
+@pytest.mark.parametrize("options", ["", "--split-csv --many-files"])
+def test_lineage_from_an_edge_list(headwater, tmp_path, options):
     (tmp_path / "edges.csv").write_text("tgt,src\na,b\nb,c\n")
-    headwater(f"lineage --edge-csv {tmp_path}/edges.csv --start a --output {tmp_path}/out")
-    assert report_lines(tmp_path / "out") == ["a,a,b,1", "a,b,c,2"]
+    headwater(f"lineage --edge-csv {tmp_path}/edges.csv --start a --output {tmp_path}/out {options}")
+    assert sorted(report_lines(tmp_path / "out")) == ["a,a,b,1", "a,b,c,2"]
 
 
 def test_crawl_then_export(headwater, tmp_path):
     with patch.object(cli, "HttpService", return_value=FakeScheduler(tmp_path / "requests.log")):
-        headwater(f"crawl --url https://scheduler.example --data {tmp_path} --crawl 1")
+        (routes := tmp_path / "routes.json").write_text(json.dumps(asdict(ROUTES)))
+        headwater(
+            f"crawl --url https://scheduler.example --routes {routes} --data {tmp_path} --crawl 1"
+            " --organisation data-finance"
+        )
+    assert "gone" not in (tmp_path / "requests.log").read_text()
     headwater(f"export --data {tmp_path} --output {tmp_path}/out")
     assert json.loads((tmp_path / "out/books/flaky.json").read_text()) == {"pipelineName": "flaky"}
 
