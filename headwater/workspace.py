@@ -5,22 +5,31 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from headwater.sources import filesystem
+from headwater.sources.document_files import reading_files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_accepted_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make checkpoints go there.
 
     Only a single-machine session may do without the setting. On a cluster, a local folder would
-    lose data together with the executor that wrote it.
+    lose data together with the executor that wrote it, so one is accepted only if the executors
+    prove to share it, as they do a network mount.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    on_cluster = not context.master.startswith("local")
     if not folder:
-        if not context.master.startswith("local"):
+        if on_cluster:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="headwater-")
+    if on_cluster and folder not in _accepted_folders:
+        _require_shared(spark, folder)
+        _accepted_folders.add(folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,3 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path inside the shared folder."""
     return f"{shared_folder(spark)}/headwater/{label}-{uuid.uuid4().hex}"
+
+
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    if not filesystem.arrow_uri(spark, folder).startswith("file:"):
+        return
+    probes = f"{folder}/headwater/probe-{uuid.uuid4().hex}"
+    count = spark.sparkContext.defaultParallelism
+    for number in range(count):
+        filesystem.write_text(spark, f"{probes}/{number}", "")
+    seen = reading_files(spark.range(count).selectExpr("string(id) AS file"), probes)
+    if not seen.where("content IS NULL").isEmpty():
+        raise RuntimeError(f"{SHARED_FOLDER_SETTING} is {folder}, which not all executors share")

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack
+from contextlib import ExitStack, chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -18,19 +18,19 @@ LARGE_DATA_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SET
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "local[4]",
-        {
-            "spark.driver.memory": "3g",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Far from UTC and off the full hour, to show that no result depends on it.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "3g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Far from UTC and off the full hour, to show that no result depends on it.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    # Started elsewhere, tasks cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("executors")):
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

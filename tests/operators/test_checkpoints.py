@@ -1,7 +1,7 @@
 """Intermediate results go to the shared folder, and only measured ones are broadcast."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -30,6 +30,13 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(cluster)
 
 
+def test_a_local_folder_on_a_cluster_must_prove_to_be_shared(spark, tmp_path):
+    workspace._require_shared(spark, f"{tmp_path}/mounted")
+    # If the files are not written here, tasks miss them as they would on another machine.
+    with patch.object(workspace.filesystem, "write_text"), pytest.raises(RuntimeError, match="share"):
+        workspace._require_shared(spark, f"file://{tmp_path}/local")
+
+
 @pytest.mark.parametrize("length, is_broadcast", [(10, True), (5_000, False)])
 def test_broadcasting_depends_on_bytes_not_rows(spark, configure, length, is_broadcast):
     configure({THRESHOLD: "4k"})
