@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.configs.changes import change_counts
-from headwater.configs.documents import with_current_bodies
-from headwater.configs.export import read_saved_documents, save_documents
-from headwater.operators.checkpoints import checkpoint, measure
-from headwater.operators.skew import lookup_join
+from headwater.configs.documents import (
+    current_settings,
+    last_fetch_ids,
+    usable_fetches,
+    with_bodies,
+)
+from headwater.configs.export import read_back, save_documents
+from headwater.operators.checkpoints import checkpoint
+from headwater.operators.skew import lookup_join, salted_join
 from headwater.sources.document_files import json_path
+from headwater.sources.tables import write_table
 
 _MEMBER = ["job", "entity", "pipeline_name"]
 
@@ -75,19 +81,42 @@ def change_digest(job_catalog: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def refresh_catalog(job_catalog: DataFrame, fetches: DataFrame, output_folder: str) -> DataFrame:
+    """Hold the catalog against the collection that each pipeline's current document names.
+
+    A pipeline is KEPT or ADDED under every job that holds its collection as an entity. Elsewhere it
+    is REMOVED, or UNVERIFIED if it has no document. The new tables ``members`` and ``changes`` get
+    the refreshed membership and the corrections.
+    """
+    mentioned = checkpoint(mentions(job_catalog).where("entity IS NOT NULL").distinct())
+    documents = checkpoint(current_settings(fetches, "collection_name"))
+    claimed = documents.selectExpr("collection_name AS entity", "pipeline_name").dropna()
+    belonging = salted_join(mentioned.select("job", "entity").distinct(), claimed, ["entity"])
+    candidates = mentioned.dropna().withColumn("listed", F.lit(True)).join(belonging, _MEMBER, "full")
+    action = (
+        F.when(F.isnull("listed"), "ADDED")
+        .when(F.isnull("fetch_id"), "UNVERIFIED")
+        .when(F.col("collection_name") == F.col("entity"), "KEPT")
+        .otherwise("REMOVED")
+    )
+    judged = lookup_join(candidates, documents, ["pipeline_name"], "left")
+    rows = checkpoint(judged.select(*_MEMBER, action.alias("action"), "collection_name"))
+    write_table(rows.where("action <> 'REMOVED'"), f"{output_folder}/members")
+    write_table(rows.where("action IN ('ADDED', 'REMOVED')"), f"{output_folder}/changes")
+    return rows
+
+
 def export_by_job(job_catalog: DataFrame, fetches: DataFrame, output_folder: str) -> DataFrame:
     """Save each member's current document as ``<job>/<entity>/<pipeline>.json``.
 
     Returns all members. One counts as ``saved`` if this run wrote its file and could read it back.
     """
-    wanted = measure(members(job_catalog))
-    documents = with_current_bodies(wanted, fetches, ["pipeline_name"])
-    written = checkpoint(
-        save_documents(documents, output_folder, *_MEMBER).select(*_MEMBER, "fetch_id", "file")
-    )
-    read_back = read_saved_documents(fetches.sparkSession, output_folder, len(_MEMBER))
+    wanted, key = checkpoint(members(job_catalog)), ["pipeline_name"]
+    chosen = lookup_join(wanted, last_fetch_ids(usable_fetches(fetches), key), key)
+    files = save_documents(with_bodies(chosen, fetches), output_folder, *_MEMBER)
+    written = checkpoint(files.select(*_MEMBER, "fetch_id", "file"))
     saved = F.isnotnull("file")
-    return wanted.frame.join(written.join(read_back, "file"), _MEMBER, "left").select(
+    return wanted.join(read_back(written, output_folder), _MEMBER, "left").select(
         *_MEMBER,
         saved.alias("saved"),
         "fetch_id",

@@ -1,16 +1,20 @@
-"""Whether pipelines run as they are configured to."""
+"""Whether pipelines run as they are configured to, and what their runs cost."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwater.configs.documents import current_settings, fetched_settings
+from headwater.configs.documents import current_settings, fetched_settings, processor_total
 from headwater.configs.schedules import active_calendars, firings
 from headwater.functions.times import micros_between
-from headwater.lineage.runs import pipeline_accesses
+from headwater.lineage.reach import levels_from
+from headwater.lineage.report import DEFAULT_DEPTH
+from headwater.lineage.runs import pipeline_accesses, table_writers
+from headwater.operators.checkpoints import checkpoint
+from headwater.operators.graph import Graph
 from headwater.operators.sequences import as_of_join
-from headwater.operators.skew import lookup_join
+from headwater.operators.skew import lookup_join, salted_join
 
 _IS_OFF = "archived IS TRUE OR suspended IS TRUE"
 
@@ -93,3 +97,32 @@ def missed_firings(
     ).selectExpr("pipeline_name", "fires_at", "match.started_at AS next_run_at")
     too_late = micros_between("fires_at", "next_run_at") >= grace // timedelta.resolution
     return matched.where(F.isnull("next_run_at") | too_late)
+
+
+def chargeback(
+    edges: DataFrame,
+    start_tables: DataFrame,
+    runs: DataFrame,
+    fetches: DataFrame,
+    depth: int = DEFAULT_DEPTH,
+) -> DataFrame:
+    """Split each pipeline's runs times requested cores equally among the start tables it feeds.
+
+    A pipeline that feeds none is charged to a null ``start_table``, so no cost is lost.
+    """
+    run_counts = runs.groupBy("pipeline_name").agg(F.count_distinct("run_id").alias("runs"))
+    cost = (F.col("runs") * processor_total("numeric_cores")).alias("cost")
+    documents = current_settings(fetches, processors=["numeric_cores"])
+    costs = documents.join(run_counts, "pipeline_name").select("pipeline_name", cost)
+    scope = levels_from(Graph.of(edges), start_tables, depth).selectExpr(
+        "origin AS start_table", "node AS table_name"
+    )
+    fed = salted_join(scope, table_writers(runs), ["table_name"])
+    feeds = checkpoint(fed.select("pipeline_name", "start_table").distinct())
+    shares = costs.join(feeds.groupBy("pipeline_name").count(), "pipeline_name", "left")
+    charged = lookup_join(feeds, shares, ["pipeline_name"])
+    return (
+        charged.unionByName(shares.where("count IS NULL"), allowMissingColumns=True)
+        .groupBy("start_table")
+        .agg(F.count("*").alias("pipelines"), F.expr("sum(cost / coalesce(count, 1)) AS core_runs"))
+    )

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwater.functions.names import TEMPORARY_DATABASES, lower_cased
+from headwater.functions.names import TEMPORARY_DATABASES, database_of, lower_cased
 from headwater.functions.times import SECOND, micros_between
 from headwater.lineage.edges import EDGE, pair_with_inputs
 from headwater.lineage.reach import start_names
@@ -25,7 +25,7 @@ from headwater.operators.checkpoints import checkpoint
 from headwater.operators.graph import Graph
 from headwater.operators.latest import latest
 from headwater.operators.sequences import as_of_join, with_previous
-from headwater.operators.traversal import origins, shortest_levels
+from headwater.operators.traversal import longest_chains, origins, reachable, shortest_levels
 
 _RUN_ORDER = ("started_at", "run_id")
 
@@ -62,6 +62,30 @@ def stale_reads(runs: DataFrame, max_age: timedelta = timedelta(hours=24)) -> Da
     )
 
 
+def rerun_plan(runs: DataFrame, database: str, start: datetime, end: datetime) -> DataFrame:
+    """Find the runs that consumed what a database held from ``start`` until before ``end``.
+
+    A run is ``direct`` if it read the database then, and affected too if a supplier, as in
+    ``provenance``, is. Its ``wave`` comes after those of all its affected suppliers.
+    ``tables_still_wrong`` counts the tables that no later run has written.
+    """
+    # Suppliers start earlier than their readers, so nothing before the incident matters.
+    timed = _timed_runs(runs.where(F.col("started_at") >= start))
+    reads_it = F.exists("reads", lambda name: database_of(name) == database.lower())
+    marked = timed.withColumn("direct", reads_it & (F.col("started_at") < end))
+    supplies = Graph.of(_reads_with_last_write(timed).select("match.run_id", "run_id"))
+    affected = reachable(supplies, marked.where("direct").select("run_id"))
+    waves = longest_chains(Graph.of(supplies.edges.join(affected, "node", "semi").distinct()))
+    last_writes = latest(_writes(timed), ["table_name"], _RUN_ORDER).groupBy("run_id").count()
+    return (
+        marked.select("run_id", "pipeline_name", "started_at", "direct")
+        .join(affected.toDF("run_id"), "run_id", "semi")
+        .join(waves.toDF("run_id", "wave"), "run_id", "left")
+        .join(last_writes.toDF("run_id", "tables_still_wrong"), "run_id", "left")
+        .fillna(0, ["wave", "tables_still_wrong"])
+    )
+
+
 def input_changes(runs: DataFrame) -> DataFrame:
     """List the tables that a pipeline began or ceased to read from one run to the next.
 

@@ -100,6 +100,13 @@ def config_version_history(
     return history.read()
 
 
+def job_catalog_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Correct the hand-kept job lists by the collection that each configuration names."""
+    tables = Tables(spark, data_dir)
+    output = output or new_folder(spark, "job-catalog")
+    return jobs.refresh_catalog(tables["job_catalog"], tables["config_fetches"], output)
+
+
 def job_hierarchy_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the job catalog into one membership table that keeps empty branches."""
     return jobs.flat_hierarchy(Tables(spark, data_dir)["job_catalog"])

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headwater.configs import audits, export, jobs, listings
-from headwater.configs.responses import Responses
-from headwater.sources.tables import Tables
+from headwater.configs import audits, export, jobs, listings, requests
+from headwater.configs.responses import DEFAULT_ORGANISATION, Responses
+from headwater.operators.checkpoints import checkpoint
+from headwater.sources.tables import Tables, write_table
 from headwater.workspace import new_folder
 
 
@@ -24,8 +25,8 @@ def config_export_refresh(
     It works off a few crawls at a time, and each time resumes from what the folder says is done.
     """
     tables = Tables(spark, data_dir)
-    folder = export.RefreshedExport(spark, output or new_folder(spark, "config-export"))
-    while pending := folder.pending_crawls(tables["crawls"]):
+    folder = export.RefreshedExport(tables["crawls"], output or new_folder(spark, "config-export"))
+    while pending := folder.pending_crawls():
         folder.refresh(Responses.read(tables), pending[:crawls_per_run])
     return folder.read()
 
@@ -37,6 +38,19 @@ def job_config_export(spark: SparkSession, data_dir: str, output: str | None = N
     return jobs.export_by_job(tables["job_catalog"], tables["config_fetches"], output)
 
 
+def organisation_crawl_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    organisation: str = DEFAULT_ORGANISATION,
+) -> DataFrame:
+    """List the requests that crawling one organisation needs, and store those that are still open."""
+    landed = Responses.read(Tables(spark, data_dir))
+    needed = checkpoint(requests.crawl_requests(landed, organisation))
+    write_table(needed.where("status <> 'DONE'"), output or new_folder(spark, "open-requests"))
+    return needed
+
+
 def export_path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the export files that projects of the same name would overwrite for each other."""
     tables = Tables(spark, data_dir)

@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headwater.governance import controls, operations
+from headwater.governance import controls, evidence, operations
 from headwater.lineage.edges import export_edges
+from headwater.lineage.report import DEFAULT_DEPTH
 from headwater.plans.configs import WEEK_END, WEEK_START
 from headwater.sources.tables import Tables
+from headwater.workspace import new_folder
 
 
 def sox_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,23 @@ def sox_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.sox_gaps(edges, starts, tables["run_metadata"], tables["config_fetches"])
 
 
+def lineage_evidence_pack(
+    spark: SparkSession, data_dir: str, output: str | None = None, depth: int = DEFAULT_DEPTH
+) -> DataFrame:
+    """Back each edge of the lineage report with runs and configurations, and save the evidence."""
+    tables = Tables(spark, data_dir)
+    runs, starts, fetches = tables["run_metadata"], tables["start_tables"], tables["config_fetches"]
+    output = output or new_folder(spark, "evidence")
+    return evidence.evidence_pack(runs, starts, fetches, output, depth)
+
+
+def start_table_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge the cores that runs request to the start tables that they feed."""
+    tables = Tables(spark, data_dir)
+    edges, starts = export_edges(tables["edge_export"]), tables["start_tables"]
+    return operations.chargeback(edges, starts, tables["run_metadata"], tables["config_fetches"])
+
+
 def unhealthy_impact_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the start tables that each unhealthy pipeline puts at risk, and whom to contact."""
     tables = Tables(spark, data_dir)

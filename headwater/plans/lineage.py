@@ -12,6 +12,8 @@ from headwater.sources.tables import Tables, write_table
 from headwater.workspace import new_folder
 
 DEFAULT_CUTOFF = datetime(2025, 3, 10, tzinfo=UTC)
+INCIDENT_START = datetime(2025, 3, 14, tzinfo=UTC)
+INCIDENT_END = datetime(2025, 3, 15, tzinfo=UTC)
 
 
 def lineage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def lineage_report_appended(
     folder = ReportFolder(spark, output or new_folder(spark, "lineage-reports"))
     early_runs = runs.where(F.col("landed_at") < cutoff)
     report.run_lineage_job(early_runs, starts, folder.path, run_id="early")
-    folder.stage("full", report.Report.of(edges.scoped_edges(runs, starts), starts).files())
+    folder.stage("full", report.Report.of(edges.scoped_edges(runs, starts), starts).ordered_rows())
     report.run_lineage_job(runs, starts, folder.path, run_id="full")
     rows = folder.read()
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
@@ -137,6 +139,19 @@ def run_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.provenance(tables["run_metadata"], tables["start_tables"])
 
 
+def incident_rerun_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str = "core_raw",
+    start: datetime = INCIDENT_START,
+    end: datetime = INCIDENT_END,
+) -> DataFrame:
+    """Store, in waves, the runs to repeat after a database held wrong data for a period."""
+    plan = history.rerun_plan(Tables(spark, data_dir)["run_metadata"], database, start, end)
+    return write_table(plan, output or new_folder(spark, "rerun-plan"))
+
+
 def stale_input_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that read a table which had not been refreshed for more than a day."""
     return history.stale_reads(Tables(spark, data_dir)["run_metadata"])
