@@ -5,10 +5,10 @@ share their evidence. Its uses are counted by the distinct terms before them, so
 toxic text do not make all of its words suspect.
 """
 
-import math
 import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +39,11 @@ class Lexicon:
     log_odds: np.ndarray
 
     def scores(self, terms: pa.Array) -> np.ndarray:
-        """Return the log-odds of each term's longest listed feature, or 0 if it has none."""
+        """Return the greatest log-odds among each term's listed features, or 0 if it has none."""
         whole = pc.binary_join_element_wise(terms, _END, "")
         stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS]
-        scores = np.zeros(len(terms))
-        for features in (*stems, whole):
-            places = positions_in(features, self.features)
-            scores[places >= 0] = self.log_odds[places[places >= 0]]
-        return scores
+        places = [positions_in(features, self.features) for features in (*stems, whole)]
+        return np.append(self.log_odds, 0)[np.stack(places)].max(axis=0)
 
 
 class TermCounts:
@@ -57,7 +54,7 @@ class TermCounts:
         uses = labelled.select("text", cell).mapInArrow(
             _count_uses, "term string, cell bigint, uses bigint, contexts bigint"
         )
-        by_cell = _totals(lambda name, cell: F.when(F.col("cell") == cell, F.col(name)).otherwise(0))
+        by_cell = _totals(lambda name, cell: F.expr(f"if(cell = {cell}, {name}, 0)"))
         self._terms = stored(uses.groupBy("term").agg(*by_cell))
         self._sizes = _uses_by_fold(self._terms)
 
@@ -66,7 +63,7 @@ class TermCounts:
         stems = (F.when(F.length("term") >= n, F.left("term", F.lit(n))) for n in _STEM_LENGTHS)
         features = F.array_compact(F.array(*stems, F.concat("term", F.lit(_END))))
         # So many terms are tested that each must be unlikely even once among them all.
-        threshold = 2 * math.log(self._terms.count() + 1)
+        threshold = NormalDist().inv_cdf(1 / (self._terms.count() + 2)) ** 2
         listed = measure(
             self._terms.withColumn("feature", F.explode(features))
             .groupBy("feature")
@@ -80,7 +77,9 @@ class TermCounts:
             raise ValueError(f"{listed.rows} toxic terms are too many to share; use fewer labels")
         table = listed.frame.toArrow()
         parts = (table.filter(pc.field("left_out") == fold) for fold in range(FOLDS + 1))
-        return [Lexicon(own["feature"].combine_chunks(), own["log_odds"].to_numpy()) for own in parts]
+        return [
+            Lexicon(own["feature"].combine_chunks(), own["log_odds"].to_numpy()) for own in parts
+        ]
 
     def drift(self, lexicon: Lexicon) -> float:
         """Return the log-odds, which are negative, of all unlisted terms taken together."""
@@ -143,5 +142,5 @@ def _evidence() -> list[Column]:
     sides = [(F.col("toxic"), share), (F.col("clean"), 1 - share)]
     total = F.col("toxic") + F.col("clean")
     log_odds = operator.sub(*(F.log(uses / part + _PRIOR_USES) for uses, part in sides))
-    terms = (F.when(uses > 0, uses * F.log(uses / total / part)).otherwise(0) for uses, part in sides)
+    terms = (F.when(n > 0, n * F.log(n / total / part)).otherwise(0) for n, part in sides)
     return [log_odds.alias("log_odds"), (2 * sum(terms)).alias("g_test")]
