@@ -8,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SLICE_BYTES = 4 << 20
 _VALUES_PER_CHUNK = 1 << 15
+_FAN_IN = 256
 
 
 class _WithCode:
@@ -69,29 +70,33 @@ def summed(
 ) -> np.ndarray:
     """Return the sum of all arrays that ``terms`` yields for the partitions of ``rows``.
 
-    Each task adds up its own arrays. The sums are cut into chunks, and a shuffle adds those up, so
-    only one array is ever collected, however many tasks there are.
+    Each task adds up its own arrays. The sums are cut into chunks, and a tree of shuffles adds
+    those up. However many tasks there are, none gets many chunks, and only one array is collected.
     """
-    schema = "start bigint, chunk binary"
+    schema = "branch bigint, start bigint, chunk binary"
 
-    def chunk_row(start: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"start": [start], "chunk": [values.tobytes()]})
+    def chunk_row(branch: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+        row = {"branch": branch // _FAN_IN, "start": start, "chunk": values.tobytes()}
+        return pa.RecordBatch.from_pylist([row])
 
     def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sum(terms(batches), np.zeros(shape)).ravel()
         for start in range(0, own.size, _VALUES_PER_CHUNK):
             if (values := own[start : start + _VALUES_PER_CHUNK]).any():
-                yield chunk_row(start, values)
+                yield chunk_row(TaskContext.get().partitionId(), start, values)
 
     def add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            for start, chunk in zip(batch["start"].to_pylist(), batch["chunk"]):
-                sums[start] += np.frombuffer(chunk.as_py())
-        yield from (chunk_row(*item) for item in sums.items())
-
-    chunks = rows.mapInArrow(add_terms, schema).repartition("start").mapInArrow(add_chunks, schema)
+            for branch, start, chunk in zip(*batch.columns):
+                sums[branch.as_py(), start.as_py()] += np.frombuffer(chunk.as_py())
+        yield from (chunk_row(*key, values) for key, values in sums.items())
+
+    chunks, branches = rows.mapInArrow(add_terms, schema), rows.rdd.getNumPartitions()
+    while branches > 1:
+        chunks = chunks.repartition("branch", "start").mapInArrow(add_chunks, schema)
+        branches = -(-branches // _FAN_IN)
     total = np.zeros(shape).ravel()
-    for start, chunk in chunks.collect():
-        total[start : start + _VALUES_PER_CHUNK] = np.frombuffer(chunk)
+    for _, start, chunk in chunks.collect():
+        total[start : start + _VALUES_PER_CHUNK] += np.frombuffer(chunk)
     return total.reshape(shape)

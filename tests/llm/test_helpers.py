@@ -3,6 +3,7 @@
 import operator
 import re
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ def test_running_totals(spark):
     assert_rows(totals, [(list(accumulate(own)),) for own in arrays])
 
 
-def test_arrays_are_summed_over_all_tasks(spark):
+@patch.object(tasks, "_FAN_IN", 2)
+def test_arrays_are_summed_over_a_tree_of_tasks(spark):
     def terms(batches):
         return (np.full((300, 200), batch["id"].to_numpy().sum()) for batch in batches)
 
