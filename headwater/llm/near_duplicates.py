@@ -57,7 +57,7 @@ def jaccard_classes(
     windows = _first_windows(filled.join(key_side(repeats), "row", "anti"))
     for _ in range(_MERGING_STEPS):
         windows = _merged_regions(stored(windows))
-    members = _members(documents, stored(windows.join(nodes, "node")), similarity)
+    members = _members(documents, windows.join(nodes, "node"), similarity)
     classes = _classes(nodes, stored(join_regions(members, similarity, capacity)))
 
     first = F.coalesce("first", rank)
@@ -185,13 +185,13 @@ def _members(documents: DataFrame, windows: DataFrame, similarity: Similarity) -
         sets = similarity.sets_of(batch)
         return ragged.pack(sets.flat, sets.bounds)
 
+    key = F.struct("first.doc_id", "first.text_hash").alias("key")
+    wanted = key_side(windows.select(key, "node", "copies", "regions"))
+    keyed = documents.select(F.struct("doc_id", text_hash()).alias("key"), "text")
+    texts = keyed.join(wanted, "key").dropDuplicates(["node"])
     shingles = sliced_udf(whole_sets, "binary")(text_of()).alias("shingles")
-    key = F.struct("doc_id", text_hash()).alias("key")
-    sets = matching(documents, windows.select("first.*")).select(key, shingles)
-    keyed = windows.withColumn("key", F.struct("first.doc_id", "first.text_hash"))
-    joined = sets.dropDuplicates(["key"]).join(keyed, "key")
     return (
-        stored(joined.select("node", "copies", "regions", "shingles"))
+        stored(texts.select("node", "copies", "regions", shingles))
         .selectExpr("*", "posexplode(regions) AS (place, region)")
         .selectExpr("region", "node", "copies", "slice(regions, 1, place) AS marks", "shingles")
     )
