@@ -12,7 +12,7 @@ from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _VALUES_PER_CHUNK = 1 << 15
 _FAN_IN = 256
 
