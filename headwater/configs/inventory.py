@@ -47,7 +47,8 @@ def flat_inventory(fetches: DataFrame) -> DataFrame:
 
 def processors(fetches: DataFrame, *settings: str) -> DataFrame:
     """Return one row per processor with its ``element_index`` and the given settings, or all."""
-    current = current_settings(fetches, processors=settings or list(PROCESSOR_SETTINGS))
+    usual = [name for name in PROCESSOR_SETTINGS if name != "numeric_cores"]
+    current = current_settings(fetches, processors=settings or usual)
     unnested = current.select("*", F.posexplode("processors").alias("element_index", "processor"))
     return unnested.select("pipeline_name", "element_index", "processor.*")
 

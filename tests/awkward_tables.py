@@ -76,7 +76,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     """Return the rows of all input tables, shuffled and with some of them repeated."""
     random = Random(seed)
     tables = {
-        "run_metadata": _runs(random),
+        "run_metadata": _runs(random) + _incident_runs(),
         "edge_export": _edge_export(random),
         "start_tables": [(name,) for name in [*TABLES[:8], *TABLES[10:-3], "retired", "mart.t9 "]],
         "project_listings": _project_listings(random),
@@ -128,6 +128,11 @@ def _runs(random: Random) -> list[Row]:
     return [*rows, run(300, ["scratch.unread"], [HUB], pipeline_name="undocumented")]
 
 
+def _incident_runs() -> list[Row]:
+    minutes = [11 * DAY - 1, 11 * DAY, 12 * DAY - 90, 12 * DAY]
+    return [run(minute, TABLES[1:9], ["Core_Raw.feed"]) for minute in minutes]
+
+
 def _edge_export(random: Random) -> list[tuple]:
     rows = [(TABLES[place], TABLES[place + 1]) for place in range(len(TABLES) - 1)]
     rows += [(TABLES[place], name) for place in range(20) for name in _upstreams(random, place)]
