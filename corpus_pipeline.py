@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return rows with the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headwater import workspace
@@ -13,8 +15,12 @@ from headwater.llm.mixing import plan_mix
 from headwater.llm.near_duplicates import drop_near_duplicates
 from headwater.llm.queries import SOURCE_WEIGHTS, export_tokens
 from headwater.llm.toxicity import ToxicityModel
+from headwater.session import build_session
 from headwater.sources.tables import write_table
 
+# Session setting: a new folder for the token files. By default they go to the shared folder.
+OUTPUT_SETTING = "spark.headwater.tokenFolder"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the table ``labels`` finds toxic."""
@@ -37,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and return where each document lies in them."""
-    return export_tokens(docs)
+    """Write the token files, and return where each document lies in them."""
+    return export_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
 STAGES = [
@@ -56,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(options.master, {OUTPUT_SETTING: options.output}), options.data)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
