@@ -30,6 +30,7 @@ SHINGLES_PER_TASK = 1 << 21
 _MEMBER = ["region", "node", "copies", "marks", "shingles"]
 # Every member weighs at least this many shingles, which bounds a task's matrices as well.
 _LEAST_WEIGHT = 1 << 10
+_LEAST_CAPACITY = 128 * _LEAST_WEIGHT
 _PIVOTS = 8
 _LEAF_MEMBERS = 32
 # A split is made only if it leaves at most this share of the pairs to compare.
@@ -44,14 +45,17 @@ def join_regions(
 
     ``members`` has ``region``, ``node``, ``copies``, ``marks`` and sorted, packed ``shingles``; it is
     read several times. A node is connected with each of its roots, and its ``links`` add up to the
-    copies of all its partners. A task holds about ``capacity`` shingles at most.
+    copies of all its partners. A region is split if it has more than ``capacity`` shingles, or more
+    than an even share of all.
     """
 
     def join(region: pa.Table) -> pa.Table:
         return _join_in_task(region, similarity)
 
-    pieces = (piece.select(_MEMBER) for piece in _task_sized(members, similarity, capacity))
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = int(members.agg(F.sum(_weight())).first()[0] or 0) // tasks
+    capacity = min(capacity, max(even_share, _LEAST_CAPACITY))
+    pieces = (piece.select(_MEMBER) for piece in _task_sized(members, similarity, capacity))
     regions = union_all(pieces).repartition(tasks, "region").groupBy("region")
     return regions.applyInArrow(join, "node bigint, root bigint, links bigint")
 
