@@ -18,7 +18,7 @@ from headwater.llm import ragged
 from headwater.llm.alignment import Pattern
 from headwater.llm.corpus import matching, stored, text_hash, text_of
 from headwater.llm.latent_space import PASSAGE_TERMS, LatentSpace, passages_of
-from headwater.llm.tasks import share, sliced_udf, small_batches
+from headwater.llm.tasks import map_slices, share, sliced_udf
 from headwater.llm.words import positions_in, split_terms
 from headwater.operators.checkpoints import measure
 from headwater.operators.rows import union_all
@@ -219,7 +219,7 @@ def _search_block(texts: DataFrame, block: _Block, criteria: Criteria, schema: s
     searcher = share(texts.sparkSession, _Searcher(block, encoded.select("terms"), criteria))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "terms"):
+        for batch in batches:
             yield from searcher.value.matches(batch)
 
-    return encoded.mapInArrow(search, schema)
+    return map_slices(encoded, "terms", search, schema)

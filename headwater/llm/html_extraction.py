@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from headwater.llm.corpus import key_side, stored, text_of
 from headwater.llm.html_pages import Page
 from headwater.llm.html_templates import TEMPLATE_SCHEMA, TOKEN_SCHEMA, Template, Token, page_tokens
-from headwater.llm.tasks import small_batches
+from headwater.llm.tasks import map_slices
 from headwater.operators.skew import lookup_join
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
@@ -27,7 +27,7 @@ def host_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "html"):
+        for batch in batches:
             tokens = (page_tokens(Page(html)) for html in batch["html"].to_pylist())
             if rows := [(owner, *row) for owner, own in enumerate(tokens) for row in own]:
                 owners, *columns = map(pa.array, zip(*rows))
@@ -44,7 +44,7 @@ def host_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02
     page = F.xxhash64("page_id", "url", "html").alias("page")
     hosted = pages.select(_host(), page, text_of("html").alias("html")).where("host <> ''")
     tokens = stored(
-        hosted.mapInArrow(tokenize, schema)
+        map_slices(hosted, "html", tokenize, schema)
         .groupBy("host", "token", "parent", "tag")
         .agg(
             F.sum(F.hash("page", "uses")).alias("vector"),

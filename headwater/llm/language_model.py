@@ -21,7 +21,7 @@ from headwater.llm import ragged
 from headwater.llm.corpus import draw, greatest_rows, stored, text_of
 from headwater.llm.learning import Adam
 from headwater.llm.recurrent_network import SYMBOLS, RecurrentNetwork
-from headwater.llm.tasks import share, sliced_udf, slices, small_batches, struct_array, summed
+from headwater.llm.tasks import map_slices, share, sliced_udf, slices, struct_array, summed
 from headwater.llm.words import Words, positions_in, split_words
 
 # No word is empty, so the end token can be counted as the empty word.
@@ -132,7 +132,7 @@ class LanguageModel:
         are averaged. So the network, unlike the counts, depends a little on how the input is split.
         """
         texts = documents.select(text_of().alias("text"))
-        partial = texts.mapInArrow(_count_tokens, "word string, uses bigint")
+        partial = map_slices(texts, "text", _count_tokens, "word string, uses bigint")
         counts = stored(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
         tokens, distinct = counts.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
         common = greatest_rows(counts, "uses", "word", broadcast_words)
@@ -182,7 +182,7 @@ class LanguageModel:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in batches:
         words = split_words(batch["text"])
         tokens = pa.concat_arrays([words.vocabulary, pa.array([_END])])
         uses = np.append(np.bincount(words.codes), len(batch))
@@ -198,7 +198,7 @@ def _trained(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         own = replace(network, weights=start.holding(start.flat.copy()))
         optimizer, tokens = Adam(own.weights), 0
-        for batch in small_batches(batches, "text"):
+        for batch in batches:
             stream, _ = alphabet.stream(split_words(batch["text"]))
             own.learn(stream, optimizer, rate)
             tokens += len(stream)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from headwater.llm import ragged
-from headwater.llm.tasks import share, slices, summed
+from headwater.llm.tasks import share, summed
 
 PASSAGE_TERMS = 16
 _OVERSAMPLING = 8
@@ -51,8 +51,8 @@ class LatentSpace:
         dtype, size = queries.dtype, terms + 1
 
         def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for packed in (batch[0][part] for batch in batches for part in slices(batch[0])):
-                yield from _in_pieces(passages_of(*ragged.unpack(packed, dtype))[0])
+            for batch in batches:
+                yield from _in_pieces(passages_of(*ragged.unpack(batch[0], dtype))[0])
 
         counts = summed(corpus, lambda own: (_holders(rows, size) for rows in passages(own)), size)
         in_corpus = max(counts[0], 1)

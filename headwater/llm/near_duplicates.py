@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from headwater.llm import ragged
 from headwater.llm.corpus import greatest_rows, key_side, matching, stored, text_hash, text_of
 from headwater.llm.shingles import Similarity
-from headwater.llm.tasks import share, sliced_udf, small_batches, struct_array
+from headwater.llm.tasks import map_slices, share, sliced_udf, struct_array
 from headwater.llm.voronoi_join import SHINGLES_PER_TASK, join_regions
 from headwater.operators.components import connected_components
 from headwater.operators.skew import lookup_join
@@ -90,12 +90,12 @@ class _Commonness:
     @classmethod
     def count(cls, texts: DataFrame, similarity: Similarity) -> Self:
         def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, "text"):
+            for batch in batches:
                 found, holders = np.unique(similarity.sets_of(batch[0]).flat, return_counts=True)
                 often = holders >= _HOLDERS_TO_REPORT
                 yield pa.record_batch([found[often], holders[often]], ["shingle", "holders"])
 
-        reported = texts.select("text").mapInArrow(repeated, "shingle bigint, holders bigint")
+        reported = map_slices(texts.select("text"), "text", repeated, "shingle long, holders long")
         totals = reported.groupBy("shingle").agg(F.sum("holders").alias("holders"))
         top = greatest_rows(stored(totals), "holders", "shingle", _COMMON_SHINGLES)
         top = top.sort_by("shingle")

@@ -11,8 +11,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _SLICE_BYTES = 2 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 14 << 20
 _VALUES_PER_CHUNK = 1 << 15
 _FAN_IN = 256
 
@@ -44,13 +48,19 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise(cut_points(sizes, _SLICE_BYTES)))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column``, which holds no null, has a few megabytes in each."""
-    return (batch[part] for batch in batches for part in slices(batch[column]))
+def map_slices(rows: DataFrame, column: str, function: Task, schema: str | StructType) -> DataFrame:
+    """Like ``mapInArrow``, with a few megabytes of ``column``, which holds no null, in each batch."""
+    _bound_transfers(rows.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch[part] for batch in batches for part in slices(batch[column]))
+
+    return rows.mapInArrow(apply, schema)
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
-    """Make a column function of type ``kind`` that gets non-null values a few megabytes at a time."""
+    """Make a column function of type ``kind`` that gets non-null values in small slices."""
+    _bound_transfers(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(values[part]) for part in slices(values)])
@@ -68,7 +78,7 @@ def summed(
     terms: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
     shape: int | tuple[int, ...],
 ) -> np.ndarray:
-    """Return the sum of all arrays that ``terms`` yields for the partitions of ``rows``.
+    """Return the sum of all arrays that ``terms`` yields for the slices of a one-column frame.
 
     Each task adds up its own arrays. The sums are cut into chunks, and a tree of shuffles adds
     those up. However many tasks there are, none gets many chunks, and only one array is collected.
@@ -92,7 +102,8 @@ def summed(
                 sums[branch.as_py(), start.as_py()] += np.frombuffer(chunk.as_py())
         yield from (chunk_row(*key, values) for key, values in sums.items())
 
-    chunks, branches = rows.mapInArrow(add_terms, schema), rows.rdd.getNumPartitions()
+    chunks = map_slices(rows, *rows.columns, add_terms, schema)
+    branches = rows.rdd.getNumPartitions()
     while branches > 1:
         chunks = chunks.repartition("branch", "start").mapInArrow(add_chunks, schema)
         branches = -(-branches // _FAN_IN)
@@ -100,3 +111,9 @@ def summed(
     for _, start, chunk in chunks.collect():
         total[start : start + _VALUES_PER_CHUNK] += np.frombuffer(chunk)
     return total.reshape(shape)
+
+
+def _bound_transfers(spark: SparkSession) -> None:
+    """Limit the bytes per Arrow batch unless the session does; each is buffered several times."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from headwater.llm import ragged
 from headwater.llm.corpus import text_hash, text_of
-from headwater.llm.tasks import cut_points, share, small_batches
+from headwater.llm.tasks import cut_points, map_slices, share
 from headwater.llm.token_encoder import TokenEncoder
 from headwater.llm.token_shards import Shard, ShardWriter
 from headwater.sources import filesystem
@@ -49,16 +49,16 @@ class TokenFiles:
         encoder, uri = share(self.spark, TokenEncoder(definition, end_id)), self._shard_uri
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _write_shards(small_batches(batches, "text"), encoder.value, uri, shard_tokens)
+            return _write_shards(batches, encoder.value, uri, shard_tokens)
 
         order = ["doc_id", "text_hash"]
-        (
+        ordered = (
             documents.select(F.col("doc_id").cast("bigint"), text_hash(), text_of().alias("text"))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .mapInArrow(write_shards, _MANIFEST)
-            .write.parquet(f"{self.folder}/manifest")
         )
+        written = map_slices(ordered, "text", write_shards, _MANIFEST)
+        written.write.parquet(f"{self.folder}/manifest")
 
     def shards(self) -> DataFrame:
         """Return each ``shard`` with its ``documents``, its ``tokens`` and the ``start`` of those."""

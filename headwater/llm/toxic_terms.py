@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwater.llm.corpus import stored
-from headwater.llm.tasks import sliced_udf, small_batches
+from headwater.llm.tasks import map_slices, sliced_udf
 from headwater.llm.words import hashes, positions_in, split_terms
 from headwater.operators.checkpoints import measure
 
@@ -51,9 +51,8 @@ class TermCounts:
 
     def __init__(self, labelled: DataFrame) -> None:
         cell = (F.col("fold") * 2 + F.col("toxic")).cast("bigint").alias("cell")
-        uses = labelled.select("text", cell).mapInArrow(
-            _count_uses, "term string, cell bigint, uses bigint, contexts bigint"
-        )
+        schema = "term string, cell bigint, uses bigint, contexts bigint"
+        uses = map_slices(labelled.select("text", cell), "text", _count_uses, schema)
         by_cell = _totals(lambda name, cell: F.expr(f"if(cell = {cell}, {name}, 0)"))
         self._terms = stored(uses.groupBy("term").agg(*by_cell))
         self._sizes = _uses_by_fold(self._terms)
@@ -101,7 +100,7 @@ class TermCounts:
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count terms by cell; ``contexts`` has a bit set for the hash of each term that came before."""
-    for batch in small_batches(batches, "text"):
+    for batch in batches:
         words = split_terms(batch["text"])
         bits = np.left_shift(1, (hashes(words.vocabulary) % _CONTEXT_BITS).astype(np.int64))
         before = np.concatenate([[1], bits[words.codes]])

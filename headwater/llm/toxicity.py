@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from headwater.llm import ragged
 from headwater.llm.corpus import DRAW_BITS, draw, key_side, text_of
 from headwater.llm.segments import ExtremeValues, maximal_segments
-from headwater.llm.tasks import share, sliced_udf, small_batches, struct_array
+from headwater.llm.tasks import map_slices, share, sliced_udf, struct_array
 from headwater.llm.toxic_terms import FOLDS, LEAST_LOG_ODDS, Lexicon, TermCounts
 from headwater.llm.words import split_terms, term_spans
 
@@ -132,7 +132,7 @@ def _trials(labelled: DataFrame, lexicons: list[Lexicon], drift: float) -> pa.Ta
     shared = share(labelled.sparkSession, lexicons)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in batches:
             for fold, lexicon in enumerate(shared.value):
                 own = batch.filter(batch["fold"].to_numpy() == fold)
                 found = _scan(own["text"], lexicon, drift)
@@ -143,7 +143,7 @@ def _trials(labelled: DataFrame, lexicons: list[Lexicon], drift: float) -> pa.Ta
 
     schema = "key bigint, trial struct<toxic: int, terms: bigint, scores: array<double>>"
     rows = labelled.select(F.xxhash64("doc_id").alias("key"), "text", "fold", "toxic")
-    trials = rows.mapInArrow(scan, schema).groupBy("key").agg(F.max("trial").alias("trial"))
+    trials = map_slices(rows, "text", scan, schema).groupBy("key").agg(F.expr("max(trial) trial"))
     return trials.select("key", "trial.*").toArrow().sort_by("key")
 
 
