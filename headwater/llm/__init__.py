@@ -1,5 +1,6 @@
 """Preparing text corpora for the training of language models.
 
 Each operator is a function of DataFrames; ``queries`` wires them to a folder of tables. They read
-only the columns that they name, so further columns never get in their way, whatever they are called.
+only the columns that they name, so further columns never get in their way, whatever they are
+called.
 """

@@ -32,7 +32,7 @@ def text_hash() -> Column:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Tell whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; null never does."""
+    """Tell if the CRC-32 of ``doc_id`` as text, if not null, leaves the remainder ``fold``."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold)
 
@@ -55,8 +55,8 @@ def stored(rows: DataFrame) -> DataFrame:
 def greatest_rows(table: DataFrame, count: str, tie: str, limit: int) -> pa.Table:
     """Collect the ``limit`` rows of a stored table with the greatest ``count``, then least ``tie``.
 
-    A plain top-k would send ``limit`` rows of every partition to one task. A histogram of the counts
-    first tells from where on rows can be among the greatest.
+    A plain top-k would send ``limit`` rows of every partition to one task. A histogram of the
+    counts first tells from where on rows can be among the greatest.
     """
     level = F.floor(F.log2(count) * 4)
     lowest, rows = 0, 0
@@ -75,7 +75,7 @@ def key_side(keys: DataFrame) -> DataFrame:
 
 
 def matching(documents: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
-    """Keep the documents whose ``doc_id`` and ``text_hash`` are in ``keys``; ``anti`` drops them."""
+    """Keep the rows whose ``doc_id`` and ``text_hash`` are in ``keys``; ``anti`` drops them."""
     name = spare_name()
     listed = key_side(keys.select(F.struct("doc_id", "text_hash").alias(name)).distinct())
     return documents.join(listed, F.struct("doc_id", text_hash()) == F.col(name), how)

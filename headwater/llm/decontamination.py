@@ -86,7 +86,7 @@ def find_contamination(
 def contamination_report(
     documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
-    """Tell for every row whether it is ``contaminated``, by how many items, and the best overlap."""
+    """Tell for every row if it is ``contaminated``, by how many items, and the best overlap."""
     matches = find_contamination(documents, benchmark, criteria)
     totals = matches.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
         F.count("*").alias("n_items"), F.max("overlap").alias("overlap")
@@ -158,7 +158,8 @@ class _Searcher:
         for (window, item), cosine in self._candidates(passages, owners).items():
             row = owners[window]
             text = terms[bounds[row] : bounds[row + 1]]
-            if evidence := self._confirm(text, (window - passage_bounds[row]) * PASSAGE_TERMS, item):
+            start = (window - passage_bounds[row]) * PASSAGE_TERMS
+            if evidence := self._confirm(text, start, item):
                 found.append((row, item, cosine, *evidence))
         if found:
             rows, items, *measures = map(list, zip(*found))
@@ -204,7 +205,9 @@ class _Searcher:
         has_answer = answer.common_run(stretch) == answer.length
         needed = criteria.min_overlap_with_answer if has_answer else criteria.min_overlap
         is_match = shared >= needed * item.length or item.common_run(stretch) >= criteria.min_run
-        return (shared / item.length, has_answer) if is_match and shared >= criteria.min_terms else None
+        if not is_match or shared < criteria.min_terms:
+            return None
+        return shared / item.length, has_answer
 
     @cached_property
     def _patterns(self) -> list[tuple[Pattern, Pattern]]:

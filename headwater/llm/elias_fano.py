@@ -1,8 +1,9 @@
 """Elias-Fano coding of a sorted sequence, with access by position.
 
 ``n`` values below ``u`` take about ``2 + log2(u / n)`` bits each. The low bits of every value are
-stored as they are. The high part of value ``i`` sets bit ``high + i`` of a bit vector, so reading it
-means selecting the ``i``-th one of that vector, and a sample of those positions makes that quick.
+stored as they are. The high part of value ``i`` sets bit ``high + i`` of a bit vector, so reading
+it means selecting the ``i``-th one of that vector, and a sample of those positions makes that
+quick.
 """
 
 import struct

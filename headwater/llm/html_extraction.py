@@ -21,9 +21,9 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)
 def host_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
     """Return the ``template`` of each ``host`` that has one.
 
-    A token takes part if it is on ``min_pages`` pages and on ``min_share`` of its host's. Occurrence
-    vectors are summed as hashes, token by token, so the pages of a host never have to meet. The
-    tokens that do meet are at most ``1 / min_share`` times those of an average page.
+    A token takes part if it is on ``min_pages`` pages and on ``min_share`` of its host's.
+    Occurrence vectors are summed as hashes, token by token, so the pages of a host never have to
+    meet. The tokens that do meet are at most ``1 / min_share`` times those of an average page.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

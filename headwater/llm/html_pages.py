@@ -21,10 +21,10 @@ _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role by which sites name what surrounds an article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sidebar social
+    sponsor sponsored subscribe toolbar widget""".split()
 )
 # The open elements that a start tag ends, besides a paragraph or a heading.
 _ENDED_BY = {

@@ -63,9 +63,9 @@ def page_tokens(page: Page) -> list[list]:
 class Template:
     """What a host's pages have in common; a host of too few pages has the empty template.
 
-    ``classes`` lists the tokens of each valid class in order; the ``doubtful`` lines among them stay
-    if they lie in the article. ``records`` are elements that repeat with several fields, as comments
-    and teasers do. ``weights`` is the varying text per page in ``slots``.
+    ``classes`` lists the tokens of each valid class in order; the ``doubtful`` lines among them
+    stay if they lie in the article. ``records`` are elements that repeat with several fields, as
+    comments and teasers do. ``weights`` is the varying text per page in ``slots``.
     """
 
     classes: Sequence[Sequence[int]] = ()

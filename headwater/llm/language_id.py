@@ -52,8 +52,9 @@ class LanguageIdentifier:
         """Return ``doc_id``, ``lang_pred`` and ``score``, once for every row, repeated or not.
 
         Every window of the text is classified. The score is the language's mean probability over
-        all bytes, and a tie goes to the first of ``languages``. A text that is null or has no letter
-        gets ``und`` and 0, as does every text if nothing was learned. A null id is passed on.
+        all bytes, and a tie goes to the first of ``languages``. A text that is null or has no
+        letter gets ``und`` and 0, as does every text if nothing was learned. A null id is passed
+        on.
         """
         names, network = pa.array([*self.languages, UNDETERMINED]), self.network
 

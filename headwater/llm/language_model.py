@@ -1,9 +1,9 @@
 """Scoring whole documents with a recurrent word model, and with a unigram model to compare.
 
 Tokens are the words of ``split_words`` and one end token. The network predicts symbols: a common
-word has its own, and every other word shares one with the words of its shape. Within a shared symbol
-words go by their add-one counts, with room for one unknown word. Those counts cover the whole
-training text, so they stay in a table that is joined; only the commonest are broadcast.
+word has its own, and every other word shares one with the words of its shape. Within a shared
+symbol words go by their add-one counts, with room for one unknown word. Those counts cover the
+whole training text, so they stay in a table that is joined; only the commonest are broadcast.
 """
 
 from collections.abc import Iterator
@@ -141,7 +141,8 @@ class LanguageModel:
         masses = np.pad(alphabet.masses, (0, SYMBOLS - len(alphabet.masses)), constant_values=1e-9)
         network = RecurrentNetwork.untrained(masses, end=0, seed=seed)
         lot = draw(seed, "text") % sum(_STEP_SHARES)
-        for (low, high), rate in zip(pairwise(ragged.bounds_of(_STEP_SHARES).tolist()), _STEP_RATES):
+        shares = pairwise(ragged.bounds_of(_STEP_SHARES).tolist())
+        for (low, high), rate in zip(shares, _STEP_RATES):
             network = _trained(network, alphabet, texts.where(lot.between(low, high - 1)), rate)
         words, uses = common["word"].combine_chunks(), common["uses"].to_numpy()
         return cls(counts, tokens, distinct, _Reader(alphabet, network, words, uses))
@@ -149,9 +150,10 @@ class LanguageModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Return, for every row, the log10 probability of its whole text under both models.
 
-        The columns are ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score``
-        (add-one unigrams) and ``score`` (the network). A null or empty text is the end token alone.
-        Repeated rows each get their result, a null id is passed on, and no rows give no rows.
+        The columns are ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training),
+        ``base_score`` (add-one unigrams) and ``score`` (the network). A null or empty text is the
+        end token alone. Repeated rows each get their result, a null id is passed on, and no rows
+        give no rows.
         """
         reader = share(documents.sparkSession, self.reader)
 

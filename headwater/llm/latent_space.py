@@ -1,7 +1,7 @@
 """A latent semantic space of TF-IDF passages, found by a randomised SVD over a whole corpus.
 
-Texts are arrays of term numbers, in which 0 stands for padding and for terms outside the vocabulary.
-A passage is a row of such numbers, so the sparse matrix of all passages is never built.
+Texts are arrays of term numbers, in which 0 stands for padding and for terms outside the
+vocabulary. A passage is a row of such numbers, so the sparse matrix of all passages is never built.
 """
 
 from collections.abc import Iterator
@@ -44,9 +44,9 @@ class LatentSpace:
     ) -> Self:
         """Decompose the passages of ``corpus``, one column of packed terms, and the ``queries``.
 
-        Both get the same total weight, or the few queries would leave no trace. Each pass multiplies
-        the Gram matrix by a thin one, in the tasks, starting from a random one. The last product
-        gives the Nyström approximation (Halko, Martinsson and Tropp, 2011).
+        Both get the same total weight, or the few queries would leave no trace. Each pass
+        multiplies the Gram matrix by a thin one, in the tasks, starting from a random one. The last
+        product gives the Nyström approximation (Halko, Martinsson and Tropp, 2011).
         """
         dtype, size = queries.dtype, terms + 1
 
@@ -65,7 +65,9 @@ class LatentSpace:
             weighted = (idf * probe).astype(np.float32)
             shared = share(corpus.sparkSession, weighted)
             of_corpus = summed(
-                corpus, lambda own: (_gram(rows, shared.value) for rows in passages(own)), probe.shape
+                corpus,
+                lambda own: (_gram(rows, shared.value) for rows in passages(own)),
+                probe.shape,
             )
             of_queries = sum(_gram(rows, weighted) for rows in _in_pieces(queries))
             return idf * (of_corpus / in_corpus + of_queries / len(queries))

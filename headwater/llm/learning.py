@@ -8,7 +8,7 @@ import numpy as np
 
 
 class Weights:
-    """Named arrays that are views of one ``flat`` vector, so they are updated and averaged as one."""
+    """Named views of one ``flat`` vector, so that they are updated and averaged as one."""
 
     def __init__(self, shapes: Mapping[str, tuple[int, ...]], flat: np.ndarray | None = None):
         self._shapes, self._parts, size = dict(shapes), {}, 0

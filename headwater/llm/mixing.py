@@ -31,7 +31,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
-    """Deal out ``cycle`` again and again to the sources in code point order, the null source last."""
+    """Deal out ``cycle`` again and again to the sources in code point order, null last."""
 
     def weigh(source: Column) -> Column:
         rank = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
@@ -98,7 +98,7 @@ def plan_mix(
 
 
 def _origin() -> Column:
-    """Return the source in a struct, which joins like any other value even if the source is null."""
+    """Return the source in a struct, so that a null source joins like any other."""
     return F.struct(F.col("source").cast("string").alias("source"))
 
 
@@ -113,8 +113,8 @@ def _copies(quota: Column, drawn: Column) -> Column:
 def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Give each source its ``target``, as whole ``epochs`` and ``remaining`` words.
 
-    Sources fill up in the order of capacity per weight. Supposing that all before a source are
-    full gives a number of words per weight for the others, and the greatest of these is the true one.
+    Sources fill up in the order of capacity per weight. Supposing that all before a source are full
+    gives a number of words per weight for the others, and the greatest of these is the true one.
     The windows hold one row per source.
     """
     weight = F.greatest("weight", F.lit(0.0))

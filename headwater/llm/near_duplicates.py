@@ -1,11 +1,12 @@
 """An exact Jaccard self-join of documents, and the removal of near duplicates.
 
 Equal sets are joined only once. The others are dealt into regions, which ``voronoi_join`` splits
-further by pivot documents. A document would be no use as a pivot for the first split, because almost
-all others are at distance 1 from it. So the first pivots are single shingles, ordered from rare to
-common, and a set lies in the region of the first that it holds. To reach the region of its ``r``-th
-shingle it must lose the ``r - 1`` before, so only a prefix of its shingles is within the radius. Two
-linked sets are both within the radius of their intersection, and so meet in the region of that.
+further by pivot documents. A document would be no use as a pivot for the first split, because
+almost all others are at distance 1 from it. So the first pivots are single shingles, ordered from
+rare to common, and a set lies in the region of the first that it holds. To reach the region of its
+``r``-th shingle it must lose the ``r - 1`` before, so only a prefix of its shingles is within the
+radius. Two linked sets are both within the radius of their intersection, and so meet in the region
+of that.
 """
 
 from collections.abc import Iterator
@@ -42,8 +43,8 @@ def jaccard_classes(
     links lead to), ``n_links`` and ``is_first``, which marks the document with that id.
 
     A text that is null or has no words is linked with nothing. Repeated rows are linked with each
-    other. Null ids rank last, and a tie between ids goes by the hash of the text. Texts of any length
-    are compared whole, and no rows give no rows.
+    other. Null ids rank last, and a tie between ids goes by the hash of the text. Texts of any
+    length are compared whole, and no rows give no rows.
     """
     profiles = stored(_profiles(documents, similarity))
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
@@ -114,8 +115,8 @@ class _Commonness:
 def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Reduce each row to the digest and size of its set, and to the ``pivots`` that it is near.
 
-    The prefix is a little longer than it need be, so that a set shares not one but at least ``owed``
-    pivots with any partner. Chance meetings in a stock phrase then lead nowhere.
+    The prefix is a little longer than it need be, so that a set shares not one but at least
+    ``owed`` pivots with any partner. Chance meetings in a stock phrase then lead nowhere.
     """
     texts = documents.select("doc_id", text_hash(), text_of().alias("text"))
     commonness = share(documents.sparkSession, _Commonness.count(texts, similarity))
@@ -148,7 +149,8 @@ def _first_windows(profiles: DataFrame) -> DataFrame:
     """Return the sorted ``regions`` of each ``node`` that may have a partner.
 
     Regions are named after their least node, which merges the many that hold the same few sets.
-    Since partners share ``owed`` pivots, a node can skip all but one of that many, the most crowded.
+    Since partners share ``owed`` pivots, a node can skip all but one of that many, the most
+    crowded.
     """
     near = profiles.selectExpr("row AS node", "explode(pivots) AS pivot")
     crowds = near.groupBy("pivot").agg(F.count("*").alias("crowd"), F.min("node").alias("region"))

@@ -80,7 +80,7 @@ class Recognizer:
     needs: str = "0-9"
 
 
-# Look-behinds and possessive repeats keep the search linear and off the stack; they change no match.
+# Look-behinds and possessive repeats keep the search linear and flat; they change no match.
 _DIGIT_RUN = r"[0-9](?:[\x20-]?[0-9])++"
 _CARD_WORDS = ("amex", "card", "credit", "debit", "mastercard", "visa")
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telephone")
@@ -156,7 +156,7 @@ def find_personal_data(
     recognizers: Sequence[Recognizer] = RECOGNIZERS,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """Return ``doc_id`` and the ``spans`` of ``personal_spans``, once for every row, repeated or not.
+    """Return ``doc_id`` and the ``spans`` of ``personal_spans`` for every row, repeated or not.
 
     Texts of any length are searched whole. A null id is passed on, and no rows give no rows.
     """

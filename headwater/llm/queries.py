@@ -25,7 +25,7 @@ END_OF_DOCUMENT = 0
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    """Group the documents that are connected by sharing 85% of their four-word shingles."""
     classes = jaccard_classes(read_table(spark, folder, "documents"), Similarity(4, 85))
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 

@@ -103,7 +103,7 @@ class RecurrentNetwork:
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[Weights, np.ndarray]:
-        """Return the gradient of one window's mean cross-entropy, and the state behind the window."""
+        """Return the gradient of one window's mean cross-entropy, and the state after it."""
         weights, gradient, traces = self.weights, self.weights.zeros(), []
         states = self._run(self._input_table(), inputs, state, traces)
         flat = states.reshape(-1, _HIDDEN)
@@ -145,7 +145,7 @@ class RecurrentNetwork:
     def _backward(
         self, by_output: np.ndarray, inputs: np.ndarray, traces: list[_Trace], gradient: Weights
     ) -> np.ndarray:
-        """Add the recurrent weights' part to ``gradient``; return the errors of the gates' inputs."""
+        """Add the recurrent part to ``gradient``; return the errors of the gates' inputs."""
         transposed = np.ascontiguousarray(self.weights["recurrent"].transpose(0, 2, 1))
         by_gate = np.empty((3, *by_output.shape), by_output.dtype)
         by_recurrent, goes_on, error = gradient["recurrent"], self._goes_on(inputs), 0

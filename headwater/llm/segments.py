@@ -24,7 +24,8 @@ class Segment(NamedTuple):
 def maximal_segments(hits: Iterable[tuple[int, float]], drift: float) -> list[Segment]:
     """Return all maximal scoring segments, in linear time (Ruzzo and Tompa, 1999).
 
-    ``hits`` are the positions with a positive score, in order. Every other position scores ``drift``.
+    ``hits`` are the positions with a positive score, in order. Every other position scores
+    ``drift``.
     """
     segments: list[Segment] = []
     # For each segment, the nearest earlier one that starts from a lower total.

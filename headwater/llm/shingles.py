@@ -98,7 +98,7 @@ class Similarity:
         return 1 - self.percent / 100
 
     def holds(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
-        """Tell, in exact arithmetic, whether sets with these intersections and unions are linked."""
+        """Tell exactly whether sets with these intersections and unions are linked."""
         return 100 * shared.astype(np.int64) >= self.percent * union
 
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:

@@ -49,7 +49,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 
 def map_slices(rows: DataFrame, column: str, function: Task, schema: str | StructType) -> DataFrame:
-    """Like ``mapInArrow``, with a few megabytes of ``column``, which holds no null, in each batch."""
+    """Like ``mapInArrow``, with a few megabytes of the non-null ``column`` in each batch."""
     _bound_transfers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

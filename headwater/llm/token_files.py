@@ -39,11 +39,12 @@ class TokenFiles:
     def write(
         self, documents: DataFrame, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 27
     ) -> None:
-        """Encode each whole text, append ``end_id``, and store all in ascending order of ``doc_id``.
+        """Encode each whole text, append ``end_id``, and store all by ascending ``doc_id``.
 
-        A shard is closed once it has ``shard_tokens`` ids. A null or empty text is the end id alone.
-        Repeated rows are all stored, different texts with one id in the order of their hashes, and
-        null ids first. No rows give an empty manifest. A folder that has a manifest is refused.
+        A shard is closed once it has ``shard_tokens`` ids. A null or empty text is the end id
+        alone. Repeated rows are all stored, different texts with one id in the order of their
+        hashes, and null ids first. No rows give an empty manifest. A folder that has a manifest is
+        refused.
         """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         encoder, uri = share(self.spark, TokenEncoder(definition, end_id)), self._shard_uri
@@ -61,7 +62,7 @@ class TokenFiles:
         written.write.parquet(f"{self.folder}/manifest")
 
     def shards(self) -> DataFrame:
-        """Return each ``shard`` with its ``documents``, its ``tokens`` and the ``start`` of those."""
+        """Return each ``shard`` with its ``documents``, its ``tokens`` and their ``start``."""
         manifest = self.spark.read.schema(_MANIFEST).parquet(f"{self.folder}/manifest")
         so_far = F.sum("tokens").over(Window.orderBy("shard"))
         return manifest.withColumn("start", so_far - F.col("tokens"))

@@ -85,7 +85,7 @@ class Shard:
         return pa.concat_arrays([pa.nulls(stop - start - len(known), pa.int64()), known])
 
     def read(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the token ids of documents ``start`` to ``stop - 1`` and their bounds in the shard."""
+        """Return the token ids of documents ``start`` to ``stop - 1`` and their offsets."""
         bounds = self.offsets.between(start, stop + 1).astype(np.int64)
         begin, end = (int(bound) * self.id_type.itemsize for bound in bounds[[0, -1]])
         with self.store.open_input_file(f"{self.path}.ids") as file:

@@ -99,7 +99,7 @@ class TermCounts:
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count terms by cell; ``contexts`` has a bit set for the hash of each term that came before."""
+    """Count terms by cell; ``contexts`` has a bit for the hash of each term that came before."""
     for batch in batches:
         words = split_terms(batch["text"])
         bits = np.left_shift(1, (hashes(words.vocabulary) % _CONTEXT_BITS).astype(np.int64))

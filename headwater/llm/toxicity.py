@@ -49,7 +49,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> Self:
-        """Learn from the documents for which ``labels`` has ``toxic`` 0 or 1; other rows are ignored.
+        """Learn from the documents for which ``labels`` has ``toxic`` 0 or 1, and no others.
 
         At most ``max_labels`` ids are used, drawn by hash. An id labelled both ways is toxic. For
         calibration, each text is scanned with terms learned without it and its copies. A model
@@ -75,8 +75,9 @@ class ToxicityModel:
         """Return ``doc_id``, ``score`` and ``passages``, once for every row, repeated or not.
 
         The score is the probability of the label 1. Passages are the significant segments, with
-        offsets in code points and the number that chance would give. Texts of any length are scanned
-        whole. A null or empty text scores like any other without toxic terms; a null id is passed on.
+        offsets in code points and the number that chance would give. Texts of any length are
+        scanned whole. A null or empty text scores like any other without toxic terms; a null id is
+        passed on.
         """
         verdict = self._verdict(documents.sparkSession).alias("verdict")
         return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -148,7 +149,7 @@ def _trials(labelled: DataFrame, lexicons: list[Lexicon], drift: float) -> pa.Ta
 
 
 def _evidence(surprise: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
-    """Add up each text's segments that chance does not explain; return rows of 1 and that, damped."""
+    """Return for each text a 1 and the damped sum of the surprise that chance leaves."""
     total = np.bincount(owners, np.maximum(surprise, 0), texts)
     return np.stack([np.ones(texts), np.log1p(total)], axis=1)
 

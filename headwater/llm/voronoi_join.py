@@ -43,10 +43,10 @@ def join_regions(
 ) -> DataFrame:
     """Return rows of ``(node, root, links)`` for all members that are linked within a region.
 
-    ``members`` has ``region``, ``node``, ``copies``, ``marks`` and sorted, packed ``shingles``; it is
-    read several times. A node is connected with each of its roots, and its ``links`` add up to the
-    copies of all its partners. A region is split if it has more than ``capacity`` shingles, or more
-    than an even share of all.
+    ``members`` has ``region``, ``node``, ``copies``, ``marks`` and sorted, packed ``shingles``; it
+    is read several times. A node is connected with each of its roots, and its ``links`` add up to
+    the copies of all its partners. A region is split if it has more than ``capacity`` shingles, or
+    more than an even share of all.
     """
 
     def join(region: pa.Table) -> pa.Table:
@@ -116,7 +116,8 @@ def _with_cells(members: DataFrame, radius: float) -> DataFrame:
         .selectExpr("region AS owner", "explode(sequence(0, blocks - 1)) AS part", "cell", "pivot")
     )
     together = blocks.groupBy("region", "block").cogroup(pivots.groupBy("owner", "part"))
-    return together.applyInArrow(place, f"{blocks.schema.toDDL()}, home bigint, cells array<bigint>")
+    schema = f"{blocks.schema.toDDL()}, home bigint, cells array<bigint>"
+    return together.applyInArrow(place, schema)
 
 
 def _in_cells(placed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from headwater.llm import ragged
 _SPACE = ord(" ")
 _ASCII_SEPARATORS = string.punctuation.encode() + bytes(range(_SPACE))
 _BLANKING = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
-# UTF-8 of the Latin-1, general and CJK punctuation blocks: first byte, greatest second byte, length.
+# UTF-8 of Latin-1, general and CJK punctuation: first byte, greatest second byte, length.
 _WIDE_SEPARATORS = ((0xC2, 0xBF, 2), (0xE2, 0x80, 3), (0xE3, 0x80, 3))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+SYLLABLES = "ka lo mi nu pe ra si tu ve zo bi da"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     anchors copies count digest draw fold held_out host item_id key n_chars n_links origin quota
@@ -18,7 +19,7 @@ CLASHING_NAMES = """
 class Prose:
     """Draws words of the given syllables, the earlier ones of its vocabulary more often."""
 
-    def __init__(self, seed: int = 0, syllables: str = "ka lo mi nu pe ra si tu ve zo bi da") -> None:
+    def __init__(self, seed: int = 0, syllables: str = SYLLABLES) -> None:
         self.random = random.Random(seed)
         drawn = (self.random.choices(syllables.split(), k=2 + n % 3) for n in range(6000))
         self.vocabulary = list(dict.fromkeys(map("".join, drawn)))
@@ -47,7 +48,8 @@ def numbered(texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in rows.columns})
+    added = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(added, F.lit("x")))
 
 
 def odd_rows() -> list[tuple]:

@@ -67,7 +67,7 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, block
     items = [prose.text(20 + number % 40) for number in range(200)]
 
     def padded(item: str) -> str:
-        return " ".join(f"{word} well" if at % 5 == 4 else word for at, word in enumerate(item.split()))
+        return " ".join(word + " well" * (at % 5 == 4) for at, word in enumerate(item.split()))
 
     disguises = [
         str,

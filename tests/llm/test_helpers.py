@@ -43,7 +43,7 @@ def test_terms_lose_case_and_punctuation_and_can_be_found_again(texts):
 
 def test_running_totals(spark):
     arrays = [list(range(1, size + 1)) for size in (0, 1, 2, 3, 8, 9, 1000)]
-    totals = frame("a array<int>", [(own,) for own in arrays]).select(running(F.col("a"), operator.add))
+    totals = frame("a array<int>", zip(arrays)).select(running(F.col("a"), operator.add))
     assert_rows(totals, [(list(accumulate(own)),) for own in arrays])
 
 

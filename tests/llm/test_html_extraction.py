@@ -56,7 +56,7 @@ def alone(html: str) -> list[str]:
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_template_leaves_the_article(spark, layout):
     built = [site_page(layout, key) for key in range(45)]
-    pages = frame(PAGES, [(key, f"https://a.example/{key}", own[0]) for key, own in enumerate(built)])
+    pages = frame(PAGES, [(key, f"//a.example/{key}", own[0]) for key, own in enumerate(built)])
     found = extract_main_text(pages.repartition(3)).select("page_id", "text")
     assert_rows(found, [(key, own[1]) for key, own in enumerate(built)])
 

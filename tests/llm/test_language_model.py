@@ -55,7 +55,11 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
     inputs, targets = np.roll(stream, 1).reshape(2, 10).T, stream.reshape(2, 10).T
     gradient, _ = network.gradient(inputs, targets, network.empty_state(2))
     names = ("embedding", "input", "gate_bias", "recurrent", "output", "output_bias")
-    assert_gradient(network.weights, gradient, lambda: -likelihoods(network, texts).sum() / 20, *names)
+
+    def loss() -> float:
+        return -likelihoods(network, texts).sum() / len(stream)
+
+    assert_gradient(network.weights, gradient, loss, *names)
 
 
 def test_the_network_learns_to_remember():

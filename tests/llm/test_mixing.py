@@ -31,7 +31,9 @@ def reshared(sizes: dict, weights: dict, total: float) -> dict:
 @pytest.fixture(scope="module")
 def many(spark):
     return spark.range(0, 60_000, 1, 4).selectExpr(
-        "id AS doc_id", "repeat('w ', int(id % 23)) AS text", "if(id % 3 = 0, 'hot', string(id % 4)) source"
+        "id AS doc_id",
+        "repeat('w ', int(id % 23)) AS text",
+        "if(id % 3 = 0, 'hot', string(id % 4)) AS source",
     )
 
 

@@ -45,13 +45,13 @@ def mask(text):
 
 
 def test_core_spans_equal_those_of_the_plain_patterns(spark):
-    parts = [*"a@.-_+ ()1😀é\n", CARD, "1.2.3.4", "255", "256", "007", "x@y.z", "+49 30 1234", "order"]
+    parts = [*"a@.-_+ ()1😀é\n", CARD, "+49 30 1234", *"1.2.3.4 255 256 007 x@y.z order".split()]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
-    found = find_personal_data(numbered(texts), CORE_RECOGNIZERS).select("doc_id", F.inline("spans"))
+    found = find_personal_data(numbered(texts), CORE_RECOGNIZERS)
     expected = [(key, *span) for key, text in enumerate(texts) for span in plain_spans(text)]
     assert {row[1] for row in expected} == set(PLAIN)
-    assert_rows(found.drop("score"), expected)
+    assert_rows(found.select("doc_id", F.inline("spans")).drop("score"), expected)
 
 
 def test_checksums_confirm_and_context_decides(spark):

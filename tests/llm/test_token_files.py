@@ -64,7 +64,8 @@ def test_remembering_words_changes_no_id(encoders, texts):
 
 
 def test_odd_rows_come_back_in_order_of_their_ids(spark, tmp_path, configure):
-    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
+    configure({"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
     prose = Prose()
     rows = odd_rows() + [(1000 - 3 * key, prose.text(key)) for key in range(300)]
     files = TokenFiles(spark, str(tmp_path))
