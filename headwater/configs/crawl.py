@@ -62,7 +62,8 @@ class Crawl:
         missing = self.fetch_pipelines(listings)
         named = fetched_settings(self.landed("config_fetches"), "collection_name")
         names = named.select("collection_name").dropna().distinct()
-        self._complete("collection_fetches", names, self.client.collections, parsed_body(COLLECTION))
+        record = parsed_body(COLLECTION)
+        self._complete("collection_fetches", names, self.client.collections, record)
         if missing:
             raise ConnectionError(f"crawl {self.crawl_id} lacks {missing} pages; run it again")
         if self.landed("crawls").isEmpty():
@@ -70,7 +71,7 @@ class Crawl:
             entry.write.parquet(self.tables.path("crawls"), mode="append")
 
     def fetch_pipelines(self, project_listings: DataFrame) -> int:
-        """Fetch the pages of the listed projects and the documents on them; count the pages lacking."""
+        """Fetch the listed projects' pages and the documents on them; count the pages lacking."""
         entries = listed_projects(project_listings)
         if self.organisation is not None:
             entries = entries.where(F.col("git_org") == self.organisation)

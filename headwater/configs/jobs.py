@@ -92,7 +92,8 @@ def refresh_catalog(job_catalog: DataFrame, fetches: DataFrame, output_folder: s
     documents = checkpoint(current_settings(fetches, "collection_name"))
     claimed = documents.selectExpr("collection_name AS entity", "pipeline_name").dropna()
     belonging = salted_join(mentioned.select("job", "entity").distinct(), claimed, ["entity"])
-    candidates = mentioned.dropna().withColumn("listed", F.lit(True)).join(belonging, _MEMBER, "full")
+    listed = mentioned.dropna().withColumn("listed", F.lit(True))
+    candidates = listed.join(belonging, _MEMBER, "full")
     action = (
         F.when(F.isnull("listed"), "ADDED")
         .when(F.isnull("fetch_id"), "UNVERIFIED")

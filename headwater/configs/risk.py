@@ -41,7 +41,7 @@ def fit_risk_model(examples: DataFrame) -> PipelineModel:
         LogisticRegression(regParam=_REGULARISATION),
     ]
     *encoders, regression = Pipeline(stages=stages).fit(examples).stages
-    # A fresh model holds its training session, which cannot be sent to tasks; a stored one does not.
+    # Unlike a stored model, a fresh one holds its session, which cannot be sent to tasks.
     regression.save(path := new_folder(examples.sparkSession, "risk-model"))
     return PipelineModel([*encoders, LogisticRegressionModel.load(path)])
 

@@ -50,9 +50,10 @@ def parse_each(texts: Column, schema: DataType) -> Column:
 
     def unwrap(parsed: Column) -> Column:
         members, doubtful = parsed[_SEAL], parsed["doubtful"]
-        is_whole = (F.map_keys(members) == F.lit(["values", _SEAL])) & (F.size(members["values"]) == 1)
+        is_sealed = F.map_keys(members) == F.lit(["values", _SEAL])
+        is_single = F.size(members["values"]) == 1
         well_formed = F.isnull(doubtful) | F.isnull(opened(doubtful, StringType())["doubtful"])
-        return F.when(is_whole & well_formed, members["values"][0])
+        return F.when(is_sealed & is_single & well_formed, members["values"][0])
 
     return F.transform(F.transform(texts, wrap), unwrap)
 
@@ -62,8 +63,8 @@ def parse_objects(
 ) -> Column:
     """Parse the ``entries`` of a list, read as text; null for those that are no objects.
 
-    The list is the ``document`` or its ``member``. As text, a string that holds JSON looks like that
-    JSON. So where an entry may be one, the list is read again with all string values emptied.
+    The list is the ``document`` or its ``member``. As text, a string that holds JSON looks like
+    that JSON. So where an entry may be one, the list is read again with all string values emptied.
     """
     emptied = list_entries(F.regexp_replace(document, _KEY_OR_STRING, "$1$2$2"), member)
     objects = F.zip_with(entries, emptied, lambda text, kind: F.when(kind.startswith("{"), text))

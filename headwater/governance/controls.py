@@ -27,8 +27,9 @@ def sox_gaps(
     The unflagged writers are found first, and only edges that lead to their tables are searched.
     """
     reason = F.when(F.isnull("fetch_id"), "NO_DOCUMENT").otherwise("NOT_FLAGGED")
+    flags = current_settings(fetches, "sox")
     unflagged = checkpoint(
-        lookup_join(table_writers(runs), current_settings(fetches, "sox"), ["pipeline_name"], "left")
+        lookup_join(table_writers(runs), flags, ["pipeline_name"], "left")
         .where("sox IS NOT TRUE")
         .select("table_name", "pipeline_name", reason.alias("reason"))
     )

@@ -41,7 +41,7 @@ def counted_walks(graph: Graph, start_tables: DataFrame, depth: int = DEFAULT_DE
 
 @dataclass(frozen=True)
 class Report:
-    """A computed report and its edges, each held as distinct rows with their number of ``copies``."""
+    """A computed report and its edges, each held as distinct rows with their ``copies``."""
 
     counted: DataFrame
     graph: Graph

@@ -130,7 +130,7 @@ def detours(graph: Graph, max_length: int) -> DataFrame:
 
 
 def best_routes(graph: Graph, names: DataFrame, max_length: int) -> DataFrame:
-    """Return, per ``origin`` and ``node``, the two shortest ``routes`` that differ in their first step.
+    """Return, per ``origin`` and ``node``, the two shortest ``routes`` that start differently.
 
     Each is a ``length`` and a ``first`` step. A search goes on only from routes that were new.
     """

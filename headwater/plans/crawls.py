@@ -44,7 +44,7 @@ def organisation_crawl_requests(
     output: str | None = None,
     organisation: str = DEFAULT_ORGANISATION,
 ) -> DataFrame:
-    """List the requests that crawling one organisation needs, and store those that are still open."""
+    """List the requests that crawling one organisation needs, and store those still open."""
     landed = Responses.read(Tables(spark, data_dir))
     needed = checkpoint(requests.crawl_requests(landed, organisation))
     write_table(needed.where("status <> 'DONE'"), output or new_folder(spark, "open-requests"))

@@ -20,6 +20,7 @@ calls(crawl_id, endpoint, target, page_number, fetch_id, fetched_at, good) AS (
 )
 SELECT crawl_id, endpoint, target, page_number, count(fetch_id) AS attempts,
        last(fetch_id ORDER BY fetched_at, fetch_id) FILTER (good) AS fetch_id,
-       CASE WHEN bool_or(good) THEN 'DONE' WHEN attempts = 0 THEN 'UNSENT' ELSE 'FAILED' END AS status
+       CASE WHEN bool_or(good) THEN 'DONE'
+            WHEN attempts = 0 THEN 'UNSENT' ELSE 'FAILED' END AS status
 FROM calls
 GROUP BY crawl_id, endpoint, target, page_number

@@ -52,7 +52,7 @@ class BatchFolders:
 
 @dataclass
 class _Manifest:
-    """A version of a table: its last batch, and each bucket's folders and their sizes, oldest first."""
+    """A table's last batch, and each bucket's folders with their sizes, oldest first."""
 
     buckets: int
     batch_id: int = -1
@@ -62,10 +62,10 @@ class _Manifest:
 class LogTable:
     """Rows added in batches of ascending ids, of which there may be any number.
 
-    Rows are stored in buckets by the hash of ``bucket_by``, and a manifest names the live folders of
-    each. So a batch lists nothing but its own output, and can read just the buckets that it touches.
-    When a bucket has too many folders its newer ones are merged; an older one is rewritten only
-    once those after it have grown to its size.
+    Rows are stored in buckets by the hash of ``bucket_by``, and a manifest names the live folders
+    of each. So a batch lists nothing but its own output, and can read just the buckets that it
+    touches. When a bucket has too many folders its newer ones are merged; an older one is rewritten
+    only once those after it have grown to its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: str) -> None:
@@ -106,7 +106,7 @@ class LogTable:
         buckets = segments.keys()
         if segments and near is not None:
             buckets &= {str(row[0]) for row in near.select(self._bucket()).distinct().collect()}
-        rows = self._merged([folder for bucket in sorted(buckets) for folder, _ in segments[bucket]])
+        rows = self._merged([folder for name in sorted(buckets) for folder, _ in segments[name]])
         return (rows if before is None else rows.where(F.col(_BATCH) < before)).drop(_BATCH)
 
     def _merged(self, folders: list[str]) -> DataFrame:

@@ -31,9 +31,10 @@ def safe_segment(name: Column) -> Column:
     for pattern, code in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_|_$", "%5F")):
         escaped = F.regexp_replace(escaped, pattern, code)
     head = F.substring(escaped, 1, _LONGEST_SEGMENT - _DIGEST_LENGTH - 1)
+    shortened = F.concat_ws(_SHORTENED, head, F.sha2(name, 256))
     return (
         F.when(name == "", "%")
-        .when(F.length(escaped) > _LONGEST_SEGMENT, F.concat_ws(_SHORTENED, head, F.sha2(name, 256)))
+        .when(F.length(escaped) > _LONGEST_SEGMENT, shortened)
         .otherwise(escaped)
     )
 
@@ -66,7 +67,7 @@ def saving_by_name(
     Where a name had to be shortened, a note in ``_names`` keeps the true ones.
     """
     path = json_path(*(safe_segment(F.col(name)) for name in names))
-    kinds = F.when(F.col("file").contains(_SHORTENED), F.lit([True, False])).otherwise(F.lit([False]))
+    kinds = F.array_distinct(F.array(F.col("file").contains(_SHORTENED), F.lit(False)))
     is_note = F.col("is_note")
     note = {
         "file": F.format_string(f"{_NAMES_FOLDER}/%s.txt", F.sha2("file", 256)),
@@ -107,7 +108,8 @@ def read_json_texts(spark: SparkSession, folder: str, depth: int) -> DataFrame:
     segments = F.split(F.regexp_replace("file", r"\.json$", ""), "/")
     names = F.transform(segments, lambda part: F.when(part == "%", "").otherwise(_decoded(part)))
     if filesystem.exists(spark, notes := f"{folder}/{_NAMES_FOLDER}"):
-        noted = spark.read.json(f"{notes}/*.txt", "file string, names array<string>", multiLine=True)
+        schema = "file string, names array<string>"
+        noted = spark.read.json(f"{notes}/*.txt", schema, multiLine=True)
         found, names = found.join(noted, "file", "left"), F.coalesce("names", names)
     return found.select(names.alias("names"), "content", "modified_at")
 
@@ -117,7 +119,7 @@ def _decoded(segment: Column) -> Column:
 
 
 def _visiting(files: DataFrame, folder: str, visit: Callable[..., str | None]) -> DataFrame:
-    """Replace each ``content`` by ``visit(store, path, content)``, with equally many files a task."""
+    """Replace each ``content`` by ``visit(store, path, content)``, spread evenly over tasks."""
     spark = files.sparkSession
     uri = filesystem.arrow_uri(spark, folder)
 

@@ -36,7 +36,8 @@ class ReportFolder:
         """Write ``report`` where readers do not look, once per run.
 
         All partitions are encoded in parallel. The one file is the header and then their bytes, in
-        order. Only if the caller declines ``single_file`` does each stay a file with its own header.
+        order. Only if the caller declines ``single_file`` does each stay a file with its own
+        header.
         """
         if self.is_staged(run_id):
             return

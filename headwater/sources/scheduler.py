@@ -91,19 +91,19 @@ class SchedulerClient:
 
     def project_lists(self, requests: DataFrame) -> DataFrame:
         """Fetch the list of projects once for each row."""
-        return self._send(requests, self.routes.projects, lambda body: type(body) is list)
+        return self._send(requests, self.routes.projects, lambda got: type(got) is list)
 
     def pages(self, pages: DataFrame) -> DataFrame:
         """Fetch each ``(project_asset_id, environment, page_number)``."""
-        return self._send(pages, self.routes.page, lambda body: type(body["content"]) is list)
+        return self._send(pages, self.routes.page, lambda got: type(got["content"]) is list)
 
     def documents(self, names: DataFrame) -> DataFrame:
         """Fetch the configuration document of each ``pipeline_name``."""
-        return self._send(names, self.routes.document, lambda body: body["pipelineName"] is not None)
+        return self._send(names, self.routes.document, lambda got: got["pipelineName"] is not None)
 
     def collections(self, names: DataFrame) -> DataFrame:
         """Fetch the record of each ``collection_name``."""
-        return self._send(names, self.routes.collection, lambda body: type(body) is dict)
+        return self._send(names, self.routes.collection, lambda got: type(got) is dict)
 
     def _send(self, requests: DataFrame, route: str, fits: Callable[[Any], bool]) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_RESPONSE)])

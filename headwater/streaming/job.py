@@ -46,7 +46,7 @@ class StreamJob(ABC):
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
     precedence: ClassVar[Sequence[str]] = ()
-    # Whether the result depends on batches following each other in the order that their rows landed.
+    # Whether the result depends on batches coming in the order that their rows landed.
     needs_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

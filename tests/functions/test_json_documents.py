@@ -82,7 +82,8 @@ def differences(old: str, new: str):
 def test_a_dotted_key_and_a_nested_one_hide_no_change_of_each_other(spark):
     old = '{"x.y":1,"x":{"y":2}}'
     assert_rows(differences(old, '{"x.y":3,"x":{"y":2}}'), [("x.y", "1", "3")])
-    assert_rows(differences(old, '{"x.y":3,"x":{"y":4}}'), [('["x.y"]', "1", "3"), ("x.y", "2", "4")])
+    both = differences(old, '{"x.y":3,"x":{"y":4}}')
+    assert_rows(both, [('["x.y"]', "1", "3"), ("x.y", "2", "4")])
 
 
 def test_numbers_are_plain_decimals_as_far_as_they_can_be_stored(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from headwater import workspace
 from headwater.operators.checkpoints import broadcast_limit, measure, measure_as_table
+from headwater.sources import filesystem
 from tests.comparison import executed_plan
 from tests.rows import texts
 
@@ -33,7 +34,7 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_local_folder_on_a_cluster_must_prove_to_be_shared(spark, tmp_path):
     workspace._require_shared(spark, f"{tmp_path}/mounted")
     # If the files are not written here, tasks miss them as they would on another machine.
-    with patch.object(workspace.filesystem, "write_text"), pytest.raises(RuntimeError, match="share"):
+    with patch.object(filesystem, "write_text"), pytest.raises(RuntimeError, match="share"):
         workspace._require_shared(spark, f"file://{tmp_path}/local")
 
 

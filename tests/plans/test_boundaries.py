@@ -211,7 +211,7 @@ def test_requests_of_other_organisations_are_not_needed(spark, result, tmp_path)
     found = result(
         "organisation_crawl_requests",
         {"output": f"{tmp_path}/out"},
-        project_listings=[project_list(1, {"7": "ours"}), project_list(2, {"8": "theirs"}, "other")],
+        project_listings=[project_list(1, {"7": "ours"}), project_list(2, {"8": "theirs"}, "hr")],
         listing_pages=[*pages, page(3, "8", "x"), page(4, "7", "y", environment="DEV")],
         config_fetches=[fetch(1, "a"), fetch(2, "a", http_status=500), fetch(3, "b", body="")] * 2,
     )

@@ -42,7 +42,9 @@ def test_lineage_from_run_metadata(headwater, tmp_path):
 @pytest.mark.parametrize("options", ["", "--split-csv --many-files"])
 def test_lineage_from_an_edge_list(headwater, tmp_path, options):
     (tmp_path / "edges.csv").write_text("tgt,src\na,b\nb,c\n")
-    headwater(f"lineage --edge-csv {tmp_path}/edges.csv --start a --output {tmp_path}/out {options}")
+    headwater(
+        f"lineage --edge-csv {tmp_path}/edges.csv --start a --output {tmp_path}/out {options}"
+    )
     assert sorted(report_lines(tmp_path / "out")) == ["a,a,b,1", "a,b,c,2"]
 
 
