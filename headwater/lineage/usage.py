@@ -14,7 +14,6 @@ from headwater.lineage.runs import (
     distinct_runs,
     first_output,
     names_in,
-    parsed_runs,
     pipeline_accesses,
     table_uses,
     tables_in,
