@@ -72,7 +72,7 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``elements`` and ``blocks`` of a page, in order. Scripts and hidden parts are left out."""
+    """The ``elements`` and ``blocks`` of a page in order, without scripts and hidden parts."""
 
     def __init__(self, html: str) -> None:
         self.elements, self.blocks = [Element("", 0, None, 0)], []
