@@ -55,6 +55,7 @@ class Element:
     path: int
     parent: Self | None = field(repr=False)
     position: int
+    is_named: bool = False
     is_furniture: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -78,7 +79,7 @@ class Page:
         self.elements, self.blocks = [Element("", 0, None, 0)], []
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._unread_tag, self._unread_depth = None, 0
+        self._unread_tag, self._unread_depth, self._after_break = None, 0, False
         parts = iter(_MARKUP.split(html))
         self._text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5):
@@ -94,10 +95,11 @@ class Page:
     def _start_tag(self, tag: str, attributes: str) -> None:
         if self._unread_depth:
             self._unread_depth += tag == self._unread_tag
-        elif tag == "hr":
+        elif tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
         elif tag == "br":
             self._text(" ")
+            self._after_break = True
         elif tag in _UNREAD_TAGS or _is_hidden(attributes):
             if tag not in _VOID_TAGS and not attributes.endswith("/"):
                 self._unread_tag, self._unread_depth = tag, 1
@@ -125,7 +127,8 @@ class Page:
             self._close()
         path = _hash(" ".join([f"<{tag}", *names]), self._current.path)
         is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
-        self._current = Element(tag, path, self._current, self._position(), is_furniture)
+        place = self._position()
+        self._current = Element(tag, path, self._current, place, bool(names), is_furniture)
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 
@@ -134,6 +137,7 @@ class Page:
         self._current, self._in_link = self._current.parent, False
 
     def _text(self, text: str) -> None:
+        self._after_break = self._after_break and text.isspace()
         self._pieces.append(unescape(text))
         self._link_chars += self._in_link * len(self._pieces[-1])
 

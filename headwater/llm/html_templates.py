@@ -3,9 +3,11 @@
 A token is an element, or a block of text, at its path. Tokens that occur equally often on every
 single page of a host form a class: they come from the same part of a template. Classes that are
 frequent, hold markup and nest properly make up the template, and all text outside them fills its
-slots. The article is the slot that carries the most text across the host.
+slots. The article is the slot that carries the most text across the host, with a preference for the
+one that follows the headline.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -18,10 +20,12 @@ TOKEN_SCHEMA = """
 """
 TEMPLATE_SCHEMA = """
     classes array<array<bigint>>, doubtful array<bigint>, records array<bigint>,
-    slots array<bigint>, weights array<double>
+    inserts array<bigint>, slots array<bigint>, weights array<double>
 """
 # Authors repeat themselves too, so a line amid varying text is doubtful below this many pages.
 _PAGES_FOR_A_LINE = 12
+# The slot of the first paragraph after the headline counts this many times.
+_LEAD_FACTOR, _PARAGRAPH_CHARS = 5, 60
 _TEXT = ""
 _CELL_TAGS = frozenset("table tbody td tfoot th thead tr".split())
 
@@ -43,7 +47,7 @@ class Token(NamedTuple):
 def page_tokens(page: Page) -> list[list]:
     """Return one row of ``TOKEN_SCHEMA`` for each distinct token of a page.
 
-    ``chars`` is the text outside links and furniture: a text's own, or all that fills an element.
+    ``chars`` is running text outside links and furniture: a text's own, or all in a slot.
     """
     rows, slots = {}, _slots(page)
     for element in page.elements[1:]:
@@ -53,7 +57,7 @@ def page_tokens(page: Page) -> list[list]:
         slot = slots[block.element].path
         row = [block.token, block.element.path, slot, _TEXT, 0, block.position, 0]
         rows.setdefault(block.token, row)[4] += 1
-        if not block.element.is_furniture:
+        if not block.element.is_furniture and block.element.tag not in HEADINGS:
             for token in rows.keys() & (block.token, slot):
                 rows[token][6] += block.plain_chars
     return list(rows.values())
@@ -65,12 +69,14 @@ class Template:
 
     ``classes`` lists the tokens of each valid class in order; the ``doubtful`` lines among them
     stay if they lie in the article. ``records`` are elements that repeat with several fields, as
-    comments and teasers do. ``weights`` is the varying text per page in ``slots``.
+    comments and teasers do. ``inserts`` are boxes of bare text of which no page has two; among
+    paragraphs they are adverts or notices. ``weights`` measure the varying text in ``slots``.
     """
 
     classes: Sequence[Sequence[int]] = ()
     doubtful: Sequence[int] = ()
     records: Sequence[int] = ()
+    inserts: Sequence[int] = ()
     slots: Sequence[int] = ()
     weights: Sequence[float] = ()
 
@@ -89,12 +95,15 @@ class Template:
         for token in texts:
             if token.slot in chars:
                 chars[token.slot] -= token.chars
+        lone_boxes = (token for token in tokens if token.tag == "div" and token.uses == token.pages)
+        parents = {token.parent for token in tokens if token.tag != _TEXT}
         return cls(
             classes=[[token.token for token in members] for members in classes],
             doubtful=[token.token for token in amid_others if token.pages < _PAGES_FOR_A_LINE],
             records=[members[0].token for members in classes if _is_record(members, by_token)],
+            inserts=[token.token for token in lone_boxes if token.token not in parents],
             slots=list(chars),
-            weights=[max(chars[slot], 0) / by_token[slot].pages for slot in chars],
+            weights=[_weight(chars[key], by_token[key].pages, by_token[key].uses) for key in chars],
         )
 
     def main_blocks(self, page: Page) -> list[str]:
@@ -109,14 +118,19 @@ class Template:
             # A story that many pages of a host tell alike looks like template.
             return replace(self, classes=()).main_blocks(page) if content else []
 
-        article = self._article(page, filling, aside)
-        inside, dropped = _within(page, [article]), fixed.difference(self.doubtful)
-        chosen = {one for one in content if one.element in inside and one.token not in dropped}
+        # Only a template tells a headline within a header from the name of the site.
+        eligible = page.blocks if self.classes else filling
+        titles = [one for one in eligible if one.element.tag == "h1" and one.token not in fixed]
+        parts = self._article(page, filling, titles, aside)
+        inside, dropped = _within(page, parts), fixed.difference(self.doubtful)
+        body = [one for one in content if one.element in inside and one.token not in dropped]
+        prose_from = next((one.position for one in body if one.element.tag == "p"), math.inf)
+        chosen = {b for b in body if b.position < prose_from or b.element.path not in self.inserts}
         own = [one for one in page.blocks if one.element.tag == "h1" and one.element in inside]
-        if own and article.tag == "article":
+        if own and (parts[0].tag == "article" or own[0].token not in fixed):
             chosen.add(own[0])
-        elif chosen and not own:
-            above = (one for one in filling if one.position < article.position)
+        elif body and not own:
+            above = (one for one in filling if one.position < parts[0].position)
             chosen.update([one for one in above if one.element.tag == "h1"][-1:])
         return [block.text for block in sorted(chosen, key=lambda block: block.position)]
 
@@ -131,22 +145,49 @@ class Template:
                 fixed.update(members)
         return fixed
 
-    def _article(self, page: Page, filling: list[Block], aside: set[Element]) -> Element:
+    def _article(
+        self, page: Page, filling: list[Block], titles: list[Block], aside: set[Element]
+    ) -> list[Element]:
+        """Return the element that holds the article, or the like ones that it is divided among."""
         slots, chars, by_path = _slots(page), Counter(), Counter()
         for block in filling:
-            chars[slots[block.element]] += block.plain_chars
-            by_path[slots[block.element].path] += block.plain_chars
-        weights = dict(by_path) | dict(zip(self.slots, self.weights))
+            size = 1 if block.element.tag in HEADINGS else block.plain_chars
+            chars[slots[block.element]] += size
+            by_path[slots[block.element].path] += size
+        uses = Counter(element.path for element in chars)
+        weights = {path: _weight(size, 1, uses[path]) for path, size in by_path.items()}
+        weights.update(zip(self.slots, self.weights))
+        lead = slots.get(_lead_paragraph(filling, titles))
+
         candidates = [element for element in page.elements if element not in aside]
         declared = _within(page, (one for one in candidates if one.tag in ("article", "main")))
-        best = max(
-            candidates,
-            key=lambda one: (one in declared, weights.get(one.path, -1), chars[one]),
-        )
-        around = best
+        if lead and titles and titles[0].element in _within(page, [lead]):
+            declared.add(lead)
+
+        def merit(element: Element) -> tuple:
+            factor = _LEAD_FACTOR if element is lead else 1
+            weight = weights.get(element.path, -1)
+            return element in declared, factor * weight, factor * chars[element]
+
+        best = around = max(candidates, key=merit)
         while around and around.tag != "article":
             around = around.parent
-        return around or best
+        if around or not best.is_named:
+            return [around or best]
+        return [one for one in candidates if (one.path, one.parent) == (best.path, best.parent)]
+
+
+def _weight(chars: int, pages: int, uses: int) -> float:
+    """Return the geometric mean of the text per page and per use, so short remarks weigh less."""
+    return max(chars, 0) / math.sqrt(pages * uses)
+
+
+def _lead_paragraph(filling: list[Block], titles: list[Block]) -> Element | None:
+    """Return the element of the first real paragraph after the title, or else after a subtitle."""
+    headings = titles or [one for one in filling if one.element.tag == "h2"]
+    start = headings[0].position if headings else math.inf
+    running = (one for one in filling if one.position > start and one.element.tag not in HEADINGS)
+    return next((one.element for one in running if one.plain_chars >= _PARAGRAPH_CHARS), None)
 
 
 def _vector_of(tokens: dict[int, Token], token: int) -> int | None:

@@ -50,10 +50,11 @@ def test_running_totals(spark):
 @patch.object(tasks, "_FAN_IN", 2)
 def test_arrays_are_summed_over_a_tree_of_tasks(spark):
     def terms(batches):
-        return (np.full((300, 200), batch["id"].to_numpy().sum()) for batch in batches)
+        return (np.full((300, 200), len(batch)) for batch in batches)
 
-    assert (tasks.summed(spark.range(0, 100, 1, 7), terms, (300, 200)) == 4950).all()
-    assert not tasks.summed(spark.range(0), terms, (300, 200)).any()
+    texts = spark.range(0, 100, 1, 7).selectExpr("string(id) AS text")
+    assert (tasks.summed(texts, terms, (300, 200)) == 100).all()
+    assert not tasks.summed(texts.limit(0), terms, (300, 200)).any()
 
 
 def test_the_greatest_rows_break_ties_in_order(spark):

@@ -27,6 +27,12 @@ LAYOUTS = {
         <div>{ad}</div></body>""",
     "table": """<body><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{ad}</table>
         <center>{notice}</center>""",
+    "divided": """<body><div class="m"><h1>{title}</h1><div class="part">{first}</div>
+        <div class="y">{ad}</div><div class="part">{rest}</div></div></body>""",
+    "insert": """<body><div class="m"><div class="post-header"><h1>{title}</h1></div>{first}
+        <div class="y">{ad}</div>{rest}</div><div><article><p>{ad}</p></article></div></body>""",
+    "line-breaks": """<body><div class="m"><h2>{title}</h2>{bare}</div>
+        <div class="z"><h2>Responses</h2><ul>{remarks}</ul></div></body>""",
     "title-apart": """<body><div class="a"><h1>Site</h1></div><div class="b"><h1>{title}</h1></div>
         <div class="c">{body}</div><div class="d">{ad}</div></body>""",
 }
@@ -41,6 +47,10 @@ def site_page(layout: str, key: int) -> tuple[str, str]:
         key=key,
         title=title,
         body="".join(f"<p>{line}</p>" for line in lines),
+        first=f"<p>{lines[0]}</p>",
+        rest="".join(f"<p>{line}</p>" for line in lines[1:]),
+        bare="<br>\n<br/>".join(lines),
+        remarks="".join(f"<li>{PROSE.text(50)}" for _ in range(key % 5)),
         menu="".join(f'<a href="/{word}">{word}</a> ' for word in PROSE.words(5)),
         ad=PROSE.text(8),
         notice=NOTICE,
@@ -62,11 +72,11 @@ def test_the_template_leaves_the_article(spark, layout):
 
 
 def test_a_template_serves_new_pages_of_its_own_host_only(spark, at_any_size):
-    known = [(key, "http://a.example/", site_page("no-names", key)[0]) for key in range(6)]
-    html, article = site_page("no-names", 7)
+    known = [(key, "http://a.example/", site_page("meaningless-names", key)[0]) for key in range(6)]
+    html, article = site_page("meaningless-names", 7)
     new = frame(PAGES, [(1, "https://me@A.example:8/x", html), (2, "http://b.example", html)])
     found = extract_main_text(new, host_templates(frame(PAGES, known)))
-    assert_rows(found.select("page_id", "text"), [(1, article), (2, NOTICE)])
+    assert_rows(found.select("page_id", "text"), [(1, article), (2, f"{article}\n\nTell a friend")])
 
 
 def test_copies_of_an_article_are_not_taken_for_template(spark):
