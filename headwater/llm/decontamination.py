@@ -5,6 +5,7 @@ Where one comes close, the text around it is aligned with the whole item. The co
 shuffled: the benchmark is taken in blocks of bounded size, and each block goes to all tasks.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -154,13 +155,16 @@ class _Searcher:
     def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, bounds = ragged.unpack(batch["terms"], self._block.dtype)
         passages, passage_bounds = passages_of(terms, bounds)
-        owners, found = ragged.owners(passage_bounds), []
-        for (window, item), cosine in self._candidates(passages, owners).items():
-            row = owners[window]
+        owners, found, whole = ragged.owners(passage_bounds), [], set()
+        for (window, item), cosine in self._candidates(passages, owners).most_common():
+            if ((row := owners[window]), item) in whole:
+                continue
             text = terms[bounds[row] : bounds[row + 1]]
             start = (window - passage_bounds[row]) * PASSAGE_TERMS
             if evidence := self._confirm(text, start, item):
                 found.append((row, item, cosine, *evidence))
+                if evidence == (1, True):
+                    whole.add((row, item))
         if found:
             rows, items, *measures = map(list, zip(*found))
             keys = batch.select(["doc_id", "text_hash"]).take(rows)
@@ -169,17 +173,17 @@ class _Searcher:
                 [*keys.column_names, "item_id", "cosine", "overlap", "has_answer"],
             )
 
-    def _candidates(self, passages: np.ndarray, owners: np.ndarray) -> dict[tuple[int, int], float]:
+    def _candidates(self, passages: np.ndarray, owners: np.ndarray) -> Counter:
         """Return the best cosine of each window and item that come close.
 
         A window is a passage and the next of its text, so any copied passage lies whole in one.
         """
-        continues, best = np.diff(owners, append=-1) == 0, {}
+        continues, best = np.diff(owners, append=-1) == 0, Counter()
         for start in range(0, len(passages), _WINDOWS_PER_PRODUCT):
             vectors = self._space.project(passages[start : start + _WINDOWS_PER_PRODUCT + 1])
             vectors[:-1] += vectors[1:] * continues[start : start + len(vectors) - 1, None]
             for window, item, cosine in self._near(vectors[:_WINDOWS_PER_PRODUCT]):
-                best[start + window, item] = max(cosine, best.get((start + window, item), 0))
+                best[start + window, item] = max(cosine, best[start + window, item])
         return best
 
     def _near(self, windows: np.ndarray) -> Iterator[tuple[int, int, float]]:
