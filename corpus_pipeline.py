@@ -23,8 +23,9 @@ OUTPUT_SETTING = "spark.headwater.tokenFolder"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the table ``labels`` finds toxic."""
-    return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
+    """Drop what a model learned from the tables ``documents`` and ``labels`` finds toxic."""
+    labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return ToxicityModel.fit(labelled, labels).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
