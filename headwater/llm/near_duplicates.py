@@ -1,16 +1,12 @@
 """An exact Jaccard self-join of documents, and the removal of near duplicates.
 
-Equal sets are joined only once. The others are dealt into regions, which ``voronoi_join`` splits
-further by pivot documents. A document would be no use as a pivot for the first split, because
-almost all others are at distance 1 from it. So the first pivots are single shingles, ordered from
-rare to common, and a set lies in the region of the first that it holds. To reach the region of its
-``r``-th shingle it must lose the ``r - 1`` before, so only a prefix of its shingles is within the
-radius. Two linked sets are both within the radius of their intersection, and so meet in the region
-of that.
+Equal sets are joined only once. ``shingle_regions`` deals the others into first regions, from a
+short prefix of each. ``voronoi_join`` splits those by pivot documents and joins them exactly.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import Self
 
@@ -22,6 +18,7 @@ from pyspark.sql import functions as F
 
 from headwater.llm import ragged
 from headwater.llm.corpus import greatest_rows, key_side, matching, stored, text_hash, text_of
+from headwater.llm.shingle_regions import shingle_regions
 from headwater.llm.shingles import Similarity
 from headwater.llm.tasks import map_slices, share, sliced_udf, struct_array
 from headwater.llm.voronoi_join import SHINGLES_PER_TASK, join_regions
@@ -30,7 +27,6 @@ from headwater.operators.skew import lookup_join
 
 _COMMON_SHINGLES = 1 << 17
 _HOLDERS_TO_REPORT = 3
-_MERGING_STEPS = 2
 _FILTER_MASK = (1 << 22) - 1
 
 
@@ -55,10 +51,8 @@ def jaccard_classes(
         )
     )
     repeats = filled.join(nodes.where("copies > 1"), "digest").where("row <> node").select("row")
-    windows = _first_windows(filled.join(key_side(repeats), "row", "anti"))
-    for _ in range(_MERGING_STEPS):
-        windows = _merged_regions(stored(windows))
-    members = _members(documents, windows.join(nodes, "node"), similarity)
+    windows = shingle_regions(filled.join(key_side(repeats), "row", "anti"))
+    members = _members(documents, windows.toDF("node", "regions").join(nodes, "node"), similarity)
     classes = _classes(nodes, stored(join_regions(members, similarity, capacity)))
 
     first = F.coalesce("first", rank)
@@ -103,14 +97,18 @@ class _Commonness:
         return cls(top["shingle"].to_numpy(), np.log2(top["holders"].to_numpy()).astype(np.uint8))
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
-        may_be_listed = np.zeros(_FILTER_MASK + 1, bool)
-        may_be_listed[self.shingles & _FILTER_MASK] = True
-        asked = np.flatnonzero(may_be_listed[shingles & _FILTER_MASK])
+        asked = np.flatnonzero(self._may_be_listed[shingles & _FILTER_MASK])
         places = np.searchsorted(self.shingles[:-1], shingles[asked])
         levels = np.zeros(len(shingles), np.uint8)
         levels[asked] = self.levels[places] * (self.shingles[places] == shingles[asked])
         return levels
 
+    @cached_property
+    def _may_be_listed(self) -> np.ndarray:
+        slots = np.zeros(_FILTER_MASK + 1, bool)
+        slots[self.shingles & _FILTER_MASK] = True
+        return slots
+
 
 def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Reduce each row to the digest and size of its set, and to the ``pivots`` that it is near.
@@ -145,41 +143,6 @@ def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _first_windows(profiles: DataFrame) -> DataFrame:
-    """Return the sorted ``regions`` of each ``node`` that may have a partner.
-
-    Regions are named after their least node, which merges the many that hold the same few sets.
-    Since partners share ``owed`` pivots, a node can skip all but one of that many, the most
-    crowded.
-    """
-    near = profiles.selectExpr("row AS node", "explode(pivots) AS pivot")
-    crowds = near.groupBy("pivot").agg(F.count("*").alias("crowd"), F.min("node").alias("region"))
-    needed = F.expr("slice(meetings.region, 1, size(meetings) - int(owed) + 1)")
-    return (
-        near.join(stored(crowds.where("crowd > 1")), "pivot")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("crowd", "region"))).alias("meetings"))
-        .join(profiles.selectExpr("row AS node", "owed"), "node")
-        .where("size(meetings) >= owed")
-        .select("node", F.sort_array(F.array_distinct(needed)).alias("regions"))
-    )
-
-
-def _merged_regions(windows: DataFrame) -> DataFrame:
-    """Drop the regions of one node, and merge each other into the first that a member is also in.
-
-    Near copies meet in many small regions, and each would get their whole sets. Merging loses no
-    pair, and a few steps of it cannot chain unrelated texts into one vast region.
-    """
-    seats = windows.selectExpr("node", "regions[0] AS first", "explode(regions) AS region")
-    merges = seats.groupBy("region").agg(F.min("first").alias("into"), F.count("*").alias("nodes"))
-    return (
-        lookup_join(seats, merges.where("nodes > 1"), ["region"])
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_set("into")).alias("regions"))
-    )
-
-
 def _members(documents: DataFrame, windows: DataFrame, similarity: Similarity) -> DataFrame:
     """Fetch the whole sets of the nodes in ``windows``; two meet in the first region they share."""
 

@@ -5,8 +5,9 @@ pivot. By the triangle inequality it can be linked to a member of another cell o
 pivot is at most twice the radius further away. In that window it is copied to the later cell as a
 guest. Cells are split again: by Spark while they exceed a task, then inside the task.
 
-No pivot separates a dense ball, such as many near copies of one text. That is cut into blocks, and
-each pair of blocks is one task's matrix product. Links never leave a task; it returns only how many
+Two kinds of crowd resist that. Texts that merely share a passage are all equally far apart, and are
+dealt out by the shingles that are rare among them. A dense ball of near copies is cut into blocks,
+and each pair of blocks is one matrix product. Links never leave a task; it returns only how many
 each member has, and which members they connect.
 
 Members can meet in several places, but each link must count once. So members carry ``marks``, and
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from headwater.llm import ragged
 from headwater.llm.corpus import stored
+from headwater.llm.shingle_regions import shingle_regions
 from headwater.llm.shingles import Sets, Similarity
-from headwater.operators.checkpoints import measure
+from headwater.llm.tasks import sliced_udf, struct_array
+from headwater.operators.checkpoints import Measured, measure
 from headwater.operators.rows import union_all
 
 SHINGLES_PER_TASK = 1 << 21
@@ -72,19 +75,27 @@ def _weight() -> Column:
     return F.greatest(F.octet_length("shingles") / 8, F.lit(_LEAST_WEIGHT))
 
 
+def _crowded(members: DataFrame, capacity: int) -> Measured:
+    """Return each ``region`` beyond the capacity, its ``load``, and the ``blocks`` it needs."""
+    blocks = F.least(F.ceil(2 * F.col("load") / capacity), "members").alias("blocks")
+    return measure(
+        members.groupBy("region")
+        .agg(F.sum(_weight()).alias("load"), F.count("*").alias("members"))
+        .where((F.col("load") > capacity) & (F.col("members") > 2))
+        .select("region", "load", blocks)
+    )
+
+
+def _in_blocks(members: DataFrame, crowded: Measured) -> DataFrame:
+    block = F.pmod(F.xxhash64("region", "node"), "blocks")
+    return members.join(crowded.join_side, "region").withColumn("block", block)
+
+
 def _task_sized(members: DataFrame, similarity: Similarity, capacity: int) -> Iterator[DataFrame]:
-    while True:
-        blocks = F.least(F.ceil(2 * F.col("load") / capacity), "members").alias("blocks")
-        crowded = measure(
-            members.groupBy("region")
-            .agg(F.sum(_weight()).alias("load"), F.count("*").alias("members"))
-            .where((F.col("load") > capacity) & (F.col("members") > 2))
-            .select("region", "load", blocks)
-        )
+    resisting = []
+    while (crowded := _crowded(members, capacity)).rows:
         yield members.join(crowded.join_side, "region", "anti")
-        if not crowded.rows:
-            return
-        placed = stored(_with_cells(members.join(crowded.join_side, "region"), similarity.radius))
+        placed = stored(_with_cells(_in_blocks(members, crowded), similarity.radius))
         separable = measure(
             placed.withColumn("cell", F.explode("cells"))
             .groupBy("region", "cell")
@@ -93,10 +104,39 @@ def _task_sized(members: DataFrame, similarity: Similarity, capacity: int) -> It
             .agg(F.expr("sum(share * share) AS pairs_left"))
             .where(F.col("pairs_left") <= _WORTH_SPLITTING)
         )
-        yield _in_tiles(placed.join(separable.join_side, "region", "anti"))
-        if not separable.rows:
-            return
+        resisting.append(placed.join(separable.join_side, "region", "anti").select(_MEMBER))
         members = _in_cells(placed.join(separable.join_side, "region", "semi"))
+    yield members
+    if resisting:
+        members = _by_rare_shingles(union_all(resisting), similarity)
+        crowded = _crowded(members, capacity)
+        yield members.join(crowded.join_side, "region", "anti")
+        yield _in_tiles(_in_blocks(members, crowded))
+
+
+def _by_rare_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Split regions with ``shingle_regions``, counting whole sets within each region."""
+
+    def describe(packed: pa.Array) -> pa.Array:
+        flat, bounds = ragged.unpack(packed, np.int64)
+        owed = similarity.least_overlap(np.diff(bounds))
+        return struct_array(whole=ragged.lists(flat, bounds), owed=owed)
+
+    described = sliced_udf(describe, "whole array<bigint>, owed bigint")("shingles")
+    seats = stored(
+        members.withColumn("own", described).selectExpr(
+            *_MEMBER,
+            "monotonically_increasing_id() AS row",
+            "transform(own.whole, shingle -> xxhash64(region, shingle)) AS pivots",
+            "own.owed",
+        )
+    )
+    inner = F.transform("regions", lambda part: F.xxhash64("region", part, F.lit("shingle")))
+    return (
+        stored(seats.join(shingle_regions(seats), "row").select(*_MEMBER[1:], inner.alias("inner")))
+        .select("*", F.posexplode("inner").alias("place", "region"))
+        .withColumn("marks", F.concat("marks", F.slice("inner", 1, "place")))
+    )
 
 
 def _with_cells(members: DataFrame, radius: float) -> DataFrame:
@@ -109,14 +149,13 @@ def _with_cells(members: DataFrame, radius: float) -> DataFrame:
         return block.append_column("home", [home]).append_column("cells", cells)
 
     lot = F.xxhash64("region", "node")
-    blocks = members.withColumn("block", F.pmod(lot, "blocks"))
     pivots = (
         members.groupBy("region", "blocks", F.pmod(lot, F.lit(_PIVOTS)).alias("cell"))
         .agg(F.min_by("shingles", lot).alias("pivot"))
         .selectExpr("region AS owner", "explode(sequence(0, blocks - 1)) AS part", "cell", "pivot")
     )
-    together = blocks.groupBy("region", "block").cogroup(pivots.groupBy("owner", "part"))
-    schema = f"{blocks.schema.toDDL()}, home bigint, cells array<bigint>"
+    together = members.groupBy("region", "block").cogroup(pivots.groupBy("owner", "part"))
+    schema = f"{members.schema.toDDL()}, home bigint, cells array<bigint>"
     return together.applyInArrow(place, schema)
 
 

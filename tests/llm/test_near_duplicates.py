@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from headwater.llm import queries, ragged, voronoi_join
+from headwater.llm import near_duplicates, queries, ragged, voronoi_join
 from headwater.llm.corpus import WORD
 from headwater.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from headwater.llm.shingles import Similarity
@@ -84,6 +84,20 @@ def test_a_crowded_region_is_split_by_pivots_again_and_again_and_loses_no_link(s
     assert splits.call_count >= 2
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_blocks(spark):
+    prose = Prose(6)
+    passage = prose.text(100)
+    texts = [f"{passage} {prose.text(60)}" for _ in range(400)]
+    texts += [prose.edited(text, 1) for text in texts[:40]]
+    with (
+        patch.object(near_duplicates, "_COMMON_SHINGLES", 0),
+        patch.object(voronoi_join, "_in_tiles", wraps=voronoi_join._in_tiles) as tiles,
+    ):
+        found = jaccard_classes(numbered(texts), capacity=50 << 10)
+    assert_rows(found.select(*RESULT), brute_force(texts, Similarity()))
+    assert tiles.call_args.args[0].isEmpty()
+
+
 def test_windows_bring_every_linked_pair_together():
     similarity = Similarity(2, 80)
     sets = similarity.sets_of(pa.array(drifting(Prose(3), 60)))
