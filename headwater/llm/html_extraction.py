@@ -70,7 +70,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     The text is the article's blocks in page order, two line feeds apart, with character references
     decoded and white space reduced to single spaces. ``templates`` defaults to those of ``pages``.
 
-    A page whose url is null or whose host has no template is judged by its own markup. Of equally
+    A page whose url is null or whose host has no template goes by its own markup alone. Of equally
     heavy slots the first wins. Null or empty HTML gives an empty text, pages of any length are read
     whole, and no rows give no rows.
     """

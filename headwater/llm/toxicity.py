@@ -1,7 +1,7 @@
 """Finding toxic passages as maximal scoring segments, and scoring documents by them.
 
 Every term scores its log-odds of standing in toxic rather than clean text. One scan finds all
-maximal segments, and each is judged by how often clean text of that length has one as good. So a
+maximal segments, and each is rated by how often clean text of that length has one as good. So a
 short attack in a long text is found, while a long text gains nothing from stray words.
 """
 
@@ -26,7 +26,7 @@ THRESHOLD = 0.3
 _SIGNIFICANT = 0.05
 # The intercept and slope that the calibration keeps if there are no labels, and its pull to them.
 _PRIOR_CALIBRATION, _PRIOR_STRENGTH = (-4.0, 3.0), 0.1
-_VERDICT = "score double, passages array<struct<start: bigint, end: bigint, e_value: double>>"
+_RATING = "score double, passages array<struct<start: bigint, end: bigint, e_value: double>>"
 
 
 class _Found(NamedTuple):
@@ -79,14 +79,14 @@ class ToxicityModel:
         scanned whole. A null or empty text scores like any other without toxic terms; a null id is
         passed on.
         """
-        verdict = self._verdict(documents.sparkSession).alias("verdict")
-        return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
+        rating = self._rating(documents.sparkSession).alias("rating")
+        return documents.select("doc_id", rating).select("doc_id", "rating.*")
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Keep the rows, with all their columns, that score below ``threshold``."""
-        return documents.where(self._verdict(documents.sparkSession).score < threshold)
+        return documents.where(self._rating(documents.sparkSession).score < threshold)
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def rate(self, texts: pa.Array) -> pa.Array:
         """Return the score and the passages of each text."""
         found = _scan(texts, self.lexicon, self.drift)
         surprise = self.chance.surprise(found.scores, found.lengths[found.owners])
@@ -102,9 +102,9 @@ class ToxicityModel:
         passages = struct_array(start=places[:, 0], end=places[:, 1], e_value=e_values)
         return struct_array(score=score, passages=ragged.lists(passages, bounds))
 
-    def _verdict(self, spark: SparkSession) -> Column:
+    def _rating(self, spark: SparkSession) -> Column:
         model = share(spark, self)
-        return sliced_udf(lambda texts: model.value.judge(texts), _VERDICT)(text_of())
+        return sliced_udf(lambda texts: model.value.rate(texts), _RATING)(text_of())
 
 
 def _chosen_labels(labels: DataFrame, limit: int) -> DataFrame:

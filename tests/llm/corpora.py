@@ -13,7 +13,7 @@ SYLLABLES = "ka lo mi nu pe ra si tu ve zo bi da"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     anchors copies count digest draw fold held_out host item_id key n_chars n_links origin quota
-    rank row score size spans target template terms text_hash toxic verdict weight""".split()
+    rank row score size spans target template terms text_hash toxic rating weight""".split()
 
 
 class Prose:

@@ -103,7 +103,7 @@ def test_copies_of_an_article_are_not_taken_for_template(spark):
         ("plain text", ["plain text"]),
     ],
 )
-def test_a_lone_page_is_judged_by_its_markup(html, blocks):
+def test_a_lone_page_goes_by_its_markup(html, blocks):
     assert alone(html) == blocks
 
 

@@ -88,5 +88,5 @@ def test_odd_rows_odd_labels_and_no_rows(spark, model):
 
 def test_held_out_labels_are_predicted(spark, larger_sample_dir):
     scores = queries.toxicity_scores(spark, larger_sample_dir).where("held_out")
-    judged = scores.join(read_table(spark, larger_sample_dir, "labels"), "doc_id")
-    assert judged.selectExpr("2 * sum(toxic * predicted) / sum(toxic + predicted)").first()[0] > 0.9
+    both = scores.join(read_table(spark, larger_sample_dir, "labels"), "doc_id")
+    assert both.selectExpr("2 * sum(toxic * predicted) / sum(toxic + predicted)").first()[0] > 0.9
