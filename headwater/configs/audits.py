@@ -51,19 +51,19 @@ def quarantine_fetches(fetches: DataFrame, folder: str) -> DataFrame:
     return write_table(quarantine, f"{folder}/quarantine")
 
 
-def judged_fetches(fetches: DataFrame) -> DataFrame:
+def checked_fetches(fetches: DataFrame) -> DataFrame:
     """Store each fetch with the ``reason`` why it is unusable; only such a one keeps its body."""
     body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
-    judged = with_reason(on_all_cores(fetches))
-    return checkpoint(judged.select(*_REQUEST, *FETCH_ORDER, "http_status", "reason", body))
+    checked = with_reason(on_all_cores(fetches))
+    return checkpoint(checked.select(*_REQUEST, *FETCH_ORDER, "http_status", "reason", body))
 
 
-def rejected_responses(landed: responses.Responses, judged: DataFrame) -> DataFrame:
-    """Return the listings and ``judged_fetches`` that an export cannot use, with the ``reason``."""
+def rejected_responses(landed: responses.Responses, checked: DataFrame) -> DataFrame:
+    """Return the listings and ``checked_fetches`` that an export cannot use, with the reason."""
     endpoints = [
         _classified(landed.project_listings, "PROJECTS"),
         _classified(landed.listing_pages, "PAGES"),
-        judged.withColumn("endpoint", F.lit("CONFIGS")),
+        checked.withColumn("endpoint", F.lit("CONFIGS")),
     ]
     details = ["endpoint", "fetch_id", "crawl_id", "http_status", "reason", "body"]
     together = union_all(calls.select(details) for calls in endpoints)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater import workspace
-from headwater.configs.audits import judged_fetches, rejected_responses
+from headwater.configs.audits import checked_fetches, rejected_responses
 from headwater.configs.documents import last_fetch_ids, usable_fetches, with_bodies
 from headwater.configs.listings import project_pipelines
 from headwater.configs.responses import DEFAULT_ENVIRONMENT, DEFAULT_ORGANISATION, Responses
@@ -94,12 +94,12 @@ def export_crawl(
     Failed and unreadable responses do not stop the job; they are kept in ``_rejected``.
     """
     landed = landed.of_crawls([crawl_id])
-    judged = judged_fetches(landed.config_fetches)
+    checked = checked_fetches(landed.config_fetches)
     if crawl_id is not None:
-        rejected = rejected_responses(landed, judged)
+        rejected = rejected_responses(landed, checked)
         log = f"{output_folder}/_rejected"
         BatchFolders(rejected.sparkSession, log, rejected.schema.toDDL()).append(rejected, crawl_id)
-    delivered = deliveries(landed, judged.where("reason IS NULL"), organisation, environment)
+    delivered = deliveries(landed, checked.where("reason IS NULL"), organisation, environment)
     saved = save_documents(delivered, output_folder, *_FILE_KEY)
     path = document_files.json_path(*_FILE_KEY).alias("path")
     return checkpoint(saved.select(*_FILE_KEY, "fetch_id", path, "content"))

@@ -100,8 +100,8 @@ def refresh_catalog(job_catalog: DataFrame, fetches: DataFrame, output_folder: s
         .when(F.col("collection_name") == F.col("entity"), "KEPT")
         .otherwise("REMOVED")
     )
-    judged = lookup_join(candidates, documents, ["pipeline_name"], "left")
-    rows = checkpoint(judged.select(*_MEMBER, action.alias("action"), "collection_name"))
+    checked = lookup_join(candidates, documents, ["pipeline_name"], "left")
+    rows = checkpoint(checked.select(*_MEMBER, action.alias("action"), "collection_name"))
     write_table(rows.where("action <> 'REMOVED'"), f"{output_folder}/members")
     write_table(rows.where("action IN ('ADDED', 'REMOVED')"), f"{output_folder}/changes")
     return rows

@@ -51,9 +51,9 @@ def crawl_requests(
 
 
 def _outcomes(calls: DataFrame, request: list[str], is_good: Column) -> DataFrame:
-    judged = calls.select(*request, *FETCH_ORDER, is_good.alias("good")).distinct()
+    checked = calls.select(*request, *FETCH_ORDER, is_good.alias("good")).distinct()
     last_good = F.max(F.when(F.col("good"), F.struct(*FETCH_ORDER)))["fetch_id"]
-    return judged.groupBy(request).agg(F.count("*").alias("attempts"), last_good.alias("fetch_id"))
+    return checked.groupBy(request).agg(F.count("*").alias("attempts"), last_good.alias("fetch_id"))
 
 
 def _described(requests: DataFrame, endpoint: str, target: str, page_number: Column) -> DataFrame:

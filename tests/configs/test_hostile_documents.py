@@ -55,7 +55,7 @@ def is_strictly_usable(body: str, name: str) -> bool:
         return False
 
 
-def test_mutated_bodies_are_judged_as_by_a_strict_parser_under_any_schema(spark):
+def test_mutated_bodies_are_taken_as_by_a_strict_parser_under_any_schema(spark):
     draw = random.Random(0)
     pieces = [*'{}[]",:\\ 1e-', "null", "NaN", '"x":1,', '],"x":[', "}]}", '"owner":[],']
     settings = {"x": 1.5, "assetConfiguration": {"tier": "1"}, "processorsList": [{"order": 1}, 2]}
@@ -70,8 +70,8 @@ def test_mutated_bodies_are_judged_as_by_a_strict_parser_under_any_schema(spark)
     mutated = frame("config_fetches", [fetch(1, name, body=body) for name, body in bodies])
     expected = [(name,) for name, body in bodies if is_strictly_usable(body, name)]
     assert 200 < len(expected) < 2000
-    for judge in (usable_fetches, inventory.flat_inventory):
-        assert_rows(judge(mutated).select("pipeline_name"), expected)
+    for job in (usable_fetches, inventory.flat_inventory):
+        assert_rows(job(mutated).select("pipeline_name"), expected)
 
 
 def test_repeated_keys_and_a_wrong_type_do_not_bring_back_an_older_document(spark):
