@@ -1,7 +1,12 @@
 """From raw documents to token files: clean, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows with the columns that they were given.
+tables. All but the last return rows with the columns that they were given, whatever those are
+called.
+
+Null and empty texts are neither toxic, duplicates nor leaks, and are encoded as the end id alone.
+Texts of any length are read whole. Of repeated rows with words one stays, and of tied ids that with
+the least hash of its text. Null ids and sources are kept, and an empty table gives an empty result.
 """
 
 from argparse import ArgumentParser
