@@ -74,7 +74,7 @@ class ByteNetwork:
         weights, gradient = self.weights, self.weights.zeros()
         patches, responses = self._convolve(windows)
         features, probabilities = self._classify(responses.max(axis=0))
-        error = softmax_error(probabilities, labels, len(labels))
+        error = softmax_error(probabilities, labels) / len(labels)
         gradient["output"] = error @ features
         gradient["output_bias"] = error.sum(axis=1, keepdims=True)
         by_feature = (error.T @ weights["output"]) * (features > 0)

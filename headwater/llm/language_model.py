@@ -22,7 +22,7 @@ from headwater.llm.corpus import draw, greatest_rows, stored, text_of
 from headwater.llm.learning import Adam
 from headwater.llm.recurrent_network import SYMBOLS, RecurrentNetwork
 from headwater.llm.tasks import map_slices, share, sliced_udf, slices, struct_array, summed
-from headwater.llm.words import Words, positions_in, split_words
+from headwater.llm.words import Words, positions_among_many, positions_in, split_words
 
 # No word is empty, so the end token can be counted as the empty word.
 _END = ""
@@ -102,7 +102,8 @@ class _Reader:
     def _look_up(self, words: Words) -> tuple:
         stream, bounds = self.alphabet.stream(words)
         log_masses = np.log10(self.alphabet.masses)
-        uses = np.append(self.common_uses, 0)[positions_in(words.vocabulary, self.common_words)]
+        places = positions_among_many(words.vocabulary, self.common_words)
+        uses = np.append(self.common_uses, 0)[places]
         rare = np.flatnonzero((uses == 0)[words.codes])
         rare_bounds = np.searchsorted(rare, words.bounds)
         return (

@@ -54,12 +54,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     """Turn each column of ``logits`` into probabilities, in place."""
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=0)
+    logits *= 1 / logits.sum(axis=0)
     return logits
 
 
-def softmax_error(probabilities: np.ndarray, truth: np.ndarray, examples: int) -> np.ndarray:
-    """Turn probabilities, in place, into the gradient by the logits of the loss per example."""
+def softmax_error(probabilities: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Turn probabilities, in place, into the gradient of the cross-entropy by the logits."""
     probabilities[truth, np.arange(len(truth))] -= 1
-    probabilities /= examples
     return probabilities

@@ -3,7 +3,6 @@
 The output is factored: one softmax picks a class of symbols, another a symbol within that class.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -18,6 +17,7 @@ _EMBEDDING, _HIDDEN = 16, 24
 _WINDOW = 32
 _FEWEST_LANES, _MOST_LANES = 4, 256
 _STEPS_PER_STREAM = 48
+_RUN = 1024
 
 
 class _Trace(NamedTuple):
@@ -28,6 +28,7 @@ class _Trace(NamedTuple):
     reset: np.ndarray
     recalled: np.ndarray
     proposal: np.ndarray
+    held: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,8 @@ class RecurrentNetwork:
                 inside = steps < lengths[texts]
                 places = bounds[texts] + steps * inside
                 states = self._run(table, stream[places - 1], state[: len(texts)])
-                chances = self._log_probabilities(states[inside], stream[places[inside]])
-                totals[texts] += np.bincount(np.nonzero(inside)[1], chances)
+                chances = self._log_probabilities(states, stream[places])
+                totals[texts] += (chances * inside).sum(axis=0)
                 state, start = states[-1], stop
         return totals
 
@@ -106,21 +107,22 @@ class RecurrentNetwork:
         """Return the gradient of one window's mean cross-entropy, and the state after it."""
         weights, gradient, traces = self.weights, self.weights.zeros(), []
         states = self._run(self._input_table(), inputs, state, traces)
-        flat = states.reshape(-1, _HIDDEN)
-        by_output = np.zeros_like(flat)
-        for head, rows, truth in _choices(targets.ravel()):
-            seen = flat[rows]
-            error = softmax_error(self._softmax(head, seen), truth, len(flat))
-            gradient["output"][head] = error @ seen
-            gradient["output_bias"][head] = error.sum(axis=1, keepdims=True)
-            by_output[rows] += error.T @ weights["output"][head]
-
-        by_gate = self._backward(by_output.reshape(states.shape), inputs, traces, gradient)
-        by_gate, symbols = by_gate.reshape(3, -1, _HIDDEN), inputs.ravel().astype(np.intp)
-        gradient["input"] = weights["embedding"][symbols].T @ by_gate
-        gradient["gate_bias"] = np.ones((1, len(symbols)), flat.dtype) @ by_gate
-        by_unit = sum(part @ errors.T for part, errors in zip(weights["input"], by_gate))
+        order, choices = _choices(targets.ravel())
+        ordered = states.reshape(-1, _HIDDEN).take(order, axis=0)
+        errors = np.zeros_like(ordered)
+        for head, rows, truth in choices:
+            error = softmax_error(softmax(self._logits(head, ordered[rows])), truth)
+            gradient["output"][head] += error @ ordered[rows]
+            gradient["output_bias"][head] += error.sum(axis=1, keepdims=True)
+            errors[rows] += error.T @ weights["output"][head]
+
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        by_output = errors.take(places, axis=0).reshape(states.shape)
+        by_unit = self._backward(by_output, inputs, traces, gradient).reshape(-1, _EMBEDDING).T
+        symbols = inputs.ravel().astype(np.intp)
         gradient["embedding"] = np.stack([np.bincount(symbols, own, SYMBOLS) for own in by_unit], 1)
+        gradient.flat /= len(order)
         return gradient, states[-1]
 
     def _input_table(self) -> np.ndarray:
@@ -130,62 +132,92 @@ class RecurrentNetwork:
         self, table: np.ndarray, inputs: np.ndarray, state: np.ndarray, traces: list | None = None
     ) -> np.ndarray:
         """Return the state after each step (rows of ``inputs``) in each lane (its columns)."""
-        recurrent, goes_on = self.weights["recurrent"], self._goes_on(inputs)
+        recurrent, cleared = self.weights["recurrent"], self._cleared_lanes(inputs)
         states = np.empty((*inputs.shape, _HIDDEN), state.dtype)
-        for step, symbols in enumerate(inputs):
-            before = state * goes_on[step]
-            given, recalled = table.take(symbols, axis=1), before @ recurrent
-            update, reset = 0.5 + 0.5 * np.tanh(0.5 * (given[:2] + recalled[:2]))
-            proposal = np.tanh(given[2] + reset * recalled[2])
-            state = np.add(proposal, update * (before - proposal), out=states[step])
+        half = state.dtype.type(0.5)
+        for step, symbols in enumerate(inputs.astype(np.intp)):
+            if step in cleared:
+                state = state.copy()
+                state[cleared[step]] = 0
+            given, recalled = table.take(symbols, axis=1), state @ recurrent
+            gates, proposal = given[:2], given[2]
+            # The logistic function, by way of tanh and in place.
+            gates += recalled[:2]
+            gates *= half
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
+            proposal += gates[1] * recalled[2]
+            np.tanh(proposal, out=proposal)
+            held = gates[0] * (state - proposal)
             if traces is not None:
-                traces.append(_Trace(before, update, reset, recalled[2], proposal))
+                traces.append(_Trace(state, *gates, recalled[2], proposal, held))
+            state = np.add(proposal, held, out=states[step])
         return states
 
     def _backward(
         self, by_output: np.ndarray, inputs: np.ndarray, traces: list[_Trace], gradient: Weights
     ) -> np.ndarray:
-        """Add the recurrent part to ``gradient``; return the errors of the gates' inputs."""
-        transposed = np.ascontiguousarray(self.weights["recurrent"].transpose(0, 2, 1))
-        by_gate = np.empty((3, *by_output.shape), by_output.dtype)
-        by_recurrent, goes_on, error = gradient["recurrent"], self._goes_on(inputs), 0
-        by_recall = np.empty_like(by_gate[:, 0])
+        """Add the gates' part to ``gradient``, and return the error of each embedded input."""
+        to_state, to_input = (
+            np.ascontiguousarray(self.weights[name].transpose(0, 2, 1))
+            for name in ("recurrent", "input")
+        )
+        embedded = self.weights["embedding"].take(inputs, axis=0)
+        by_embedded, cleared = np.empty_like(embedded), self._cleared_lanes(inputs)
+        by_gate = np.empty((3, *by_output.shape[1:]), by_output.dtype)
+        every_lane, error = np.ones((1, inputs.shape[1]), by_output.dtype), 0
+        by_input, by_bias, by_recurrent = (gradient[n] for n in ("input", "gate_bias", "recurrent"))
         for step in reversed(range(len(traces))):
-            before, update, reset, recalled, proposal = traces[step]
+            before, update, reset, recalled, proposal, held = traces[step]
             error = error + by_output[step]
             kept = error * update
             replaced = error - kept
-            by_gate[2, step] = replaced * (1 - proposal * proposal)
-            by_recall[0] = replaced * update * (before - proposal)
-            by_recall[2] = by_gate[2, step] * reset
-            by_recall[1] = by_recall[2] * recalled * (1 - reset)
-            by_gate[:2, step] = by_recall[:2]
-            by_recurrent += before.T @ by_recall
-            error = (kept + (by_recall @ transposed).sum(axis=0)) * goes_on[step]
-        return by_gate
-
-    def _goes_on(self, inputs: np.ndarray) -> np.ndarray:
-        return (inputs != self.end).astype(self.weights.flat.dtype)[:, :, None]
-
-    def _softmax(self, head: int, states: np.ndarray) -> np.ndarray:
+            np.multiply(replaced, held, out=by_gate[0])
+            np.multiply(replaced, 1 - proposal * proposal, out=by_gate[2])
+            by_recalled = by_gate[2] * reset
+            np.multiply(by_recalled * recalled, 1 - reset, out=by_gate[1])
+            by_input += embedded[step].T @ by_gate
+            by_bias += every_lane @ by_gate
+            by_embedded[step] = (by_gate @ to_input).sum(axis=0)
+
+            by_gate[2] = by_recalled
+            by_recurrent += before.T @ by_gate
+            error = kept + (by_gate @ to_state).sum(axis=0)
+            if step in cleared:
+                error[cleared[step]] = 0
+        return by_embedded
+
+    def _cleared_lanes(self, inputs: np.ndarray) -> dict[int, np.ndarray]:
+        """Return, for each step at which a new text begins, the lanes in which it does."""
+        begins = inputs == self.end
+        return {step: begins[step] for step in np.flatnonzero(begins.any(axis=1)).tolist()}
+
+    def _logits(self, head: int, states: np.ndarray) -> np.ndarray:
         logits = self.weights["output"][head] @ states.T
         logits += self.weights["output_bias"][head]
-        return softmax(logits)
+        return logits
 
     def _log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(targets))
-        for head, rows, truth in _choices(targets):
-            chances = self._softmax(head, states[rows])[truth, np.arange(len(truth))]
-            total[rows] += np.log(np.maximum(chances, 1e-37))
-        return total
-
-
-def _choices(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
-    """Yield each softmax that the targets pass, which of them do, and their right answers there."""
-    classes, members = np.divmod(targets, _CLASS_SIZE)
-    yield _CLASSES, slice(None), classes
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(_CLASSES + 1))
-    for head, (start, stop) in enumerate(pairwise(bounds.tolist())):
+        order, choices = _choices(targets.ravel())
+        ordered, chances = states.reshape(-1, _HIDDEN).take(order, axis=0), np.ones(len(order))
+        for head, rows, truth in choices:
+            among = softmax(self._logits(head, ordered[rows]))
+            chances[rows] *= among[truth, np.arange(len(truth))]
+        result = np.empty(len(order))
+        result[order] = np.log(np.maximum(chances, 1e-70))
+        return result.reshape(targets.shape)
+
+
+def _choices(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, np.ndarray]]]:
+    """Order targets by class; list each softmax, the run that passes it, and the answers."""
+    order = np.argsort(targets // _CLASS_SIZE, kind="stable")
+    classes, members = np.divmod(targets[order], _CLASS_SIZE)
+    bounds = np.searchsorted(classes, np.arange(_CLASSES + 1)).tolist()
+    choices = []
+    for head, (start, stop) in enumerate(pairwise(bounds)):
         if start < stop:
-            yield head, order[start:stop], members[order[start:stop]]
+            choices.append((head, slice(start, stop), members[start:stop]))
+    # The softmax among the classes goes in runs too, which stay in the processor's cache.
+    runs = (slice(start, start + _RUN) for start in range(0, len(order), _RUN))
+    return order, [*choices, *((_CLASSES, run, classes[run]) for run in runs)]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from headwater.llm import ragged
-from headwater.llm.words import positions_in
+from headwater.llm.words import positions_among_many
 
 _CACHE_BYTES = 48 << 20
 _PIECES_PER_CALL = 512
@@ -87,11 +87,7 @@ class TokenEncoder:
         """Return where distinct pieces are remembered, after encoding those that are new."""
         if self._pieces.nbytes + self._ids.nbytes + self._bounds.nbytes > _CACHE_BYTES:
             self._forget()
-        # Looking up the many known pieces among the few asked for keeps the hash table small.
-        asked = positions_in(self._pieces, pieces)
-        hits = np.flatnonzero(asked >= 0)
-        entries = np.full(len(pieces), -1)
-        entries[asked[hits]] = hits
+        entries = positions_among_many(pieces, self._pieces)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._pieces) + np.arange(len(new))
         self._remember(pieces.take(new))

@@ -70,6 +70,15 @@ def positions_in(strings: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(strings, known).fill_null(-1).to_numpy()
 
 
+def positions_among_many(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """Like ``positions_in``, for distinct strings; the hash table holds them, not the known."""
+    asked = positions_in(known, distinct)
+    hits = np.flatnonzero(asked >= 0)
+    positions = np.full(len(distinct), -1)
+    positions[asked[hits]] = hits
+    return positions
+
+
 def _blanked(data: np.ndarray) -> np.ndarray:
     """Overwrite every byte of every separator with a space."""
     blanked = np.frombuffer(bytearray(data).translate(_BLANKING), np.uint8)

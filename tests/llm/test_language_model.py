@@ -1,12 +1,13 @@
 """The recurrent network against its definition, and both scores on unseen texts."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pytest
 
-from headwater.llm import queries, ragged
+from headwater.llm import queries, ragged, recurrent_network
 from headwater.llm.language_model import LanguageModel
 from headwater.llm.learning import Adam
 from headwater.llm.recurrent_network import SYMBOLS, RecurrentNetwork
@@ -49,6 +50,7 @@ def test_the_state_runs_through_each_whole_text_and_no_further(network):
     assert likelihoods(network, texts) == pytest.approx([one_by_one(network, own) for own in texts])
 
 
+@patch.object(recurrent_network, "_RUN", 8)
 def test_the_gradient_is_the_slope_of_the_loss(network):
     texts = [np.append(RANDOM.integers(1, 99, length), 0) for length in (3, 5, 9)]
     stream = np.concatenate(texts)
