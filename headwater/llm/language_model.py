@@ -1,9 +1,10 @@
 """Scoring whole documents with a recurrent word model, and with a unigram model to compare.
 
-Tokens are the words of ``split_words`` and one end token. The network predicts symbols: a common
-word has its own, and every other word shares one with the words of its shape. Within a shared
-symbol words go by their add-one counts, with room for one unknown word. Those counts cover the
-whole training text, so they stay in a table that is joined; only the commonest are broadcast.
+Both steps take documents as ``Vocabulary.encode`` stores them::
+
+    vocabulary = Vocabulary.count(trusted)
+    model = LanguageModel.fit(vocabulary, vocabulary.encode(trusted))
+    scores = model.score(vocabulary.encode(crawled))
 """
 
 from collections.abc import Iterator
@@ -13,142 +14,45 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.llm import ragged
-from headwater.llm.corpus import draw, greatest_rows, stored, text_of
+from headwater.llm.corpus import draw
 from headwater.llm.learning import Adam
 from headwater.llm.recurrent_network import SYMBOLS, RecurrentNetwork
-from headwater.llm.tasks import map_slices, share, sliced_udf, slices, struct_array, summed
-from headwater.llm.words import Words, positions_among_many, positions_in, split_words
+from headwater.llm.tasks import summed
+from headwater.llm.vocabulary import END_SYMBOL, SYMBOL_TYPE, Vocabulary
 
-# No word is empty, so the end token can be counted as the empty word.
-_END = ""
 # Training goes through the texts once, in steps: their shares of 16 and their learning rates.
 _STEP_SHARES, _STEP_RATES = (1, 3, 4, 8), (0.02, 0.015, 0.008, 0.003)
-_READING = """
-    n_tokens bigint, n_known bigint, log_counts double, log_symbols double, rare array<string>"""
-
-
-def word_shapes(words: pa.Array) -> pa.Array:
-    """Return the first two characters of each word, and its last unless that is alphanumeric."""
-    last = pc.utf8_slice_codeunits(words, -1)
-    ending = pc.if_else(pc.utf8_is_alnum(last), "", last)
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, 2), ending, " ")
-
-
-@dataclass(frozen=True)
-class Alphabet:
-    """The symbols: the end, common words, common shapes, and one for all other shapes.
-
-    ``masses`` holds the add-one counts of all words of each symbol.
-    """
-
-    words: pa.Array
-    shapes: pa.Array
-    masses: np.ndarray
-
-    @classmethod
-    def of(cls, counts: DataFrame, common: pa.Table, total_mass: int) -> Self:
-        """Choose symbols from all ``counts``; ``common`` holds the greatest of them, in order."""
-        ends = sum(counts.where(F.col("word") == _END).toArrow()["uses"].to_pylist())
-        own = common.filter(pc.field("word") != _END)[: SYMBOLS // 2 - 1].to_pydict()
-        words, uses = [_END, *own["word"]], np.array([ends, *own["uses"]])
-        by_shape = (
-            counts.where(~F.col("word").isin(words))
-            .select(sliced_udf(word_shapes, "string")("word").alias("shape"), "uses")
-            .groupBy("shape")
-            .agg(F.expr("sum(uses + 1) AS mass"))
-        )
-        shapes = greatest_rows(stored(by_shape), "mass", "shape", SYMBOLS - len(words) - 1)
-        shaped = shapes["mass"].to_numpy()
-        rest = total_mass - (uses + (uses > 0)).sum() - shaped.sum()
-        masses = np.concatenate([uses, shaped, [rest]]) + 1.0
-        return cls(pa.array(words), shapes["shape"].combine_chunks(), masses)
-
-    def stream(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Return the symbols of some texts, each followed by the end, and their bounds."""
-        own = positions_in(words.vocabulary, self.words)
-        shape = positions_in(word_shapes(words.vocabulary), self.shapes)
-        shared = len(self.words) + np.where(shape < 0, len(self.shapes), shape)
-        symbols = np.where(own < 0, shared, own).astype(np.int16)[words.codes]
-        return np.insert(symbols, words.bounds[1:], 0), ragged.bounds_of(words.lengths + 1)
-
-
-@dataclass(frozen=True)
-class _Reader:
-    """All that tasks need to score a text, but for the counts of rare words."""
-
-    alphabet: Alphabet
-    network: RecurrentNetwork
-    common_words: pa.Array
-    common_uses: np.ndarray
-
-    def read(self, texts: pa.Array) -> pa.Array:
-        parts = [self._look_up(split_words(texts[part])) for part in slices(texts)]
-        *columns, rare = zip(*parts)
-        stream, lengths, known, log_counts, log_masses = map(np.concatenate, columns)
-        chances = self.network.log_likelihoods(stream, ragged.bounds_of(lengths)) / np.log(10)
-        return struct_array(
-            n_tokens=lengths,
-            n_known=known,
-            log_counts=log_counts,
-            log_symbols=chances - log_masses,
-            rare=pa.concat_arrays(rare),
-        )
-
-    def _look_up(self, words: Words) -> tuple:
-        stream, bounds = self.alphabet.stream(words)
-        log_masses = np.log10(self.alphabet.masses)
-        places = positions_among_many(words.vocabulary, self.common_words)
-        uses = np.append(self.common_uses, 0)[places]
-        rare = np.flatnonzero((uses == 0)[words.codes])
-        rare_bounds = np.searchsorted(rare, words.bounds)
-        return (
-            stream,
-            np.diff(bounds),
-            words.lengths - np.diff(rare_bounds) + (log_masses[0] > 0),
-            ragged.sums(np.log10(uses + 1)[words.codes], words.bounds) + log_masses[0],
-            ragged.sums(log_masses[stream], bounds),
-            ragged.lists(words.vocabulary.take(words.codes[rare]), rare_bounds),
-        )
+_UNUSED_MASS = 1e-9
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``uses`` of every ``word`` in training, their total and number, and the network."""
+    """A vocabulary, and the network that predicts its symbols."""
 
-    counts: DataFrame
-    tokens: int
-    distinct_tokens: int
-    reader: _Reader
+    vocabulary: Vocabulary
+    network: RecurrentNetwork
 
     @classmethod
-    def fit(cls, documents: DataFrame, broadcast_words: int = 1 << 18, seed: int = 0) -> Self:
-        """Count and learn from every ``text``; a null text is empty, and repeated rows count again.
+    def fit(cls, vocabulary: Vocabulary, encoded: DataFrame, seed: int = 0) -> Self:
+        """Learn from every encoded text; without any, the network predicts as the counts do.
 
         In each step all tasks train on their part of a new share of the texts, and their weights
         are averaged. So the network, unlike the counts, depends a little on how the input is split.
         """
-        texts = documents.select(text_of().alias("text"))
-        partial = map_slices(texts, "text", _count_tokens, "word string, uses bigint")
-        counts = stored(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-        tokens, distinct = counts.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
-        common = greatest_rows(counts, "uses", "word", broadcast_words)
-        alphabet = Alphabet.of(counts, common, tokens + distinct)
-
-        masses = np.pad(alphabet.masses, (0, SYMBOLS - len(alphabet.masses)), constant_values=1e-9)
-        network = RecurrentNetwork.untrained(masses, end=0, seed=seed)
-        lot = draw(seed, "text") % sum(_STEP_SHARES)
+        masses = np.full(SYMBOLS, _UNUSED_MASS)
+        masses[: len(vocabulary.alphabet.masses)] = vocabulary.alphabet.masses
+        network = RecurrentNetwork.untrained(masses, END_SYMBOL, seed)
+        texts, lot = encoded.select("symbols"), draw(seed, "symbols") % sum(_STEP_SHARES)
         shares = pairwise(ragged.bounds_of(_STEP_SHARES).tolist())
         for (low, high), rate in zip(shares, _STEP_RATES):
-            network = _trained(network, alphabet, texts.where(lot.between(low, high - 1)), rate)
-        words, uses = common["word"].combine_chunks(), common["uses"].to_numpy()
-        return cls(counts, tokens, distinct, _Reader(alphabet, network, words, uses))
+            network = _trained(network, texts.where(lot.between(low, high - 1)), rate)
+        return cls(vocabulary, network)
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, encoded: DataFrame) -> DataFrame:
         """Return, for every row, the log10 probability of its whole text under both models.
 
         The columns are ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training),
@@ -156,45 +60,26 @@ class LanguageModel:
         end token alone. Repeated rows each get their result, a null id is passed on, and no rows
         give no rows.
         """
-        reader = share(documents.sparkSession, self.reader)
+        network, vocabulary = self.network, self.vocabulary
 
-        @F.arrow_udf(_READING)
-        def read(texts: pa.Array) -> pa.Array:
-            return reader.value.read(texts)
+        # Whole batches rather than slices, so that long texts find others to run beside.
+        @F.arrow_udf("double")
+        def log_symbols(symbols: pa.Array) -> pa.Array:
+            natural = network.log_likelihoods(*ragged.unpack(symbols, SYMBOL_TYPE))
+            return pa.array(natural / np.log(10))
 
-        readings = stored(
-            documents.select("doc_id", read(text_of()).alias("reading")).select(
-                "doc_id", F.monotonically_increasing_id().alias("row"), "reading.*"
-            )
-        )
-        of_rare = (
-            readings.selectExpr("row", "explode(rare) AS word")
-            .join(self.counts, "word")
-            .groupBy("row")
-            .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(uses + 1)) AS rare_counts"))
-        )
-        log_counts = F.expr("log_counts + coalesce(rare_counts, 0)")
-        log_total = float(np.log10(self.tokens + self.distinct_tokens + 1))
-        return readings.join(of_rare, "row", "left").select(
+        predicted = encoded.withColumn("log_symbols", log_symbols("symbols"))
+        log_total = float(np.log10(vocabulary.tokens + vocabulary.distinct_tokens + 1))
+        return vocabulary.with_rare_words(predicted, encoded).select(
             "doc_id",
             "n_tokens",
-            F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_symbols")).alias("score"),
+            "n_known",
+            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+            F.expr("log_symbols + log_counts - log_masses AS score"),
         )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = split_words(batch["text"])
-        tokens = pa.concat_arrays([words.vocabulary, pa.array([_END])])
-        uses = np.append(np.bincount(words.codes), len(batch))
-        yield pa.record_batch([tokens, uses], ["word", "uses"])
-
-
-def _trained(
-    network: RecurrentNetwork, alphabet: Alphabet, texts: DataFrame, rate: float
-) -> RecurrentNetwork:
+def _trained(network: RecurrentNetwork, texts: DataFrame, rate: float) -> RecurrentNetwork:
     """Train a copy in each task, and average the copies by the number of tokens that each saw."""
     start = network.weights
 
@@ -202,7 +87,7 @@ def _trained(
         own = replace(network, weights=start.holding(start.flat.copy()))
         optimizer, tokens = Adam(own.weights), 0
         for batch in batches:
-            stream, _ = alphabet.stream(split_words(batch["text"]))
+            stream, _ = ragged.unpack(batch["symbols"], SYMBOL_TYPE)
             own.learn(stream, optimizer, rate)
             tokens += len(stream)
         yield np.append(own.weights.flat.astype(float), 1) * tokens

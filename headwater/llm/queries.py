@@ -18,6 +18,7 @@ from headwater.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from headwater.llm.shingles import Similarity
 from headwater.llm.token_files import TokenFiles
 from headwater.llm.toxicity import THRESHOLD, ToxicityModel
+from headwater.llm.vocabulary import Vocabulary
 
 SOURCE_WEIGHTS = cyclic_weights([5, 2, 1])
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -91,13 +92,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a language model, a seventh of them held out from learning."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
-    model = LanguageModel.fit(documents.where(~held_out))
-    return model.score(documents).select(
+    vocabulary = Vocabulary.count(documents.where(~held_out))
+    encoded = vocabulary.encode(documents)
+    model = LanguageModel.fit(vocabulary, encoded.where(~held_out))
+    return model.score(encoded).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -12,6 +12,7 @@ from headwater.llm.language_model import LanguageModel
 from headwater.llm.learning import Adam
 from headwater.llm.recurrent_network import SYMBOLS, RecurrentNetwork
 from headwater.llm.statements import UNIGRAM_SCORES
+from headwater.llm.vocabulary import Vocabulary
 from tests.comparison import assert_rows
 from tests.llm.corpora import DOCUMENTS, Prose, documents, numbered, odd_rows
 from tests.llm.gradients import assert_gradient
@@ -31,6 +32,12 @@ def likelihoods(network: RecurrentNetwork, texts: list) -> np.ndarray:
     return network.log_likelihoods(np.concatenate(texts), ragged.bounds_of(list(map(len, texts))))
 
 
+def scorer(training, **options):
+    vocabulary = Vocabulary.count(training, **options)
+    model = LanguageModel.fit(vocabulary, vocabulary.encode(training))
+    return lambda rows: model.score(vocabulary.encode(rows))
+
+
 def one_by_one(network: RecurrentNetwork, text: np.ndarray) -> float:
     weights, state, total = network.weights, network.empty_state(1)[0], 0.0
     for previous, symbol in zip([0, *text], text):
@@ -81,7 +88,7 @@ def test_unigram_scores_are_exact_however_few_words_are_broadcast(spark, broadca
     prose = Prose(1)
     rows = [(key, *row[1:]) for key, row in enumerate(odd_rows())]
     unseen = [(100 + key, f"{prose.text(key)} Unheard É é") for key in range(40)]
-    found = LanguageModel.fit(documents(rows), broadcast_words).score(documents(rows + unseen))
+    found = scorer(documents(rows), broadcast_words=broadcast_words)(documents(rows + unseen))
     with duckdb.connect() as connection:
         connection.register("training", arrow_table(DOCUMENTS, rows))
         connection.register("documents", arrow_table(DOCUMENTS, rows + unseen))
@@ -91,17 +98,17 @@ def test_unigram_scores_are_exact_however_few_words_are_broadcast(spark, broadca
 
 def test_word_order_counts_for_the_network_only(spark):
     words = Prose().vocabulary[:12]
-    model = LanguageModel.fit(numbered(" ".join(words * (1 + key % 40)) for key in range(200)))
-    usual, backwards = sorted(model.score(numbered(map(" ".join, [words, words[::-1]]))).collect())
+    score = scorer(numbered(" ".join(words * (1 + key % 40)) for key in range(200)))
+    usual, backwards = sorted(score(numbered(map(" ".join, [words, words[::-1]]))).collect())
     assert usual.base_score == pytest.approx(backwards.base_score)
     assert usual.score > usual.base_score > backwards.score
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
-    untaught = LanguageModel.fit(documents([]))
-    found = untaught.score(documents([(None, "a b"), (1, None), (1, None)])).drop("score")
+    untaught = scorer(documents([]))
+    found = untaught(documents([(None, "a b"), (1, None), (1, None)])).drop("score")
     assert_rows(found, [(None, 3, 0, 0.0), (1, 1, 0, 0.0), (1, 1, 0, 0.0)])
-    assert untaught.score(documents([])).isEmpty()
+    assert untaught(documents([])).isEmpty()
 
 
 def test_the_network_beats_unigrams_on_held_out_documents(spark, sample_dir):
