@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _SLICE_BYTES = 2 << 20
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 14 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 _VALUES_PER_CHUNK = 1 << 15
 _FAN_IN = 256
 
@@ -43,9 +43,15 @@ def cut_points(sizes: np.ndarray, limit: int) -> list[int]:
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or byte strings into runs of a few megabytes, which bounds the working memory."""
+    """Cut texts or byte strings into runs of a few megabytes, which bounds the working memory.
+
+    A worker outlives its tasks. So Arrow is made to share NumPy's allocator, and what both have
+    freed goes back to the system after the last run.
+    """
+    pa.set_memory_pool(pool := pa.system_memory_pool())
     sizes = pc.binary_length(values).to_numpy()
-    return (slice(*bounds) for bounds in pairwise(cut_points(sizes, _SLICE_BYTES)))
+    yield from (slice(*bounds) for bounds in pairwise(cut_points(sizes, _SLICE_BYTES)))
+    pool.release_unused()
 
 
 def map_slices(rows: DataFrame, column: str, function: Task, schema: str | StructType) -> DataFrame:
