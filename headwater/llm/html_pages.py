@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple, Self
@@ -20,11 +21,12 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role by which sites name what surrounds an article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+_ADVERT_NAMES = frozenset("ad ads advert advertisement".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | set(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 # The open elements that a start tag ends, besides a paragraph or a heading.
 _ENDED_BY = {
@@ -35,15 +37,20 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Within these, a new item or cell does not end one that is open outside.
+_ITEM_SCOPES = ("dl", "ol", "table", "ul")
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
-        |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+        |(script|style|title|textarea|noscript|iframe)(?=[\s/>])
+            (?:[^>]*+(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
         |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)(?:>|\Z)
-        |[!?][^>]*+>?)""",
+        |[!?/][^>]*+>?)""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already exceed every code point, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -57,6 +64,7 @@ class Element:
     position: int
     is_named: bool = False
     is_furniture: bool = False
+    article: Self | None = field(default=None, repr=False)
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -72,6 +80,19 @@ class Block(NamedTuple):
     plain_chars: int
 
 
+class _Unread:
+    """An element whose content is skipped. It ends where a browser would end it, closed or not."""
+
+    def __init__(self, tag: str) -> None:
+        self.tag, self.open_tags = tag, Counter([tag])
+
+    def is_ended_by_start(self, tag: str) -> bool:
+        if self.tag == "p":
+            return tag in _BLOCK_TAGS
+        is_nested = any(self.open_tags[scope] for scope in _ITEM_SCOPES)
+        return self.tag in _ENDED_BY.get(tag, ()) and not is_nested
+
+
 class Page:
     """The ``elements`` and ``blocks`` of a page in order, without scripts and hidden parts."""
 
@@ -79,7 +100,7 @@ class Page:
         self.elements, self.blocks = [Element("", 0, None, 0)], []
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._unread_tag, self._unread_depth, self._after_break = None, 0, False
+        self._unread, self._after_break = None, False
         parts = iter(_MARKUP.split(html))
         self._text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5):
@@ -87,34 +108,44 @@ class Page:
                 self._end_tag(tag.lower())
             elif tag:
                 self._start_tag(tag.lower(), attributes)
-            if text and not self._unread_depth:
+            if text and not self._unread:
                 self._text(text)
         self._end_block()
         self._mark_furniture()
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if self._unread_depth:
-            self._unread_depth += tag == self._unread_tag
+        if self._unread and self._unread.is_ended_by_start(tag):
+            self._unread = None
+        if self._unread:
+            self._unread.open_tags[tag] += 1
         elif tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
         elif tag == "br":
             self._text(" ")
             self._after_break = True
-        elif tag in _UNREAD_TAGS or _is_hidden(attributes):
+        elif tag in _UNREAD_TAGS or _is_hidden(tag, attributes) or _is_inline_ad(tag, attributes):
             if tag not in _VOID_TAGS and not attributes.endswith("/"):
-                self._unread_tag, self._unread_depth = tag, 1
+                self._unread = _Unread(tag)
         elif tag in _BLOCK_TAGS:
             self._open(tag, _names(attributes))
+        elif "-" in tag and not _FURNITURE_NAMES.isdisjoint(words := tag.split("-")):
+            self._open(tag, words)
         elif tag == "a":
             self._in_link = True
             self._current.links += 1
 
     def _end_tag(self, tag: str) -> None:
-        if self._unread_depth:
-            self._unread_depth -= tag == self._unread_tag
-        elif tag == "a":
+        if unread := self._unread:
+            if unread.open_tags[tag]:
+                unread.open_tags[tag] -= 1
+                self._unread = unread if unread.open_tags[unread.tag] else None
+                return
+            if not self._open_tags[tag]:
+                return
+            self._unread = None
+        if tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS:
+        elif tag in _BLOCK_TAGS or self._open_tags[tag]:
             self._end_block()
             remaining = self._open_tags[tag] - 1
             while 0 <= remaining < self._open_tags[tag]:
@@ -129,6 +160,7 @@ class Page:
         is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
         place = self._position()
         self._current = Element(tag, path, self._current, place, bool(names), is_furniture)
+        self._current.article = self._current if tag == "article" else self._current.parent.article
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 
@@ -138,6 +170,8 @@ class Page:
 
     def _text(self, text: str) -> None:
         self._after_break = self._after_break and text.isspace()
+        if "&#" in text:
+            text = _DECIMAL_REFERENCE.sub(r"&#\1", text)
         self._pieces.append(unescape(text))
         self._link_chars += self._in_link * len(self._pieces[-1])
 
@@ -163,10 +197,12 @@ class Page:
             element.parent.link_chars += element.link_chars
             element.parent.links += element.links
         firsts = {element.tag: element for element in reversed(inner)}
-        for element in map(firsts.get, ("body", "main", "article", "h1")):
-            while element:
-                element.is_furniture &= 2 * element.chars <= root.chars
-                element = element.parent
+        for element in _around(*map(firsts.get, ("body", "main", "article", "h1"))):
+            element.is_furniture &= 2 * element.chars <= root.chars
+        # A name such as "has-sidebar" on a wrapper of the declared content describes the layout.
+        story = next((one.article for one in inner if one.tag == "h1" and one.article), None)
+        for element in _around(firsts.get("body"), firsts.get("main"), story):
+            element.is_furniture &= element.tag in _FURNITURE_TAGS
         for element in inner:
             is_menu = (
                 element.links >= _MENU_LINKS
@@ -177,6 +213,14 @@ class Page:
             element.is_furniture |= is_menu or element.parent.is_furniture
 
 
+def _around(*elements: Element | None) -> Iterator[Element]:
+    """Yield the elements and all that enclose them."""
+    for element in elements:
+        while element:
+            yield element
+            element = element.parent
+
+
 def _hash(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
@@ -194,8 +238,16 @@ def _names(source: str) -> list[str]:
     return sorted({name.lower() for name in _NAME.findall(named)})
 
 
-def _is_hidden(source: str) -> bool:
-    if "hidden" not in source and "none" not in source:
+def _is_inline_ad(tag: str, source: str) -> bool:
+    if tag in _BLOCK_TAGS or "ad" not in source.lower():
+        return False
+    return not _ADVERT_NAMES.isdisjoint(_attributes(source).get("class", "").lower().split())
+
+
+def _is_hidden(tag: str, source: str) -> bool:
+    """Tell whether an element is not shown; a whole page is hidden only until its scripts run."""
+    source = source.lower()
+    if tag in ("body", "html") or ("hidden" not in source and "none" not in source):
         return False
     attributes = _attributes(source)
     style = attributes.get("style", "").replace(" ", "")

@@ -107,6 +107,51 @@ def test_a_lone_page_goes_by_its_markup(html, blocks):
     assert alone(html) == blocks
 
 
+@pytest.mark.parametrize(
+    "noise",
+    [
+        "<p hidden>x",
+        '<ul><li style="display:none">x<ul><li>y</ul></ul>',
+        "<div><span hidden>x</div>",
+        "<nav><button>x</nav>",
+        "<div hidden><div>x</div></b>y</div>",
+        '<div STYLE="DISPLAY: NONE">x</div>',
+        "<!-->",
+        "<!-- x --!>",
+        "</ x>",
+        "<script>x</script y>",
+        "<svg><title/></svg>",
+        '<iframe src="x"/>',
+        '<span class="wide ad">x</span>',
+        "<site-footer><p>x</site-footer>",
+    ],
+)
+def test_what_is_not_shown_ends_without_taking_the_article_along(noise):
+    assert alone(f"<article><p>a</p>{noise}<p>b</p></article>") == ["a", "b"]
+
+
+def test_a_hidden_item_ends_at_the_next_item():
+    html = "<article><ul><li hidden>x<li>a</ul><table><tr hidden><td>y<tr><td>b"
+    assert alone(html) == ["a", "b"]
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<body style="display:none"><article>{}</article>',
+        '<main><article class="post has-comments">{}</article></main>',
+        '<body class="has-sidebar"><div class="content-sidebar-wrap"><article>{}</article></div>',
+    ],
+)
+def test_a_short_article_survives_what_its_wrappers_are_called(wrapper):
+    html = wrapper.format("<h1>a</h1><p>b</p>") + f"<footer>{NOTICE}</footer>"
+    assert alone(html) == ["a", "b"]
+
+
+def test_character_references_of_any_length_are_decoded():
+    assert alone(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0;") == ["A \ufffd \ufffd"]
+
+
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from('< > </ <p> </p> <div <td> </div> <a> <h1> <!-- x " = &#'.split())))
 def test_no_markup_is_too_broken(parts):
