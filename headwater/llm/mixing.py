@@ -4,6 +4,8 @@ A source is repeated whole as often as fits its target. For the rest, each docum
 and those below the source's threshold are taken once more. The threshold is found in a histogram of
 words by hash bucket, of which only the bucket that the budget ends in is refined. As draws do not
 depend on the targets, the mix for a smaller budget is contained in the mix for a larger one.
+
+Sources may be as many as the hosts of a web crawl: they stay in a table and never meet in one task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,10 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headwater.llm.corpus import DRAW_BITS, WORD, draw, spare_name, stored, text_of
-from headwater.operators.checkpoints import Measured, measure
+from headwater.llm.corpus import DRAW_BITS, WORD, draw, stored, text_of
+from headwater.operators.checkpoints import Measured, checkpoint_with, measure
+from headwater.operators.sequences import with_sum_before
 
-Weights = Callable[[Column], Column]
+# Adds a ``weight`` to a frame that has one row per ``source``, with its ``source_size``.
+Weights = Callable[[DataFrame], DataFrame]
 
 _BITS_PER_LEVEL = 10
 
@@ -23,9 +27,10 @@ _BITS_PER_LEVEL = 10
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weigh sources by name; ``None`` stands for documents without a source."""
 
-    def weigh(source: Column) -> Column:
+    def weigh(sources: DataFrame) -> DataFrame:
+        source = F.col("source")
         cases = (F.when(source.eqNullSafe(name), weight) for name, weight in weights.items())
-        return F.coalesce(*cases, F.lit(default))
+        return sources.withColumn("weight", F.coalesce(*cases, F.lit(default)))
 
     return weigh
 
@@ -33,13 +38,20 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """Deal out ``cycle`` again and again to the sources in code point order, null last."""
 
-    def weigh(source: Column) -> Column:
-        rank = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit(list(cycle))[rank % len(cycle)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        queue = sources.withColumns({"queue": F.lit(0), "nameless": F.isnull("source")})
+        ranked = with_sum_before(queue, "queue", ["nameless", "source"], F.lit(1), "rank")
+        weight = F.lit(list(cycle))[F.col("rank") % len(cycle)]
+        return ranked.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
 
+def tempered_weights(exponent: float) -> Weights:
+    """Weigh sources by a power of their size: 1 keeps their shares, and 0 makes them equal."""
+    return lambda sources: sources.withColumn("weight", F.pow("source_size", F.lit(exponent)))
+
+
 @dataclass(frozen=True)
 class Mix:
     """How often each of some documents is taken; see ``plan_mix``."""
@@ -51,21 +63,29 @@ class Mix:
 
     def decisions(self) -> DataFrame:
         """Return, for every row, its ``size``, its source's size and target, and its ``copies``."""
-        copies = _copies(F.col("quota"), F.col("draw")).alias("copies")
-        return self.sizes.join(self.quotas.join_side, "origin").select(
-            "doc_id", "origin.source", "size", "quota.source_size", "quota.target", copies
+        drawn = self.sizes.select(F.struct("doc_id", "size").alias("row"), "origin", "draw")
+        return self._with_copies(drawn).select(
+            "row.doc_id", "origin.source", "row.size", "source_size", "target", "copies"
         )
 
     def rows(self) -> DataFrame:
         """Return the documents with all their columns, each as often as it is taken."""
-        origin, quota, copy = spare_name(), spare_name(), spare_name()
-        quotas = self.quotas.join_side.toDF(origin, quota)
-        copies = _copies(F.col(quota), _draw(self.seed)).cast("int")
-        return (
-            self.documents.join(quotas, _origin() == F.col(origin))
-            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
-            .drop(origin, quota, copy)
-        )
+        drawn = self.documents.select(F.struct("*").alias("row"), _origin(), _draw(self.seed))
+        each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+        return self._with_copies(drawn).select("row", each_copy).select("row.*")
+
+    def _with_copies(self, drawn: DataFrame) -> DataFrame:
+        """Add quotas and ``copies``. Of the rows that drew the threshold, ``tied`` are taken."""
+        placed = drawn.join(self.quotas.join_side, "origin")
+        placed = placed.withColumn("copies", F.expr("epochs + int(draw < threshold)"))
+        if self.quotas.frame.where("tied > 0").isEmpty():
+            return placed
+        is_tied = F.expr("tied > 0 AND draw = threshold")
+        order = {"content": F.expr("xxhash64(string(row))"), "part": F.spark_partition_id()}
+        ties = placed.where(is_tied).withColumns(order)
+        numbered = with_sum_before(ties, "origin", list(order), F.lit(1), "place")
+        settled = numbered.withColumn("copies", F.expr("copies + int(place < tied)"))
+        return placed.where(~is_tied).union(settled.select(placed.columns))
 
 
 def plan_mix(
@@ -78,67 +98,66 @@ def plan_mix(
 
     A null source is a source of its own, and a null text has no words. A source without words or
     without a positive weight is left out. Rows that agree in ``doc_id`` and ``text`` are taken
-    together, like one larger document. No rows give an empty mix.
+    together, unless the target is met among them. No rows give an empty mix.
     """
-    size = F.regexp_count(text_of(), F.lit(WORD)).cast("bigint")
-    sizes = stored(
-        documents.select(
-            "doc_id", _origin().alias("origin"), size.alias("size"), _draw(seed).alias("draw")
-        )
-    )
-    sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    weighed = sources.withColumn("weight", weights(F.col("origin.source")).cast("double"))
-    targets = measure(_targets(weighed, budget, max_copies)).frame
+    size = F.regexp_count(text_of(), F.lit(WORD)).cast("bigint").alias("size")
+    sizes = stored(documents.select("doc_id", _origin(), size, _draw(seed)))
+    sources = sizes.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
+    targets = measure(_targets(weights(sources), budget, max_copies)).frame
     thresholds = _thresholds(sizes, targets.where("remaining > 0").select("origin", "remaining"))
-    threshold = F.coalesce("threshold", F.lit(0)).alias("threshold")
-    quotas = targets.join(thresholds, "origin", "left").select(
-        "origin", F.struct("source_size", "target", "epochs", threshold).alias("quota")
-    )
-    return Mix(documents, sizes, measure(quotas), seed)
+    quotas = targets.drop("remaining").join(thresholds, "origin", "left")
+    return Mix(documents, sizes, measure(quotas.fillna(0, ["threshold", "tied"])), seed)
 
 
 def _origin() -> Column:
     """Return the source in a struct, so that a null source joins like any other."""
-    return F.struct(F.col("source").cast("string").alias("source"))
+    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
 def _draw(seed: int) -> Column:
-    return draw(seed, "doc_id", F.col("text").cast("string"))
-
-
-def _copies(quota: Column, drawn: Column) -> Column:
-    return quota.epochs + (drawn < quota.threshold).cast("int")
+    return draw(seed, "doc_id", F.col("text").cast("string")).alias("draw")
 
 
-def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """Give each source its ``target``, as whole ``epochs`` and ``remaining`` words.
-
-    Sources fill up in the order of capacity per weight. Supposing that all before a source are full
-    gives a number of words per weight for the others, and the greatest of these is the true one.
-    The windows hold one row per source.
-    """
-    weight = F.greatest("weight", F.lit(0.0))
-    capacity = F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0)
-    order = Window.orderBy(F.try_divide(capacity, weight), "origin")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-
-    def before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    words_left = F.sum("source_size").over(everything) * budget - before(capacity)
-    weight_left = F.sum(weight).over(everything) - before(weight)
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
+def _targets(weighed: DataFrame, budget: float, max_copies: int) -> DataFrame:
+    """Give each source its ``target``, as whole ``epochs`` and ``remaining`` words."""
+    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
+    capacity = F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0).alias("capacity")
+    sources, total = checkpoint_with(
+        weighed.select(_origin(), "source_size", weight.alias("weight"), capacity),
+        words=F.coalesce(F.sum("source_size"), F.lit(0)),
+    )
+    level = _words_per_weight(sources, budget * total["words"])
+    target = F.least("capacity", level * F.col("weight")).alias("target")
     return (
-        sources.withColumn("level", F.try_divide(words_left, weight_left))
-        .withColumn("target", F.least(capacity, level * weight))
+        sources.select("origin", "source_size", target)
         .withColumn("epochs", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
         .withColumn("remaining", F.expr("target - epochs * source_size"))
     )
 
 
+def _words_per_weight(sources: DataFrame, words: float) -> float:
+    """Reshare what full sources cannot take, until no further source fills up.
+
+    This is Newton's method on a concave function, so it takes few steps however many sources fill.
+    """
+    level, were_full = 0.0, -1
+    while True:
+        is_full = F.col("capacity") <= level * F.col("weight")
+        full, spent, weight_left = sources.agg(
+            F.count_if(is_full),
+            F.sum(F.when(is_full, F.col("capacity")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full == were_full or not weight_left:
+            return level
+        level, were_full = max(level, (words - spent) / weight_left), full
+
+
 def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Return the draw below which each source has its ``remaining`` words, as nearly as can be."""
+    """Return the draw below which each source has its ``remaining`` words, as nearly as can be.
+
+    Repeated rows share a draw; ``tied`` says how many of those at the ``threshold`` are needed too.
+    """
     boundaries = measure(budgets.withColumn("prefix", F.lit(0)))
     so_far = Window.partitionBy("origin").orderBy("prefix")
     for bits in range(DRAW_BITS, 0, -_BITS_PER_LEVEL):
@@ -149,6 +168,7 @@ def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
             .groupBy("origin", "remaining", bucket)
             .agg(
                 F.sum("size").alias("words"),
+                F.count("*").alias("documents"),
                 F.min("draw").alias("lowest"),
                 F.max("draw").alias("highest"),
             )
@@ -159,6 +179,7 @@ def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
         )
         if boundaries.frame.where("lowest < highest").isEmpty():
             break
-    return boundaries.frame.selectExpr(
-        "origin", "lowest + int(2 * remaining >= words) AS threshold"
+    needed = F.expr("floor(remaining * documents / words + 0.5)")
+    return boundaries.frame.withColumn("needed", needed).selectExpr(
+        "origin", "lowest + needed div documents AS threshold", "needed % documents AS tied"
     )

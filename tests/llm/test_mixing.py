@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from headwater.llm.mixing import cyclic_weights, named_weights, plan_mix
+from headwater.llm.mixing import cyclic_weights, named_weights, plan_mix, tempered_weights
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, ids_of, odd_rows
 
@@ -70,6 +70,29 @@ def test_named_weights_and_a_budget_beyond_all_sources(spark):
     assert_rows(mixed.groupBy("source").agg(F.count("*")), [("web", 20), (None, 10)])
 
 
+def test_more_sources_than_one_task_may_hold_get_the_same_targets(spark, as_if_large):
+    sizes = {f"host{key:03}": 10 * (1 + key % 7) ** 2 for key in range(150)} | {None: 40}
+    weights = dict(zip(sizes, [5, 2, 1] * 51))
+    found = plan_mix(of_sizes(sizes), WEIGHTS).decisions().select("source", "target").distinct()
+    assert_rows(found, reshared(sizes, weights, sum(sizes.values())).items())
+
+
+def test_tempered_weights_lift_small_sources(spark):
+    mixed = plan_mix(of_sizes({"a": 100, "b": 900}), tempered_weights(0.5)).rows()
+    assert_rows(mixed.groupBy("source").agg(F.count("*")), [("a", 25), ("b", 75)])
+
+
+def test_a_target_is_met_even_within_one_much_repeated_row(spark, at_any_size):
+    repeated = [(1, "w " * 10, f"l{key % 2}", "web") for key in range(200)]
+    others = [(key, "w " * 10, None, "books") for key in range(2, 102)]
+    rows, weights = documents(repeated + others), named_weights({"web": 43, "books": 57})
+    mix = plan_mix(rows, weights)
+    expected = [("web", 129), ("books", 171)]
+    assert_rows(mix.decisions().groupBy("source").sum("copies"), expected)
+    assert_rows(mix.rows().groupBy("source").agg(F.count("*")), expected)
+    assert_rows(plan_mix(rows.repartition(5), weights).rows(), mix.rows())
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = documents(odd_rows())
     mix = plan_mix(rows, WEIGHTS)
