@@ -43,9 +43,10 @@ class TokenFiles:
 
         A shard is closed once it has ``shard_tokens`` ids. A null or empty text is the end id
         alone. Repeated rows are all stored, different texts with one id in the order of their
-        hashes, and null ids first. No rows give an empty manifest. A folder that has a manifest is
-        refused.
+        hashes, and null ids first. No rows give an empty manifest. A folder that ``is_complete`` is
+        refused, but one in which a write has failed can be used again.
         """
+        self.require_unused()
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         encoder, uri = share(self.spark, TokenEncoder(definition, end_id)), self._shard_uri
 
@@ -55,15 +56,28 @@ class TokenFiles:
         order = ["doc_id", "text_hash"]
         ordered = (
             documents.select(F.col("doc_id").cast("bigint"), text_hash(), text_of().alias("text"))
-            .repartitionByRange(*order)
+            # Lets a range end amid repeated rows; unlike a random salt, it is the same on a retry.
+            .withColumn("part", F.spark_partition_id())
+            .repartitionByRange(*order, "part")
             .sortWithinPartitions(*order)
         )
         written = map_slices(ordered, "text", write_shards, _MANIFEST)
-        written.write.parquet(f"{self.folder}/manifest")
+        draft = f"{self._manifest}.{uuid.uuid4().hex}.tmp"
+        written.write.parquet(draft)
+        filesystem.rename(self.spark, draft, self._manifest)
+
+    def is_complete(self) -> bool:
+        """Tell whether a write to the folder has finished."""
+        return filesystem.exists(self.spark, self._manifest)
+
+    def require_unused(self) -> None:
+        """Raise ``FileExistsError`` if the folder ``is_complete``."""
+        if self.is_complete():
+            raise FileExistsError(f"{self._manifest} already exists")
 
     def shards(self) -> DataFrame:
         """Return each ``shard`` with its ``documents``, its ``tokens`` and their ``start``."""
-        manifest = self.spark.read.schema(_MANIFEST).parquet(f"{self.folder}/manifest")
+        manifest = self.spark.read.schema(_MANIFEST).parquet(self._manifest)
         so_far = F.sum("tokens").over(Window.orderBy("shard"))
         return manifest.withColumn("start", so_far - F.col("tokens"))
 
@@ -84,6 +98,10 @@ class TokenFiles:
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
         return self.shards().repartition(tasks).mapInArrow(read_shards, schema)
 
+    @property
+    def _manifest(self) -> str:
+        return f"{self.folder}/manifest"
+
     @property
     def _shard_uri(self) -> str:
         return filesystem.arrow_uri(self.spark, f"{self.folder}/shards")

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from headwater.llm import token_encoder
@@ -90,13 +90,33 @@ def test_a_shard_is_read_without_spark_and_only_listed_shards_count(spark, tmp_p
 
     index.with_name("left-by-a-lost-task.index").write_bytes(index.read_bytes())
     assert files.read().count() == 3
-    with pytest.raises(AnalysisException, match="exists"):
+    with pytest.raises(FileExistsError, match="exists"):
         files.write(numbered(["e"]), tokenizer_file(), end_id=0)
     index.with_suffix(".ids").write_bytes(b"")
     with pytest.raises((ValueError, OSError)):
         shard.read(1, 2)
 
 
+def test_a_much_repeated_row_is_shared_among_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 4000, 1, 8).selectExpr("7 AS doc_id", "'a b' AS text")
+    files = TokenFiles(spark, str(tmp_path))
+    files.write(rows, tokenizer_file(), end_id=0)
+    assert max(shard.documents for shard in files.shards().collect()) <= 1500
+    assert sorted(row.start for row in files.read().collect()) == list(range(0, 12_000, 3))
+
+
+def test_a_failed_write_can_be_repeated(spark, tmp_path):
+    # A made-up, unreadable tokenizer file makes every task fail.
+    (broken := tmp_path / "broken.json").write_text("{")
+    files = TokenFiles(spark, str(tmp_path / "tokens"))
+    with pytest.raises(PythonException):
+        files.write(numbered(["a"]), str(broken), end_id=0)
+    assert not files.is_complete()
+    files.write(numbered(["a"]), tokenizer_file(), end_id=0)
+    assert ids_of(files.read()) == [0]
+
+
 def test_no_rows(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path))
     files.write(documents([]), tokenizer_file(), end_id=0)
