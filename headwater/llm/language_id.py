@@ -5,18 +5,20 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater.llm import ragged
 from headwater.llm.byte_network import ByteNetwork, byte_windows
 from headwater.llm.corpus import DRAW_BITS, draw, text_of
+from headwater.llm.model_files import read_model, write_model
 from headwater.llm.tasks import sliced_udf, struct_array
 from headwater.operators.checkpoints import measure
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 256
+_KIND = "language-id/1"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,19 @@ class LanguageIdentifier:
             network.fit(windows, labels, steps_per_language * len(names.dictionary))
         return cls(tuple(names.dictionary.to_pylist()), network)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that holds none yet."""
+        weights = self.network.weights.flat.tolist()
+        write_model(spark, folder, _KIND, languages=self.languages, weights=weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``save`` wrote; it predicts exactly as the saved model did."""
+        saved = read_model(spark, folder, _KIND)
+        network = ByteNetwork(len(saved["languages"]))
+        network.weights.flat[:] = saved["weights"]
+        return cls(tuple(saved["languages"]), network)
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``lang_pred`` and ``score``, once for every row, repeated or not.
 

@@ -14,12 +14,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater.llm import ragged
 from headwater.llm.corpus import draw
 from headwater.llm.learning import Adam
+from headwater.llm.model_files import read_model, write_model
 from headwater.llm.recurrent_network import SYMBOLS, RecurrentNetwork
 from headwater.llm.tasks import summed
 from headwater.llm.vocabulary import END_SYMBOL, SYMBOL_TYPE, Vocabulary
@@ -27,6 +28,7 @@ from headwater.llm.vocabulary import END_SYMBOL, SYMBOL_TYPE, Vocabulary
 # Training goes through the texts once, in steps: their shares of 16 and their learning rates.
 _STEP_SHARES, _STEP_RATES = (1, 3, 4, 8), (0.02, 0.015, 0.008, 0.003)
 _UNUSED_MASS = 1e-9
+_KIND = "language-model/1"
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,21 @@ class LanguageModel:
             network = _trained(network, texts.where(lot.between(low, high - 1)), rate)
         return cls(vocabulary, network)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the network, and the word counts as a table, to a folder that has no model yet."""
+        self.vocabulary.counts.write.parquet(f"{folder}/counts")
+        weights, common = self.network.weights.flat.tolist(), len(self.vocabulary.common)
+        write_model(spark, folder, _KIND, weights=weights, broadcast_words=common)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``save`` wrote; its ``vocabulary`` encodes the documents to be scored."""
+        saved = read_model(spark, folder, _KIND)
+        vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/counts"), saved["broadcast_words"])
+        network = RecurrentNetwork.untrained(np.ones(SYMBOLS), END_SYMBOL)
+        network.weights.flat[:] = saved["weights"]
+        return cls(vocabulary, network)
+
     def score(self, encoded: DataFrame) -> DataFrame:
         """Return, for every row, the log10 probability of its whole text under both models.
 

@@ -6,7 +6,7 @@ short attack in a long text is found, while a long text gains nothing from stray
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from headwater.llm import ragged
 from headwater.llm.corpus import DRAW_BITS, draw, key_side, text_of
+from headwater.llm.model_files import read_model, write_model
 from headwater.llm.segments import ExtremeValues, maximal_segments
 from headwater.llm.tasks import map_slices, share, sliced_udf, struct_array
 from headwater.llm.toxic_terms import FOLDS, LEAST_LOG_ODDS, Lexicon, TermCounts
 from headwater.llm.words import split_terms, term_spans
 
 THRESHOLD = 0.3
+_KIND = "toxicity/1"
 # A passage is reported if clean text of the same length has fewer such passages than this.
 _SIGNIFICANT = 0.05
 # The intercept and slope that the calibration keeps if there are no labels, and its pull to them.
@@ -71,6 +73,20 @@ class ToxicityModel:
         evidence = _evidence(chance.surprise(scores, lengths[owners]), owners, len(lengths))
         return cls(lexicon, drift, chance, _logistic_fit(evidence, toxic))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that holds none yet; its terms can be reviewed there."""
+        terms = dict(zip(self.lexicon.features.to_pylist(), self.lexicon.log_odds.tolist()))
+        scales = {"chance": asdict(self.chance), "calibration": self.calibration.tolist()}
+        write_model(spark, folder, _KIND, terms=terms, drift=self.drift, **scales)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``save`` wrote; it scores exactly as the saved model did."""
+        saved = read_model(spark, folder, _KIND)
+        terms, chance = saved["terms"], ExtremeValues(**saved["chance"])
+        lexicon = Lexicon(pa.array(list(terms), pa.string()), np.fromiter(terms.values(), float))
+        return cls(lexicon, saved["drift"], chance, np.array(saved["calibration"]))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``score`` and ``passages``, once for every row, repeated or not.
 

@@ -117,6 +117,11 @@ class Vocabulary:
         texts = documents.select(text_of().alias("text"))
         partial = map_slices(texts, "text", _count_tokens, "word string, uses bigint")
         counts = stored(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+        return cls.of(counts, broadcast_words)
+
+    @classmethod
+    def of(cls, counts: DataFrame, broadcast_words: int) -> Self:
+        """Derive all else from stored ``counts``; equal counts give equal symbols."""
         tokens, distinct = counts.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
         common = greatest_rows(counts, "uses", "word", broadcast_words)
         return cls(counts, tokens, distinct, Alphabet.of(counts, common, tokens + distinct), common)

@@ -8,6 +8,7 @@ from headwater.llm import queries
 from headwater.llm.byte_network import ByteNetwork, byte_windows
 from headwater.llm.corpus import read_table
 from headwater.llm.language_id import LanguageIdentifier
+from headwater.llm.toxicity import ToxicityModel
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import Prose, documents, ids_of, numbered, odd_rows
 from tests.llm.gradients import assert_gradient
@@ -42,6 +43,16 @@ def test_the_gradient_is_the_slope_of_the_loss():
     assert_gradient(network.weights, network.gradient(windows, labels), loss, *names)
 
 
+def test_a_saved_model_predicts_alike_and_is_taken_for_no_other(spark, identifier, tmp_path):
+    folder, rows = str(tmp_path), documents(labelled(aa=3, bb=3, cc=3))
+    identifier.save(spark, folder)
+    assert_rows(LanguageIdentifier.load(spark, folder).predict(rows), identifier.predict(rows))
+    with pytest.raises(FileExistsError):
+        identifier.save(spark, folder)
+    with pytest.raises(ValueError, match="language-id"):
+        ToxicityModel.load(spark, folder)
+
+
 def test_rare_languages_are_learned_from_a_bounded_sample(identifier):
     unseen = labelled(aa=30, bb=30, cc=30)
     found = identifier.predict(documents(row[:2] for row in unseen))

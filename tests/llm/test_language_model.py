@@ -104,6 +104,16 @@ def test_word_order_counts_for_the_network_only(spark):
     assert usual.score > usual.base_score > backwards.score
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    prose = Prose(2)
+    training, unseen = (numbered(prose.text(200) for _ in range(20)) for _ in range(2))
+    vocabulary = Vocabulary.count(training, broadcast_words=100)
+    model = LanguageModel.fit(vocabulary, vocabulary.encode(training))
+    model.save(spark, str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert_rows(*(own.score(own.vocabulary.encode(unseen)) for own in (loaded, model)))
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     untaught = scorer(documents([]))
     found = untaught(documents([(None, "a b"), (1, None), (1, None)])).drop("score")

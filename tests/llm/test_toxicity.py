@@ -1,6 +1,7 @@
 """Segments against brute force, and toxicity on unseen texts. The insults are made-up words."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,12 @@ def test_the_law_of_chance_segments_predicts_their_number():
     assert expected[0] == pytest.approx((scores >= 7).sum(), rel=0.15)
 
 
+def test_a_saved_model_rates_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = pa.array([insulting(80, 3), PROSE.text(80), ""])
+    assert ToxicityModel.load(spark, str(tmp_path)).rate(texts) == model.rate(texts)
+
+
 def test_unseen_texts_are_told_apart(model):
     texts = [insulting(200, 3) for _ in range(50)] + [PROSE.text(200) for _ in range(200)]
     assert ids_of(model.drop_toxic(numbered(texts))) == list(range(50, 250))
