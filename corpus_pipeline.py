@@ -10,6 +10,7 @@ the least hash of its text. Null ids and sources are kept, and an empty table gi
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +19,16 @@ from headwater.llm.corpus import read_table
 from headwater.llm.decontamination import drop_contaminated
 from headwater.llm.mixing import plan_mix
 from headwater.llm.near_duplicates import drop_near_duplicates
-from headwater.llm.queries import SOURCE_WEIGHTS, export_tokens
+from headwater.llm.queries import SOURCE_WEIGHTS, export_tokens, token_positions
+from headwater.llm.stage_tables import StageTables
+from headwater.llm.token_files import TokenFiles
 from headwater.llm.toxicity import ToxicityModel
 from headwater.session import build_session
-from headwater.sources.tables import write_table
 
 # Session setting: a new folder for the token files. By default they go to the shared folder.
 OUTPUT_SETTING = "spark.headwater.tokenFolder"
+# Session setting: a folder for the stages' results. A run that is given it again is resumed.
+WORK_SETTING = "spark.headwater.stageFolder"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return where each document lies in them."""
-    return export_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
+    """Write the token files, unless a resumed run has, and return where each document lies."""
+    output, work = (spark.conf.get(name, None) for name in (OUTPUT_SETTING, WORK_SETTING))
+    if output and work and (files := TokenFiles(spark, output)).is_complete():
+        return token_positions(files)
+    return export_tokens(docs, output)
 
 
 STAGES = [
@@ -63,10 +70,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each result is stored and read by the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), workspace.new_folder(spark, "pipeline")
+    """Apply all stages to the table ``documents``; each result is stored and read by the next.
+
+    A new run refuses an output folder that holds token files before it does any work. A resumed run
+    skips the stages that have finished, so the input tables must not have changed meanwhile.
+    """
+    output, work = (spark.conf.get(name, None) for name in (OUTPUT_SETTING, WORK_SETTING))
+    tables = StageTables(spark, work or workspace.new_folder(spark, "pipeline"))
+    if output and not tables.is_started():
+        TokenFiles(spark, output).require_unused()
+    docs = read_table(spark, sf_dir, "documents")
+    tables.claim({"data": sf_dir, "output": output or None})
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = tables.result(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -76,9 +92,15 @@ def main() -> None:
     parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
     parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the token files")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume")
     options = parser.parse_args()
-    written = run(build_session(options.master, {OUTPUT_SETTING: options.output}), options.data)
-    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+    spark = build_session(options.master, {OUTPUT_SETTING: options.output})
+    tables = StageTables(spark, options.work or workspace.new_folder(spark, "pipeline"))
+    spark.conf.set(WORK_SETTING, tables.folder)
+    (tokens,) = run(spark, options.data).selectExpr("coalesce(sum(n_tokens), 0)").first()
+    for name, _ in STAGES:
+        print(f"{tables.finished(name).count():>15,} documents after {name}")
+    print(f"{tokens:>15,} tokens in {options.output}")
 
 
 if __name__ == "__main__":

@@ -114,7 +114,7 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def export_tokens(
     documents: DataFrame, output: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
-    """Write token files and return where each document lies in them, with a checksum of its ids.
+    """Write token files and return their ``token_positions``.
 
     By default they go to the shared folder, and ``TOKENIZER_DIR`` says where the tokenizer is.
     """
@@ -122,4 +122,9 @@ def export_tokens(
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     files = TokenFiles(spark, output or workspace.new_folder(spark, "tokens"))
     files.write(documents, tokenizer, END_OF_DOCUMENT)
+    return token_positions(files)
+
+
+def token_positions(files: TokenFiles) -> DataFrame:
+    """Return where each document lies in finished token files, with a checksum of its ids."""
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -42,6 +42,38 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), tokens)
 
 
+def test_a_stopped_run_is_resumed_without_repeating_work(spark, tmp_path, configure, monkeypatch):
+    calls = []
+
+    def failing_once(name, stage):
+        def attempt(*arguments):
+            calls.append(name)
+            rows = stage(*arguments)
+            return rows.where("raise_error('stop') IS NULL") if calls.count(name) == 1 else rows
+
+        return name, attempt
+
+    def later_documents(spark, docs, folder):
+        return docs.where("doc_id > 1")
+
+    stages = {"filter": later_documents, "tokens": corpus_pipeline.write_token_ids}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [failing_once(*one) for one in stages.items()])
+    folder = write_corpus(tmp_path, [(1, "a"), (2, "b"), (3, "c")])
+    configure({corpus_pipeline.OUTPUT_SETTING: f"{folder}/tokens"})
+    configure({corpus_pipeline.WORK_SETTING: f"{folder}/work"})
+    for _ in stages:
+        with pytest.raises(Exception, match="stop"):
+            corpus_pipeline.run(spark, folder)
+    assert ids_of(corpus_pipeline.run(spark, folder)) == [2, 3]
+    assert calls == ["filter", "filter", "tokens", "tokens"]
+
+    with pytest.raises(ValueError, match="another run"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path / "other", []))
+    configure({corpus_pipeline.WORK_SETTING: f"{folder}/new-work"})
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, folder)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_odd_rows_and_no_rows_pass_all_stages(spark, tmp_path, as_if_large, rows):
     results = stage_results(spark, write_corpus(tmp_path, rows, [(None, None)], [(None, None)]))
