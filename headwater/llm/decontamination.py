@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
 All passages of the corpus are compared with those of the benchmark in a latent semantic space.
-Where one comes close, the text around it is aligned with the whole item. The corpus is never
-shuffled: the benchmark is taken in blocks of bounded size, and each block goes to all tasks.
+Where one comes close, the text around it is aligned with the whole item. That search can miss, so
+runs of terms copied from an item are also looked up exactly. The corpus is never shuffled: the
+benchmark is taken in blocks of bounded size, and each block goes to all tasks.
 """
 
 from collections import Counter
@@ -20,6 +21,7 @@ from headwater.llm.alignment import Pattern
 from headwater.llm.corpus import matching, stored, text_hash, text_of
 from headwater.llm.latent_space import PASSAGE_TERMS, LatentSpace, passages_of
 from headwater.llm.tasks import map_slices, share, sliced_udf
+from headwater.llm.term_runs import RunIndex
 from headwater.llm.words import positions_in, split_terms
 from headwater.operators.checkpoints import measure
 from headwater.operators.rows import union_all
@@ -36,6 +38,8 @@ class Criteria:
 
     A window of two passages is a candidate for a benchmark passage if their latent vectors have a
     cosine of ``min_cosine``, and the window's reaches ``min_reach`` of the way along the other.
+    Whatever its vector, it is one if it has ``min_run`` terms of an item in a row, or all of a
+    shorter item.
 
     It is a match if it has ``min_overlap`` of the item's terms in order, within twice the item's
     length; or ``min_overlap_with_answer`` of them and the answer; or ``min_run`` of them in a row.
@@ -151,12 +155,18 @@ class _Searcher:
         self._lengths = np.linalg.norm(vectors, axis=1).clip(1e-9)
         # The product of a window with one of these is its reach along the passage.
         self._rulers = vectors / self._lengths[:, None] ** 2
+        self._item_bounds = np.searchsorted(self._owners, np.arange(len(block.items) + 1))
+        self._runs = RunIndex(block.items, criteria.min_run, criteria.min_terms)
 
     def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, bounds = ragged.unpack(batch["terms"], self._block.dtype)
         passages, passage_bounds = passages_of(terms, bounds)
         owners, found, whole = ragged.owners(passage_bounds), [], set()
-        for (window, item), cosine in self._candidates(passages, owners).most_common():
+        candidates = self._candidates(passages, owners)
+        for window, item in self._copies(terms, bounds, passage_bounds):
+            if (window, item) not in candidates:
+                candidates[window, item] = self._cosine(passages, owners, window, item)
+        for (window, item), cosine in candidates.most_common():
             if ((row := owners[window]), item) in whole:
                 continue
             text = terms[bounds[row] : bounds[row + 1]]
@@ -197,6 +207,23 @@ class _Searcher:
             items = self._owners[first + columns[near]]
             yield from zip(rows[near].tolist(), items.tolist(), cosines[near].clip(max=1).tolist())
 
+    def _copies(
+        self, terms: np.ndarray, bounds: np.ndarray, passage_bounds: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Yield each window in which a run copied from an item starts, and that item."""
+        for rows, places, items in self._runs.find(terms, bounds):
+            windows = passage_bounds[rows] + places // PASSAGE_TERMS
+            yield from zip(windows.tolist(), items.tolist())
+
+    def _cosine(self, passages: np.ndarray, owners: np.ndarray, window: int, item: int) -> float:
+        """Return the best cosine of one window with the passages of one item."""
+        pair = slice(window, window + 2)
+        terms = passages[pair][owners[pair] == owners[window]]
+        vector = self._space.term_vectors[terms.ravel()].sum(axis=0)
+        own = slice(*self._item_bounds[item : item + 2])
+        best = (self._rulers[own] @ vector * self._lengths[own]).max()
+        return min(float(best / max(np.linalg.norm(vector), 1e-9)), 1.0)
+
     def _confirm(self, text: np.ndarray, start: int, number: int) -> tuple[float, bool] | None:
         """Return the overlap and whether the answer is there, if the item lies around ``start``."""
         criteria, (item, answer) = self._criteria, self._patterns[number]

@@ -87,6 +87,20 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, block
     assert_rows(found.select("doc_id", "item_id"), [(key, key) for key in range(200)])
 
 
+def test_copied_runs_of_common_words_are_found_among_rare_words_of_other_items(spark):
+    prose = Prose(3)
+    common, rare = prose.vocabulary[:40], prose.vocabulary[-1500:]
+    plain = [prose.random.sample(common, size) for size in (5, 8, 12, 13, 30, 40) * 5]
+    items = [*plain, *(prose.random.sample(rare, 30) for _ in range(300))]
+    around = (prose.random.sample(rare, 20 + key) for key in range(len(plain)))
+    texts = [" ".join([*own[10:], *item[-13:], *own[:10]]) for own, item in zip(around, plain)]
+    # These make the words common, and are too short to hold an item by chance.
+    texts += [" ".join(prose.random.sample(common, 4)) for _ in range(3000)]
+    benchmark = frame(ITEMS, enumerate(map(" ".join, items)))
+    found = find_contamination(numbered(texts), benchmark).where("cosine BETWEEN -1 AND 1")
+    assert_rows(found.select("doc_id", "item_id"), [(key, key) for key in range(len(plain))])
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     prose = Prose(2)
     question = prose.vocabulary[-30:]
