@@ -96,8 +96,11 @@ def shared_passages(left: Column, right: Column, syncmers: Syncmers = Syncmers()
     """Match two fingerprints by position: return ``(left_start, right_start, words)`` per passage.
 
     A passage is a chain of equal anchors that touch each other and are all moved by the same number
-    of words. An anchor that occurs twice in one text has no single position and is not used. A
-    passage at the start or end of both texts reaches into their padding.
+    of words. A passage at the start or end of both texts reaches into their padding.
+
+    Every occurrence of a shared anchor, in either text, lies in a passage. Repeated ones are paired
+    in order, and those that one text has in surplus are paired backwards from the last of both. So
+    the result is linear in the texts; where repeats change places, a passage may come in pieces.
     """
 
     def tagged(anchors: Column, side: int) -> Column:
@@ -109,14 +112,34 @@ def shared_passages(left: Column, right: Column, syncmers: Syncmers = Syncmers()
         )
 
     def matches(merged: Column) -> Column:
-        def match(one: Column, at: Column) -> Column:
-            before, other, after = (F.get(merged, at + step) for step in (-1, 1, 2))
-            is_pair = (one.hash == other.hash) & (one.side < other.side)
-            repeats = one.hash.eqNullSafe(before.hash) | one.hash.eqNullSafe(after.hash)
-            shift = (other.position - one.position).alias("shift")
-            return F.when(is_pair & ~repeats, F.struct(shift, one.position.alias("position")))
-
-        return F.sort_array(F.array_compact(F.transform(merged, match)))
+        def is_bound(at: Column) -> Column:
+            before, one = F.get(merged, at - 1), F.get(merged, at)
+            return F.coalesce((one.hash != before.hash) | (one.side != before.side), F.lit(True))
+
+        def pairs(start: Column, middle: Column, end: Column) -> Column:
+            last = F.greatest(middle - start, end - middle) - 1
+
+            def position(rank: Column, first: Column, stop: Column) -> Column:
+                from_end = stop - 1 - (last - rank) % (stop - first)
+                at = F.when(first + rank < stop, first + rank).otherwise(from_end)
+                return merged[at].position
+
+            def pair(rank: Column) -> Column:
+                own, other = position(rank, start, middle), position(rank, middle, end)
+                return F.struct((other - own).alias("shift"), own.alias("position"))
+
+            return F.transform(F.sequence(F.lit(0), last), pair)
+
+        def of_groups(bounds: Column) -> Column:
+            # A shared hash has two groups in a row: its places on the left, then on the right.
+            def with_next(start: Column, at: Column) -> Column:
+                middle, end = F.get(bounds, at + 1), F.get(bounds, at + 2)
+                is_shared = F.get(merged, start).hash == F.get(merged, middle).hash
+                return F.when(is_shared, pairs(start, middle, end))
+
+            return F.sort_array(F.flatten(F.array_compact(F.transform(bounds, with_next))))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(merged)), is_bound), of_groups)
 
     def chains(found: Column) -> Column:
         def ends(step: int) -> Column:

@@ -57,6 +57,33 @@ def test_a_passage_is_found_wherever_it_is_moved_to(spark):
         assert abs(one.left_start - start) <= 6 and abs(one.words - words) <= 12
 
 
+def test_a_passage_that_occurs_twice_is_found_at_both_places(spark):
+    prose = Prose(3)
+    passage = prose.text(60)
+    twice = f"{prose.text(10)} {passage} {prose.text(30)} {passage} {prose.text(9)}"
+    once = f"{prose.text(25)} {passage} {prose.text(9)}"
+    found = compared(fingerprints.shared_passages, (twice, once), (once, twice), (twice, twice))
+    shifts = [[one.right_start - one.left_start for one in own] for own in found]
+    assert shifts == [[15, -75], [-15, 75], [0]]
+    assert all(abs(one.words - 60) <= 12 for one in found[0] + found[1])
+
+
+@pytest.mark.parametrize("period", [1, 32])
+def test_a_repeating_text_is_matched_whole_and_only_with_equal_words(spark, period):
+    left = Prose(4).words(period) * (160 // period)
+    right = left[:120] + Prose(5).words(40)
+    pairs = [(" ".join(left), " ".join(right)), (None, "word"), ("", "")]
+    found, *without_words = compared(fingerprints.shared_passages, *pairs)
+    assert without_words == [[], []]
+    assert found[0].left_start == found[0].right_start <= 0
+    assert found[0].left_start + found[0].words >= 114 and len(found) <= 4
+    padded_left, padded_right = ([""] * 7 + words + [""] * 7 for words in (left, right))
+    for start, other, words in found:
+        assert padded_left[start + 7 :][:words] == padded_right[other + 7 :][:words]
+    covered = {at for start, _, words in found for at in range(start, start + words)}
+    assert covered >= set(range(154))
+
+
 def test_likeness_follows_the_shared_part(spark):
     prose = Prose(2)
     head, tail, other = prose.text(3000), prose.text(1000), prose.text(1000)
