@@ -12,40 +12,98 @@ from pyspark.sql.types import StructType
 from headwater.llm.corpus import key_side, stored, text_of
 from headwater.llm.html_pages import Page
 from headwater.llm.html_templates import TEMPLATE_SCHEMA, TOKEN_SCHEMA, Template, Token, page_tokens
-from headwater.llm.tasks import map_slices
+from headwater.llm.tasks import map_slices, sliced_udf
+from headwater.operators.checkpoints import checkpoint, measure
+from headwater.operators.rows import union_all
 from headwater.operators.skew import lookup_join
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
+_SECTION = "array<struct<pages: bigint, token: bigint>>"
+_TEMPLATES = f"array<struct<{TEMPLATE_SCHEMA}>>"
+_PART = ["host", "part"]
 
 
 def host_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
-    """Return the ``template`` of each ``host`` that has one.
+    """Return the ``template`` of each ``host`` that has one, and of each ``section`` of it.
 
     A token takes part if it is on ``min_pages`` pages and on ``min_share`` of its host's.
     Occurrence vectors are summed as hashes, token by token, so the pages of a host never have to
     meet. The tokens that do meet are at most ``1 / min_share`` times those of an average page.
+
+    Pages with elements below that share form sections, by the commonest such element that each has.
+    A section is treated like a host of its own, until no element on ``min_pages`` is left out; each
+    is less than ``min_share`` of the one around it. ``section`` lists the elements that lead to it,
+    none for a whole host, and ``outer`` the templates on the way.
     """
+    rows, found = _hosted(pages).withColumn("section", _whole_host()), []
+    while True:
+        tokens = _token_totals(rows, min_pages)
+        is_frequent = F.col("pages") >= min_share * F.col("part_pages")
+        found.append(checkpoint(_with_outer(_deduced(tokens.where(is_frequent)), found)))
+        left_out = tokens.where(~is_frequent).where("tag <> '' AND pages < part_pages")
+        deeper = F.array_append("section", F.struct("pages", "token")).alias("section")
+        sections = measure(left_out.select("host", deeper))
+        if not sections.rows:
+            return union_all(found)
+        rows = _into_sections(rows, sections.frame)
+
+
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """Return ``page_id``, ``url``, ``text`` and ``n_chars``, once for every row, repeated or not.
+
+    The text is the article's blocks in page order, two line feeds apart, with character references
+    decoded and white space reduced to single spaces. ``templates`` defaults to those of ``pages``.
+
+    A page whose url is null or whose host has no template goes by its own markup alone. Of equally
+    heavy slots the first wins. Null or empty HTML gives an empty text, pages of any length are read
+    whole, and no rows give no rows.
+    """
+
+    @F.arrow_udf("string")
+    def main_text(htmls: pa.Array, found: pa.Array) -> pa.Array:
+        texts = (_main_text(html.as_py(), own.as_py() or [{}]) for html, own in zip(htmls, found))
+        return pa.array(texts, pa.string(), size=len(htmls))
+
+    templates = host_templates(pages) if templates is None else templates
+    rows = pages.select("page_id", "url", _host(), _page(), text_of("html").alias("html"))
+    sections = templates.select("host", "section").where("size(section) > 0")
+    section = _whole_host()
+    if not sections.isEmpty():
+        divided = _hosted(pages).join(key_side(sections.select("host").distinct()), "host", "semi")
+        chosen = _best_sections(_fitting_sections(divided, sections, ["host"]))
+        rows, section = rows.join(chosen, ["host", "page"], "left"), F.coalesce("section", section)
+    nested = F.array_append("outer", F.col("template")).alias("templates")
+    return (
+        rows.withColumn("part", _part(section))
+        .join(key_side(templates.select("host", _part(), nested)), _PART, "left")
+        .select("page_id", "url", main_text("html", "templates").alias("text"))
+        .withColumn("n_chars", F.length("text").cast("bigint"))
+    )
+
+
+def _main_text(html: str, templates: list[dict]) -> str:
+    page, template = Page(html), Template(**templates[0])
+    for inner in templates[1:]:
+        template = template.refined(Template(**inner), page)
+    return "\n\n".join(template.main_blocks(page))
+
+
+def _token_totals(rows: DataFrame, min_pages: int) -> DataFrame:
+    """Return the tokens on ``min_pages`` pages of a section, which has ``part_pages`` in all."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = (page_tokens(Page(html)) for html in batch["html"].to_pylist())
             if rows := [(owner, *row) for owner, own in enumerate(tokens) for row in own]:
                 owners, *columns = map(pa.array, zip(*rows))
-                keys = batch.select(["host", "page"]).take(owners)
+                keys = batch.select([*_PART, "page"]).take(owners)
                 yield pa.record_batch([*keys.columns, *columns], names)
 
-    def deduce(tokens: pa.Table) -> pa.Table:
-        rows = [Token(**row) for row in tokens.select(Token._fields).to_pylist()]
-        template = pa.array([asdict(Template.deduce(rows))], template_type)
-        return pa.table({"host": tokens["host"][:1], "template": template})
-
-    schema = StructType.fromDDL(f"host string, page bigint, {TOKEN_SCHEMA}")
-    names, template_type = schema.names, to_arrow_type(StructType.fromDDL(TEMPLATE_SCHEMA))
-    page = F.xxhash64("page_id", "url", "html").alias("page")
-    hosted = pages.select(_host(), page, text_of("html").alias("html")).where("host <> ''")
+    schema = StructType.fromDDL(f"host string, part bigint, page bigint, {TOKEN_SCHEMA}")
+    names = schema.names
     tokens = stored(
-        map_slices(hosted, "html", tokenize, schema)
-        .groupBy("host", "token", "parent", "tag")
+        map_slices(rows.select("host", _part(), "page", "html"), "html", tokenize, schema)
+        .groupBy(*_PART, "token", "parent", "tag")
         .agg(
             F.sum(F.hash("page", "uses")).alias("vector"),
             F.count("*").alias("pages"),
@@ -55,41 +113,79 @@ def host_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02
         )
         .where(F.col("pages") >= min_pages)
     )
-    sizes = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return (
-        lookup_join(tokens, sizes, ["host"])
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .groupBy("host")
-        .applyInArrow(deduce, f"host string, template struct<{TEMPLATE_SCHEMA}>")
-    )
+    sizes = rows.groupBy("host", "section").agg(F.count("*").alias("part_pages"))
+    return lookup_join(tokens, sizes.withColumn("part", _part()), _PART)
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Return ``page_id``, ``url``, ``text`` and ``n_chars``, once for every row, repeated or not.
+def _deduced(tokens: DataFrame) -> DataFrame:
+    def deduce(tokens: pa.Table) -> pa.Table:
+        rows = [Token(**row) for row in tokens.select(Token._fields).to_pylist()]
+        template = pa.array([asdict(Template.deduce(rows))], template_type)
+        return tokens.select(["host", "section"]).take([0]).append_column("template", template)
 
-    The text is the article's blocks in page order, two line feeds apart, with character references
-    decoded and white space reduced to single spaces. ``templates`` defaults to those of ``pages``.
+    template_type = to_arrow_type(StructType.fromDDL(TEMPLATE_SCHEMA))
+    schema = f"host string, section {_SECTION}, template struct<{TEMPLATE_SCHEMA}>"
+    return tokens.groupBy(*_PART).applyInArrow(deduce, schema)
 
-    A page whose url is null or whose host has no template goes by its own markup alone. Of equally
-    heavy slots the first wins. Null or empty HTML gives an empty text, pages of any length are read
-    whole, and no rows give no rows.
-    """
 
-    @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, found: pa.Array) -> pa.Array:
-        texts = (
-            "\n\n".join(Template(**own.as_py() or {}).main_blocks(Page(html.as_py())))
-            for html, own in zip(htmls, found)
-        )
-        return pa.array(texts, pa.string(), size=len(htmls))
+def _with_outer(templates: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Add the ``outer`` templates, from the last of the ``levels`` deduced before."""
+    if not levels:
+        return templates.withColumn("outer", F.array().cast(_TEMPLATES))
+    outer = F.array_append("outer", F.col("template")).alias("outer")
+    inner = templates.withColumn("part", _part_around())
+    return lookup_join(inner, levels[-1].select("host", _part(), outer), _PART).drop("part")
 
-    known = key_side(host_templates(pages) if templates is None else templates)
-    return (
-        pages.select("page_id", "url", _host(), text_of("html").alias("html"))
-        .join(known, "host", "left")
-        .select("page_id", "url", main_text("html", "template").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-    )
+
+def _into_sections(rows: DataFrame, sections: DataFrame) -> DataFrame:
+    """Keep the pages that fit one of the ``sections`` within their own, and move them there."""
+    sections = sections.withColumn("part", _part_around())
+    rows = rows.select("host", _part(), "page", "html")
+    divided = rows.join(key_side(sections.select(*_PART).distinct()), _PART, "semi")
+    chosen = _best_sections(_fitting_sections(divided, sections, _PART))
+    return rows.drop("part").join(chosen, ["host", "page"])
+
+
+def _fitting_sections(rows: DataFrame, sections: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair each page with the sections of the same ``keys`` whose elements it has."""
+
+    def paths(htmls: pa.Array) -> pa.Array:
+        found = (list({one.path for one in Page(html).elements}) for html in htmls.to_pylist())
+        return pa.array(found, pa.list_(pa.int64()), size=len(htmls))
+
+    token = F.explode(sliced_udf(paths, "array<bigint>")("html")).alias("token")
+    elements = rows.select(*keys, "page", token)
+    needed = sections.select(*keys, F.explode("section.token").alias("token")).distinct()
+    held = lookup_join(elements, needed, [*keys, "token"]).groupBy(*keys, "page")
+    marks = held.agg(F.collect_set("token").alias("held")).withColumn("token", F.explode("held"))
+    innermost = sections.withColumn("token", F.element_at("section.token", -1))
+    fitting = lookup_join(marks, innermost, [*keys, "token"])
+    return fitting.where(F.size(F.array_except("section.token", "held")) == 0)
+
+
+def _best_sections(fitting: DataFrame) -> DataFrame:
+    """Choose for each page the section that takes the commonest element at every step."""
+    return key_side(fitting.groupBy("host", "page").agg(F.max("section").alias("section")))
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    return pages.select(_host(), _page(), text_of("html").alias("html")).where("host <> ''")
+
+
+def _whole_host() -> Column:
+    return F.array().cast(_SECTION)
+
+
+def _part(section: Column | str = "section") -> Column:
+    return F.xxhash64(section).alias("part")
+
+
+def _part_around() -> Column:
+    return _part(F.slice("section", 1, F.size("section") - 1))
+
+
+def _page() -> Column:
+    return F.xxhash64("page_id", "url", "html").alias("page")
 
 
 def _host() -> Column:

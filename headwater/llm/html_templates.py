@@ -106,6 +106,31 @@ class Template:
             weights=[_weight(chars[key], by_token[key].pages, by_token[key].uses) for key in chars],
         )
 
+    def refined(self, inner: Self, page: Page) -> Self:
+        """Return the template for a page that also lies in a section with the template ``inner``.
+
+        If this one knows the slot of the page's article, the section only adds to it. Otherwise the
+        section has a layout of its own.
+        """
+        texts, slots, known = set(self.main_blocks(page)), _slots(page), set(self.slots)
+        story = [b for b in page.blocks if b.text in texts and slots[b.element].path in known]
+        if all(block.element.tag in HEADINGS for block in story):
+            return inner
+        core = max(story, key=lambda block: (block.element.tag == "h1", block.plain_chars))
+        if core.token in inner._fixed_tokens(page):
+            # The section is copies of one story, which would be taken for template.
+            return self
+        settled = {token for members in self.classes for token in members}
+        return replace(
+            self,
+            classes=[*self.classes, *inner.classes],
+            doubtful=[*self.doubtful, *(one for one in inner.doubtful if one not in settled)],
+            records=[*self.records, *(one for one in inner.records if one not in settled)],
+            inserts=[*self.inserts, *(one for one in inner.inserts if one not in known)],
+            slots=[*inner.slots, *self.slots],
+            weights=[*inner.weights, *self.weights],
+        )
+
     def main_blocks(self, page: Page) -> list[str]:
         """Return the blocks of the article: its headline and what fills the heaviest slot."""
         fixed, aside = self._fixed_tokens(page), set()

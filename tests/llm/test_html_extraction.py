@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from headwater.llm.html_extraction import extract_main_text, host_templates
 from headwater.llm.html_pages import Page
@@ -79,6 +80,37 @@ def test_a_template_serves_new_pages_of_its_own_host_only(spark, at_any_size):
     assert_rows(found.select("page_id", "text"), [(1, article), (2, f"{article}\n\nTell a friend")])
 
 
+def one_host(built: list[tuple[str, str]]) -> DataFrame:
+    return frame(PAGES, [(key, f"//a.example/{key}", own[0]) for key, own in enumerate(built)])
+
+
+def assert_articles(found: DataFrame, built: list[tuple[str, str]]) -> None:
+    assert_rows(found.select("page_id", "text"), [(key, own[1]) for key, own in enumerate(built)])
+
+
+def test_small_sections_of_a_large_host_get_their_templates(spark, at_any_size):
+    built = [site_page("comments-within", key) for key in range(400)]
+    built[:4] = [(html.replace("<p>Sign", "<div>Call us</div><p>Sign"), a) for html, a in built[:4]]
+    html, article = site_page("comments-within", 1)
+    quoting = html.replace("<p>Sign", "<blockquote>So it is</blockquote><p>Sign")
+    built += [(quoting.replace('"v">', f'"v">{n}'), f"{article}\n\nSo it is") for n in range(3)]
+    built += [site_page("meaningless-names", key) for key in range(6)]
+    assert_articles(extract_main_text(one_host(built)), built)
+
+
+def test_a_section_within_a_section_serves_new_pages(spark):
+    def wrapped(layout: str, key: int) -> tuple[str, str]:
+        html, article = site_page(layout, key)
+        return html.replace("<body>", '<body><div class="other">'), article
+
+    built = [site_page("semantic", key) for key in range(150)]
+    built += [wrapped("divided", key) for key in range(30)]
+    built += [wrapped("meaningless-names", key) for key in range(6)]
+    new = [site_page("semantic", 7), wrapped("divided", 7), wrapped("meaningless-names", 7)]
+    templates = host_templates(one_host(built), min_share=0.2)
+    assert_articles(extract_main_text(one_host(new), templates), new)
+
+
 def test_copies_of_an_article_are_not_taken_for_template(spark):
     copied = "<nav>{}</nav><div><h1>Same</h1><p>One story.</p></div>"
     built = [(copied.format(key), "Same\n\nOne story.") for key in range(30)]
