@@ -6,7 +6,7 @@ toxic text do not make all of its words suspect.
 """
 
 import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headwater.llm.corpus import stored
-from headwater.llm.tasks import map_slices, sliced_udf
+from headwater.llm.corpus import draw, stored
+from headwater.llm.tasks import map_slices, share, sliced_udf
 from headwater.llm.words import hashes, positions_in, split_terms
-from headwater.operators.checkpoints import measure
+from headwater.operators.checkpoints import Measured, measure
 
 FOLDS = 4
 LEAST_LOG_ODDS = 2.5
@@ -27,7 +27,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _END = " "
 # The prior is worth this many uses, shared between toxic and clean text as all terms are.
 _PRIOR_USES = 1.0
-_CONTEXT_BITS = 64
+_SCREENING_PARTS = 4
 _LEXICON_BYTES = 64 << 20
 
 
@@ -51,27 +51,22 @@ class TermCounts:
 
     def __init__(self, labelled: DataFrame) -> None:
         cell = (F.col("fold") * 2 + F.col("toxic")).cast("bigint").alias("cell")
-        schema = "term string, cell bigint, uses bigint, contexts bigint"
-        uses = map_slices(labelled.select("text", cell), "text", _count_uses, schema)
-        by_cell = _totals(lambda name, cell: F.expr(f"if(cell = {cell}, {name}, 0)"))
+        self._rows = labelled.select("text", cell)
+        uses = map_slices(self._rows, "text", _count_uses, "term string, cell bigint, uses bigint")
+        by_cell = (F.expr(f"sum(if(cell = {n}, uses, 0)) AS uses{n}") for n in range(2 * FOLDS))
         self._terms = stored(uses.groupBy("term").agg(*by_cell))
         self._sizes = _uses_by_fold(self._terms)
 
     def lexicons(self) -> list[Lexicon]:
         """Return a lexicon learned without each fold, and last the one learned from all folds."""
-        stems = (F.when(F.length("term") >= n, F.left("term", F.lit(n))) for n in _STEM_LENGTHS)
-        features = F.array_compact(F.array(*stems, F.concat("term", F.lit(_END))))
         # So many terms are tested that each must be unlikely even once among them all.
         threshold = NormalDist().inv_cdf(1 / (self._terms.count() + 2)) ** 2
-        listed = measure(
-            self._terms.withColumn("feature", F.explode(features))
-            .groupBy("feature")
-            .agg(*_totals(lambda name, cell: F.col(f"{name}{cell}")))
-            .where(sum(F.col(f"uses{2 * fold + 1}") for fold in range(FOLDS)) > 1)
-            .select("feature", F.inline(F.array(*map(self._without, range(FOLDS + 1)))))
-            .select("feature", "left_out", *_evidence())
-            .where((F.col("log_odds") >= LEAST_LOG_ODDS) & (F.col("g_test") >= threshold))
-        )
+        # More clean text only weakens a feature: what fails against some of it fails against all.
+        screening = (F.col("cell") % 2 == 1) | (draw(1, "text") % _SCREENING_PARTS == 0)
+        suspects, among = self._significant(self._rows.where(screening), threshold), None
+        if suspects.size_bytes <= _LEXICON_BYTES:
+            among = suspects.frame.select("feature").distinct()
+        listed = self._significant(self._rows, threshold, among)
         if listed.size_bytes > _LEXICON_BYTES:
             raise ValueError(f"{listed.rows} toxic terms are too many to share; use fewer labels")
         table = listed.frame.toArrow()
@@ -87,40 +82,83 @@ class TermCounts:
         clean, toxic = np.log1p(-listed / (self._sizes.sum(axis=0) + 1))
         return min(toxic - clean, -1e-6)
 
+    def _significant(
+        self, rows: DataFrame, threshold: float, among: DataFrame | None = None
+    ) -> Measured:
+        return measure(
+            _distinct_contexts(rows, among)
+            .groupBy("feature")
+            .agg(F.array(*map(self._without, range(FOLDS + 1))).alias("counts"))
+            .select("feature", F.inline("counts"))
+            .select("feature", "left_out", "toxic_uses", *_evidence())
+            .where((F.col("log_odds") >= LEAST_LOG_ODDS) & (F.col("g_test") >= threshold))
+            .where("toxic_uses > 1")
+            .drop("toxic_uses")
+        )
+
     def _without(self, left_out: int) -> Column:
         folds = [fold for fold in range(FOLDS) if fold != left_out]
         clean, toxic = self._sizes[folds].sum(axis=0) + 1
         return F.struct(
             F.lit(left_out).alias("left_out"),
             F.lit(toxic / (clean + toxic)).alias("toxic_share"),
+            F.sum("toxic_uses").alias("toxic_uses"),
             _distinct_uses([2 * fold for fold in folds]).alias("clean"),
             _distinct_uses([2 * fold + 1 for fold in folds]).alias("toxic"),
         )
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count terms by cell; ``contexts`` has a bit for the hash of each term that came before."""
     for batch in batches:
         words = split_terms(batch["text"])
-        bits = np.left_shift(1, (hashes(words.vocabulary) % _CONTEXT_BITS).astype(np.int64))
-        before = np.concatenate([[1], bits[words.codes]])
-        before[words.bounds] = 1
         keys = words.codes * (2 * FOLDS) + np.repeat(batch["cell"].to_numpy(), words.lengths)
         uses = np.bincount(keys)
-        contexts = np.zeros_like(uses)
-        np.bitwise_or.at(contexts, keys, before[:-1])
         seen = np.flatnonzero(uses)
         codes, cells = np.divmod(seen, 2 * FOLDS)
-        columns = [words.vocabulary.take(codes), cells, uses[seen], contexts[seen]]
-        yield pa.record_batch(columns, ["term", "cell", "uses", "contexts"])
-
-
-def _totals(value: Callable[[str, int], Column]) -> list[Column]:
-    return [
-        total(value(name, cell)).alias(f"{name}{cell}")
-        for name, total in (("uses", F.sum), ("contexts", F.bit_or))
-        for cell in range(2 * FOLDS)
-    ]
+        columns = [words.vocabulary.take(codes), cells, uses[seen]]
+        yield pa.record_batch(columns, ["term", "cell", "uses"])
+
+
+def _pairs(batch: pa.RecordBatch, wanted: Lexicon | None) -> pa.RecordBatch:
+    """Return each ``term`` once per ``context``, the hash of the term before it or 0 for none."""
+    words = split_terms(batch["text"])
+    contexts = np.append(hashes(words.vocabulary).view(np.int64), 0)
+    before = np.append(0, words.codes)
+    before[words.bounds] = len(words.vocabulary)
+    keys = words.codes.astype(np.int64) * len(contexts) + before[:-1]
+    cells = np.repeat(batch["cell"].to_numpy(), words.lengths)
+    if wanted:
+        is_wanted = (wanted.scores(words.vocabulary) > 0)[words.codes]
+        keys, cells = keys[is_wanted], cells[is_wanted]
+    keys, numbers = np.unique(keys, return_inverse=True)
+    masks = np.zeros(len(keys), np.int64)
+    np.bitwise_or.at(masks, numbers, 1 << cells)
+    toxic_uses = np.bincount(numbers[cells % 2 == 1], minlength=len(keys))
+    codes, before = np.divmod(keys, len(contexts))
+    columns = [words.vocabulary.take(codes), contexts[before], masks, toxic_uses]
+    return pa.record_batch(columns, ["term", "context", "cells", "toxic_uses"])
+
+
+def _distinct_contexts(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    """Return a row per feature, or per one ``among`` some, and context; ``cells`` is a bit mask."""
+    wanted = None
+    if among is not None:
+        known = among.toArrow()["feature"].combine_chunks()
+        wanted = Lexicon(known, np.ones(len(known)))
+    shared = share(rows.sparkSession, wanted)
+    schema = "term string, context bigint, cells bigint, toxic_uses bigint"
+    stems = (F.when(F.length("term") >= n, F.left("term", F.lit(n))) for n in _STEM_LENGTHS)
+    features = F.array_compact(F.array(*stems, F.concat("term", F.lit(_END))))
+    # Terms with a feature in common begin alike, so pairs are shuffled before they are multiplied.
+    found = (
+        map_slices(rows, "text", lambda own: (_pairs(one, shared.value) for one in own), schema)
+        .withColumn("head", F.left("term", F.lit(min(_STEM_LENGTHS))))
+        .repartition("head", "context")
+        .withColumn("feature", F.explode(features))
+        .groupBy("head", "context", "feature")
+        .agg(F.bit_or("cells").alias("cells"), F.sum("toxic_uses").alias("toxic_uses"))
+    )
+    return found if among is None else found.join(F.broadcast(among), "feature", "semi")
 
 
 def _uses_by_fold(terms: DataFrame) -> np.ndarray:
@@ -129,16 +167,14 @@ def _uses_by_fold(terms: DataFrame) -> np.ndarray:
 
 
 def _distinct_uses(cells: list[int]) -> Column:
-    """Estimate the distinct contexts from their bits; once all bits are set, count every use."""
-    uses = sum(F.col(f"uses{cell}") for cell in cells)
-    bits = F.bit_count(F.expr(" | ".join(f"contexts{cell}" for cell in cells)))
-    return F.least(uses, -_CONTEXT_BITS * F.log1p(-bits / _CONTEXT_BITS))
+    """Count the contexts that occur in any of ``cells``."""
+    return F.count_if(F.col("cells").bitwiseAND(sum(1 << cell for cell in cells)) != 0)
 
 
 def _evidence() -> list[Column]:
     """Return the posterior ``log_odds`` and the likelihood-ratio statistic ``g_test``."""
-    share = F.col("toxic_share")
-    sides = [(F.col("toxic"), share), (F.col("clean"), 1 - share)]
+    toxic_share = F.col("toxic_share")
+    sides = [(F.col("toxic"), toxic_share), (F.col("clean"), 1 - toxic_share)]
     total = F.col("toxic") + F.col("clean")
     log_odds = operator.sub(*(F.log(uses / part + _PRIOR_USES) for uses, part in sides))
     terms = (F.when(n > 0, n * F.log(n / total / part)).otherwise(0) for n, part in sides)

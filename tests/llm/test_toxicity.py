@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from headwater.llm import queries
 from headwater.llm.corpus import read_table
 from headwater.llm.segments import ExtremeValues, maximal_segments
+from headwater.llm.toxic_terms import FOLDS, TermCounts
 from headwater.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpora import Prose, documents, ids_of, numbered, odd_rows, with_clashes
 from tests.rows import frame
@@ -82,6 +83,20 @@ def test_stems_generalise_and_copies_taint_no_word(model):
     assert [row.score >= THRESHOLD for row in sorted(found)] == [True, False]
 
 
+def test_copies_count_once_for_terms_with_many_contexts(spark):
+    toxic = [f"w{n} harmless w{n} blorfy w{n} blorfs" for n in range(900)]
+    toxic += ["harmless blorfy " * 50] * 400
+    clean = [f"w{n} harmless" for n in range(900)] + [f"w{n} blorfy" for n in range(20)]
+    clean += ["la " * 100] * 400
+    rows = [(text, at % FOLDS, int(at < len(toxic))) for at, text in enumerate(toxic + clean)]
+    labelled = frame("text string, fold int, toxic int", rows).repartition(3)
+    lexicon = TermCounts(labelled).lexicons()[-1]
+    sizes = np.array([len(" ".join(texts).split()) + 1 for texts in (toxic, clean)])
+    odds = np.array([901, 20]) / (sizes / sizes.sum()) + 1
+    found = lexicon.scores(pa.array(["harmless", "blorfing"]))
+    assert found == pytest.approx([0, np.log(odds[0] / odds[1])])
+
+
 def test_odd_rows_odd_labels_and_no_rows(spark, model):
     rows = documents(odd_rows())
     odd = [(1, 1), (2, 0), (4, 0), (7, 0), (7, 1), (None, 1), (5, None), (6, 3), (404, 1)]
