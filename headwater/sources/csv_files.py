@@ -1,7 +1,9 @@
 """The CSV dialect of edge lists and reports, and the edge list as a source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from headwater.operators.checkpoints import checkpoint
 from headwater.sources.schemas import SCHEMAS
 
 # RFC 4180 quoting, with padding kept: names are compared exactly, so no character may be lost.
@@ -12,6 +14,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 
 def write_edge_csv(edge_export: DataFrame, path: str) -> None:
@@ -32,3 +35,74 @@ def read_edge_csv(spark: SparkSession, path: str, line_breaks_in_names: bool = T
         .csv(path, multiLine=line_breaks_in_names, enforceSchema=False)
         .toDF("table_name", "upstream_table_name")
     )
+
+
+def read_in_splits(spark: SparkSession, files: list[str], schema: str) -> DataFrame:
+    """Read files that were written in ``CSV_DIALECT``, each by as many tasks as its size needs.
+
+    Spark splits a CSV file only if every line is a record. So a first scan finds the files in which
+    a value holds a line break, and their lines are put together again. Empty text is not null.
+    """
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(files, lineSep="\n").select(
+        "value",
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        _has_unpaired_quote(F.col("value")).alias("unpaired"),
+    )
+    with_breaks = [row.file for row in lines.where("unpaired").select("file").distinct().collect()]
+    # With another null marker than the empty text, "" and a missing value stay different.
+    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    rows = reader.csv(files, multiLine=False, nullValue="\0", lineSep="\n")
+    if not with_breaks:
+        return rows
+    records = _whole_records(lines.where(F.col("file").isin(with_breaks)))
+    mended = records.select(_values_of(F.col("value")).alias("values")).select(
+        [F.get("values", at).try_cast(field.dataType) for at, field in enumerate(rows.schema)]
+    )
+    return rows.where(~file.isin(with_breaks)).union(mended)
+
+
+def _has_unpaired_quote(line: Column) -> Column:
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Drop the header of each ``file``, and join the lines that belong to one record.
+
+    A record of several lines has an unpaired quote in its first and in its last. So the number of
+    such lines up to a line tells whether it is a piece of a record, and of which. They are counted
+    within each split, on top of the totals of the splits before it.
+    """
+    # Stored, because two scans of a file need not split it at the same places.
+    lines = checkpoint(lines.withColumn("line", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy("file").orderBy("split")
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(F.count_if("unpaired").alias("own"), F.min("line").alias("first_line"))
+        .withColumn("earlier", F.sum("own").over(in_file) - F.col("own"))
+    )
+    counted = (
+        lines.join(splits, ["file", "split"])
+        .withColumn("seen", F.col("earlier") + F.count_if("unpaired").over(in_split))
+        .where("split > 0 OR line > first_line")
+    )
+    is_piece = F.expr("unpaired OR seen % 2 = 1")
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    joined = (
+        counted.where(is_piece)
+        .groupBy("file", F.expr("(seen + 1) div 2"))
+        .agg(F.array_join(pieces, "\n").alias("value"))
+    )
+    return counted.where(~is_piece).select("value").union(joined.select("value"))
+
+
+def _values_of(record: Column) -> Column:
+    """Return the values of a record as texts. ``from_csv`` would end the record at a U+FFFF."""
+
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), value)

@@ -1,10 +1,13 @@
 """The few file operations that writers need, on any file system that Spark can reach."""
 
+import os
 import posixpath
 import shutil
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
 _COPY_BYTES = 8 << 20
+_RANGES_PER_TASK = 8
 
 
 def _locate(spark: SparkSession, path: str):
@@ -75,8 +79,9 @@ def joins_in_place(spark: SparkSession, path: str) -> bool:
 def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     """Make a new file of the bytes of ``parts``, none of which may be empty.
 
-    Where ``joins_in_place``, the parts must lie beside the target and are used up. Elsewhere an
-    executor streams them into it.
+    Where ``joins_in_place``, the parts must lie beside the target and are used up. In a mounted
+    folder, many tasks fill the file side by side. Other stores take a file only from its start to
+    its end, so there an executor streams the parts into it.
     """
     if joins_in_place(spark, target):
         filesystem, location = _locate(spark, target)
@@ -86,8 +91,48 @@ def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
         sources[:] = [_locate(spark, part)[1] for part in parts]
         filesystem.create(location).close()
         filesystem.concat(location, sources)
-        return
-
+    elif arrow_uri(spark, target).startswith("file:"):
+        _copy_in_ranges(spark, parts, target)
+    else:
+        _copy_as_stream(spark, parts, target)
+
+
+def _copy_in_ranges(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    uris = [arrow_uri(spark, part) for part in parts]
+    located = (_locate(spark, part) for part in parts)
+    offsets = [0, *accumulate(store.getFileStatus(part).getLen() for store, part in located)]
+    size, draft = offsets[-1], f"{target}.{uuid.uuid4().hex}.tmp"
+    _, path = FileSystem.from_uri(arrow_uri(spark, draft))
+    os.makedirs(posixpath.dirname(path), exist_ok=True)
+    with open(path, "xb") as empty:
+        empty.truncate(size)
+
+    def pieces(start: int) -> Iterator[bytes]:
+        end = min(start + _COPY_BYTES, size)
+        for at in range(bisect_right(offsets, start) - 1, bisect_left(offsets, end)):
+            first, last = max(start, offsets[at]), min(end, offsets[at + 1])
+            store, source = FileSystem.from_uri(uris[at])
+            with store.open_input_file(source) as part:
+                yield part.read_at(last - first, first - offsets[at])
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every attempt puts the same bytes in the same places, so a repeated task spoils nothing.
+        # Ranges are whole pages of the file, so the clients of a network mount share none.
+        written = 0
+        with open(path, "r+b") as joined:
+            for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                joined.seek(start)
+                written += sum(map(joined.write, pieces(start)))
+        yield pa.record_batch([[written]], ["written"])
+
+    tasks = size // (_COPY_BYTES * _RANGES_PER_TASK) + 1
+    copied = spark.range(0, size, _COPY_BYTES, tasks).mapInArrow(copy, "written long").collect()
+    if sum(task.written for task in copied) != size:
+        raise OSError(f"the parts of {target} changed while they were copied")
+    rename(spark, draft, target)
+
+
+def _copy_as_stream(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     uris, target_uri = [arrow_uri(spark, part) for part in parts], arrow_uri(spark, target)
 
     def copy(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

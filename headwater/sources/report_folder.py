@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headwater import workspace
 from headwater.sources import filesystem
-from headwater.sources.csv_files import CSV_DIALECT
+from headwater.sources.csv_files import CSV_DIALECT, read_in_splits
 from headwater.sources.tables import empty_frame
 
 REPORT_SCHEMA = (
@@ -70,9 +70,7 @@ class ReportFolder:
         files = filesystem.glob(self.spark, f"{self.path}/report-{run_id}.*.csv")
         if not files:
             return empty_frame(self.spark, REPORT_SCHEMA)
-        # With another null marker than the empty text, "" and a missing value stay different.
-        reader = self.spark.read.schema(REPORT_SCHEMA).options(**CSV_DIALECT)
-        return reader.csv(files, nullValue="\0", lineSep="\n")
+        return read_in_splits(self.spark, files, REPORT_SCHEMA)
 
     def _staging(self, run_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):

@@ -1,5 +1,8 @@
 """Edge lists, report folders, document files and catalog tables."""
 
+from itertools import product
+from unittest.mock import patch
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from headwater.lineage.edges import metadata_edges
 from headwater.lineage.runs import INPUTS, OUTPUTS
 from headwater.operators.checkpoints import checkpoint
-from headwater.sources import csv_files, document_files
+from headwater.sources import csv_files, document_files, filesystem
 from headwater.sources.batch_tables import BatchFolders
 from headwater.sources.report_folder import REPORT_SCHEMA, ReportFolder
 from headwater.sources.tables import read_catalog_table
@@ -43,6 +46,47 @@ def test_a_report_is_invisible_until_published_and_reads_back_exactly(spark, tmp
     assert len(list(tmp_path.rglob("*.csv"))) == 1
 
 
+@pytest.mark.parametrize("breaks", [[], ["\n", "\nx,y,z,1\n" * 150]], ids=["lines", "line_breaks"])
+def test_a_report_is_read_back_exactly_by_many_tasks(spark, tmp_path, configure, breaks):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    # Made-up names of the characters that mean something in CSV; the longest span several splits.
+    names = [*map("".join, product(["", *'a," \r\\#é￿', *breaks], repeat=2)), None]
+    reports = {
+        "odd": [(name, "b", names[-level], level) for level, name in enumerate(names)],
+        "plain": [("mart.a", "mart.b", "wh.c", level % 10) for level in range(600)],
+    }
+    folder = ReportFolder(spark, str(tmp_path / "year end é"))
+    for run_id, rows in reports.items():
+        folder.stage(run_id, frame(REPORT_SCHEMA, rows).repartition(3))
+        folder.publish(run_id)
+    read = folder.read()
+    assert_rows(read, reports["odd"] + reports["plain"])
+    assert read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
+def test_a_file_is_joined_by_tasks_that_each_copy_a_bounded_share(spark, tmp_path):
+    contents = [bytes(n % 251 for n in range(size)) for size in (1, 15, 16, 1000, 3, 200)]
+    parts = [tmp_path / f"part {number}" for number in range(len(contents))]
+    for part, content in zip(parts, contents):
+        part.write_bytes(content)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "joining")
+    with patch.object(filesystem, "_COPY_BYTES", 16):
+        filesystem.join_files(spark, list(map(str, parts)), str(tmp_path / "new" / "joined"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert [file.read_bytes() for file in (tmp_path / "new").iterdir()] == [b"".join(contents)]
+    tracker = spark.sparkContext.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("joining")
+    assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks == 10
+
+
+def test_parts_can_be_streamed_into_a_file(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(name * 3)
+    filesystem._copy_as_stream(spark, [f"{tmp_path}/b", f"{tmp_path}/a"], f"{tmp_path}/new/joined")
+    assert [file.read_text() for file in (tmp_path / "new").iterdir()] == ["bbbaaa"]
+
+
 def test_a_run_id_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="run id"):
         ReportFolder(spark, str(tmp_path)).is_staged("../other")
