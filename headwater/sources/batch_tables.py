@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater.operators.latest import latest
+from headwater.session import temporary_settings
 from headwater.sources import filesystem
 from headwater.sources.tables import empty_frame
 
@@ -118,8 +119,11 @@ class LogTable:
 
     def _write(self, rows: DataFrame, segments: dict[str, list]) -> None:
         attempt = filesystem.attempt_folder(f"{self._path}/data")
-        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        bucketed.write.partitionBy(_BUCKET).parquet(attempt)
+        # A stream with state turns adaptive execution off, and Spark then ignores the hint: every
+        # task would write a file into every bucket. The state's own plan is fixed by now.
+        with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            bucketed.write.partitionBy(_BUCKET).parquet(attempt)
         sizes = Counter()
         for file, size in filesystem.file_sizes(self._spark, f"{attempt}/*/part-*").items():
             sizes["/".join(file.split("/")[-3:-1])] += size

@@ -18,8 +18,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def landing_stream(
@@ -81,7 +81,10 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_once)
         )
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        # Change logs are folded into a snapshot only now and then, in the background. A job that
+        # stops saves the state's new files instead, so that its next start has nothing to replay.
+        defaults = _STATE_DEFAULTS | {_CHANGELOG_SETTING: "true" if every else "false"}
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         # A query copies the session's settings when it starts.

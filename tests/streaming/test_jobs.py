@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from headwater.configs.versions import VersionHistory
 from headwater.plans.specifications import specification
+from headwater.session import temporary_settings
 from headwater.sources import batch_tables
 from headwater.sources.batch_tables import BUCKETS_SETTING, UpsertTable
 from headwater.streaming import fetches, runs
@@ -94,6 +95,26 @@ def test_rows_count_and_repeats_do_not_however_late_they_come(spark, feed, tmp_p
     assert_rows(job.read(), [("a", "b", 2, at(1), at(years_later)), ("a", "c", 1, at(2), at(2))])
 
 
+def test_a_job_with_state_writes_one_file_per_bucket_and_batch(spark, feed, tmp_path, configure):
+    configure({BUCKETS_SETTING: "4"})
+    job = runs.EdgeTable(spark, f"{tmp_path}/job")
+    for numbers in (range(100), range(100, 200)):
+        feed(job, [run(n, [f"t{n % 100}"], ["u"]) for n in numbers])
+    assert_rows(job.read(), [(f"t{n}", "u", 2, at(n), at(n + 100)) for n in range(100)])
+    assert len(job.read().inputFiles()) == 2 * 4
+
+
+def test_a_job_that_stops_leaves_no_change_log_to_replay(spark, feed, tmp_path):
+    job = runs.EdgeTable(spark, f"{tmp_path}/job")
+    with_logs = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    with temporary_settings(spark, with_logs):
+        feed(job, [run(1, "a", "b")])
+    feed(job, [run(1, "a", "b"), run(2, "a", "b")])
+    assert_rows(job.read(), [("a", "b", 2, at(1), at(2))])
+    saved = {file.name for file in tmp_path.glob("job/progress/state/*/*/[0-9]*")}
+    assert {"1.changelog", "2.zip"} <= saved and "2.changelog" not in saved
+
+
 def test_a_backfill_bounds_its_batches_and_sizes_no_state_by_its_rows(spark, tmp_path):
     job = fetches.FetchErrorRates(spark, str(tmp_path))
     calls = frame("config_fetches", [fetch(n, "p") for n in range(3)]).repartition(3)
